@@ -1,4 +1,4 @@
-"""Detail tables and summaries over a folder of staged Parquet tables.
+"""Detail tables and summaries over a folder of staged tables.
 
 They use the very expressions that the features are built from, at the grain in between: a row, a loan, a month or
 a product. That is where to look when an applicant's feature seems wrong.
@@ -18,7 +18,7 @@ from lendwright.functions.scalar import days_to_years, holds, safe_ratio, zero_t
 from lendwright.operators.joins import attach, pair
 from lendwright.operators.rollup import per_key, roll_up
 from lendwright.schemas import APPLICANT_ID, BUREAU_LOAN_ID, LOAN_ID
-from lendwright.sources.tables import read_table, read_tables
+from lendwright.sources.folders import read_table, read_tables
 
 
 def stated_households(spark: SparkSession, folder: str) -> DataFrame:

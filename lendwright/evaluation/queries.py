@@ -1,4 +1,4 @@
-"""The older scorecard measured against the labelled applicants of a Parquet folder."""
+"""The older scorecard measured against the labelled applicants of a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,11 +1,11 @@
-"""Feature tables over a folder of staged Parquet tables."""
+"""Feature tables over a folder of staged tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwright import schemas
 from lendwright.features import application, bureau, cards, installments, master, pos, previous
 from lendwright.features.history import LENDER_BOOK, summarise_history
-from lendwright.sources.tables import ParquetFolder, read_table, read_tables
+from lendwright.sources.folders import open_tables, read_table, read_tables
 
 
 def application_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,14 +70,14 @@ def card_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def reporting_features(spark: SparkSession, folder: str) -> DataFrame:
     """On-time payments, active loan share, balance over limit and mean card payment per applicant."""
-    return master.reporting_features(summarise_history(ParquetFolder(spark, folder), [LENDER_BOOK]))
+    return master.reporting_features(summarise_history(open_tables(spark, folder), [LENDER_BOOK]))
 
 
 def labelled_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Each labelled application with all 53 features: what the model is trained on."""
-    return master.features_of(ParquetFolder(spark, folder), schemas.LABELLED_APPLICATIONS)
+    return master.features_of(open_tables(spark, folder), schemas.LABELLED_APPLICATIONS)
 
 
 def new_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Each new application with the same 53 features: what the model scores."""
-    return master.features_of(ParquetFolder(spark, folder), schemas.NEW_APPLICATIONS)
+    return master.features_of(open_tables(spark, folder), schemas.NEW_APPLICATIONS)

@@ -39,25 +39,24 @@ def split_fields(line: Column) -> Column:
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add the ``fields`` of each ``line_text``. Empty lines are no records and drop out."""
     line = F.col("line_text")
-    # Spark does not copy a generator into the filters above it, so each line is split only once.
-    return lines.where(line != "").withColumn("fields", F.explode(F.array(split_fields(line))))
+    return _computed_once(lines.where(line != ""), "fields", split_fields(line))
 
 
-def check_lines(lines: DataFrame, header: Column, types: Column) -> DataFrame:
+def check_lines(lines: DataFrame, header: Column, integers: Column, doubles: Column) -> DataFrame:
     """Split lines and add ``reason`` and ``bad_column``, both NULL on a line that is accepted.
 
-    ``header`` and ``types`` are arrays with the name and the SQL type of each column of the line's file. The
-    reason is 'extra_fields' or else 'bad_number', for which the leftmost unreadable column is named.
+    The three arrays hold the column names of the line's file and the positions of its BIGINT and DOUBLE columns.
+    The reason is 'extra_fields' or else 'bad_number', for which the leftmost unreadable column is named.
     """
 
-    def is_unreadable(field: Column, kind: Column) -> Column:
-        return F.when(kind == "bigint", ~field.rlike(INTEGER)).when(kind == "double", ~field.rlike(NUMBER))
+    def first_unreadable(positions: Column, pattern: str) -> Column:
+        return F.array_min(F.filter(positions, lambda position: ~F.get("fields", position).rlike(pattern)))
 
     has_extra = F.size("fields") > F.size(header)
-    first_unreadable = F.array_position(F.zip_with("fields", types, is_unreadable), True)
-    bad_column = F.when(~has_extra, F.get(header, (first_unreadable - 1).cast("int")))
+    leftmost = F.least(first_unreadable(integers, INTEGER), first_unreadable(doubles, NUMBER))
+    bad_column = F.when(~has_extra, F.get(header, leftmost))
     reason = F.when(has_extra, "extra_fields").when(F.col("bad_column").isNotNull(), "bad_number")
-    return split_lines(lines).withColumn("bad_column", bad_column).withColumn("reason", reason)
+    return _computed_once(split_lines(lines), "bad_column", bad_column).withColumn("reason", reason)
 
 
 def typed_fields(positions: Mapping[str, Column | int], types: Mapping[str, str]) -> list[Column]:
@@ -73,3 +72,8 @@ def field_kind(field: Column) -> Column:
         .when(field.rlike(NUMBER), "decimal")
         .otherwise("text")
     )
+
+
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, which Spark does not copy into every filter that uses it."""
+    return rows.withColumn(name, F.explode(F.array(value)))

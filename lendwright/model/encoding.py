@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from lendwright.functions.aggregates import named
-from lendwright.functions.scalar import column, constant, finite
+from lendwright.functions.scalar import column, constant, finite, zero_to_null
 from lendwright.operators.columnwise import array_of, cells, per_column
 from lendwright.operators.frames import ensure_columns
 from lendwright.operators.selection import values_at_ranks
@@ -96,8 +96,7 @@ def hot_slots(categories: Mapping[str, list[str | None]]) -> Column:
     """Sparse one-hot encoding: the positions of a row's values among all categories. Unseen values have none."""
     slots, first_slot = [], 0
     for name, known in categories.items():
-        position = F.nullif(F.array_position(_matches(column(name), known), True), F.lit(0))
-        slots.append(first_slot + position - 1)
+        slots.append(first_slot + zero_to_null(_position(column(name), known)) - 1)
         first_slot += len(known)
     return F.array_compact(F.array(*slots).cast("array<bigint>"))
 
@@ -152,7 +151,7 @@ class Encoding:
         parts = [F.zip_with(array_of(list(self.medians), "double"), medians, _value_or_fill)]
         for name, known in self.categories.items():
             value = F.coalesce(column(name).cast("string"), F.lit(self.modes.get(name)))
-            parts.append(_matches(value, known).cast("array<double>"))
+            parts.append(_indicators(value, known))
         complete = ensure_columns(rows, self.inputs)
         return complete.withColumn(output, F.concat(*parts)).drop(*complete.columns[len(rows.columns) :])
 
@@ -166,5 +165,14 @@ def _value_or_fill(value: Column, fill: Column) -> Column:
     return F.coalesce(finite(value), fill)
 
 
-def _matches(value: Column, known: list[str | None]) -> Column:
-    return F.transform(constant(known, "array<string>"), lambda category: category.eqNullSafe(value))
+def _position(value: Column, known: list[str | None]) -> Column:
+    """Where the value stands among the known ones, counted from 1, or 0 if it is not among them."""
+    null_position = len(known) if None in known else 0
+    return F.coalesce(F.array_position(constant(known, "array<string>"), value), F.lit(null_position))
+
+
+def _indicators(value: Column, known: list[str | None]) -> Column:
+    """One 0 or 1 per known value, cut as a window from a run of zeros that has a single one in its middle."""
+    zeros = [0.0] * len(known)
+    start = (len(known) + 2 - _position(value, known)).cast("int")
+    return F.slice(constant([*zeros, 1.0, *zeros], "array<double>"), start, len(known))

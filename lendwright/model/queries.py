@@ -1,4 +1,4 @@
-"""The steps of model building, and the model's variants and explanations, over a folder of staged Parquet tables."""
+"""The steps of model building, and the model's variants and explanations, over a folder of staged tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ from lendwright.plans.feature_store import build_feature_table, build_new_applic
 from lendwright.plans.training import train_on_split
 from lendwright.schemas import APPLICANT_ID, EXPOSURE, LABEL, LABELLED_APPLICATIONS, NEW_APPLICATIONS, PD
 from lendwright.session import checkpoint
-from lendwright.sources.tables import ParquetFolder, all_applications, read_table, read_tables, stack_datasets
+from lendwright.sources.folders import open_tables, read_table, read_tables
+from lendwright.sources.tables import all_applications, stack_datasets
 from lendwright.sources.warehouse import Warehouse
 
 # Experiments that train five or six forests use a third of the trees, which is enough to compare them.
@@ -86,7 +87,7 @@ def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every applicant's full numeric model input, with fills and categories from all labelled applicants."""
-    tables = ParquetFolder(spark, folder)
+    tables = open_tables(spark, folder)
     features = feature_table(all_applications(tables), history_blocks(summarise_history(tables)))
     stored = Warehouse.scratch(spark).replace("features", features)
     learned = Encoding.learn(stored.where(F.col("dataset") == "train"))
@@ -95,7 +96,7 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of the fill value of every numeric model input, from one pass."""
-    features = features_of(ParquetFolder(spark, folder), LABELLED_APPLICATIONS)
+    features = features_of(open_tables(spark, folder), LABELLED_APPLICATIONS)
     return encoding.approx_medians(features, numeric_inputs(features))
 
 
@@ -107,7 +108,7 @@ def forest_shape(spark: SparkSession, folder: str, settings: ForestSettings = ST
 
 def new_applicant_pd(spark: SparkSession, folder: str, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
     """Train the default model and give each new applicant's probability of default."""
-    tables, warehouse = ParquetFolder(spark, folder), Warehouse.scratch(spark)
+    tables, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     model, _ = train_on_split(build_feature_table(tables, warehouse), settings)
     return model.score(build_new_applicant_features(tables, warehouse)).select(APPLICANT_ID, PD)
 
@@ -133,7 +134,7 @@ def cross_validated_scores(spark: SparkSession, folder: str, settings: ForestSet
 def forest_parameter_search(spark: SparkSession, folder: str) -> DataFrame:
     """Compare three depths and two sizes of forest by validation AUC, and save the best model."""
     warehouse = Warehouse.scratch(spark)
-    comparison, best = experiments.search_forests(build_feature_table(ParquetFolder(spark, folder), warehouse))
+    comparison, best = experiments.search_forests(build_feature_table(open_tables(spark, folder), warehouse))
     best.save(warehouse)
     return comparison
 
@@ -146,7 +147,7 @@ def feature_block_value(spark: SparkSession, folder: str, settings: ForestSettin
 def high_recall_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save a model that aims to catch 80% of defaults; return its decision on each labelled applicant."""
     warehouse = Warehouse.scratch(spark)
-    split = splits.hold_out(build_feature_table(ParquetFolder(spark, folder), warehouse))
+    split = splits.hold_out(build_feature_table(open_tables(spark, folder), warehouse))
     model = decisions.train_high_recall_model(splits.fitting_rows(split))
     model.save(warehouse, decisions.HIGH_RECALL_MODEL)
     return model.decide(model.score(split)).select(APPLICANT_ID, LABEL, "held_out", PD, "cutoff", "predicted")
@@ -160,7 +161,7 @@ def balanced_business_model(spark: SparkSession, folder: str) -> DataFrame:
     the held-out applicants and, to compare, the profit of approving them all.
     """
     warehouse = Warehouse.scratch(spark)
-    split = splits.hold_out(build_feature_table(ParquetFolder(spark, folder), warehouse))
+    split = splits.hold_out(build_feature_table(open_tables(spark, folder), warehouse))
     model = decisions.train_business_model(splits.fitting_rows(split))
     model.save(warehouse, decisions.BUSINESS_MODEL)
     scored = checkpoint(model.score(split).select(APPLICANT_ID, LABEL, "held_out", EXPOSURE, PD))
@@ -168,4 +169,4 @@ def balanced_business_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_features(spark: SparkSession, folder: str) -> DataFrame:
-    return build_feature_table(ParquetFolder(spark, folder), Warehouse.scratch(spark))
+    return build_feature_table(open_tables(spark, folder), Warehouse.scratch(spark))

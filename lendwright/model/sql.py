@@ -67,7 +67,9 @@ WITH applicants AS MATERIALIZED (
     )
 ), numbers AS (
     SELECT *, median(value) FILTER (dataset = 'train') OVER (PARTITION BY place) AS fill
-    FROM (SELECT dataset, sk_id_curr, generate_subscripts(numbers, 1) AS place, unnest(numbers) AS value FROM applicants)
+    FROM (
+        SELECT dataset, sk_id_curr, generate_subscripts(numbers, 1) AS place, unnest(numbers) AS value FROM applicants
+    )
 ), texts AS (
     SELECT dataset, sk_id_curr, generate_subscripts(texts, 1) AS place, unnest(texts) AS value FROM applicants
 ), categories AS (

@@ -17,7 +17,8 @@ from lendwright.functions.scalar import quoted
 from lendwright.operators.frames import small_table
 from lendwright.operators.sizing import is_small
 
-_SAMPLED_ROWS_PER_SLOT = 100
+SAMPLED_SHARE = 0.01
+_MIN_SAMPLED_ROWS = 30
 _SLOTS_PER_PARTITION = 4
 
 
@@ -30,12 +31,13 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
         return None
     spark = rows.sparkSession
     slots = _SLOTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, slots * _SAMPLED_ROWS_PER_SLOT / max(rows.count(), 1))
-    sampled = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    hot = sampled.where(F.col("count") > _SAMPLED_ROWS_PER_SLOT).collect()
-    if not hot:
+    sample = rows.select(key).sample(SAMPLED_SHARE, seed=0)
+    counts = sample.rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
+    largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(slots + 1)
+    slot_rows = max(largest[0].rows / slots if largest else 0, _MIN_SAMPLED_ROWS)
+    salts = [(row[key], math.ceil(row.rows / slot_rows)) for row in largest[1:] if row.rows > slot_rows]
+    if not salts:
         return None
-    salts = [(value, math.ceil(count / _SAMPLED_ROWS_PER_SLOT)) for value, count in hot]
     return F.broadcast(small_table(spark, salts, f"{key} {dict(rows.dtypes)[key]}, _salts int"))
 
 

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.features.application import application_features
-from lendwright.features.history import LOAN_BOOKS, LoanHistory, summarise_history
+from lendwright.features.history import LOAN_BOOKS, LoanBook, LoanHistory, summarise_history
 from lendwright.features.master import feature_table, history_blocks
 from lendwright.operators.frames import align, union_all
 from lendwright.operators.joins import attach
 from lendwright.operators.rollup import merge_totals
 from lendwright.schemas import APPLICANT_ID
-from lendwright.session import checkpoint, concurrently
+from lendwright.session import concurrently
 from lendwright.sources.tables import Tables
 from lendwright.sources.warehouse import Version, Warehouse
 
@@ -49,17 +49,21 @@ def apply_increment(increment_id: str, history: Tables, applications: DataFrame,
         return stored
     segments = [*notes["segments"], _write_segment(history, warehouse)]
     whole = _read_segments(segments, warehouse)
-    touched = checkpoint(_owners_of(_read_segments(segments[-1:], warehouse), whole))
-    blocks = history_blocks(_history_of(touched.union(applications.select(APPLICANT_ID)).distinct(), whole))
+    scratch = Warehouse.scratch(warehouse.spark)
+    touched = scratch.replace("touched", _owners_of(_read_segments(segments[-1:], warehouse), whole))
+    blocks = history_blocks(_history_of(touched.union(applications.select(APPLICANT_ID)), whole, scratch))
 
     earlier = stored.join(applications.select(ROW_KEY), ROW_KEY, "left_anti")
     history_columns = [name for block in blocks for name in block.columns if name != APPLICANT_ID]
     updated = _marked(earlier.join(touched, APPLICANT_ID, "left_semi"), "updated").drop(*history_columns)
     inserted = align(_marked(application_features(applications), "inserted"), dict(updated.dtypes))
     kept = _marked(earlier.join(touched, APPLICANT_ID, "left_anti"), "kept")
-    merged = kept.unionByName(attach(updated.unionByName(inserted), blocks, APPLICANT_ID))
+    recomputed = updated.unionByName(inserted)
+    for block in blocks:
+        recomputed = recomputed.join(block, APPLICANT_ID, "left")
+    merged = align(kept.unionByName(recomputed), dict(stored.dtypes))
     applied = [*notes["increments"], increment_id]
-    return warehouse.replace(CURRENT_FEATURES, align(merged, dict(stored.dtypes)), segments=segments, increments=applied)
+    return warehouse.replace(CURRENT_FEATURES, merged, segments=segments, increments=applied)
 
 
 def _marked(rows: DataFrame, action: str) -> DataFrame:
@@ -77,7 +81,8 @@ def _write_segment(history: Tables, warehouse: Warehouse) -> dict[str, dict]:
 
 def _read_segments(segments: Sequence[dict[str, dict]], warehouse: Warehouse) -> LoanHistory:
     """The segments one after the other, so a loan has a row of totals for each segment that it appears in."""
-    return {name: union_all(warehouse.rows_of(Version(**segment[name])) for segment in segments) for name in segments[0]}
+    parts = {name: [Version(**segment[name]) for segment in segments] for name in segments[0]}
+    return {name: union_all(map(warehouse.rows_of, versions)) for name, versions in parts.items()}
 
 
 def _owners_of(recent: LoanHistory, whole: LoanHistory) -> DataFrame:
@@ -90,10 +95,11 @@ def _owners_of(recent: LoanHistory, whole: LoanHistory) -> DataFrame:
     return union_all(rows.select(APPLICANT_ID) for rows in owners).distinct()
 
 
-def _history_of(applicants: DataFrame, whole: LoanHistory) -> LoanHistory:
-    """The given applicants' loans, and every loan's totals merged over the segments."""
-    history = {}
-    for book in LOAN_BOOKS:
-        history[book.loans] = attach(whole[book.loans], [applicants], APPLICANT_ID, "left_semi")
-        history |= {name: merge_totals(whole[name], book.key) for name in book.details}
-    return history
+def _history_of(applicants: DataFrame, whole: LoanHistory, scratch: Warehouse) -> LoanHistory:
+    """The given applicants' loans, stored because they are read twice, and all totals merged over the segments."""
+
+    def of_book(book: LoanBook) -> LoanHistory:
+        loans = scratch.replace(book.loans, attach(whole[book.loans], [applicants], APPLICANT_ID, "left_semi"))
+        return {book.loans: loans} | {name: merge_totals(whole[name], book.key) for name in book.details}
+
+    return {name: rows for part in concurrently(scratch.spark, of_book, LOAN_BOOKS) for name, rows in part.items()}

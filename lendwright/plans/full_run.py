@@ -27,7 +27,6 @@ class FullRun:
     policy: RiskPolicy = BASE_POLICY
     infer_types: bool = False
     single_file: bool = False
-    keep: Sequence[str] = ()
 
     def execute(self, warehouse: Warehouse) -> list[str]:
         """Run from the first stage that this run has not finished yet, and return the names of the stages run."""
@@ -52,4 +51,4 @@ class FullRun:
         build_feature_table(warehouse, warehouse)
 
     def _train(self, warehouse: Warehouse) -> None:
-        train_and_submit(warehouse, warehouse, self.settings, self.policy, self.single_file, self.keep)
+        train_and_submit(warehouse, warehouse, self.settings, self.policy, self.single_file)

@@ -1,4 +1,4 @@
-"""The stored jobs, each run from a Parquet folder into a fresh warehouse under ``spark.checkpoint.dir``."""
+"""The stored jobs, each run from a folder of tables into a fresh warehouse under ``spark.checkpoint.dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +19,14 @@ from lendwright.schemas import (
     NEW_APPLICATIONS,
     PD,
     SCORECARD,
+    TABLE_COLUMNS,
 )
 from lendwright.session import checkpoint, scratch_folder, side_by_side
 from lendwright.sources.archive import Archive
 from lendwright.sources.database import Database, given_or_embedded
+from lendwright.sources.folders import open_tables, read_tables
 from lendwright.sources.scorecard import scorecard_portfolio, scorecard_scores, with_scores
 from lendwright.sources.submission import read_submission, write_submission
-from lendwright.sources.tables import ParquetFolder, read_tables
 from lendwright.sources.warehouse import Warehouse
 
 # Shown beside the scores of a whole run: the strongest outside rating, and how much of each history was found.
@@ -42,32 +43,32 @@ RUN_REVIEW_COLUMNS = (
 
 def stage_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load every archived delivery in turn, and report on each expected file and on its table afterwards."""
-    return _stage_archive(Archive.open(ParquetFolder(spark, folder)), Warehouse.scratch(spark))
+    return _stage_archive(Archive.open(open_tables(spark, folder)), Warehouse.scratch(spark))
 
 
 def stage_latest_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Load only the last delivery into an empty warehouse, which shows the tables that it cannot fill alone."""
-    return _stage_archive(Archive.open(ParquetFolder(spark, folder)).latest(), Warehouse.scratch(spark))
+    return _stage_archive(Archive.open(open_tables(spark, folder)).latest(), Warehouse.scratch(spark))
 
 
 def staged_bureau_loans(spark: SparkSession, folder: str) -> DataFrame:
-    """The staging table of bureau loans after loading the last file that was delivered for it."""
+    """The declared columns of the bureau loans' table, after loading the last file that was delivered for it."""
     file_name, warehouse = "bureau.csv", Warehouse.scratch(spark)
-    archive = Archive.open(ParquetFolder(spark, folder)).named(file_name).latest()
+    archive = Archive.open(open_tables(spark, folder)).named(file_name).latest()
     for delivery in archive.restore(scratch_folder(spark)).values():
         stage_file(f"{delivery}/{file_name}", DELIVERY_FILES[file_name], warehouse)
-    return warehouse.read(BUREAU_LOANS)
+    return warehouse.read(BUREAU_LOANS).select(*TABLE_COLUMNS[BUREAU_LOANS])
 
 
 def stored_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the stored feature table of the labelled applicants, and read it back."""
-    return build_feature_table(ParquetFolder(spark, folder), Warehouse.scratch(spark))
+    return build_feature_table(open_tables(spark, folder), Warehouse.scratch(spark))
 
 
 def train_default_model(spark: SparkSession, folder: str, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
     """Train and save the model; return every labelled applicant's score beside the validation AUC and recall."""
     warehouse = Warehouse.scratch(spark)
-    model, split = training.train_on_split(build_feature_table(ParquetFolder(spark, folder), warehouse), settings)
+    model, split = training.train_on_split(build_feature_table(open_tables(spark, folder), warehouse), settings)
     decided = model.decide(model.score(split)).select(APPLICANT_ID, LABEL, "held_out", PD, "predicted")
 
     def with_validation() -> DataFrame:
@@ -80,22 +81,23 @@ def train_default_model(spark: SparkSession, folder: str, settings: ForestSettin
 
 def train_and_submit(spark: SparkSession, folder: str, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
     """Train, validate and save the model, and write all scores and the submission; return every applicant's score."""
-    tables, warehouse = ParquetFolder(spark, folder), Warehouse.scratch(spark)
+    tables, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     build_feature_table(tables, warehouse)
-    return training.train_and_submit(tables, warehouse, settings)
+    scored = training.train_and_submit(tables, warehouse, settings)
+    return scored.select("dataset", APPLICANT_ID, LABEL, EXPOSURE, "held_out", *scoring.RISK_COLUMNS)
 
 
 def labelled_scores(spark: SparkSession, folder: str, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
     """The stored PD, risk bucket and expected loss of all labelled applicants, those trained on included."""
     warehouse = Warehouse.scratch(spark)
-    features = build_feature_table(ParquetFolder(spark, folder), warehouse)
+    features = build_feature_table(open_tables(spark, folder), warehouse)
     model, _ = training.train_on_split(features, settings)
     return warehouse.replace(scoring.LABELLED_SCORES, scoring.score_table(model, features))
 
 
 def new_applicant_scores(spark: SparkSession, folder: str, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
     """Train and save the model, then score the new applicants with the saved copy; return the stored scores."""
-    tables, warehouse = ParquetFolder(spark, folder), Warehouse.scratch(spark)
+    tables, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     model, _ = training.train_on_split(build_feature_table(tables, warehouse), settings)
     model.save(warehouse)
     return scoring.score_new_applicants(tables, warehouse)
@@ -103,7 +105,7 @@ def new_applicant_scores(spark: SparkSession, folder: str, settings: ForestSetti
 
 def saved_model_check(spark: SparkSession, folder: str, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
     """Each new applicant's PD from the model as trained, and from the model after saving and loading it."""
-    tables, warehouse = ParquetFolder(spark, folder), Warehouse.scratch(spark)
+    tables, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
     model, _ = training.train_on_split(build_feature_table(tables, warehouse), settings)
     new, _ = side_by_side(spark, lambda: build_new_applicant_features(tables, warehouse), lambda: model.save(warehouse))
     before = model.score(new).withColumnRenamed(PD, "pd_before_saving")
@@ -112,11 +114,11 @@ def saved_model_check(spark: SparkSession, folder: str, settings: ForestSettings
 
 def files_to_scores_run(spark: SparkSession, folder: str, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
     """Run all three stages over the archived deliveries; return the new applicants' scores and history counts."""
-    deliveries = Archive.open(ParquetFolder(spark, folder)).restore(scratch_folder(spark))
+    deliveries = Archive.open(open_tables(spark, folder)).restore(scratch_folder(spark))
     warehouse = Warehouse.scratch(spark)
-    FullRun("archive", list(deliveries.values()), settings, keep=RUN_REVIEW_COLUMNS).execute(warehouse)
+    FullRun("archive", list(deliveries.values()), settings).execute(warehouse)
     new = warehouse.read(training.SCORED_APPLICANTS).where(F.col("dataset") == "test")
-    return new.drop("dataset", LABEL, "held_out")
+    return new.select(APPLICANT_ID, EXPOSURE, *RUN_REVIEW_COLUMNS, *scoring.RISK_COLUMNS)
 
 
 def scorecard_submission(spark: SparkSession, folder: str, single_file: bool = False) -> DataFrame:
@@ -135,14 +137,14 @@ def portfolio_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def database_score_exchange(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
     """Copy applications and scorecard into a database, rate them from there, and read the stored result back."""
     with given_or_embedded(spark, database) as target:
-        reporting.publish(ParquetFolder(spark, folder), [LABELLED_APPLICATIONS, SCORECARD], target)
+        reporting.publish(open_tables(spark, folder), [LABELLED_APPLICATIONS, SCORECARD], target)
         return checkpoint(reporting.rate_scorecard(target))
 
 
 def published_feature_table(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
     """The feature table as a reporting tool finds it after it has been published to a database."""
     warehouse = Warehouse.scratch(spark)
-    build_feature_table(ParquetFolder(spark, folder), warehouse)
+    build_feature_table(open_tables(spark, folder), warehouse)
     with given_or_embedded(spark, database) as target:
         reporting.publish(warehouse, [LABELLED_FEATURES], target)
         return checkpoint(target.read(LABELLED_FEATURES))

@@ -13,7 +13,8 @@ from lendwright.sources.warehouse import Warehouse
 
 LABELLED_SCORES = "scores_train"
 NEW_SCORES = "scores_test"
-SCORE_COLUMNS = [APPLICANT_ID, PD, "risk_bucket", "expected_loss"]
+RISK_COLUMNS = [PD, "risk_bucket", "expected_loss"]
+SCORE_COLUMNS = [APPLICANT_ID, *RISK_COLUMNS]
 
 
 def score_table(model: DefaultModel, features: DataFrame, policy: RiskPolicy = BASE_POLICY) -> DataFrame:

@@ -1,7 +1,6 @@
 """The third stage: train and validate the default model, save it, and score all applicants with it."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from lendwright.operators.frames import align, small_table
 from lendwright.operators.splits import fitting_rows, hold_out, validation_rows
 from lendwright.plans.feature_store import LABELLED_FEATURES, build_new_applicant_features
 from lendwright.plans.scoring import LABELLED_SCORES, NEW_SCORES, SCORE_COLUMNS
-from lendwright.schemas import APPLICANT_ID, EXPOSURE, LABEL, PD
 from lendwright.session import side_by_side
 from lendwright.sources.submission import write_submission
 from lendwright.sources.tables import Tables, stack_datasets
@@ -62,22 +60,19 @@ def train_and_submit(
     settings: ForestSettings = STANDARD_FOREST,
     policy: RiskPolicy = BASE_POLICY,
     single_file: bool = False,
-    keep: Sequence[str] = (),
 ) -> DataFrame:
     """From the stored feature table, replace the model, its validation tables, both score tables and the submission.
 
     The model is not refitted after validation, so four fifths of the labelled scores are in-sample. All applicants
-    are scored once, into ``scored_applicants``, from which the other outputs are cut. That table is returned, and
-    also carries the feature columns named in ``keep``.
+    are scored once, into ``scored_applicants``, from which the other outputs are cut. That table is returned. It
+    keeps each score on the row of its features, so nothing has to be joined by an id that may be repeated or NULL.
     """
     spark, features = warehouse.spark, warehouse.read(LABELLED_FEATURES)
     (model, split), new = side_by_side(
         spark, lambda: train_on_split(features, settings), lambda: build_new_applicant_features(tables, warehouse)
     )
     everyone = stack_datasets(split, align(new, dict(features.dtypes)).withColumn("held_out", F.lit(False)))
-    scores = policy.apply(model.score(everyone)).select(
-        "dataset", APPLICANT_ID, LABEL, EXPOSURE, "held_out", *keep, PD, "risk_bucket", "expected_loss"
-    )
+    scores = policy.apply(model.score(everyone))
     _, scored = side_by_side(spark, lambda: model.save(warehouse), lambda: warehouse.replace(SCORED_APPLICANTS, scores))
 
     labelled_scores, new_scores = (scored.where(F.col("dataset") == dataset) for dataset in ("train", "test"))
@@ -89,3 +84,8 @@ def train_and_submit(
         lambda: log.info("Wrote the submission to %s.", write_submission(new_scores, warehouse, single_file)),
     )
     return scored
+
+
+def scored_portfolio(warehouse: Warehouse) -> DataFrame:
+    """The labelled applicants with their features and the scores of the last :func:`train_and_submit`."""
+    return warehouse.read(SCORED_APPLICANTS).where(F.col("dataset") == "train").drop("dataset")

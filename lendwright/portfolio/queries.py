@@ -1,4 +1,4 @@
-"""Portfolio reports over a Parquet folder, with the older scorecard's probabilities of default."""
+"""Portfolio reports over a folder of tables, with the older scorecard's probabilities of default."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,8 +7,9 @@ from lendwright.features.master import feature_table, history_blocks
 from lendwright.functions.risk import BASE_POLICY, RiskPolicy
 from lendwright.portfolio import arrears, reports, risk_factors
 from lendwright.schemas import APPLICANT_ID, EXPOSURE, LABELLED_APPLICATIONS, NEW_APPLICATIONS, PD, SCORECARD
+from lendwright.sources.folders import open_tables, read_table, read_tables
 from lendwright.sources.scorecard import scorecard_portfolio, scorecard_scores, with_scores
-from lendwright.sources.tables import ParquetFolder, read_table, read_tables, stack_datasets
+from lendwright.sources.tables import stack_datasets
 
 
 def risk_bucket_and_expected_loss(spark: SparkSession, folder: str, policy: RiskPolicy = BASE_POLICY) -> DataFrame:
@@ -70,17 +71,17 @@ def approx_loss_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_by_repayment_history(spark: SparkSession, folder: str) -> DataFrame:
     """Risk by worst payment delay and by arrears at other lenders."""
-    blocks = history_blocks(summarise_history(ParquetFolder(spark, folder)))
+    blocks = history_blocks(summarise_history(open_tables(spark, folder)))
     return risk_factors.risk_by_repayment_history(feature_table(scorecard_portfolio(spark, folder), blocks))
 
 
 def risk_driver_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """In which direction and how strongly each derived feature moves with the score and with default."""
     portfolio = scorecard_portfolio(spark, folder)
-    features = feature_table(portfolio, history_blocks(summarise_history(ParquetFolder(spark, folder))))
+    features = feature_table(portfolio, history_blocks(summarise_history(open_tables(spark, folder))))
     return risk_factors.feature_correlations(features, features.columns[len(portfolio.columns) :])
 
 
 def approx_monthly_arrears(spark: SparkSession, folder: str) -> DataFrame:
     """About how many applicants were on the books, and in arrears, in each month before they applied."""
-    return arrears.approx_monthly_arrears(ParquetFolder(spark, folder))
+    return arrears.approx_monthly_arrears(open_tables(spark, folder))

@@ -7,7 +7,7 @@ from lendwright import schemas
 from lendwright.features.history import LOAN_BOOKS
 from lendwright.functions.aggregates import named, total
 from lendwright.functions.scalar import quoted
-from lendwright.operators.frames import small_table, union_all
+from lendwright.operators.frames import union_all
 from lendwright.sources.tables import Tables, read_all
 
 _APPLICATIONS = (schemas.LABELLED_APPLICATIONS, schemas.NEW_APPLICATIONS)
@@ -21,21 +21,7 @@ MONTHLY_TABLES = (schemas.BUREAU_MONTHS, schemas.POS_MONTHS, schemas.CARD_MONTHS
 
 
 def key_integrity(tables: Tables) -> DataFrame:
-    """Per history table, the rows that features drop for a null or unknown key, or multiply for a repeated one.
-
-    The key counts of all tables and of their parents meet in one aggregation, so there is no join to skew.
-    """
-    names = [*_APPLICATIONS, *KEY_LINKS]
-    frames = dict(zip(names, read_all(tables, *names)))
-    columns = "table_name string, key_column string, key bigint, rows bigint, versions bigint, parents bigint"
-    tallies = [small_table(tables.spark, [(name, key, None, 0, 0, 0) for name, (key, _) in KEY_LINKS.items()], columns)]
-    for name, (key, parents) in KEY_LINKS.items():
-        link = (f"'{name}' AS table_name", f"'{key}' AS key_column", f"{key} AS key")
-        tallies.append(_copies(frames[name]).selectExpr(*link, "_copies AS rows", "1 AS versions", "0 AS parents"))
-        tallies += [frames[each].selectExpr(*link, "0 AS rows", "0 AS versions", "1 AS parents") for each in parents]
-    sums = (F.sum(count).alias(count) for count in ("rows", "versions", "parents"))
-    keys = union_all(tallies).groupBy("table_name", "key_column", "key").agg(*sums)
-
+    """Per history table, the rows that features drop for a null or unknown key, or multiply for a repeated one."""
     rows, has_key = F.col("rows"), F.col("key").isNotNull()
     is_orphan = has_key & (F.col("parents") == 0)
     findings = named(
@@ -47,7 +33,13 @@ def key_integrity(tables: Tables) -> DataFrame:
         multiplied_rows=total(F.when(has_key & (F.col("parents") > 1), rows)),
         largest_key_rows=F.zeroifnull(F.max(F.when(has_key, rows))),
     )
-    return keys.groupBy("table_name", "key_column").agg(*findings)
+    names = [*_APPLICATIONS, *KEY_LINKS]
+    frames = dict(zip(names, read_all(tables, *names)))
+    reports = []
+    for name, (key, parents) in KEY_LINKS.items():
+        keys = _key_counts(frames[name], [frames[parent] for parent in parents], key)
+        reports.append(keys.agg(*named(table_name=F.lit(name), key_column=F.lit(key)), *findings))
+    return union_all(reports)
 
 
 def repeated_loan_months(tables: Tables) -> DataFrame:
@@ -62,6 +54,17 @@ def repeated_loan_months(tables: Tables) -> DataFrame:
     return union_all(findings)
 
 
+def _key_counts(child: DataFrame, parents: list[DataFrame], key: str) -> DataFrame:
+    """Per ``key``, the child's ``rows``, its distinct ``versions`` of them, and the ``parents`` that list the key.
+
+    Child and parents meet in one aggregation, so there is no join for a hot key to skew.
+    """
+    listed = union_all(parent.select(key) for parent in parents)
+    both = _copies(child).select(key, "_copies").unionByName(listed, allowMissingColumns=True)
+    counts = named(rows=total("_copies"), versions=F.count("_copies"), parents=F.count_if(F.isnull("_copies")))
+    return both.groupBy(F.col(key).alias("key")).agg(*counts)
+
+
 def _copies(rows: DataFrame) -> DataFrame:
     """Each distinct whole row once, with the number of its ``_copies``."""
     return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))

@@ -47,7 +47,7 @@ def feature_table_profile(features: DataFrame) -> DataFrame:
     names = [*numbers, *texts]
     after_numbers = F.concat(constant([None] * len(numbers), "array<string>"), array_of(texts, "string"))
     pairs = F.arrays_zip(array_of(numbers, "double").alias("number"), after_numbers.alias("text"))
-    values = features.select(F.posexplode(pairs).alias("group", "cell")).select("group", "cell.*", F.lit(1).alias("one"))
+    values = features.select(F.posexplode(pairs).alias("group", "cell")).selectExpr("group", "cell.*", "1 AS one")
 
     partial = named(
         rows=F.count("one"), numbers=F.count("number"), low=F.min("number"), high=F.max("number"), sum=F.sum("number")

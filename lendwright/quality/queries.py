@@ -1,4 +1,4 @@
-"""Data-quality reports over a folder of staged Parquet tables."""
+"""Data-quality reports over a folder of staged tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,28 +6,29 @@ from lendwright.features.history import summarise_history
 from lendwright.features.master import feature_table, features_of, history_blocks
 from lendwright.quality import keys, profiles
 from lendwright.schemas import LABELLED_APPLICATIONS, NEW_APPLICATIONS
-from lendwright.sources.tables import ParquetFolder, all_applications, read_tables
+from lendwright.sources.folders import open_tables, read_tables
+from lendwright.sources.tables import all_applications
 
 
 def key_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     """How much history the features drop or multiply through null, unknown and repeated keys."""
-    return keys.key_integrity(ParquetFolder(spark, folder))
+    return keys.key_integrity(open_tables(spark, folder))
 
 
 def repeated_loan_months(spark: SparkSession, folder: str) -> DataFrame:
     """Loan months that are reported more than once, which inflates the month counts."""
-    return keys.repeated_loan_months(ParquetFolder(spark, folder))
+    return keys.repeated_loan_months(open_tables(spark, folder))
 
 
 def history_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Applicants by the kinds of history they have, to show whose features will be empty."""
-    tables = ParquetFolder(spark, folder)
+    tables = open_tables(spark, folder)
     return profiles.history_coverage(feature_table(all_applications(tables), history_blocks(summarise_history(tables))))
 
 
 def feature_table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The role and the profile of every column that the model is trained on."""
-    return profiles.feature_table_profile(features_of(ParquetFolder(spark, folder), LABELLED_APPLICATIONS))
+    return profiles.feature_table_profile(features_of(open_tables(spark, folder), LABELLED_APPLICATIONS))
 
 
 def scoring_input_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,10 +14,18 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Growing trees shuffles histogram objects, for which Java's own serialization is slow.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Recording the Python call site of every column operation makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Cluster sizing and ``spark.checkpoint.dir`` are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("lendwright").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("lendwright").config(map={**_SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -59,16 +59,15 @@ class Archive:
 
     def checked_lines(self) -> DataFrame:
         """The lines of the expected files, each split and judged by the header of its own file."""
-        declared = {name: TABLE_COLUMNS[table] for name, table in DELIVERY_FILES.items()}
-        table_types = constant(declared, "map<string, map<string, string>>")[F.col("file_name")]
-        files = self.named(*DELIVERY_FILES).files.withColumns(
-            {
-                "header": _header(),
-                "columns": F.transform(_header(), F.lower),
-                "types": F.transform(_header(), lambda name: table_types[F.lower(name)]),
-            }
-        )
-        return check_lines(self.lines.join(broadcast_if_small(files), "file_id"), F.col("header"), F.col("types"))
+        by_file = {file_name: TABLE_COLUMNS[table] for file_name, table in DELIVERY_FILES.items()}
+        declared = constant(by_file, "map<string, map<string, string>>")[F.col("file_name")]
+
+        def positions(kind: str) -> Column:
+            return F.array_compact(F.transform(_header(), lambda name, at: F.when(declared[F.lower(name)] == kind, at)))
+
+        layout = {"header": _header(), "integers": positions("bigint"), "doubles": positions("double")}
+        files = self.named(*DELIVERY_FILES).files.withColumns({**layout, "columns": F.transform(_header(), F.lower)})
+        return check_lines(self.lines.join(broadcast_if_small(files), "file_id"), *map(F.col, layout))
 
     def rejected_lines(self) -> DataFrame:
         """Every line that loading would reject, with the reason."""

@@ -73,15 +73,18 @@ class CsvFile:
 
     def check(self, lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
         """Split lines of this file and judge them against ``types``; see :func:`check_lines`."""
-        in_order = [types[name] for name in self.columns]
-        return check_lines(lines, constant(self.header, "array<string>"), constant(in_order, "array<string>"))
+
+        def positions(kind: str) -> Column:
+            return constant([at for at, name in enumerate(self.columns) if types[name] == kind], "array<int>")
+
+        return check_lines(lines, constant(self.header, "array<string>"), positions("bigint"), positions("double"))
 
     def values(self, types: Mapping[str, str]) -> list[Column]:
         """The typed columns of a checked line."""
         return typed_fields({name: position for position, name in enumerate(self.columns)}, types)
 
     def read(self, types: Mapping[str, str]) -> DataFrame:
-        """The accepted lines as typed rows."""
+        """The accepted lines as typed rows. A line that repeats the header, as in joined files, is skipped."""
         checked = self.check(self.lines().where(~self.is_header()), types)
         return checked.where(F.col("reason").isNull()).select(self.values(types))
 

@@ -1,4 +1,4 @@
-"""Reading and validating the tables and the archived deliveries of a Parquet folder."""
+"""Reading and validating the tables and the archived deliveries of a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from lendwright.session import concurrently, scratch_folder
 from lendwright.sources.archive import Archive
 from lendwright.sources.csv_files import CsvFile, read_csv
 from lendwright.sources.files import SharedPath
-from lendwright.sources.tables import ParquetFolder, read_table
+from lendwright.sources.folders import open_tables, read_table
 from lendwright.sources.warehouse import Warehouse
 
 APPLICATION_FILES = ("application_train.csv", "application_test.csv")
@@ -29,14 +29,14 @@ def loan_owners(spark: SparkSession, folder: str) -> DataFrame:
 def delivered_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The last delivered payment file, read with no declared schema: its types are inferred from all its lines."""
     file_name = "installments_payments.csv"
-    archive = Archive.open(ParquetFolder(spark, folder)).named(file_name).latest()
+    archive = Archive.open(open_tables(spark, folder)).named(file_name).latest()
     (delivery,) = archive.restore(scratch_folder(spark)).values()
     return read_csv(spark, f"{delivery}/{file_name}")
 
 
 def delivered_applications(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted rows of all delivered application files in one typed table, however their headers differ."""
-    archive = Archive.open(ParquetFolder(spark, folder)).named(*APPLICATION_FILES)
+    archive = Archive.open(open_tables(spark, folder)).named(*APPLICATION_FILES)
     deliveries = archive.restore(scratch_folder(spark))
     schema = f"delivery bigint, file_name string, {schemas.schema_of(schemas.LABELLED_APPLICATIONS)}"
     no_rows = small_table(spark, [], schema)
@@ -54,10 +54,10 @@ def delivered_applications(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, folder: str) -> DataFrame:
     """The type of every column of every archived file, with the counts behind each choice."""
-    return Archive.open(ParquetFolder(spark, folder)).column_types()
+    return Archive.open(open_tables(spark, folder)).column_types()
 
 
 def csv_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the quarantine table with every archived line that loading would reject, and read it back."""
-    rejected = Archive.open(ParquetFolder(spark, folder)).rejected_lines()
+    rejected = Archive.open(open_tables(spark, folder)).rejected_lines()
     return Warehouse.scratch(spark).replace(ARCHIVE_QUARANTINE, rejected)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.schemas import APPLICANT_ID, LABELLED_APPLICATIONS, PD, SCORECARD
-from lendwright.sources.tables import read_tables
+from lendwright.sources.folders import read_tables
 
 
 def scorecard_scores(scorecard: DataFrame) -> DataFrame:
@@ -21,6 +21,6 @@ def with_scores(applications: DataFrame, scores: DataFrame, how: str = "inner")
 
 
 def scorecard_portfolio(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled applications of a Parquet folder that the scorecard lists, with its PD."""
+    """The labelled applications in a folder of tables that the scorecard lists, with its PD."""
     applications, scorecard = read_tables(spark, folder, LABELLED_APPLICATIONS, SCORECARD)
     return with_scores(applications, scorecard_scores(scorecard))

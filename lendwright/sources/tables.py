@@ -93,16 +93,6 @@ def read_all(tables: Tables, *names: str) -> list[DataFrame]:
     return concurrently(tables.spark, tables.read, names)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of a Parquet folder."""
-    return ParquetFolder(spark, folder).read(name)
-
-
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Several tables of a Parquet folder."""
-    return read_all(ParquetFolder(spark, folder), *names)
-
-
 def stack_datasets(labelled: DataFrame, new: DataFrame) -> DataFrame:
     """Both kinds of applicant in one table, told apart by ``dataset``: 'train' if labelled, 'test' if new."""
     return labelled.select(F.lit("train").alias("dataset"), "*").unionByName(

@@ -2,62 +2,51 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwright import schemas
 from lendwright.model.forest import STANDARD_FOREST, ForestSettings
 from lendwright.plans.feature_store import build_feature_table
 from lendwright.plans.training import train_on_split
-from lendwright.sources.archive import Archive
-from lendwright.sources.scorecard import scorecard_scores
 from lendwright.sources.tables import ParquetFolder
 from lendwright.sources.warehouse import Warehouse
-from lendwright.streaming import features, scoring, staging
+from lendwright.streaming import features, scoring
+from lendwright.streaming.feeds import FEEDS, STAGED_PAYMENTS
 
 
 def stream_stage_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted payment lines of all deliveries, staged as they arrive."""
-    tables, warehouse, file_name = ParquetFolder(spark, folder), Warehouse.scratch(spark), "installments_payments.csv"
-    archive = Archive(tables.read(schemas.ARCHIVED_FILES), tables.stream(schemas.ARCHIVED_LINES))
-    staging.stage_lines(archive, file_name, warehouse).awaitTermination()
-    return warehouse.read(staging.arrivals_of(file_name))
+    return catch_up(STAGED_PAYMENTS, folder, Warehouse.scratch(spark))
 
 
 def stream_installment_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each applicant's repayment features, kept current as payments arrive."""
-    tables, warehouse = ParquetFolder(spark, folder), Warehouse.scratch(spark)
-    payments, previous = tables.stream(schemas.PAYMENTS), tables.read(schemas.PREVIOUS_APPLICATIONS)
-    features.track_installment_features(payments, previous, warehouse).awaitTermination()
-    return warehouse.read(features.INSTALLMENT_FEATURES)
+    return catch_up(features.INSTALLMENT_FEATURES, folder, Warehouse.scratch(spark))
 
 
 def stream_bureau_balance_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each applicant's arrears at other lenders, kept current as monthly reports arrive."""
-    tables, warehouse = ParquetFolder(spark, folder), Warehouse.scratch(spark)
-    months, loans = tables.stream(schemas.BUREAU_MONTHS), tables.read(schemas.BUREAU_LOANS)
-    features.track_bureau_balance_features(months, loans, warehouse).awaitTermination()
-    return warehouse.read(features.BUREAU_BALANCE_FEATURES)
+    return catch_up(features.BUREAU_BALANCE_FEATURES, folder, Warehouse.scratch(spark))
 
 
 def stream_pos_loan_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each point-of-sale or cash loan's days past due and state, kept current as snapshots arrive."""
-    warehouse = Warehouse.scratch(spark)
-    features.track_pos_loans(ParquetFolder(spark, folder).stream(schemas.POS_MONTHS), warehouse).awaitTermination()
-    return warehouse.read(features.POS_LOAN_FEATURES)
+    return catch_up(features.POS_LOAN_FEATURES, folder, Warehouse.scratch(spark))
 
 
 def stream_score_applications(
     spark: SparkSession, folder: str, settings: ForestSettings = STANDARD_FOREST
 ) -> DataFrame:
     """Train and save the model in batch, then score the new applications with it as they arrive."""
-    tables, warehouse = ParquetFolder(spark, folder), Warehouse.scratch(spark)
-    model, _ = train_on_split(build_feature_table(tables, warehouse), settings)
+    warehouse = Warehouse.scratch(spark)
+    model, _ = train_on_split(build_feature_table(ParquetFolder(spark, folder), warehouse), settings)
     model.save(warehouse)
-    scoring.score_applications(tables.stream(schemas.NEW_APPLICATIONS), warehouse).awaitTermination()
-    return warehouse.read(scoring.STREAMED_SCORES)
+    return catch_up(scoring.STREAMED_SCORES, folder, warehouse)
 
 
 def stream_risk_bucket_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Applicants, exposure and expected loss per branch and risk bucket, kept current as scorecard rows arrive."""
-    tables, warehouse = ParquetFolder(spark, folder), Warehouse.scratch(spark)
-    scores = scorecard_scores(tables.stream(schemas.SCORECARD))
-    scoring.track_risk_bucket_totals(scores, tables.read(schemas.LABELLED_APPLICATIONS), warehouse).awaitTermination()
-    return warehouse.read(scoring.RISK_BUCKET_TOTALS)
+    return catch_up(scoring.RISK_BUCKET_TOTALS, folder, Warehouse.scratch(spark))
+
+
+def catch_up(table: str, folder: str, warehouse: Warehouse) -> DataFrame:
+    """Run a table's stream until it has taken in all files that have arrived, and read the table."""
+    FEEDS[table](ParquetFolder(warehouse.spark, folder), warehouse, None).awaitTermination()
+    return warehouse.read(table)
