@@ -19,7 +19,7 @@ from lendwright.functions.aggregates import named
 from lendwright.functions.scalar import safe_ratio
 from lendwright.operators.joins import attach
 from lendwright.schemas import APPLICANT_ID
-from lendwright.sources.tables import Tables
+from lendwright.sources.tables import Tables, all_applications
 
 
 def history_blocks(history: LoanHistory) -> list[DataFrame]:
@@ -45,6 +45,11 @@ def features_of(tables: Tables, applications: str) -> DataFrame:
     return feature_table(tables.read(applications), history_blocks(summarise_history(tables)))
 
 
+def features_of_everyone(tables: Tables) -> DataFrame:
+    """One feature table for the labelled and the new applicants, told apart by ``dataset``."""
+    return feature_table(all_applications(tables), history_blocks(summarise_history(tables)))
+
+
 def reporting_features(history: LoanHistory) -> DataFrame:
     """Four more measures per applicant who has applied before. They serve reports and are no model inputs."""
     measures = named(

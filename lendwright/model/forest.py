@@ -24,13 +24,15 @@ from lendwright.model.encoding import Encoding
 from lendwright.operators.sizing import spread
 from lendwright.operators.splits import SEED, balanced_weight, class_sizes, labelled
 from lendwright.schemas import APPLICANT_ID, LABEL, PD
-from lendwright.session import MAX_CONCURRENT_JOBS, checkpoint, concurrently, side_by_side
+from lendwright.session import checkpoint, concurrently, side_by_side
 from lendwright.sources.files import SharedPath
 from lendwright.sources.warehouse import Version, Warehouse
 
 DEFAULT_MODEL = "default_model"
 
-ROWS_PER_PARTITION = 50_000
+# These decide which bootstrap samples are drawn, so they are fixed rather than taken from the cluster.
+ROWS_PER_PARTITION = 125_000
+_MIN_TASKS = 8
 _MIN_TREES_PER_GROVE = 30
 # Declaring both classes gives a two-class model even if the fitting rows hold only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -136,7 +138,7 @@ class TrainingSet:
         return cls(learned, checkpoint(rows), partitions)
 
     def fit(self, settings: ForestSettings = STANDARD_FOREST) -> DefaultModel:
-        groves = max(1, min(MAX_CONCURRENT_JOBS // self.partitions, settings.trees // _MIN_TREES_PER_GROVE))
+        groves = min(math.ceil(_MIN_TASKS / self.partitions), max(1, settings.trees // _MIN_TREES_PER_GROVE))
 
         def grow(index: int) -> RandomForestClassificationModel:
             classifier = RandomForestClassifier(

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwright.features.history import summarise_history
-from lendwright.features.master import feature_table, features_of, history_blocks
+from lendwright.features.master import features_of, features_of_everyone
 from lendwright.functions.risk import BASE_POLICY
 from lendwright.model import decisions, encoding, experiments, explanations
 from lendwright.model.encoding import Encoding, categorical_inputs, numeric_inputs
@@ -17,8 +16,8 @@ from lendwright.plans.training import train_on_split
 from lendwright.schemas import APPLICANT_ID, EXPOSURE, LABEL, LABELLED_APPLICATIONS, NEW_APPLICATIONS, PD
 from lendwright.session import checkpoint
 from lendwright.sources.folders import open_tables, read_table, read_tables
-from lendwright.sources.tables import all_applications, stack_datasets
-from lendwright.sources.warehouse import Warehouse
+from lendwright.sources.tables import stack_datasets
+from lendwright.sources.warehouse import Warehouse, stored
 
 # Experiments that train five or six forests use a third of the trees, which is enough to compare them.
 EXPERIMENT_FOREST = ForestSettings(trees=100)
@@ -87,11 +86,9 @@ def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every applicant's full numeric model input, with fills and categories from all labelled applicants."""
-    tables = open_tables(spark, folder)
-    features = feature_table(all_applications(tables), history_blocks(summarise_history(tables)))
-    stored = Warehouse.scratch(spark).replace("features", features)
-    learned = Encoding.learn(stored.where(F.col("dataset") == "train"))
-    return learned.encode(stored).select("dataset", APPLICANT_ID, "features")
+    features = stored(features_of_everyone(open_tables(spark, folder)))
+    learned = Encoding.learn(features.where(F.col("dataset") == "train"))
+    return learned.encode(features).select("dataset", APPLICANT_ID, "features")
 
 
 def approx_feature_medians(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Exact order statistics, such as medians, without sorting or shuffling the values.
+"""Exact order statistics, such as medians, without sorting the values.
 
 Spark's ``median`` gathers all distinct values of a column in one task. Here a quantile sketch brackets the wanted
-rank between two values, and the next scan counts what lies below the bracket and looks only inside it. Each scan
-leaves about a two-hundredth of the candidates, and once few are left they are listed and the answer is read off.
+rank between two values, which leaves about a two-hundredth of the candidates. While that is still too many, another
+scan sketches only what lies inside the bracket. The last scan counts the few candidates and reads the answer off.
 A hundred million values take two scans, and twenty billion take three.
 """
 
@@ -10,7 +10,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwright.functions.aggregates import named
@@ -18,17 +18,17 @@ from lendwright.functions.scalar import constant
 from lendwright.operators.frames import small_table
 
 SKETCH_STEPS = 1000
-MAX_LISTED_VALUES = 500_000
+MAX_CANDIDATES = 500_000
 
 
 class _Bracket(NamedTuple):
-    """The value at ``rank`` in ``group`` is known to lie from ``low`` to ``high``."""
+    """The value at ``rank`` in ``group`` lies from ``low`` to ``high``, with at most ``between`` values in between."""
 
     group: int
     rank: int
     low: float
     high: float
-    is_narrow: bool
+    between: int
 
 
 def values_at_ranks(
@@ -45,13 +45,9 @@ def values_at_ranks(
     brackets = [
         _bracket(row.group, rank, rank, row.size, row.sketch) for row in overview for rank in set(ranks[row.group])
     ]
-    found = {}
-    while brackets:
-        results = _search(values, brackets)
-        found.update({(row.group, row.rank): row.answer for row in results})
-        brackets = [
-            _bracket(row.group, row.rank, row.position, row.size, row.sketch) for row in results if row.answer is None
-        ]
+    while any(bracket.between > MAX_CANDIDATES for bracket in brackets):
+        brackets = _narrowed(values, brackets)
+    found = _read_off(values, brackets)
     return {group: [found[group, rank] for rank in wanted] for group, wanted in ranks.items()}
 
 
@@ -65,26 +61,33 @@ def _bracket(group: int, rank: int, position: int, size: int, sketch: list[float
     """Enclose the value at ``position`` among ``size`` sketched candidates, with a step to spare on each side."""
     first = max((position - 1) * SKETCH_STEPS // size - 1, 0)
     last = min(math.ceil(position * SKETCH_STEPS / size) + 1, SKETCH_STEPS)
-    most_inside = (last - first + 1) * size / SKETCH_STEPS
-    return _Bracket(group, rank, sketch[first], sketch[last], most_inside <= MAX_LISTED_VALUES)
+    return _Bracket(group, rank, sketch[first], sketch[last], (last - first + 1) * size // SKETCH_STEPS)
 
 
-def _search(values: DataFrame, brackets: list[_Bracket]) -> list[Row]:
-    """One scan that gives each bracket its answer, or else the position, size and sketch of what lies inside."""
-    schema = "group bigint, rank bigint, low double, high double, is_narrow boolean"
-    candidates = values.join(F.broadcast(small_table(values.sparkSession, brackets, schema)), "group")
-    value, position = F.col("value"), F.col("position")
+def _up_to_high(values: DataFrame, brackets: list[_Bracket]) -> DataFrame:
+    """Each value once per bracket of its group that does not end below it."""
+    bounds = small_table(values.sparkSession, brackets, "group long, rank long, low double, high double, between long")
+    return values.join(F.broadcast(bounds), "group").where(F.col("value") <= F.col("high"))
+
+
+def _narrowed(values: DataFrame, brackets: list[_Bracket]) -> list[_Bracket]:
+    value = F.col("value")
     inside = F.when((value > F.col("low")) & (value < F.col("high")), value)
-    findings = named(
-        position=F.col("rank") - F.count_if(value <= F.col("low")),
-        size=F.count(inside),
-        listed=F.sort_array(F.collect_list(F.when(F.col("is_narrow"), inside))),
-        sketch=_sketch(F.when(~F.col("is_narrow"), inside)),
-    )
-    answer = (
-        F.when(position < 1, F.col("low"))
-        .when(position > F.col("size"), F.col("high"))
-        .when(F.col("is_narrow"), F.element_at("listed", position.cast("int")))
-    )
-    searched = candidates.where(value <= F.col("high")).groupBy(*_Bracket._fields).agg(*findings)
-    return searched.withColumn("answer", answer).drop("listed").collect()
+    findings = named(up_to_low=F.count_if(value <= F.col("low")), size=F.count(inside), sketch=_sketch(inside))
+    narrowed = []
+    for row in _up_to_high(values, brackets).groupBy("group", "rank", "low", "high").agg(*findings).collect():
+        position = row.rank - row.up_to_low
+        if 1 <= position <= row.size:
+            narrowed.append(_bracket(row.group, row.rank, position, row.size, row.sketch))
+        else:
+            end = row.low if position < 1 else row.high
+            narrowed.append(_Bracket(row.group, row.rank, end, end, 0))
+    return narrowed
+
+
+def _read_off(values: DataFrame, brackets: list[_Bracket]) -> dict[tuple[int, int], float]:
+    """Values below a bracket are counted as its low end, so only its candidates reach the window."""
+    counts = _up_to_high(values, brackets).groupBy("group", "rank", F.greatest("value", "low").alias("value")).count()
+    ranked = counts.withColumn("last", F.sum("count").over(Window.partitionBy("group", "rank").orderBy("value")))
+    answers = ranked.where(F.col("rank").between(F.col("last") - F.col("count") + 1, F.col("last")))
+    return {(row.group, row.rank): row.value for row in answers.collect()}

@@ -1,4 +1,7 @@
-"""Choices that depend on a table's size, made from Spark's own estimate and so without running a job."""
+"""Choices that depend on a table's size."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ _SCAN_PARTITION_BYTES = 128 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate. It follows file sizes for a scan and errs far on the high side after a join."""
+    """The optimizer's estimate, which costs no job. It follows file sizes for a scan and is far too high for a join."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -22,9 +25,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache the rows for a ``with`` block. Spark then knows their true size, and broadcasts them if they are few."""
+    rows.persist()
+    try:
+        rows.count()
+        yield rows.select("*")
+    finally:
+        rows.unpersist()
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Ahead of work that is costly per row, give every core a part of a table too small to be split that finely."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) < cores * _SCAN_PARTITION_BYTES:
-        return rows.repartition(cores, *by)
-    return rows
+    if rows.isStreaming or estimated_bytes(rows) >= cores * _SCAN_PARTITION_BYTES:
+        return rows
+    return rows.repartition(cores, *by)

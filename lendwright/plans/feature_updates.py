@@ -22,7 +22,7 @@ from lendwright.operators.rollup import merge_totals
 from lendwright.schemas import APPLICANT_ID
 from lendwright.session import concurrently
 from lendwright.sources.tables import Tables
-from lendwright.sources.warehouse import Version, Warehouse
+from lendwright.sources.warehouse import Version, Warehouse, stored
 
 log = logging.getLogger(__name__)
 
@@ -43,17 +43,16 @@ def apply_increment(increment_id: str, history: Tables, applications: DataFrame,
     ``merge_action`` tells what the increment did to each row: 'inserted' for its applications, 'updated' where one
     of its history rows belongs to the applicant, and 'kept' for rows that are carried over unchanged.
     """
-    notes, stored = warehouse.current(CURRENT_FEATURES).notes, warehouse.read(CURRENT_FEATURES)
+    notes, table = warehouse.current(CURRENT_FEATURES).notes, warehouse.read(CURRENT_FEATURES)
     if increment_id in notes["increments"]:
         log.info("Increment %s has been applied before.", increment_id)
-        return stored
+        return table
     segments = [*notes["segments"], _write_segment(history, warehouse)]
     whole = _read_segments(segments, warehouse)
-    scratch = Warehouse.scratch(warehouse.spark)
-    touched = scratch.replace("touched", _owners_of(_read_segments(segments[-1:], warehouse), whole))
-    blocks = history_blocks(_history_of(touched.union(applications.select(APPLICANT_ID)), whole, scratch))
+    touched = stored(_owners_of(_read_segments(segments[-1:], warehouse), whole))
+    blocks = history_blocks(_history_of(touched.union(applications.select(APPLICANT_ID)), whole))
 
-    earlier = stored.join(applications.select(ROW_KEY), ROW_KEY, "left_anti")
+    earlier = table.join(applications.select(ROW_KEY), ROW_KEY, "left_anti")
     history_columns = [name for block in blocks for name in block.columns if name != APPLICANT_ID]
     updated = _marked(earlier.join(touched, APPLICANT_ID, "left_semi"), "updated").drop(*history_columns)
     inserted = align(_marked(application_features(applications), "inserted"), dict(updated.dtypes))
@@ -61,7 +60,7 @@ def apply_increment(increment_id: str, history: Tables, applications: DataFrame,
     recomputed = updated.unionByName(inserted)
     for block in blocks:
         recomputed = recomputed.join(block, APPLICANT_ID, "left")
-    merged = align(kept.unionByName(recomputed), dict(stored.dtypes))
+    merged = align(kept.unionByName(recomputed), dict(table.dtypes))
     applied = [*notes["increments"], increment_id]
     return warehouse.replace(CURRENT_FEATURES, merged, segments=segments, increments=applied)
 
@@ -95,11 +94,12 @@ def _owners_of(recent: LoanHistory, whole: LoanHistory) -> DataFrame:
     return union_all(rows.select(APPLICANT_ID) for rows in owners).distinct()
 
 
-def _history_of(applicants: DataFrame, whole: LoanHistory, scratch: Warehouse) -> LoanHistory:
+def _history_of(applicants: DataFrame, whole: LoanHistory) -> LoanHistory:
     """The given applicants' loans, stored because they are read twice, and all totals merged over the segments."""
 
     def of_book(book: LoanBook) -> LoanHistory:
-        loans = scratch.replace(book.loans, attach(whole[book.loans], [applicants], APPLICANT_ID, "left_semi"))
+        loans = stored(attach(whole[book.loans], [applicants], APPLICANT_ID, "left_semi"))
         return {book.loans: loans} | {name: merge_totals(whole[name], book.key) for name in book.details}
 
-    return {name: rows for part in concurrently(scratch.spark, of_book, LOAN_BOOKS) for name, rows in part.items()}
+    books = concurrently(applicants.sparkSession, of_book, LOAN_BOOKS)
+    return {name: rows for book in books for name, rows in book.items()}

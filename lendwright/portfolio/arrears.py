@@ -1,18 +1,20 @@
 """Arrears month by month in the years before application."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwright import schemas
-from lendwright.features.bureau import arrears_flag
+from lendwright.features.bureau import ARREARS_STATUSES, arrears_flag
 from lendwright.features.pos import is_past_due
 from lendwright.functions.aggregates import named
+from lendwright.functions.scalar import clip
 from lendwright.operators.joins import pair
 from lendwright.schemas import APPLICANT_ID
 from lendwright.sources.tables import Tables, read_all
 
 # 2**14 registers give a standard error of 0.8% in sketches of 16 kB.
 SKETCH_BITS = 14
+DAYS_PER_STAGE = 30
 
 
 def approx_monthly_arrears(tables: Tables) -> DataFrame:
@@ -35,6 +37,38 @@ def approx_monthly_arrears(tables: Tables) -> DataFrame:
     return by_month[0].unionByName(by_month[1])
 
 
+def roll_rates(tables: Tables) -> DataFrame:
+    """Per history, how loans move between stages of arrears from one month to the next.
+
+    Stage 0 is paid up and 5 the worst. Bureau reports state the stage, while for point-of-sale and cash loans each
+    30 days past due begin a new one. ``roll_rate`` is the share of all moves from a stage that end in another.
+    """
+    bureau_months, pos_months = read_all(tables, schemas.BUREAU_MONTHS, schemas.POS_MONTHS)
+    reported = F.when(F.col("status").isin("0", *ARREARS_STATUSES), F.col("status")).cast("bigint")
+    counted = clip(F.ceil(F.col("sk_dpd") / DAYS_PER_STAGE), 0, len(ARREARS_STATUSES))
+    moves = _stage_moves("bureau", bureau_months, schemas.BUREAU_LOAN_ID, reported).unionByName(
+        _stage_moves("pos", pos_months, schemas.LOAN_ID, counted)
+    )
+    from_the_stage = F.sum("moves").over(Window.partitionBy("history", "from_stage"))
+    return moves.withColumn("roll_rate", F.col("moves") / from_the_stage)
+
+
+def _stage_moves(history: str, months: DataFrame, key: str, stage: Column) -> DataFrame:
+    """Count the moves between consecutive months. Of several reports on one month, the worst counts.
+
+    A report begins its month's move and ends that of the month before, so the two ends meet in one aggregation.
+    """
+    month, unknown = F.col("months_balance"), F.lit(None).cast("bigint")
+    ends = F.array(
+        F.struct(*named(month=month, from_stage=stage, to_stage=unknown)),
+        F.struct(*named(month=month - 1, from_stage=unknown, to_stage=stage)),
+    )
+    reports = months.where(F.col(key).isNotNull() & month.isNotNull() & stage.isNotNull()).select(key, F.inline(ends))
+    moves = reports.groupBy(key, "month").agg(*named(from_stage=F.max("from_stage"), to_stage=F.max("to_stage")))
+    counts = moves.dropna().groupBy("from_stage", "to_stage").agg(F.count("*").alias("moves"))
+    return counts.select(F.lit(history).alias("history"), "*")
+
+
 def _owned_reports(history: str, months: DataFrame, in_arrears: Column, loans: DataFrame, key: str) -> DataFrame:
     dated = months.where(F.col(key).isNotNull() & F.col("months_balance").isNotNull())
     owners = loans.where(F.col(APPLICANT_ID).isNotNull()).select(key, APPLICANT_ID)

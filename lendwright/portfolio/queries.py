@@ -85,3 +85,8 @@ def risk_driver_correlations(spark: SparkSession, folder: str) -> DataFrame:
 def approx_monthly_arrears(spark: SparkSession, folder: str) -> DataFrame:
     """About how many applicants were on the books, and in arrears, in each month before they applied."""
     return arrears.approx_monthly_arrears(open_tables(spark, folder))
+
+
+def arrears_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a loan at each stage of arrears recovers, stays or falls further behind within a month."""
+    return arrears.roll_rates(open_tables(spark, folder))

@@ -126,3 +126,18 @@ SELECT feature, count(value) AS applicants,
 FROM derived UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (target, legacy_pd))))
 GROUP BY feature
 """
+
+ARREARS_ROLL_RATES = """
+WITH stages AS (
+    SELECT 'bureau' AS history, sk_id_bureau AS loan, months_balance, max(status)::BIGINT AS stage
+    FROM stg_bureau_balance WHERE status IN ('0', '1', '2', '3', '4', '5') GROUP BY ALL
+    UNION ALL
+    SELECT 'pos', sk_id_prev, months_balance, least(greatest(ceil(max(sk_dpd) / 30), 0), 5)::BIGINT
+    FROM stg_pos_cash_balance WHERE sk_dpd IS NOT NULL GROUP BY ALL
+)
+SELECT history, earlier.stage AS from_stage, later.stage AS to_stage, count(*) AS moves,
+       count(*) / sum(count(*)) OVER (PARTITION BY history, earlier.stage) AS roll_rate
+FROM stages earlier JOIN stages later USING (history, loan)
+WHERE later.months_balance = earlier.months_balance + 1
+GROUP BY history, earlier.stage, later.stage
+"""

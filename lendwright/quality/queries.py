@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwright.features.history import summarise_history
-from lendwright.features.master import feature_table, features_of, history_blocks
-from lendwright.quality import keys, profiles
+from lendwright.features.master import features_of, features_of_everyone
+from lendwright.quality import divergence, keys, profiles
 from lendwright.schemas import LABELLED_APPLICATIONS, NEW_APPLICATIONS
 from lendwright.sources.folders import open_tables, read_tables
-from lendwright.sources.tables import all_applications
+from lendwright.sources.warehouse import stored
 
 
 def key_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,8 +21,7 @@ def repeated_loan_months(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Applicants by the kinds of history they have, to show whose features will be empty."""
-    tables = open_tables(spark, folder)
-    return profiles.history_coverage(feature_table(all_applications(tables), history_blocks(summarise_history(tables))))
+    return profiles.history_coverage(features_of_everyone(open_tables(spark, folder)))
 
 
 def feature_table_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,3 +32,13 @@ def feature_table_profile(spark: SparkSession, folder: str) -> DataFrame:
 def scoring_input_check(spark: SparkSession, folder: str) -> DataFrame:
     """The new applicants' values that the model would fill, ignore, or meet outside its training range."""
     return profiles.scoring_input_check(*read_tables(spark, folder, LABELLED_APPLICATIONS, NEW_APPLICATIONS))
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model input of the new applicants has moved away from that of the labelled ones."""
+    return divergence.feature_drift(stored(features_of_everyone(open_tables(spark, folder))))
+
+
+def feature_information_value(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each model input tells defaults from the rest on its own, before any model is trained."""
+    return divergence.information_value(stored(features_of(open_tables(spark, folder), LABELLED_APPLICATIONS)))

@@ -41,8 +41,8 @@ class CsvFile:
 
     @property
     def columns(self) -> list[str]:
-        """The column names as tables spell them."""
-        return [name.lower() for name in self.header]
+        """The column names as tables spell them. A column without a name is called by its number."""
+        return [name.lower() or f"column_{number}" for number, name in enumerate(self.header, 1)]
 
     def lines(self) -> DataFrame:
         """Every line as ``line_text``, header lines included."""

@@ -10,6 +10,7 @@ Earlier versions stay readable for jobs that are still running, and nothing here
 takes one writer at a time.
 """
 
+import bisect
 import dataclasses
 import json
 import uuid
@@ -133,9 +134,20 @@ class Warehouse:
         return Version(**json.loads(self._record(name, number).read_text()))
 
     def version_number(self, name: str) -> int:
-        """How often the output has been committed."""
-        names = SharedPath(self.spark, self.path(f"{name}/versions")).names()
-        return max((int(entry.removesuffix(".json")) for entry in names if entry.endswith(".json")), default=0)
+        """How often the output has been committed. It is found by bisection, as a stream leaves many records."""
+
+        def is_unused(number: int) -> bool:
+            return not self._record(name, number).exists()
+
+        unused = 1
+        while not is_unused(unused):
+            unused *= 2
+        return bisect.bisect_left(range(unused), True, lo=unused // 2 + 1, key=is_unused) - 1
 
     def _record(self, name: str, number: int) -> SharedPath:
         return SharedPath(self.spark, self.path(f"{name}/versions/{number:08d}.json"))
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write rows to shared scratch space and read them back, so that several passes can each pick their columns."""
+    return Warehouse.scratch(rows.sparkSession).replace("rows", rows)

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendwright.features.bureau import bureau_balance_features, bureau_month_totals
@@ -10,6 +11,7 @@ from lendwright.features.installments import installment_features, payment_total
 from lendwright.features.pos import pos_loan_features, pos_totals
 from lendwright.operators.frames import no_rows_like
 from lendwright.operators.joins import attach
+from lendwright.operators.sizing import is_small, measured
 from lendwright.schemas import APPLICANT_ID, BUREAU_LOAN_ID, LOAN_ID
 from lendwright.sources.warehouse import Warehouse
 from lendwright.streaming.sinks import start_aggregating
@@ -56,15 +58,23 @@ def _track_applicants(
     name: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Hold the totals per loan as stream state, and roll up again only the applicants whose loans have changed."""
+    """Hold the totals per loan as stream state, and roll up again only the applicants whose loans have changed.
+
+    A small batch picks its rows out of the loan list and the stored totals without shuffling either.
+    """
     owners, totals_name = loans.select(key, APPLICANT_ID), f"{name}_loan_totals"
     if not warehouse.exists(name):
         warehouse.replace(name, per_applicant(no_rows_like(totals), owners))
 
     def store(changed: DataFrame) -> None:
         changed_loans = warehouse.upsert(totals_name, changed, key).select(key)
-        affected = attach(owners, [changed_loans], key, "left_semi").select(APPLICANT_ID).distinct()
-        their_loans = attach(owners, [affected], APPLICANT_ID, "left_semi")
-        warehouse.upsert(name, per_applicant(warehouse.read(totals_name), their_loans), APPLICANT_ID)
+        with (
+            measured(attach(owners, [changed_loans], key, "left_semi").select(APPLICANT_ID).distinct()) as affected,
+            measured(attach(owners, [affected], APPLICANT_ID, "left_semi")) as their_loans,
+        ):
+            current = warehouse.read(totals_name)
+            if is_small(their_loans):
+                current = current.join(F.broadcast(their_loans), key, "left_semi")
+            warehouse.upsert(name, per_applicant(current, their_loans), APPLICANT_ID)
 
     return start_aggregating(totals, "update", store, warehouse, name, interval)

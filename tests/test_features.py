@@ -3,7 +3,8 @@ import pytest
 from lendwright import schemas
 from lendwright.features import queries, sql
 from lendwright.plans import queries as jobs
-from tests.support import assert_matches_sql, physical_plan, query_name, write_folder
+from lendwright.sources.tables import ParquetFolder
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, query_name, run_sql, write_folder
 
 # Applicant 1 has a full history, applicant 2 has degenerate values and applicant 3 has no history.
 # Loans 98 and 99 have no owner.
@@ -149,3 +150,12 @@ def test_the_feature_table_reads_each_table_once_and_stays_in_the_jvm(spark, sam
     assert plan.count("FileScan") == 7
     for costly in ("decision_note", "Python", "Cartesian", "NestedLoop", "SortAggregate"):
         assert costly not in plan
+
+
+def test_history_that_was_never_staged_counts_as_none(spark, tmp_path, warehouse):
+    tables = ParquetFolder(spark, write_folder(tmp_path / "all", WORKED_EXAMPLE))
+    staged = {name: rows for name, rows in WORKED_EXAMPLE.items() if name != schemas.CARD_MONTHS}
+    for name in staged:
+        warehouse.replace(name, tables.read(name))
+    expected = run_sql(sql.LABELLED_FEATURE_TABLE, write_folder(tmp_path / "staged", staged))
+    assert_same_rows(queries.labelled_feature_table(spark, warehouse.root), expected)

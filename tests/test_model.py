@@ -1,5 +1,4 @@
 import random
-from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -9,7 +8,7 @@ from lendwright.model import decisions, experiments, explanations, forest, queri
 from lendwright.model.forest import STANDARD_FOREST, DefaultModel, ForestSettings, train_model
 from lendwright.operators.frames import small_table
 from lendwright.plans.training import train_on_split
-from tests.support import assert_same_rows, pairwise_auc, rows_of
+from tests.support import assert_same_rows, pairwise_auc, physical_plan, rows_of
 
 SMALL_FOREST = ForestSettings(trees=12, max_depth=4)
 TWO_GROVES = ForestSettings(trees=61, max_depth=4)
@@ -110,21 +109,26 @@ def test_importances_find_the_signal(spark, model):
 
 
 def test_contributions_add_up_to_the_score_and_point_the_right_way(model, unseen):
-    contributions = explanations.feature_contributions(model, unseen).collect()
-    sums = defaultdict(lambda: contributions[0].base_pd)
-    for row in contributions:
-        sums[row.sk_id_curr] += row.contribution
+    explained = explanations.feature_contributions(model, unseen).collect()
+    sums = {row.sk_id_curr: row.base_pd + sum(part.contribution for part in row.contributions) for row in explained}
     assert sums == pytest.approx(scores(model, unseen), abs=1e-12)
-    assert "same" not in {row.feature for row in contributions}
+    contributions = [part for row in explained for part in row.contributions]
+    assert {row.contribution for row in contributions if row.feature == "same"} == {0.0}
     by_risk = [(float(row.feature_value), row.contribution) for row in contributions if row.feature == "pos_risk"]
     assert all(move > 0 for risk, move in by_risk if risk > 0.9)
     assert all(move < 0 for risk, move in by_risk if risk < 0.3)
 
 
+def test_explaining_runs_the_forest_only_once(model, unseen):
+    drivers = explanations.main_risk_drivers(explanations.feature_contributions(model, unseen))
+    assert physical_plan(drivers).count("ArrowEvalPython") == 1
+
+
 def test_the_main_risk_drivers_are_the_strongest_in_each_direction(spark):
     moves = {"a": 0.25, "b": 0.125, "c": -0.0625, "d": -0.125, "e": 0.0}
-    rows = [(7, 0.5, feature, "1", move) for feature, move in moves.items()]
-    schema = "sk_id_curr bigint, base_pd double, feature string, feature_value string, contribution double"
+    rows = [(7, 0.5, [(feature, "1", move) for feature, move in moves.items()])]
+    entry = "struct<feature: string, feature_value: string, contribution: double>"
+    schema = f"sk_id_curr bigint, base_pd double, contributions array<{entry}>"
     assert_same_rows(
         explanations.main_risk_drivers(small_table(spark, rows, schema), each_way=1),
         [(7, 0.6875, 0.5, "up", 1, "a", "1", 0.25, 0.0625), (7, 0.6875, 0.5, "down", 1, "d", "1", -0.125, 0.0625)],

@@ -12,6 +12,7 @@ from lendwright.operators import selection
 from lendwright.operators.frames import align, small_table
 from lendwright.operators.joins import attach, hot_keys, pair
 from lendwright.operators.ranking import running_totals
+from lendwright.operators.sizing import is_small, measured
 from lendwright.operators.splits import assign_folds, balanced_weight, class_quotas, class_sizes, hold_out
 from tests.support import assert_same_rows, rows_of
 
@@ -78,7 +79,7 @@ def test_every_rank_of_a_short_list_is_found(spark, values):
 
 def test_ranks_are_exact_when_they_take_several_scans(spark, monkeypatch):
     monkeypatch.setattr(selection, "SKETCH_STEPS", 20)
-    monkeypatch.setattr(selection, "MAX_LISTED_VALUES", 30)
+    monkeypatch.setattr(selection, "MAX_CANDIDATES", 30)
     chance = random.Random(2)
     groups = {
         0: [chance.lognormvariate(0, 9) for _ in range(6000)],
@@ -142,3 +143,11 @@ def test_aligning_drops_adds_casts_and_reorders(spark):
     aligned = align(rows, {"a": "string", "b": "bigint", "c": "double"})
     assert aligned.dtypes == [("a", "string"), ("b", "bigint"), ("c", "double")]
     assert rows_of(aligned) == [("x", None, 3.0)]
+
+
+def test_a_measured_result_is_known_to_be_small_and_is_released(spark):
+    few = spark.range(3_000_000).where("id < 5")
+    assert not is_small(few)
+    with measured(few) as rows:
+        assert is_small(rows)
+    assert not few.storageLevel.useMemory

@@ -28,6 +28,7 @@ from tests.support import assert_matches_sql, assert_same_rows, physical_plan, q
         (queries.top_expected_loss_by_branch, sql.TOP_EXPECTED_LOSS_BY_BRANCH),
         (queries.risk_by_repayment_history, sql.RISK_BY_REPAYMENT_HISTORY),
         (queries.risk_driver_correlations, sql.RISK_DRIVER_CORRELATIONS),
+        (queries.arrears_roll_rates, sql.ARREARS_ROLL_RATES),
         (jobs.portfolio_report_refresh, jobs_sql.REPORT_TOTALS),
         (jobs.scorecard_submission, jobs_sql.SCORECARD_SUBMISSION),
         (jobs.database_score_exchange, jobs_sql.SCORECARD_RISK),

@@ -1,7 +1,13 @@
+import math
+from collections import Counter
+
+import numpy as np
 import pytest
 
 from lendwright import schemas
+from lendwright.features.master import features_of_everyone
 from lendwright.quality import queries, sql
+from lendwright.sources.tables import ParquetFolder
 from tests.support import assert_matches_sql, query_name, rows_of, write_folder
 
 
@@ -34,3 +40,37 @@ def test_every_column_is_listed_even_without_rows(spark, empty_folder):
     profile = queries.feature_table_profile(spark, empty_folder).collect()
     assert [(row.filled_rows, row.null_rows) for row in profile] == [(0, 0)] * 71
     assert_matches_sql(queries.scoring_input_check, sql.SCORING_INPUT_CHECK, spark, empty_folder)
+
+
+def divergence_by_definition(first: list, second: list, binned_by: list) -> float:
+    if not any(isinstance(value, str) for value in first + second):
+        known = sorted(value for value in binned_by if value is not None)
+        edges = {known[math.ceil(len(known) * tenth / 10) - 1] for tenth in range(1, 10) if known}
+        first, second = (
+            [None if value is None else sum(edge < value for edge in edges) for value in group]
+            for group in (first, second)
+        )
+    bins = list({*first, *second})
+    p, q = (np.array([counts[each] + 0.5 for each in bins]) for counts in (Counter(first), Counter(second)))
+    p, q = p / p.sum(), q / q.sum()
+    return float(np.sum((p - q) * np.log(p / q)))
+
+
+def test_drift_and_information_value_follow_their_definition(spark, odd_folder):
+    rows = features_of_everyone(ParquetFolder(spark, odd_folder)).collect()
+
+    def values(feature: str, *targets: int | None) -> list:
+        return [row[feature] for row in rows if row.target in targets]
+
+    drift = {row.feature: row.psi for row in queries.feature_drift(spark, odd_folder).collect()}
+    worth = {row[0]: row.information_value for row in queries.feature_information_value(spark, odd_folder).collect()}
+    assert len(drift) == len(worth) == 69
+    for feature in drift:
+        known = values(feature, 0, 1)
+        assert drift[feature] == pytest.approx(divergence_by_definition(known, values(feature, None), known))
+        assert worth[feature] == pytest.approx(divergence_by_definition(values(feature, 1), values(feature, 0), known))
+
+
+def test_the_new_applicants_differ_in_guarantors_but_not_in_gender(spark, sample_folder):
+    drift = dict(queries.feature_drift(spark, sample_folder).select("feature", "drift").collect())
+    assert (drift["guarantor_income"], drift["gender"]) == ("changed", "stable")

@@ -90,10 +90,10 @@ def test_lines_are_typed_or_quarantined_with_their_reason(warehouse, tmp_path):
 
 def test_columns_are_matched_by_name_in_a_compressed_file_from_another_system(warehouse, tmp_path):
     path = tmp_path / "months.csv.gz"
-    path.write_bytes(gzip.compress('\ufeffStatus,"Sent, by",sk_id_bureau\r\nC,12,5\r\n'.encode()))
+    path.write_bytes(gzip.compress('\ufeffStatus,"Sent, by",sk_id_bureau,\r\nC,12,5,x\r\n'.encode()))
     stage_file(str(path), schemas.BUREAU_MONTHS, warehouse)
     staged = warehouse.read(schemas.BUREAU_MONTHS).first().asDict()
-    assert staged == {"sk_id_bureau": 5, "months_balance": None, "status": "C", "sent, by": "12"}
+    assert staged == {"sk_id_bureau": 5, "months_balance": None, "status": "C", "sent, by": "12", "column_4": "x"}
 
 
 def test_inferred_types_take_further_numbers_and_whole_numbers_with_a_point(warehouse, tmp_path):

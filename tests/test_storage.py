@@ -122,7 +122,7 @@ def test_a_login_is_not_shown(spark):
 def test_scratch_folders_are_fresh_and_lie_in_the_checkpoint_folder(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first != second
-    assert first.startswith(spark.sparkContext.getCheckpointDir())
+    assert first.startswith(spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir()))
 
 
 def test_a_cluster_must_name_its_shared_folder():
