@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendwright import schemas
 from lendwright.functions.risk import BASE_POLICY, RiskPolicy
+from lendwright.model.decisions import RECALL_PERCENT, STANDARD_TERMS, LendingTerms
 from lendwright.model.forest import DEFAULT_MODEL, STANDARD_FOREST, ForestSettings
 from lendwright.operators.frames import small_table
-from lendwright.plans import feature_store, feature_updates, reporting, scoring, staging, training
+from lendwright.plans import feature_store, feature_updates, reporting, scoring, staging, training, variants
 from lendwright.plans.full_run import FullRun
 from lendwright.session import build_session
 from lendwright.sources.database import Database
@@ -65,10 +66,22 @@ def run(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
     _show_validation(warehouse)
 
 
+def variant(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Train and save a further model from the stored feature table, and show how it does on the held-out rows."""
+    if arguments.model == variants.TUNED_MODEL:
+        variants.build_tuned_model(warehouse).show()
+        return
+    if arguments.model == variants.HIGH_RECALL_MODEL:
+        decided = variants.build_high_recall_model(warehouse, arguments.recall_percent)
+    else:
+        decided = variants.build_business_model(warehouse, LendingTerms(arguments.margin, arguments.loss_given_default))
+    decided.where("held_out").groupBy("cutoff", schemas.LABEL, "predicted").count().show()
+
+
 def score(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
     """Score the new applicants with a saved model."""
     scores = scoring.score_new_applicants(_tables(arguments, warehouse), warehouse, _policy(arguments), arguments.model)
-    print(f"{scoring.NEW_SCORES} has {scores.count()} rows.")
+    print(f"Scored {scores.count()} applicants with {arguments.model}.")
 
 
 def report(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
@@ -150,6 +163,12 @@ def build_parser() -> argparse.ArgumentParser:
         "--scorecard", action="store_true", help="report the older scorecard's scores instead of the model's"
     )
 
+    command = add(variant)
+    command.add_argument("model", choices=(variants.HIGH_RECALL_MODEL, variants.BUSINESS_MODEL, variants.TUNED_MODEL))
+    command.add_argument("--recall-percent", type=int, default=RECALL_PERCENT, help="the share of defaults to catch")
+    command.add_argument("--margin", type=float, default=STANDARD_TERMS.margin, help="what a repaid credit earns")
+    command.add_argument("--loss-given-default", type=float, default=STANDARD_TERMS.loss_given_default, metavar="SHARE")
+
     change = add(update, _input_options).add_mutually_exclusive_group(required=True)
     change.add_argument("--increment", metavar="ID", help="the input holds only new rows; apply them once")
     change.add_argument("--rebuild", action="store_true", help="the input holds all rows")

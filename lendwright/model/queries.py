@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from lendwright.features.master import features_of, features_of_everyone
 from lendwright.functions.risk import BASE_POLICY
-from lendwright.model import decisions, encoding, experiments, explanations
+from lendwright.model import encoding, experiments, explanations
 from lendwright.model.encoding import Encoding, categorical_inputs, numeric_inputs
 from lendwright.model.forest import STANDARD_FOREST, ForestSettings
 from lendwright.operators import splits
 from lendwright.operators.columnwise import array_of
 from lendwright.operators.frames import align
-from lendwright.plans.feature_store import build_feature_table, build_new_applicant_features
+from lendwright.plans import variants
+from lendwright.plans.feature_store import LABELLED_FEATURES, build_feature_table, build_new_applicant_features
 from lendwright.plans.training import train_on_split
 from lendwright.schemas import APPLICANT_ID, EXPOSURE, LABEL, LABELLED_APPLICATIONS, NEW_APPLICATIONS, PD
-from lendwright.session import checkpoint
 from lendwright.sources.folders import open_tables, read_table, read_tables
 from lendwright.sources.tables import stack_datasets
 from lendwright.sources.warehouse import Warehouse, stored
@@ -130,10 +130,7 @@ def cross_validated_scores(spark: SparkSession, folder: str, settings: ForestSet
 
 def forest_parameter_search(spark: SparkSession, folder: str) -> DataFrame:
     """Compare three depths and two sizes of forest by validation AUC, and save the best model."""
-    warehouse = Warehouse.scratch(spark)
-    comparison, best = experiments.search_forests(build_feature_table(open_tables(spark, folder), warehouse))
-    best.save(warehouse)
-    return comparison
+    return variants.build_tuned_model(_warehouse_with_features(spark, folder))
 
 
 def feature_block_value(spark: SparkSession, folder: str, settings: ForestSettings = EXPERIMENT_FOREST) -> DataFrame:
@@ -143,11 +140,7 @@ def feature_block_value(spark: SparkSession, folder: str, settings: ForestSettin
 
 def high_recall_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save a model that aims to catch 80% of defaults; return its decision on each labelled applicant."""
-    warehouse = Warehouse.scratch(spark)
-    split = splits.hold_out(build_feature_table(open_tables(spark, folder), warehouse))
-    model = decisions.train_high_recall_model(splits.fitting_rows(split))
-    model.save(warehouse, decisions.HIGH_RECALL_MODEL)
-    return model.decide(model.score(split)).select(APPLICANT_ID, LABEL, "held_out", PD, "cutoff", "predicted")
+    return variants.build_high_recall_model(_warehouse_with_features(spark, folder)).drop(EXPOSURE)
 
 
 def balanced_business_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,13 +150,14 @@ def balanced_business_model(spark: SparkSession, folder: str) -> DataFrame:
     approved default or the margin on a declined good loan. Repeated on every row are the profit of these decisions on
     the held-out applicants and, to compare, the profit of approving them all.
     """
+    return variants.build_business_model(_warehouse_with_features(spark, folder))
+
+
+def _warehouse_with_features(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    split = splits.hold_out(build_feature_table(open_tables(spark, folder), warehouse))
-    model = decisions.train_business_model(splits.fitting_rows(split))
-    model.save(warehouse, decisions.BUSINESS_MODEL)
-    scored = checkpoint(model.score(split).select(APPLICANT_ID, LABEL, "held_out", EXPOSURE, PD))
-    return decisions.with_business_outcome(model.decide(scored))
+    build_feature_table(open_tables(spark, folder), warehouse)
+    return warehouse
 
 
 def _stored_features(spark: SparkSession, folder: str) -> DataFrame:
-    return build_feature_table(open_tables(spark, folder), Warehouse.scratch(spark))
+    return _warehouse_with_features(spark, folder).read(LABELLED_FEATURES)

@@ -52,9 +52,9 @@ def stage_latest_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staged_bureau_loans(spark: SparkSession, folder: str) -> DataFrame:
-    """The declared columns of the bureau loans' table, after loading the last file that was delivered for it."""
+    """The declared columns of the bureau loans' table, after each delivery's file has replaced it in turn."""
     file_name, warehouse = "bureau.csv", Warehouse.scratch(spark)
-    archive = Archive.open(open_tables(spark, folder)).named(file_name).latest()
+    archive = Archive.open(open_tables(spark, folder)).named(file_name)
     for delivery in archive.restore(scratch_folder(spark)).values():
         stage_file(f"{delivery}/{file_name}", DELIVERY_FILES[file_name], warehouse)
     return warehouse.read(BUREAU_LOANS).select(*TABLE_COLUMNS[BUREAU_LOANS])

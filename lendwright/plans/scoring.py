@@ -25,10 +25,16 @@ def score_table(model: DefaultModel, features: DataFrame, policy: RiskPolicy = B
 def score_new_applicants(
     tables: Tables, warehouse: Warehouse, policy: RiskPolicy = BASE_POLICY, model_name: str = DEFAULT_MODEL
 ) -> DataFrame:
-    """Replace the new applicants' features and scores. This needs only the saved model and the staging tables."""
+    """Replace the new applicants' features and scores. This needs only the saved model and the staging tables.
+
+    Any model but the default one writes ``scores_test_<model name>`` instead, with its cutoff and decisions.
+    """
     model, features = side_by_side(
         warehouse.spark,
         lambda: DefaultModel.load(warehouse, model_name),
         lambda: warehouse.replace(NEW_FEATURES, features_of(tables, NEW_APPLICATIONS)),
     )
-    return warehouse.replace(NEW_SCORES, score_table(model, features, policy))
+    scores = score_table(model, features, policy)
+    if model_name == DEFAULT_MODEL:
+        return warehouse.replace(NEW_SCORES, scores)
+    return warehouse.replace(f"{NEW_SCORES}_{model_name}", model.decide(scores))

@@ -71,15 +71,12 @@ def approx_loss_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_by_repayment_history(spark: SparkSession, folder: str) -> DataFrame:
     """Risk by worst payment delay and by arrears at other lenders."""
-    blocks = history_blocks(summarise_history(open_tables(spark, folder)))
-    return risk_factors.risk_by_repayment_history(feature_table(scorecard_portfolio(spark, folder), blocks))
+    return risk_factors.risk_by_repayment_history(_scored_features(spark, folder)[0])
 
 
 def risk_driver_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """In which direction and how strongly each derived feature moves with the score and with default."""
-    portfolio = scorecard_portfolio(spark, folder)
-    features = feature_table(portfolio, history_blocks(summarise_history(open_tables(spark, folder))))
-    return risk_factors.feature_correlations(features, features.columns[len(portfolio.columns) :])
+    return risk_factors.feature_correlations(*_scored_features(spark, folder))
 
 
 def approx_monthly_arrears(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +87,10 @@ def approx_monthly_arrears(spark: SparkSession, folder: str) -> DataFrame:
 def arrears_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often a loan at each stage of arrears recovers, stays or falls further behind within a month."""
     return arrears.roll_rates(open_tables(spark, folder))
+
+
+def _scored_features(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
+    """The labelled feature table with the scorecard's PD, and the names of its derived features."""
+    applications, scorecard = read_tables(spark, folder, LABELLED_APPLICATIONS, SCORECARD)
+    features = feature_table(applications, history_blocks(summarise_history(open_tables(spark, folder))))
+    return with_scores(features, scorecard_scores(scorecard)), features.columns[len(applications.columns) :]

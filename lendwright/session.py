@@ -20,6 +20,8 @@ _SESSION_DEFAULTS = {
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording the Python call site of every column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has one session, and a class loader of its own for it only slows code generation down.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -46,19 +46,21 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ParquetFolder:
-    """A folder that holds each table as ``<name>.parquet``, either one file or a folder of files."""
+    """A folder that holds each table as ``<name>.parquet``, either one file or a folder of files.
+
+    A stream works off a backlog in batches of ``bytes_per_batch``, so that a stop loses no more work than that.
+    """
 
     spark: SparkSession
     path: str
+    bytes_per_batch: int = 256 * 1024**3
 
     def read(self, name: str) -> DataFrame:
         return conform(self.spark.read.parquet(f"{self.path}/{name}.parquet"), name)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """The table as a stream with its declared schema: the files it has now, then those that arrive."""
-        reader = self.spark.readStream.schema(schema_of(name))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(schema_of(name)).option("maxBytesPerTrigger", self.bytes_per_batch)
         location = f"{self.path}/{name}.parquet"
         if SharedPath(self.spark, location).is_file():
             # A file stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.

@@ -15,8 +15,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        # Small test tables would otherwise be merged into one partition and hide every mistake across partitions.
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -47,6 +45,9 @@ def empty_folder(tmp_path_factory) -> str:
 
 @pytest.fixture(params=["sample", "odd"])
 def folder(request) -> str:
+    """The sample tables as Spark would plan them, and the odd ones spread over many partitions."""
+    if request.param == "odd":
+        request.getfixturevalue("many_partitions")
     return request.getfixturevalue(f"{request.param}_folder")
 
 
@@ -56,7 +57,15 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def many_partitions(spark):
+    """Keep small tables from being merged into one partition, which would hide every mistake across partitions."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def as_if_large(spark, many_partitions, monkeypatch):
     """Plan as for tables of any size: nothing counts as small, so joins shuffle and hot keys are salted."""
     monkeypatch.setattr("lendwright.operators.sizing.SMALL_TABLE_BYTES", -1)
     monkeypatch.setattr("lendwright.operators.joins.SAMPLED_SHARE", 1.0)

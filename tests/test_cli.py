@@ -60,6 +60,16 @@ def test_jobs_can_read_a_parquet_folder(lendwright, odd_folder, empty_folder, wa
     assert_same_rows(warehouse.read("pos_loan_features"), run_sql(POS_LOAN_FEATURES, odd_folder))
 
 
+def test_a_variant_is_saved_and_decides_on_new_applicants(lendwright, odd_folder, warehouse):
+    lendwright("features", "--tables", odd_folder)
+    assert "cutoff" in lendwright("variant", "high_recall_model", "--recall-percent", "90")
+    lendwright("score", "--model", "high_recall_model", "--tables", odd_folder)
+    cutoff = warehouse.read("high_recall_model_decisions").first().cutoff
+    decided = warehouse.read("scores_test_high_recall_model").collect()
+    assert [row.predicted for row in decided] == [row.pd_default >= cutoff for row in decided]
+    assert not warehouse.exists("scores_test")
+
+
 def test_the_help_lists_the_queries_with_their_purpose(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])

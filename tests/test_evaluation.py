@@ -72,7 +72,7 @@ def test_one_class_has_no_auc(spark, label):
         pytest.param(lambda risk: 0.2, id="constant"),
     ],
 )
-def test_the_estimated_auc_is_close_however_the_scores_lie(spark, shape):
+def test_the_estimated_auc_is_close_however_the_scores_lie(spark, many_partitions, shape):
     chance = random.Random(3)
     risks = [chance.random() for _ in range(60_000)]
     rows = scored(spark, [(int(chance.random() < risk / 2), shape(risk)) for risk in risks]).repartition(9)

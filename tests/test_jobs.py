@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lendwright import schemas
 from lendwright.features.sql import NEW_FEATURE_TABLE
-from lendwright.model.forest import DEFAULT_MODEL, ForestSettings
+from lendwright.model.forest import DEFAULT_MODEL, DefaultModel, ForestSettings
 from lendwright.plans import full_run, queries, scoring, training
 from lendwright.plans.feature_store import LABELLED_FEATURES, build_feature_table
 from lendwright.plans.full_run import FullRun
@@ -70,7 +70,7 @@ def test_separate_jobs_arrive_at_the_same_model(spark, odd_folder, trained):
 
 
 def test_new_applications_may_lack_columns_and_bring_others(spark, tables, trained, warehouse):
-    scoring.DefaultModel.load(trained).save(warehouse)
+    DefaultModel.load(trained).save(warehouse)
     frames = {name: tables.read(name) for name in schemas.DELIVERY_FILES.values()}
     changed = frames[schemas.NEW_APPLICATIONS].drop("amt_credit", "segment").withColumn("channel", F.lit("web"))
     scores = scoring.score_new_applicants(GivenTables(spark, frames | {schemas.NEW_APPLICATIONS: changed}), warehouse)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from lendwright.model import decisions, experiments, explanations, forest, queries
 from lendwright.model.forest import STANDARD_FOREST, DefaultModel, ForestSettings, train_model
 from lendwright.operators.frames import small_table
+from lendwright.operators.splits import hold_out
 from lendwright.plans.training import train_on_split
 from tests.support import assert_same_rows, pairwise_auc, physical_plan, rows_of
 
@@ -77,7 +78,7 @@ def test_a_score_depends_on_neither_id_nor_label_nor_other_rows(model, unseen):
     assert scores(model, alone) == {1: scores(model, unseen)[10_007]}
 
 
-def test_the_same_rows_give_the_same_forest_in_any_layout(known, unseen, monkeypatch):
+def test_the_same_rows_give_the_same_forest_in_any_layout(known, unseen, many_partitions, monkeypatch):
     monkeypatch.setattr(forest, "ROWS_PER_PARTITION", 400)
     shuffled = known.repartition(5, "noise").sortWithinPartitions("pos_risk")
     first, second = (scores(train_model(rows, SMALL_FOREST), unseen) for rows in (known, shuffled))
@@ -149,7 +150,7 @@ def test_the_search_returns_the_model_with_the_best_validation_auc(known):
     (winner,) = (row for row in rows if row.is_best)
     assert {(row.fitting_rows, row.validation_rows) for row in rows} == {(1200, 300)}
     assert winner.validation_auc == max(row.validation_auc for row in rows)
-    held_out = best.score(experiments.hold_out(known).where("held_out")).select("target", "pd_default")
+    held_out = best.score(hold_out(known).where("held_out")).select("target", "pd_default")
     assert (best.trees, pairwise_auc(rows_of(held_out))) == (winner.trees, pytest.approx(winner.validation_auc))
 
 
@@ -167,14 +168,14 @@ def test_only_the_history_source_with_the_signal_adds_value(known):
 
 
 def test_the_high_recall_cutoff_holds_on_unseen_applicants(known, unseen, warehouse):
-    decisions.train_high_recall_model(known, 90, SMALL_FOREST).save(warehouse, decisions.HIGH_RECALL_MODEL)
-    loaded = DefaultModel.load(warehouse, decisions.HIGH_RECALL_MODEL)
+    decisions.train_high_recall_model(known, 90, SMALL_FOREST).save(warehouse, "cautious")
+    loaded = DefaultModel.load(warehouse, "cautious")
     recall = loaded.decide(loaded.score(unseen)).where("target = 1").agg(F.avg("predicted")).first()[0]
     assert loaded.cutoff < 0.5
     assert recall == pytest.approx(0.9, abs=0.07)
 
 
-def test_the_most_profitable_cutoff_beats_every_other(spark):
+def test_the_most_profitable_cutoff_beats_every_other(spark, many_partitions):
     chance = random.Random(4)
     pds = [chance.randrange(40) / 40 for _ in range(300)]
     rows = [(int(chance.random() < pd / 2), pd, chance.choice([None, 100.0, 730.0])) for pd in pds]

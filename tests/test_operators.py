@@ -16,6 +16,8 @@ from lendwright.operators.sizing import is_small, measured
 from lendwright.operators.splits import assign_folds, balanced_weight, class_quotas, class_sizes, hold_out
 from tests.support import assert_same_rows, rows_of
 
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
 
 def skewed(spark, rows: int, value: str):
     """A third of the rows are copies with key 0, a sixth have no key, and the others have keys of their own."""

@@ -104,6 +104,16 @@ def test_a_stop_between_loan_totals_and_applicants_is_made_good(odd_folder, ware
     assert_same_rows(stored, run_sql(features_sql.INSTALLMENT_FEATURES, odd_folder))
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, odd_folder, warehouse, tmp_path):
+    table, arrivals = features.BUREAU_BALANCE_FEATURES, Arrivals(tmp_path / "input", schemas.BUREAU_MONTHS)
+    while arrivals.pending:
+        arrivals.deliver_next()
+    stream = FEEDS[table](ParquetFolder(spark, arrivals.folder, bytes_per_batch=1), warehouse, None)
+    stream.awaitTermination()
+    assert len(stream.recentProgress) == 3
+    assert_same_rows(warehouse.read(table), run_sql(features_sql.BUREAU_BALANCE_FEATURES, odd_folder))
+
+
 def test_a_running_stream_keeps_its_table_current(spark, odd_folder, warehouse, tmp_path):
     table, arrivals = features.POS_LOAN_FEATURES, Arrivals(tmp_path / "input", schemas.POS_MONTHS)
     settings_before = spark.conf.getAll
