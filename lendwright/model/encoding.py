@@ -20,7 +20,7 @@ from lendwright.schemas import APPLICANT_ID, LABEL
 from lendwright.session import side_by_side
 
 # The id, the label and the columns that the library itself adds to tell rows apart.
-NOT_INPUTS = frozenset({APPLICANT_ID, LABEL, "dataset", "held_out", "fold"})
+NOT_INPUTS = frozenset({APPLICANT_ID, LABEL, "dataset", "held_out", "fold", "merge_action"})
 MAX_CATEGORIES = 100_000
 
 CategoryCounts = dict[str, dict[str | None, int]]

@@ -31,10 +31,14 @@ ROW_KEY = ["dataset", APPLICANT_ID]
 
 
 def rebuild_features(history: Tables, applications: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Build the table from the whole history. ``applications`` has one row per ``dataset`` and applicant."""
+    """Build the table from the whole history. ``applications`` has one row per ``dataset`` and applicant.
+
+    That history includes all earlier increments, so they stay on record as applied.
+    """
+    applied = warehouse.current(CURRENT_FEATURES).notes["increments"] if warehouse.exists(CURRENT_FEATURES) else []
     segment = _write_segment(history, warehouse)
     features = feature_table(applications, history_blocks(_read_segments([segment], warehouse)))
-    return warehouse.replace(CURRENT_FEATURES, _marked(features, "inserted"), segments=[segment], increments=[])
+    return warehouse.replace(CURRENT_FEATURES, _marked(features, "inserted"), segments=[segment], increments=applied)
 
 
 def apply_increment(increment_id: str, history: Tables, applications: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -56,7 +56,7 @@ class CsvFile:
         return {name: declared.get(name, "string") for name in self.columns}
 
     def inferred_types(self, declared: Mapping[str, str]) -> dict[str, str]:
-        """The type of each column in the header, judged from all lines in one scan.
+        """The type of each column in the header, inferred from all lines in one scan.
 
         A declared column keeps its type, except that a BIGINT column with decimals in it is read as DOUBLE, which
         is how many tools export whole numbers with gaps.
@@ -72,7 +72,7 @@ class CsvFile:
         return types
 
     def check(self, lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
-        """Split lines of this file and judge them against ``types``; see :func:`check_lines`."""
+        """Split lines of this file and check them against ``types``; see :func:`check_lines`."""
 
         def positions(kind: str) -> Column:
             return constant([at for at, name in enumerate(self.columns) if types[name] == kind], "array<int>")

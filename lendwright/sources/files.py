@@ -10,7 +10,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = path
 

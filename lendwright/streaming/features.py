@@ -1,4 +1,8 @@
-"""Features kept current as history rows stream in, by the same aggregates as in the batch build."""
+"""Features kept current as history rows stream in, by the same aggregates as in the batch build.
+
+The lists of loans and their owners are taken as fixed. A change to one reaches an applicant's row only with the
+next streamed row on one of their loans.
+"""
 
 from collections.abc import Callable
 

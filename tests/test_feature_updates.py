@@ -62,3 +62,12 @@ def test_an_increment_touches_only_its_applicants_and_counts_once(batch, warehou
             merged.select("sk_id_curr", "merge_action", "inst_total_installments"),
             [(1, "updated", 2), (2, "kept", 1), (3, "updated", 2), (4, "inserted", 1)],
         )
+
+
+def test_an_increment_is_still_recognised_after_a_rebuild(batch, warehouse):
+    base = {schemas.LABELLED_APPLICATIONS: [(1, 0)]}
+    month = {schemas.BUREAU_LOANS: [(10, 1)]}
+    rebuild_features(*batch(base), warehouse)
+    apply_increment("month", *batch(month), warehouse)
+    rebuild_features(*batch(base | month), warehouse)
+    assert apply_increment("month", *batch(month), warehouse).first().bureau_num_loans == 1
