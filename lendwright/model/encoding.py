@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from lendwright.functions.aggregates import named
-from lendwright.functions.scalar import column, constant, finite, zero_to_null
+from lendwright.functions.scalar import column, constant, finite
 from lendwright.operators.columnwise import array_of, cells, per_column
 from lendwright.operators.frames import ensure_columns
 from lendwright.operators.selection import values_at_ranks
@@ -23,7 +23,9 @@ from lendwright.session import side_by_side
 NOT_INPUTS = frozenset({APPLICANT_ID, LABEL, "dataset", "held_out", "fold", "merge_action"})
 MAX_CATEGORIES = 100_000
 
-CategoryCounts = dict[str, dict[str | None, int]]
+
+class TooManyCategories(ValueError):
+    """The categorical inputs have more values than a model can hold an indicator for."""
 
 
 def numeric_inputs(rows: DataFrame) -> list[str]:
@@ -52,36 +54,23 @@ def approx_medians(rows: DataFrame, columns: Sequence[str], rank_error: float =
     return per_column(rows, columns, named(filled_rows=F.count("value"), approx_median=estimate), "feature")
 
 
-def count_categories(rows: DataFrame, columns: Sequence[str]) -> CategoryCounts:
-    """How often each value, NULL included, occurs in each column.
-
-    A model holds an input for every category, so columns with more than ``MAX_CATEGORIES`` in all are refused.
-    """
-    counted = cells(rows, columns, "string").groupBy("group", "value").count().take(MAX_CATEGORIES + 1)
-    if len(counted) > MAX_CATEGORIES:
-        raise ValueError(f"{', '.join(columns)} have over {MAX_CATEGORIES} values; drop or group the free text.")
-    counts = {name: {} for name in columns}
-    for group, value, count in counted:
-        counts[columns[group]][value] = count
-    return counts
-
-
-def most_frequent(counts: CategoryCounts) -> dict[str, str]:
+def learn_modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The most frequent value of each column that has one; on a tie, the first in code point order."""
-    modes = {}
-    for name, frequencies in counts.items():
-        candidates = [(-count, value) for value, count in frequencies.items() if value is not None]
-        if candidates:
-            modes[name] = min(candidates)[1]
-    return modes
+    counts = cells(rows, columns, "string").dropna().groupBy("group", "value").count()
+    modes = counts.groupBy("group").agg(F.min_by("value", F.struct(-F.col("count"), "value")))
+    return {columns[group]: mode for group, mode in sorted(modes.collect())}
 
 
-def list_categories(counts: CategoryCounts, null_is_category: bool) -> dict[str, list[str | None]]:
+def learn_categories(rows: DataFrame, columns: Sequence[str], null_is_category: bool) -> dict[str, list[str | None]]:
     """Each column's values in code point order, followed by NULL if that counts as a category and occurs."""
-    return {
-        name: sorted(frequencies.keys() - {None}) + ([None] if null_is_category and None in frequencies else [])
-        for name, frequencies in counts.items()
-    }
+    found = cells(rows, columns, "string").distinct().take(MAX_CATEGORIES + 1)
+    if len(found) > MAX_CATEGORIES:
+        raise TooManyCategories(f"{', '.join(columns)} have over {MAX_CATEGORIES} values; drop or group the free text.")
+    categories = {name: [] for name in columns}
+    for group, value in sorted(found, key=lambda row: (row.value is None, row.value or "")):
+        if value is not None or null_is_category:
+            categories[columns[group]].append(value)
+    return categories
 
 
 def filled(columns: Sequence[str], fills: Mapping[str, float | str], kind: str) -> list[Column]:
@@ -92,13 +81,10 @@ def filled(columns: Sequence[str], fills: Mapping[str, float | str], kind: str)
     ]
 
 
-def hot_slots(categories: Mapping[str, list[str | None]]) -> Column:
-    """Sparse one-hot encoding: the positions of a row's values among all categories. Unseen values have none."""
-    slots, first_slot = [], 0
-    for name, known in categories.items():
-        slots.append(first_slot + zero_to_null(_position(column(name), known)) - 1)
-        first_slot += len(known)
-    return F.array_compact(F.array(*slots).cast("array<bigint>"))
+def category_position(value: Column, known: list[str | None]) -> Column:
+    """Where the value stands among a column's categories, counted from 1, or 0 if it is not among them."""
+    null_position = len(known) if None in known else 0
+    return F.coalesce(F.array_position(constant(known, "array<string>"), value), F.lit(null_position))
 
 
 @dataclass(frozen=True)
@@ -121,15 +107,13 @@ class Encoding:
     def learn(cls, rows: DataFrame, null_is_category: bool = False) -> "Encoding":
         """Choose the inputs of ``rows`` by their type, and learn their fills and categories."""
         numeric, categorical = numeric_inputs(rows), categorical_inputs(rows)
-        medians, counts = side_by_side(
-            rows.sparkSession, lambda: learn_medians(rows, numeric), lambda: count_categories(rows, categorical)
-        )
-        return cls(
-            inputs=dict.fromkeys(numeric, "double") | dict.fromkeys(categorical, "string"),
-            medians=medians,
-            modes={} if null_is_category else most_frequent(counts),
-            categories=list_categories(counts, null_is_category),
+        medians, modes, categories = side_by_side(
+            rows.sparkSession,
+            lambda: learn_medians(rows, numeric),
+            lambda: {} if null_is_category else learn_modes(rows, categorical),
+            lambda: learn_categories(rows, categorical, null_is_category),
         )
+        return cls(dict.fromkeys(numeric, "double") | dict.fromkeys(categorical, "string"), medians, modes, categories)
 
     def restricted_to(self, names: Sequence[str]) -> "Encoding":
         """The encoding that would have been learned from only these inputs."""
@@ -165,14 +149,8 @@ def _value_or_fill(value: Column, fill: Column) -> Column:
     return F.coalesce(finite(value), fill)
 
 
-def _position(value: Column, known: list[str | None]) -> Column:
-    """Where the value stands among the known ones, counted from 1, or 0 if it is not among them."""
-    null_position = len(known) if None in known else 0
-    return F.coalesce(F.array_position(constant(known, "array<string>"), value), F.lit(null_position))
-
-
 def _indicators(value: Column, known: list[str | None]) -> Column:
     """One 0 or 1 per known value, cut as a window from a run of zeros that has a single one in its middle."""
     zeros = [0.0] * len(known)
-    start = (len(known) + 2 - _position(value, known)).cast("int")
+    start = (len(known) + 2 - category_position(value, known)).cast("int")
     return F.slice(constant([*zeros, 1.0, *zeros], "array<double>"), start, len(known))

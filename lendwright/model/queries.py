@@ -8,6 +8,7 @@ from lendwright.functions.risk import BASE_POLICY
 from lendwright.model import encoding, experiments, explanations
 from lendwright.model.encoding import Encoding, categorical_inputs, numeric_inputs
 from lendwright.model.forest import STANDARD_FOREST, ForestSettings
+from lendwright.model.one_hot import one_hot_slots
 from lendwright.operators import splits
 from lendwright.operators.columnwise import array_of
 from lendwright.operators.frames import align
@@ -69,19 +70,14 @@ def impute_mode(spark: SparkSession, folder: str) -> DataFrame:
     """All applications' categories, with gaps filled by the most frequent value among the labelled ones."""
     labelled, new = read_tables(spark, folder, LABELLED_APPLICATIONS, NEW_APPLICATIONS)
     columns = categorical_inputs(labelled)
-    filled = encoding.filled(columns, encoding.most_frequent(encoding.count_categories(labelled, columns)), "string")
+    filled = encoding.filled(columns, encoding.learn_modes(labelled, columns), "string")
     return stack_datasets(labelled, new).select("dataset", APPLICANT_ID, *filled)
 
 
 def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
     """All applications' categories as indicator slots over the labelled ones' values, NULL among them."""
     labelled, new = read_tables(spark, folder, LABELLED_APPLICATIONS, NEW_APPLICATIONS)
-    counts = encoding.count_categories(labelled, categorical_inputs(labelled))
-    categories = encoding.list_categories(counts, null_is_category=True)
-    slot_count = F.lit(sum(map(len, categories.values()))).cast("bigint")
-    return stack_datasets(labelled, new).select(
-        "dataset", APPLICANT_ID, slot_count.alias("slot_count"), encoding.hot_slots(categories).alias("hot_slots")
-    )
+    return one_hot_slots(labelled, stack_datasets(labelled, new), ["dataset", APPLICANT_ID])
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,6 +75,11 @@ def pair(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> Dat
     return kept.drop("_left_salt", "_right_salt", "_matched", "_salts")
 
 
+def pruned_for(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join onto a small table, cut a large lookup down to its keys, so that little of it is shuffled."""
+    return lookup.join(F.broadcast(rows.select(key)), key, "left_semi") if is_small(rows) else lookup
+
+
 def _with_salts(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     marked = rows.join(hot.withColumnRenamed(key, "_hot_key"), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
     return marked.drop("_hot_key").withColumn("_salts", F.coalesce("_salts", F.lit(1)))

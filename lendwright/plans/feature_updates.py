@@ -17,7 +17,7 @@ from lendwright.features.application import application_features
 from lendwright.features.history import LOAN_BOOKS, LoanBook, LoanHistory, summarise_history
 from lendwright.features.master import feature_table, history_blocks
 from lendwright.operators.frames import align, union_all
-from lendwright.operators.joins import attach
+from lendwright.operators.joins import attach, pruned_for
 from lendwright.operators.rollup import merge_totals
 from lendwright.schemas import APPLICANT_ID
 from lendwright.session import concurrently
@@ -99,11 +99,12 @@ def _owners_of(recent: LoanHistory, whole: LoanHistory) -> DataFrame:
 
 
 def _history_of(applicants: DataFrame, whole: LoanHistory) -> LoanHistory:
-    """The given applicants' loans, stored because they are read twice, and all totals merged over the segments."""
+    """The given applicants' loans, stored because they are read twice, and their totals merged over the segments."""
 
     def of_book(book: LoanBook) -> LoanHistory:
         loans = stored(attach(whole[book.loans], [applicants], APPLICANT_ID, "left_semi"))
-        return {book.loans: loans} | {name: merge_totals(whole[name], book.key) for name in book.details}
+        totals = {name: merge_totals(pruned_for(whole[name], loans, book.key), book.key) for name in book.details}
+        return {book.loans: loans, **totals}
 
     books = concurrently(applicants.sparkSession, of_book, LOAN_BOOKS)
     return {name: rows for book in books for name, rows in book.items()}

@@ -7,15 +7,14 @@ next streamed row on one of their loans.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendwright.features.bureau import bureau_balance_features, bureau_month_totals
 from lendwright.features.installments import installment_features, payment_totals
 from lendwright.features.pos import pos_loan_features, pos_totals
 from lendwright.operators.frames import no_rows_like
-from lendwright.operators.joins import attach
-from lendwright.operators.sizing import is_small, measured
+from lendwright.operators.joins import attach, pruned_for
+from lendwright.operators.sizing import measured
 from lendwright.schemas import APPLICANT_ID, BUREAU_LOAN_ID, LOAN_ID
 from lendwright.sources.warehouse import Warehouse
 from lendwright.streaming.sinks import start_aggregating
@@ -76,9 +75,7 @@ def _track_applicants(
             measured(attach(owners, [changed_loans], key, "left_semi").select(APPLICANT_ID).distinct()) as affected,
             measured(attach(owners, [affected], APPLICANT_ID, "left_semi")) as their_loans,
         ):
-            current = warehouse.read(totals_name)
-            if is_small(their_loans):
-                current = current.join(F.broadcast(their_loans), key, "left_semi")
+            current = pruned_for(warehouse.read(totals_name), their_loans, key)
             warehouse.upsert(name, per_applicant(current, their_loans), APPLICANT_ID)
 
     return start_aggregating(totals, "update", store, warehouse, name, interval)

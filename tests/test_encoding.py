@@ -75,6 +75,12 @@ def test_free_text_is_refused_rather_than_cut_short(training, monkeypatch):
         Encoding.learn(training)
 
 
+def test_modes_and_slots_take_any_number_of_categories(spark, folder, as_if_large, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 3)
+    assert_matches_sql(queries.impute_mode, sql.MODE_FILLED, spark, folder)
+    assert_matches_sql(queries.one_hot_encode, sql.ONE_HOT_SLOTS, spark, folder)
+
+
 def test_estimated_medians_are_within_their_rank_error(spark, folder):
     features = run_sql(LABELLED_FEATURE_TABLE, folder)
     estimates = rows_of(queries.approx_feature_medians(spark, folder))
