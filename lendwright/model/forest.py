@@ -24,7 +24,8 @@ from lendwright.model.encoding import Encoding
 from lendwright.operators.sizing import spread
 from lendwright.operators.splits import SEED, balanced_weight, class_sizes, labelled
 from lendwright.schemas import APPLICANT_ID, LABEL, PD
-from lendwright.session import checkpoint, concurrently, side_by_side
+from lendwright.scratch import checkpoint
+from lendwright.session import concurrently, side_by_side
 from lendwright.sources.files import SharedPath
 from lendwright.sources.warehouse import Version, Warehouse
 

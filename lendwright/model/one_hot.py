@@ -15,7 +15,7 @@ from lendwright.model.encoding import TooManyCategories, categorical_inputs, cat
 from lendwright.operators.columnwise import cells
 from lendwright.operators.joins import attach
 from lendwright.operators.ranking import running_totals
-from lendwright.sources.warehouse import stored
+from lendwright.scratch import stored
 
 
 def one_hot_slots(training: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -16,9 +16,10 @@ from lendwright.plans import variants
 from lendwright.plans.feature_store import LABELLED_FEATURES, build_feature_table, build_new_applicant_features
 from lendwright.plans.training import train_on_split
 from lendwright.schemas import APPLICANT_ID, EXPOSURE, LABEL, LABELLED_APPLICATIONS, NEW_APPLICATIONS, PD
+from lendwright.scratch import stored
 from lendwright.sources.folders import open_tables, read_table, read_tables
 from lendwright.sources.tables import stack_datasets
-from lendwright.sources.warehouse import Warehouse, stored
+from lendwright.sources.warehouse import Warehouse
 
 # Experiments that train five or six forests use a third of the trees, which is enough to compare them.
 EXPERIMENT_FOREST = ForestSettings(trees=100)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwright.session import checkpoint
+from lendwright.scratch import checkpoint
 
 
 def running_totals(

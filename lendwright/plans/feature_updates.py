@@ -20,9 +20,10 @@ from lendwright.operators.frames import align, union_all
 from lendwright.operators.joins import attach, pruned_for
 from lendwright.operators.rollup import merge_totals
 from lendwright.schemas import APPLICANT_ID
+from lendwright.scratch import stored
 from lendwright.session import concurrently
 from lendwright.sources.tables import Tables
-from lendwright.sources.warehouse import Version, Warehouse, stored
+from lendwright.sources.warehouse import Version, Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -21,7 +21,8 @@ from lendwright.schemas import (
     SCORECARD,
     TABLE_COLUMNS,
 )
-from lendwright.session import checkpoint, scratch_folder, side_by_side
+from lendwright.scratch import checkpoint, scratch_folder
+from lendwright.session import side_by_side
 from lendwright.sources.archive import Archive
 from lendwright.sources.database import Database, given_or_embedded
 from lendwright.sources.folders import open_tables, read_tables

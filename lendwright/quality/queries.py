@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lendwright.features.master import features_of, features_of_everyone
 from lendwright.quality import divergence, keys, profiles
 from lendwright.schemas import LABELLED_APPLICATIONS, NEW_APPLICATIONS
+from lendwright.scratch import stored
 from lendwright.sources.folders import open_tables, read_tables
-from lendwright.sources.warehouse import stored
 
 
 def key_integrity_report(spark: SparkSession, folder: str) -> DataFrame:

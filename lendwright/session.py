@@ -1,13 +1,11 @@
-"""The Spark session, its shared scratch space, and running independent Spark jobs side by side."""
+"""The Spark session, and running independent Spark jobs side by side."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -16,6 +14,8 @@ MAX_CONCURRENT_JOBS = 8
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # A checkpoint is removed once no DataFrame reads it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Growing trees shuffles histogram objects, for which Java's own serialization is slow.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording the Python call site of every column operation makes wide plans slow to build.
@@ -36,30 +36,6 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a single-process session may be without a checkpoint folder; it gets a temporary one.
-    """
-    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not is_single_process(spark):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lendwright-"))
-    return configured or context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A path in the shared checkpoint folder that nothing has used yet."""
-    return f"{checkpoint_root(spark)}/scratch-{uuid.uuid4().hex}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in shared storage, where the loss of an executor cannot change them."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """``[work(item) for item in items]``, with the Spark jobs of several items in flight at once.
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lendwright import schemas
 from lendwright.operators.frames import align, small_table, union_all
-from lendwright.session import concurrently, scratch_folder
+from lendwright.scratch import scratch_folder
+from lendwright.session import concurrently
 from lendwright.sources.archive import Archive
 from lendwright.sources.csv_files import CsvFile, read_csv
 from lendwright.sources.files import SharedPath

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lendwright.operators.frames import overlay, union_all
-from lendwright.session import scratch_folder
+from lendwright.scratch import scratch_folder
 from lendwright.sources.files import SharedPath
 from lendwright.sources.tables import conform
 
@@ -146,8 +146,3 @@ class Warehouse:
 
     def _record(self, name: str, number: int) -> SharedPath:
         return SharedPath(self.spark, self.path(f"{name}/versions/{number:08d}.json"))
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """Write rows to shared scratch space and read them back, so that several passes can each pick their columns."""
-    return Warehouse.scratch(rows.sparkSession).replace("rows", rows)

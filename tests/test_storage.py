@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from lendwright import schemas
 from lendwright.operators.frames import small_table
-from lendwright.session import checkpoint_root, concurrently, scratch_folder
+from lendwright.scratch import Scratch, checkpoint_root, scratch_folder, stored
+from lendwright.session import concurrently
 from lendwright.sources.database import Database, embedded_database
+from lendwright.sources.files import SharedPath
 from lendwright.sources.folders import open_tables
 from lendwright.sources.submission import read_submission, write_submission
 from lendwright.sources.tables import CatalogTables, ParquetFolder, conform
@@ -125,10 +127,21 @@ def test_scratch_folders_are_fresh_and_lie_in_the_checkpoint_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir()))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        checkpoint_root(cluster)
+def test_without_a_checkpoint_folder_the_shared_warehouse_is_used():
+    chosen = []
+    context = SimpleNamespace(getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs://shared/warehouse"})
+    assert checkpoint_root(session).startswith("hdfs://shared/warehouse/")
+
+
+def test_working_tables_end_with_their_block_even_after_a_failure(spark):
+    lasting = stored(spark.range(3))
+    with pytest.raises(ZeroDivisionError), Scratch(spark) as scratch:
+        files = [SharedPath(spark, file) for file in scratch.store(spark.range(5)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+        raise ZeroDivisionError
+    assert not any(file.exists() for file in files)
+    assert lasting.count() == 3
 
 
 def test_concurrent_jobs_stay_in_the_callers_pool(spark):
