@@ -78,7 +78,7 @@ def previous_applications_with_repayment(spark: SparkSession, folder: str) -> Da
 def affordability_and_outside_debt(spark: SparkSession, folder: str) -> DataFrame:
     """For each labelled applicant, how affordable the loan is and how indebted they are elsewhere."""
     applications, loans = read_tables(spark, folder, schemas.LABELLED_APPLICATIONS, schemas.BUREAU_LOANS)
-    return attach(application_features(applications), [bureau_features(loans)], APPLICANT_ID)
+    return attach(application_features(applications), [bureau_features(loans)], APPLICANT_ID, unique=True)
 
 
 def booked_payments_per_loan(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,7 @@ def feature_table(applications: DataFrame, blocks: Sequence[DataFrame]) -> DataF
 
     An applicant without some kind of history has NULL in all its features, counts included.
     """
-    return attach(application_features(applications), blocks, APPLICANT_ID)
+    return attach(application_features(applications), blocks, APPLICANT_ID, unique=True)
 
 
 def features_of(tables: Tables, applications: str) -> DataFrame:

@@ -14,8 +14,9 @@ from lendwright.operators.frames import with_every_bin
 
 
 def array_of(columns: Sequence[str], kind: str) -> Column:
-    """The named columns as one array of the given element type."""
-    return F.expr(f"CAST(array({', '.join(f'CAST({quoted(name)} AS {kind})' for name in columns)}) AS array<{kind}>)")
+    """The named columns as one array of the given element type. A value that the type does not take is NULL."""
+    elements = ", ".join(f"TRY_CAST({quoted(name)} AS {kind})" for name in columns)
+    return F.expr(f"CAST(array({elements}) AS array<{kind}>)")
 
 
 def cells(rows: DataFrame, columns: Sequence[str], kind: str, beside: Sequence[str] = ()) -> DataFrame:

@@ -37,8 +37,8 @@ def ensure_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def align(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Reshape a table to the given columns, types and order: extra columns are dropped and absent ones are NULL."""
-    wanted = (f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in types.items())
+    """Reshape a table to the given columns, types and order: extra columns go, absent or unfit values are NULL."""
+    wanted = (f"TRY_CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in types.items())
     return ensure_columns(rows, types).selectExpr(*wanted)
 
 

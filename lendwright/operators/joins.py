@@ -8,17 +8,22 @@ rows go and never changes the result.
 """
 
 import math
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendwright.functions.scalar import quoted
 from lendwright.operators.frames import small_table
 from lendwright.operators.sizing import is_small
+from lendwright.scratch import scratch_folder
+from lendwright.sources.files import SharedPath
 
 SAMPLED_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 30
+_MIN_SAMPLED_PAIRS = 9
 _SLOTS_PER_PARTITION = 4
 
 
@@ -29,38 +34,61 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     """
     if rows.isStreaming or is_small(rows):
         return None
-    spark = rows.sparkSession
-    slots = _SLOTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(key).sample(SAMPLED_SHARE, seed=0)
-    counts = sample.rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
-    largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(slots + 1)
-    slot_rows = max(largest[0].rows / slots if largest else 0, _MIN_SAMPLED_ROWS)
-    salts = [(row[key], math.ceil(row.rows / slot_rows)) for row in largest[1:] if row.rows > slot_rows]
-    if not salts:
-        return None
-    return F.broadcast(small_table(spark, salts, f"{key} {dict(rows.dtypes)[key]}, _salts int"))
+    counts = rows.select(key).sample(SAMPLED_SHARE, seed=0).groupBy(key).agg(F.count("*").alias("work"))
+    return _salt_table(rows, key, [(row[key], salts) for row, salts in _outweighing_a_slot(counts)])
+
 
+def hot_pairs(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """``hot_keys`` for both sides of a join, judging a key by the pairs that it makes as well as by its rows.
 
-def attach(rows: DataFrame, lookups: Sequence[DataFrame], key: str, how: str = "left") -> DataFrame:
+    A key's salts are divided between the sides so that as few rows as possible are repeated.
+    """
+    if is_small(left) and is_small(right):
+        return None, None
+    lefts, rights = (
+        rows.select(key, F.lit(side).alias("side")).sample(SAMPLED_SHARE, seed=side)
+        for side, rows in enumerate((left, right))
+    )
+    sides = (F.count_if(F.col("side") == side).alias(name) for side, name in enumerate(("lefts", "rights")))
+    pairs = F.col("lefts").cast("double") * F.col("rights")
+    work = F.col("lefts") + F.col("rights") + F.when(pairs >= _MIN_SAMPLED_PAIRS, pairs / SAMPLED_SHARE).otherwise(0)
+    left_salts, right_salts = [], []
+    for row, salts in _outweighing_a_slot(lefts.union(rights).groupBy(key).agg(*sides).withColumn("work", work)):
+        on_the_left = min(math.ceil(math.sqrt(salts * (row.lefts + 1) / (row.rights + 1))), salts)
+        left_salts.append((row[key], on_the_left))
+        right_salts.append((row[key], math.ceil(salts / on_the_left) if row.rights else 1))
+    return _salt_table(left, key, left_salts), _salt_table(right, key, right_salts)
+
+
+def attach(
+    rows: DataFrame, lookups: Sequence[DataFrame], key: str, how: str = "left", unique: bool = False
+) -> DataFrame:
     """Join tables that have at most one row per key onto ``rows``, which are shuffled once for all of them.
 
-    The columns of ``rows`` keep their order and come first.
+    The columns of ``rows`` keep their order and come first. If the key is ``unique`` in them too, none is hot and
+    no sample is taken.
     """
     joined, keys = rows, [key]
-    hot = hot_keys(rows, key)
+    hot = None if unique else hot_keys(rows, key)
     if hot is not None:
         joined, keys = _deal(rows, hot, key, "_salt"), [key, "_salt"]
         lookups = [_repeat(lookup, hot, key, "_salt") for lookup in lookups]
     for lookup in lookups:
         joined = joined.join(lookup, keys, how)
-    added = [name for name in joined.columns if name not in (*rows.columns, "_salt")]
-    return joined.selectExpr(*map(quoted, [*rows.columns, *added]))
+    return _own_columns_first(rows, joined)
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """``attach`` for one stored table. If that is small it is broadcast, and ``rows`` are not sampled or shuffled."""
+    if not is_small(lookup):
+        return attach(rows, [lookup], key, how)
+    return _own_columns_first(rows, rows.join(F.broadcast(lookup), key, how))
 
 
 def pair(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join in which a key may repeat, and be hot, on either side."""
     right = right.where(F.col(key).isNotNull())
-    hot_left, hot_right, keys = hot_keys(left, key), hot_keys(right, key), [key]
+    (hot_left, hot_right), keys = hot_pairs(left, right, key), [key]
     if hot_left is not None:
         left, right = _deal(left, hot_left, key, "_left_salt"), _repeat(right, hot_left, key, "_left_salt")
         keys.append("_left_salt")
@@ -80,14 +108,80 @@ def pruned_for(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return lookup.join(F.broadcast(rows.select(key)), key, "left_semi") if is_small(rows) else lookup
 
 
+def bucketed(rows: DataFrame, *keys: str) -> DataFrame:
+    """A stored copy that is already partitioned by the keys, so that joins on them shuffle only the other side."""
+    spark, name, buckets = rows.sparkSession, f"lendwright_{uuid.uuid4().hex}", _shuffle_partitions(rows)
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, "parquet", path=SharedPath(spark, scratch_folder(spark)).uri())
+    try:
+        return spark.table(name)
+    finally:
+        # Only the catalog can describe buckets. Once the table is resolved, its files are all that is needed.
+        spark.sql(f"DROP TABLE {name}")
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A fixed table from which many batches pick rows by key. It is sampled, salted and shuffled only once."""
+
+    rows: DataFrame
+    key: str
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> "KeyedTable":
+        rows = rows.where(F.col(key).isNotNull())
+        hot = hot_keys(rows, key)
+        placed = bucketed(rows, key) if hot is None else bucketed(_deal(rows, hot, key, "_salt"), key, "_salt")
+        return cls(placed, key, hot)
+
+    def having(self, keys: DataFrame) -> DataFrame:
+        """The rows whose key is among ``keys``."""
+        if self.hot is None:
+            return self.rows.join(keys, self.key, "left_semi")
+        salted = _repeat(keys, self.hot, self.key, "_salt")
+        return self.rows.join(salted, [self.key, "_salt"], "left_semi").drop("_salt")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _outweighing_a_slot(counts: DataFrame) -> list[tuple[Row, int]]:
+    """The rows whose ``work`` exceeds an even share of a quarter partition, each with the shares that it makes up."""
+    slots = _SLOTS_PER_PARTITION * _shuffle_partitions(counts)
+    with_total = counts.select(F.struct("*").alias("row"), "work").rollup("row").agg(F.sum("work").alias("work"))
+    largest = with_total.orderBy(F.col("row").isNotNull(), F.desc("work")).take(slots + 1)
+    slot = max(largest[0].work / slots if largest else 0, _MIN_SAMPLED_ROWS)
+    return [(row, math.ceil(work / slot)) for row, work in largest[1:] if work > slot]
+
+
+def _salt_table(rows: DataFrame, key: str, salts: list[tuple]) -> DataFrame | None:
+    needed, schema = [entry for entry in salts if entry[1] > 1], f"{key} {dict(rows.dtypes)[key]}, _salts int"
+    return F.broadcast(small_table(rows.sparkSession, needed, schema)) if needed else None
+
+
+def _own_columns_first(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    added = [name for name in joined.columns if name not in (*rows.columns, "_salt")]
+    return joined.selectExpr(*map(quoted, [*rows.columns, *added]))
+
+
 def _with_salts(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     marked = rows.join(hot.withColumnRenamed(key, "_hot_key"), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
     return marked.drop("_hot_key").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
 
 
 def _deal(rows: DataFrame, hot: DataFrame, key: str, salt: str) -> DataFrame:
-    # The input partition also separates exact copies of a row, and unlike a random salt it is the same on a retry.
-    return _with_salts(rows, hot, key).withColumn(salt, F.spark_partition_id() % F.col("_salts")).drop("_salts")
+    return _with_salts(rows, hot, key).withColumn(salt, F.pmod(_row_hash(rows), "_salts")).drop("_salts")
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Unlike a random number this is the same on a retry, and the input partition separates exact copies of a row.
+
+    Doubles are left out, because a recomputed sum can differ in its last bits.
+    """
+    exact = [quoted(name) for name, kind in rows.dtypes if kind in ("int", "bigint")]
+    return F.shiftright(F.hash(F.lit(0), *exact), 1) + F.spark_partition_id()
 
 
 def _repeat(rows: DataFrame, hot: DataFrame, key: str, salt: str) -> DataFrame:

@@ -2,11 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendwright.features.bureau import bureau_balance_features, bureau_month_totals
 from lendwright.features.history import summarise_history
+from lendwright.features.installments import installment_features, payment_totals
 from lendwright.features.master import feature_table, history_blocks
 from lendwright.functions.risk import BASE_POLICY, RiskPolicy
+from lendwright.operators.joins import attach
 from lendwright.portfolio import arrears, reports, risk_factors
-from lendwright.schemas import APPLICANT_ID, EXPOSURE, LABELLED_APPLICATIONS, NEW_APPLICATIONS, PD, SCORECARD
+from lendwright.schemas import (
+    APPLICANT_ID,
+    BUREAU_LOANS,
+    BUREAU_MONTHS,
+    EXPOSURE,
+    LABELLED_APPLICATIONS,
+    NEW_APPLICATIONS,
+    PAYMENTS,
+    PD,
+    PREVIOUS_APPLICATIONS,
+    SCORECARD,
+)
 from lendwright.sources.folders import open_tables, read_table, read_tables
 from lendwright.sources.scorecard import scorecard_portfolio, scorecard_scores, with_scores
 from lendwright.sources.tables import stack_datasets
@@ -71,7 +85,13 @@ def approx_loss_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_by_repayment_history(spark: SparkSession, folder: str) -> DataFrame:
     """Risk by worst payment delay and by arrears at other lenders."""
-    return risk_factors.risk_by_repayment_history(_scored_features(spark, folder)[0])
+    previous, payments, loans, months = read_tables(
+        spark, folder, PREVIOUS_APPLICATIONS, PAYMENTS, BUREAU_LOANS, BUREAU_MONTHS
+    )
+    repayment = installment_features(payment_totals(payments), previous)
+    blocks = [repayment, bureau_balance_features(bureau_month_totals(months), loans)]
+    portfolio = attach(scorecard_portfolio(spark, folder), blocks, APPLICANT_ID, unique=True)
+    return risk_factors.risk_by_repayment_history(portfolio)
 
 
 def risk_driver_correlations(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,6 +44,7 @@ class Scratch:
     """Working tables and folders for the length of a ``with`` block."""
 
     def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
         self._folder = OwnFolder(spark, _application_folder(spark).path, "job")
 
     def __enter__(self) -> "Scratch":

@@ -14,9 +14,17 @@ class SharedPath:
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = path
 
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_empty(self) -> bool:
+        """Whether there is no file at this path or anywhere under it."""
+        return not self.exists() or self._system.getContentSummary(self._path).getFileCount() == 0
+
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendwright.operators import selection
 from lendwright.operators.frames import align, small_table
-from lendwright.operators.joins import attach, hot_keys, pair
+from lendwright.operators.joins import KeyedTable, attach, hot_keys, pair
 from lendwright.operators.ranking import running_totals
 from lendwright.operators.sizing import is_small, measured
 from lendwright.operators.splits import assign_folds, balanced_weight, class_quotas, class_sizes, hold_out
@@ -59,6 +59,26 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large):
     assert largest_partition_share(pair(lookup, rows, "key")) < 1 / 4
 
 
+def test_a_key_with_few_rows_but_many_pairs_is_spread_too(spark, as_if_large):
+    left, right = (spark.range(20_000).selectExpr("if(id < 500, 0, id) AS key", f"id AS {name}") for name in "ab")
+    assert hot_keys(left, "key") is None
+    paired = pair(left, right, "key")
+    assert paired.count() == 500**2 + 19_500
+    assert largest_partition_share(paired) < 1 / 3
+
+
+def test_rows_with_a_unique_key_are_not_sampled(spark, as_if_large):
+    unreadable = spark.range(9).selectExpr("if(id = 8, raise_error('was read'), id) AS key")
+    assert attach(unreadable, [spark.range(9).toDF("key")], "key", unique=True).columns == ["key"]
+
+
+def test_picking_from_a_keyed_table_equals_a_semi_join(spark, as_if_large):
+    rows, keys = skewed(spark, 6000, "a"), spark.range(0, 6000, 5).toDF("key")
+    picked = KeyedTable.of(rows, "key").having(keys)
+    assert_same_rows(picked, rows.join(keys, "key", "left_semi"))
+    assert largest_partition_share(picked) < 1 / 2
+
+
 def test_running_totals_cross_partitions_and_keep_groups_apart(spark):
     chance = random.Random(1)
     rows = [(chance.choice(["big", "big", "small", None]), place, chance.randrange(9)) for place in range(500)]
