@@ -4,28 +4,28 @@ Spark ML's imputer takes neither text nor the mean of two middle values, and fai
 so the fills are learned here and applied as plain column expressions.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from lendwright.functions.aggregates import named
-from lendwright.functions.scalar import column, constant, finite
+from lendwright.functions.scalar import column, constant, finite, quoted
+from lendwright.model.one_hot import Vocabulary
 from lendwright.operators.columnwise import array_of, cells, per_column
 from lendwright.operators.frames import ensure_columns
 from lendwright.operators.selection import values_at_ranks
 from lendwright.schemas import APPLICANT_ID, LABEL
 from lendwright.session import side_by_side
+from lendwright.sources.files import SharedPath
 
 # The id, the label and the columns that the library itself adds to tell rows apart.
 NOT_INPUTS = frozenset({APPLICANT_ID, LABEL, "dataset", "held_out", "fold", "merge_action"})
-MAX_CATEGORIES = 100_000
-
-
-class TooManyCategories(ValueError):
-    """The categorical inputs have more values than a model can hold an indicator for."""
 
 
 def numeric_inputs(rows: DataFrame) -> list[str]:
@@ -61,18 +61,6 @@ def learn_modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return {columns[group]: mode for group, mode in sorted(modes.collect())}
 
 
-def learn_categories(rows: DataFrame, columns: Sequence[str], null_is_category: bool) -> dict[str, list[str | None]]:
-    """Each column's values in code point order, followed by NULL if that counts as a category and occurs."""
-    found = cells(rows, columns, "string").distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise TooManyCategories(f"{', '.join(columns)} have over {MAX_CATEGORIES} values; drop or group the free text.")
-    categories = {name: [] for name in columns}
-    for group, value in sorted(found, key=lambda row: (row.value is None, row.value or "")):
-        if value is not None or null_is_category:
-            categories[columns[group]].append(value)
-    return categories
-
-
 def filled(columns: Sequence[str], fills: Mapping[str, float | str], kind: str) -> list[Column]:
     """The columns with their gaps filled. One that training gave no fill is unusable, and NULL throughout."""
     return [
@@ -81,12 +69,6 @@ def filled(columns: Sequence[str], fills: Mapping[str, float | str], kind: str)
     ]
 
 
-def category_position(value: Column, known: list[str | None]) -> Column:
-    """Where the value stands among a column's categories, counted from 1, or 0 if it is not among them."""
-    null_position = len(known) if None in known else 0
-    return F.coalesce(F.array_position(constant(known, "array<string>"), value), F.lit(null_position))
-
-
 @dataclass(frozen=True)
 class Encoding:
     """Everything that training has learned about the inputs.
@@ -95,49 +77,77 @@ class Encoding:
         inputs: Every training input with its type, 'double' or 'string', whether or not it had a value.
         medians: The fill of each numeric input. Inputs without a value are left out.
         modes: The fill of each categorical input. Empty if NULL is kept as a category.
-        categories: The values of each categorical input that have an indicator.
+        vocabulary: The values of the categorical inputs that have an indicator.
     """
 
     inputs: dict[str, str]
     medians: dict[str, float]
     modes: dict[str, str]
-    categories: dict[str, list[str | None]]
+    vocabulary: Vocabulary
 
     @classmethod
     def learn(cls, rows: DataFrame, null_is_category: bool = False) -> "Encoding":
         """Choose the inputs of ``rows`` by their type, and learn their fills and categories."""
         numeric, categorical = numeric_inputs(rows), categorical_inputs(rows)
-        medians, modes, categories = side_by_side(
+        medians, modes, vocabulary = side_by_side(
             rows.sparkSession,
             lambda: learn_medians(rows, numeric),
             lambda: {} if null_is_category else learn_modes(rows, categorical),
-            lambda: learn_categories(rows, categorical, null_is_category),
+            lambda: Vocabulary.learn(rows, categorical, null_is_category),
         )
-        return cls(dict.fromkeys(numeric, "double") | dict.fromkeys(categorical, "string"), medians, modes, categories)
+        return cls(dict.fromkeys(numeric, "double") | dict.fromkeys(categorical, "string"), medians, modes, vocabulary)
+
+    def save(self, folder: str) -> None:
+        details = {"inputs": self.inputs, "medians": self.medians, "modes": self.modes, "sizes": self.vocabulary.sizes}
+        self.vocabulary.table.write.parquet(f"{folder}/vocabulary")
+        SharedPath(self.vocabulary.table.sparkSession, f"{folder}/encoding.json").create_text(json.dumps(details))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Encoding":
+        details = json.loads(SharedPath(spark, f"{folder}/encoding.json").read_text())
+        vocabulary = Vocabulary(details.pop("sizes"), spark.read.parquet(f"{folder}/vocabulary"))
+        return cls(**details, vocabulary=vocabulary)
 
     def restricted_to(self, names: Sequence[str]) -> "Encoding":
         """The encoding that would have been learned from only these inputs."""
-        parts = (self.inputs, self.medians, self.modes, self.categories)
-        return Encoding(*({name: value for name, value in part.items() if name in names} for part in parts))
+        parts = (self.inputs, self.medians, self.modes, self.vocabulary.sizes)
+        *fills, sizes = ({name: value for name, value in part.items() if name in names} for part in parts)
+        return Encoding(*fills, Vocabulary(sizes, self.vocabulary.table))
 
     @property
-    def slot_sources(self) -> list[str]:
-        """For each position of the encoded array, the input that it comes from."""
-        return [*self.medians, *(name for name, known in self.categories.items() for _ in known)]
+    def widths(self) -> dict[str, int]:
+        """How many entries of the encoded vector each input fills, in the vector's order."""
+        return dict.fromkeys(self.medians, 1) | self.vocabulary.sizes
 
     def encode(self, rows: DataFrame, output: str = "features") -> DataFrame:
-        """Add an array of doubles: the filled numbers, then one indicator per category.
+        """Add a vector, sparse where that is smaller: the filled numbers, then one indicator per category.
 
         Inputs are found by name. One that ``rows`` lacks is filled like any gap, other columns are ignored, and an
         unseen category sets no indicator.
         """
-        medians = constant(list(self.medians.values()), "array<double>")
-        parts = [F.zip_with(array_of(list(self.medians), "double"), medians, _value_or_fill)]
-        for name, known in self.categories.items():
-            value = F.coalesce(column(name).cast("string"), F.lit(self.modes.get(name)))
-            parts.append(_indicators(value, known))
-        complete = ensure_columns(rows, self.inputs)
-        return complete.withColumn(output, F.concat(*parts)).drop(*complete.columns[len(rows.columns) :])
+        placed, parts = self.vocabulary.with_positions(ensure_columns(rows, self.inputs), self.modes), []
+        if self.medians:
+            medians = constant(list(self.medians.values()), "array<double>")
+            numbers = array_to_vector(F.zip_with(array_of(list(self.medians), "double"), medians, _value_or_fill))
+            placed = placed.select("*", _described(numbers, "_numbers", num_attrs=len(self.medians)))
+            parts.append("_numbers")
+        if positions := self.vocabulary.position_columns:
+            # An unseen value gets a position after the last, whose indicator the encoder drops.
+            indexes = [
+                _described(F.coalesce(position, F.lit(size)), f"{position}_index", type="nominal", num_vals=size + 1)
+                for position, size in zip(positions, self.vocabulary.sizes.values())
+            ]
+            placed, indicators = placed.select("*", *indexes), [f"{position}_indicators" for position in positions]
+            encoder = OneHotEncoder(inputCols=placed.columns[-len(indexes) :], outputCols=indicators, dropLast=True)
+            placed, parts = encoder.fit(placed).transform(placed), parts + indicators
+        assembled = VectorAssembler(inputCols=parts, outputCol="_assembled").transform(placed)
+        vector = _described(F.col("_assembled"), output, num_attrs=sum(self.widths.values()))
+        return assembled.select(*map(quoted, rows.drop(output).columns), vector)
+
+
+def _described(value: Column, name: str, **attributes: int | str) -> Column:
+    """State a column's size the way Spark ML expects, which spares it a pass over the rows to find out."""
+    return value.alias(name, metadata={"ml_attr": attributes})
 
 
 def _inputs_of_type(rows: DataFrame, kind: type) -> list[str]:
@@ -147,10 +157,3 @@ def _inputs_of_type(rows: DataFrame, kind: type) -> list[str]:
 
 def _value_or_fill(value: Column, fill: Column) -> Column:
     return F.coalesce(finite(value), fill)
-
-
-def _indicators(value: Column, known: list[str | None]) -> Column:
-    """One 0 or 1 per known value, cut as a window from a run of zeros that has a single one in its middle."""
-    zeros = [0.0] * len(known)
-    start = (len(known) + 2 - category_position(value, known)).cast("int")
-    return F.slice(constant([*zeros, 1.0, *zeros], "array<double>"), start, len(known))

@@ -2,39 +2,36 @@
 
 Balancing the classes makes the forest rank well but overstates the PD: it is the probability in a world where half
 of all loans default. :mod:`lendwright.evaluation.calibration` measures and corrects that.
-
-Spark ML grows the trees. In every pass each partition sends a histogram per open node, so many small partitions
-cost more than they gain. Partitions are therefore kept large, and when there are only a few, the trees are grown in
-several groves at once. Trees are independent of each other, so the groves together are one ordinary forest.
 """
 
-import dataclasses
-import json
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.functions.risk import DEFAULT_CUTOFF, predict_default
+from lendwright.functions.scalar import quoted
 from lendwright.model.encoding import Encoding
+from lendwright.operators.columnwise import array_of
+from lendwright.operators.joins import look_up
 from lendwright.operators.sizing import spread
 from lendwright.operators.splits import SEED, balanced_weight, class_sizes, labelled
 from lendwright.schemas import APPLICANT_ID, LABEL, PD
-from lendwright.scratch import checkpoint
-from lendwright.session import concurrently, side_by_side
-from lendwright.sources.files import SharedPath
+from lendwright.scratch import Scratch, checkpoint
+from lendwright.session import side_by_side
 from lendwright.sources.warehouse import Version, Warehouse
 
 DEFAULT_MODEL = "default_model"
 
-# These decide which bootstrap samples are drawn, so they are fixed rather than taken from the cluster.
-ROWS_PER_PARTITION = 125_000
-_MIN_TASKS = 8
-_MIN_TREES_PER_GROVE = 30
+# These decide which bootstrap samples are drawn, so they are fixed rather than taken from the cluster. In every
+# pass each partition sends a histogram per open node, so much smaller partitions would cost more than they gain.
+ROWS_PER_PARTITION = 25_000
+_MIN_PARTITIONS = 4
+# The more histograms a task may hold, the fewer passes over the rows a forest takes.
+_HISTOGRAM_MEGABYTES = 384
 # Declaring both classes gives a two-class model even if the fitting rows hold only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -57,51 +54,42 @@ class DefaultModel:
     """A fitted forest, the encoding of its inputs, and the PD from which it predicts a default."""
 
     encoding: Encoding
-    groves: Sequence[RandomForestClassificationModel]
+    forest: RandomForestClassificationModel
     cutoff: float = DEFAULT_CUTOFF
 
-    @property
-    def trees(self) -> int:
-        return sum(grove.getNumTrees for grove in self.groves)
-
     def vectors(self, features: DataFrame) -> DataFrame:
         """Add the ``_inputs`` vector that the trees read."""
-        return self.encoding.encode(features, "_inputs").withColumn("_inputs", array_to_vector("_inputs"))
+        return self.encoding.encode(spread(features), "_inputs")
 
-    def score(self, features: DataFrame) -> DataFrame:
-        """Add ``pd_default``, the mean over all trees, to a feature table or stream. It depends on that row alone."""
-        scored = self.vectors(spread(features)).withColumn(PD, F.lit(0.0))
-        for grove in self.groves:
-            votes = vector_to_array("_probabilities")[1] * grove.getNumTrees
-            scored = grove.transform(scored).withColumn(PD, F.col(PD) + votes).drop("_probabilities")
-        return scored.withColumn(PD, F.col(PD) / self.trees).drop("_inputs")
+    def score(self, features: DataFrame, leaves: str = "") -> DataFrame:
+        """Add ``pd_default``, the mean over all trees, to a feature table or stream. It depends on that row alone.
+
+        If ``leaves`` names a column, that gets a vector of the leaf which the row reaches in each tree.
+        """
+        scored = self.forest.transform(self.vectors(features), {self.forest.leafCol: leaves} if leaves else None)
+        return scored.withColumn(PD, vector_to_array("_probabilities")[1]).drop("_inputs", "_probabilities")
 
     def decide(self, scored: DataFrame) -> DataFrame:
         """Add the model's ``cutoff`` and ``predicted``, which is 1 where the score reaches it."""
         return scored.withColumns({"cutoff": F.lit(self.cutoff), "predicted": predict_default(PD, self.cutoff)})
 
-    def save_groves(self, spark: SparkSession, folder: str) -> list[str]:
-        """Write the trees in Spark ML's own format under a new folder, and return each grove's path."""
-        paths = _grove_paths(folder, len(self.groves))
-        concurrently(spark, lambda index: self.groves[index].save(paths[index]), range(len(paths)))
-        return paths
-
     def save(self, warehouse: Warehouse, name: str = DEFAULT_MODEL) -> None:
         """Replace the model of this name. Trees, encoding and cutoff become current together."""
-        version = Version(warehouse.new_folder(name))
+        version = Version(warehouse.new_folder(name), notes={"cutoff": self.cutoff})
         folder = warehouse.path(version.folder)
-        self.save_groves(warehouse.spark, folder)
-        details = {"encoding": dataclasses.asdict(self.encoding), "groves": len(self.groves), "cutoff": self.cutoff}
-        SharedPath(warehouse.spark, f"{folder}/model.json").create_text(json.dumps(details))
+        side_by_side(warehouse.spark, lambda: self.forest.save(f"{folder}/forest"), lambda: self.encoding.save(folder))
         warehouse.commit(name, version)
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str = DEFAULT_MODEL) -> "DefaultModel":
-        folder = warehouse.location(name)
-        details = json.loads(SharedPath(warehouse.spark, f"{folder}/model.json").read_text())
-        paths = _grove_paths(folder, details["groves"])
-        groves = concurrently(warehouse.spark, RandomForestClassificationModel.load, paths)
-        return cls(Encoding(**details["encoding"]), groves, details["cutoff"])
+        spark, version = warehouse.spark, warehouse.current(name)
+        folder = warehouse.path(version.folder)
+        encoding, forest = side_by_side(
+            spark,
+            lambda: Encoding.load(spark, folder),
+            lambda: RandomForestClassificationModel.load(f"{folder}/forest"),
+        )
+        return cls(encoding, forest, version.notes["cutoff"])
 
 
 @dataclass(frozen=True)
@@ -110,7 +98,6 @@ class TrainingSet:
 
     encoding: Encoding
     rows: DataFrame
-    partitions: int
 
     @classmethod
     def prepare(cls, fitting: DataFrame, encoding: Encoding | None = None) -> "TrainingSet":
@@ -125,44 +112,40 @@ class TrainingSet:
         )
         if not sizes:
             raise ValueError("There are no labelled rows to train on.")
-        partitions = math.ceil(sum(sizes.values()) / ROWS_PER_PARTITION)
-        # Copies of a row become one heavier row, so that no partition has to take them all.
-        distinct = learned.encode(fitting, "_inputs").groupBy(APPLICANT_ID, LABEL, "_inputs").count()
+        partitions = max(math.ceil(sum(sizes.values()) / ROWS_PER_PARTITION), _MIN_PARTITIONS)
         # Hashing single-precision values hides the last bits, in which a rebuilt feature table can differ.
-        place = F.xxhash64(APPLICANT_ID, LABEL, F.col("_inputs").cast("array<float>"))
-        placed = distinct.withColumn("place", place).repartition(partitions, "place").sortWithinPartitions("place")
-        rows = placed.select(
-            array_to_vector("_inputs").alias("_inputs"),
-            F.col(LABEL).cast("double").alias(LABEL, metadata=_TWO_CLASSES),
-            (balanced_weight(sizes) * F.col("count")).alias("_weight"),
-        )
-        return cls(learned, checkpoint(rows), partitions)
-
-    def fit(self, settings: ForestSettings = STANDARD_FOREST) -> DefaultModel:
-        groves = min(math.ceil(_MIN_TASKS / self.partitions), max(1, settings.trees // _MIN_TREES_PER_GROVE))
-
-        def grow(index: int) -> RandomForestClassificationModel:
-            classifier = RandomForestClassifier(
-                numTrees=len(range(index, settings.trees, groves)),
-                # Spark adds the partition number to the seed, so this step keeps all bootstrap samples apart.
-                seed=settings.seed + index * self.partitions,
-                maxDepth=settings.max_depth,
-                minInstancesPerNode=settings.min_leaf_rows,
-                impurity="gini",
-                featureSubsetStrategy="sqrt",
-                # Without this, every task of every pass is sent the half-grown trees.
-                cacheNodeIds=True,
-                featuresCol="_inputs",
-                labelCol=LABEL,
-                weightCol="_weight",
-                probabilityCol="_probabilities",
-                rawPredictionCol="",
-                predictionCol="",
+        content = array_of(list(learned.medians), "float"), array_of(list(learned.vocabulary.sizes), "string")
+        place = F.xxhash64(APPLICANT_ID, LABEL, *content).alias("_place")
+        with Scratch(fitting.sparkSession) as scratch:
+            distinct = _with_copies_merged(fitting.select(place, LABEL, *map(quoted, learned.widths)), scratch)
+            weighted = learned.encode(distinct, "_inputs").select(
+                "_place",
+                "_inputs",
+                F.col(LABEL).cast("double").alias(LABEL, metadata=_TWO_CLASSES),
+                (balanced_weight(sizes) * F.col("_copies")).alias("_weight"),
             )
-            # A copy leaves the training summary behind, which holds the session and cannot always be sent to a task.
-            return classifier.fit(self.rows).copy()
+            return cls(learned, checkpoint(weighted.repartition(partitions, "_place").sortWithinPartitions("_place")))
 
-        return DefaultModel(self.encoding, concurrently(self.rows.sparkSession, grow, range(groves)))
+    def fit(self, settings: ForestSettings = STANDARD_FOREST) -> DefaultModel:
+        classifier = RandomForestClassifier(
+            numTrees=settings.trees,
+            seed=settings.seed,
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            impurity="gini",
+            featureSubsetStrategy="sqrt",
+            maxMemoryInMB=_HISTOGRAM_MEGABYTES,
+            # Without this, every task of every pass is sent the half-grown trees.
+            cacheNodeIds=True,
+            featuresCol="_inputs",
+            labelCol=LABEL,
+            weightCol="_weight",
+            probabilityCol="_probabilities",
+            rawPredictionCol="",
+            predictionCol="",
+        )
+        # A copy leaves the training summary behind, which holds the session and cannot always be sent to a task.
+        return DefaultModel(self.encoding, classifier.fit(self.rows).copy())
 
 
 def train_model(fitting: DataFrame, settings: ForestSettings = STANDARD_FOREST) -> DefaultModel:
@@ -170,5 +153,12 @@ def train_model(fitting: DataFrame, settings: ForestSettings = STANDARD_FOREST)
     return TrainingSet.prepare(fitting).fit(settings)
 
 
-def _grove_paths(folder: str, groves: int) -> list[str]:
-    return [f"{folder}/grove-{index}" for index in range(groves)]
+def _with_copies_merged(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Copies of a row become one, counted in ``_copies``, so that no partition has to take them all.
+
+    Only the hashes of all rows are shuffled for that, and only the rows that have copies.
+    """
+    repeated = scratch.store(rows.groupBy("_place").count().where("count > 1").select("_place"))
+    single, copied = (look_up(rows, repeated, "_place", how) for how in ("left_anti", "left_semi"))
+    merged = copied.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
+    return merged.unionByName(single.withColumn("_copies", F.lit(1)))

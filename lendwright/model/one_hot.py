@@ -1,47 +1,64 @@
-"""Sparse one-hot encoding: for each row, the numbers of the indicators that are 1.
+"""The categories seen in training, numbered in a stored table, so that there may be any number of them."""
 
-Slots are numbered from 0 through the training values of one column after another, each in code point order with
-NULL last. A value that training lacks has no slot.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.functions.aggregates import named
-from lendwright.functions.scalar import column, zero_to_null
-from lendwright.model.encoding import TooManyCategories, categorical_inputs, category_position, learn_categories
-from lendwright.operators.columnwise import cells
-from lendwright.operators.joins import attach
+from lendwright.functions.scalar import column
+from lendwright.operators.columnwise import cells, name_of_group
+from lendwright.operators.joins import look_up
 from lendwright.operators.ranking import running_totals
 from lendwright.scratch import stored
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """Each column's values, numbered from 0 in code point order with NULL last.
+
+    Attributes:
+        sizes: The number of values of each column that has any, in column order.
+        table: One row per value, with its column's name as ``feature``, the ``value`` and its ``position``.
+    """
+
+    sizes: dict[str, int]
+    table: DataFrame = field(compare=False)
+
+    @classmethod
+    def learn(cls, rows: DataFrame, columns: Sequence[str], null_is_category: bool) -> "Vocabulary":
+        values = cells(rows, columns, "string")
+        known = (values if null_is_category else values.dropna()).distinct().withColumn("rank", F.lit(1))
+        numbered = running_totals(known, [F.asc_nulls_last("value")], ["rank"], by=["group"])
+        described = named(feature=name_of_group(columns), value=F.col("value"), position=F.col("rank_so_far") - 1)
+        table = stored(numbered.select(described))
+        sizes = dict(table.groupBy("feature").count().collect())
+        return cls({name: sizes[name] for name in columns if name in sizes}, table)
+
+    @property
+    def position_columns(self) -> list[str]:
+        return [f"_position_{index}" for index in range(len(self.sizes))]
+
+    def with_positions(self, rows: DataFrame, fills: Mapping[str, str]) -> DataFrame:
+        """Add the ``position_columns`` to a table or a stream. A value that training lacks has NULL there."""
+        for name, position in zip(self.sizes, self.position_columns):
+            # Inside an array, NULL joins like any other value.
+            own = self.table.where(F.col("feature") == name).select(F.array("value"), "position")
+            value = F.array(F.coalesce(column(name).cast("string"), F.lit(fills.get(name))))
+            rows = look_up(rows.withColumn("_value", value), own.toDF("_value", position), "_value")
+        return rows.drop("_value")
+
+
 def one_hot_slots(training: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per unique ``key`` of ``rows``, the ``slot_count`` and the rising ``hot_slots`` of its categorical inputs.
+    """For each row its ``key``, the ``slot_count`` and the rising ``hot_slots``: the indicators that are 1.
 
-    Few categories are looked up in place. If there are too many to collect, they are numbered and joined instead.
+    Slots are numbered from 0 through the training values of one categorical input after another, NULL included.
     """
-    columns = categorical_inputs(training)
-    try:
-        categories = learn_categories(training, columns, null_is_category=True)
-    except TooManyCategories:
-        return _slots_by_join(training, rows, key, columns)
-    slots, count = [], 0
-    for name, known in categories.items():
-        slots.append(count + zero_to_null(category_position(column(name), known)) - 1)
-        count += len(known)
-    hot_slots = F.array_compact(F.array(*slots).cast("array<bigint>"))
-    return rows.select(*key, *named(slot_count=F.lit(count).cast("bigint"), hot_slots=hot_slots))
-
-
-def _slots_by_join(training: DataFrame, rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    # NULL leaves out the separator too, which keeps it apart from an empty text.
-    category = F.concat_ws(":", "group", "value").alias("category")
-    known = cells(training, columns, "string").distinct().withColumn("slots", F.lit(1))
-    numbered = running_totals(known, ["group", F.asc_nulls_last("value")], ["slots"])
-    slots = stored(numbered.select(category, (F.col("slots_so_far") - 1).alias("slot")))
-    found = attach(cells(rows, columns, "string", key).select(*key, category), [slots], "category")
-    summary = named(slot_count=F.lit(slots.count()).cast("bigint"), hot_slots=F.sort_array(F.collect_list("slot")))
-    return found.groupBy(*key).agg(*summary)
+    columns = [name for name, kind in training.drop(*key).dtypes if kind == "string"]
+    vocabulary = Vocabulary.learn(training, columns, null_is_category=True)
+    *first_slots, count = accumulate(vocabulary.sizes.values(), initial=0)
+    slots = F.array(*(F.col(position) + first for position, first in zip(vocabulary.position_columns, first_slots)))
+    summary = named(slot_count=F.lit(count).cast("bigint"), hot_slots=F.array_compact(slots.cast("array<bigint>")))
+    return vocabulary.with_positions(rows, fills={}).select(*key, *summary)

@@ -1,5 +1,6 @@
 """The steps of model building, and the model's variants and explanations, over a folder of staged tables."""
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +86,7 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every applicant's full numeric model input, with fills and categories from all labelled applicants."""
     features = stored(features_of_everyone(open_tables(spark, folder)))
     learned = Encoding.learn(features.where(F.col("dataset") == "train"))
-    return learned.encode(features).select("dataset", APPLICANT_ID, "features")
+    return learned.encode(features).select("dataset", APPLICANT_ID, vector_to_array("features").alias("features"))
 
 
 def approx_feature_medians(spark: SparkSession, folder: str) -> DataFrame:

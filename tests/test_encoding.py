@@ -2,12 +2,14 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 
 from lendwright.features.sql import LABELLED_FEATURE_TABLE
-from lendwright.model import encoding, queries, sql
+from lendwright.model import queries, sql
 from lendwright.model.encoding import Encoding
+from lendwright.model.forest import DefaultModel, ForestSettings, TrainingSet
 from lendwright.operators.frames import small_table
-from tests.support import assert_matches_sql, query_name, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, query_name, rows_of, run_sql
 
 COLUMNS = "sk_id_curr bigint, target bigint, kind string, `amount.paid` int, never double, blank string, flag boolean"
 
@@ -40,7 +42,7 @@ def test_inputs_are_chosen_by_type_and_those_without_values_are_left_out(trainin
     learned = Encoding.learn(training)
     assert list(learned.inputs) == ["amount.paid", "never", "kind", "blank"]
     assert (learned.medians, learned.modes) == ({"amount.paid": 2.5}, {"kind": "a"})
-    assert learned.slot_sources == ["amount.paid", "kind", "kind", "kind"]
+    assert learned.widths == {"amount.paid": 1, "kind": 3}
 
 
 def test_gaps_are_filled_and_an_unseen_category_sets_no_indicator(spark, training):
@@ -48,17 +50,18 @@ def test_gaps_are_filled_and_an_unseen_category_sets_no_indicator(spark, trainin
     new = small_table(spark, rows, "KIND string, `amount.paid` double, extra string")
     encoded = Encoding.learn(training).encode(new)
     assert encoded.columns == [*new.columns, "features"]
-    assert [row.features for row in encoded.collect()] == [[7, 0, 0, 1], [2.5, 1, 0, 0], [2.5, 0, 0, 0]]
+    assert [list(row.features) for row in encoded.collect()] == [[7, 0, 0, 1], [2.5, 1, 0, 0], [2.5, 0, 0, 0]]
 
 
 def test_absent_inputs_are_filled_like_gaps(spark, training):
-    assert Encoding.learn(training).encode(spark.range(1)).first().features == [2.5, 1, 0, 0]
+    assert list(Encoding.learn(training).encode(spark.range(1)).first().features) == [2.5, 1, 0, 0]
 
 
 def test_null_can_be_a_category_of_its_own(spark, training):
     learned = Encoding.learn(training, null_is_category=True)
-    assert learned.categories == {"kind": ["a", "b", "c", None], "blank": [None]}
-    assert learned.encode(spark.range(1)).first().features == [2.5, 0, 0, 0, 1, 1]
+    numbered = [("kind", "a", 0), ("kind", "b", 1), ("kind", "c", 2), ("kind", None, 3), ("blank", None, 0)]
+    assert_same_rows(learned.vocabulary.table, numbered)
+    assert list(learned.encode(spark.range(1)).first().features) == [2.5, 0, 0, 0, 1, 1]
 
 
 @pytest.mark.parametrize("kept", ["kind", "amount.paid"])
@@ -66,19 +69,24 @@ def test_one_kind_of_input_is_enough(training, kept):
     narrow = training.select(f"`{kept}`")
     learned = Encoding.learn(narrow)
     assert learned == Encoding.learn(training).restricted_to([kept])
-    assert len(learned.encode(narrow).first().features) == len(learned.slot_sources)
+    assert len(learned.encode(narrow).first().features) == sum(learned.widths.values())
 
 
-def test_free_text_is_refused_rather_than_cut_short(training, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 3)
-    with pytest.raises(ValueError, match="free text"):
-        Encoding.learn(training)
+def test_any_number_of_categories_is_encoded_sparsely_and_reaches_the_model(spark, warehouse):
+    rows = spark.range(120_000).selectExpr("id AS sk_id_curr", "id % 2 AS target", "lpad(id, 6, '0') AS code", "1 AS n")
+    learned = Encoding.learn(rows)
+    few = rows.where("sk_id_curr % 9999 = 0")
+    TrainingSet.prepare(few, learned).fit(ForestSettings(trees=2, max_depth=2)).save(warehouse)
+    model = DefaultModel.load(warehouse)
+    for row in model.vectors(model.score(few)).collect():
+        assert row["_inputs"] == SparseVector(120_001, {0: 1, 1 + row.sk_id_curr: 1})
+        assert 0 <= row.pd_default <= 1
 
 
-def test_modes_and_slots_take_any_number_of_categories(spark, folder, as_if_large, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 3)
-    assert_matches_sql(queries.impute_mode, sql.MODE_FILLED, spark, folder)
-    assert_matches_sql(queries.one_hot_encode, sql.ONE_HOT_SLOTS, spark, folder)
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_rows(spark, odd_folder, as_if_large):
+    assert_matches_sql(queries.impute_mode, sql.MODE_FILLED, spark, odd_folder)
+    assert_matches_sql(queries.one_hot_encode, sql.ONE_HOT_SLOTS, spark, odd_folder)
+    assert_matches_sql(queries.assemble_features, sql.ASSEMBLED_FEATURES, spark, odd_folder)
 
 
 def test_estimated_medians_are_within_their_rank_error(spark, folder):

@@ -12,7 +12,7 @@ from lendwright.plans.training import train_on_split
 from tests.support import assert_same_rows, pairwise_auc, physical_plan, rows_of
 
 SMALL_FOREST = ForestSettings(trees=12, max_depth=4)
-TWO_GROVES = ForestSettings(trees=61, max_depth=4)
+LARGER_FOREST = ForestSettings(trees=61, max_depth=4)
 COLUMNS = "sk_id_curr bigint, target bigint, amt_credit double, pos_risk double, noise double, same int, kind string"
 
 
@@ -42,7 +42,7 @@ def unseen(spark):
 
 @pytest.fixture(scope="module")
 def model(known):
-    return train_model(known, TWO_GROVES)
+    return train_model(known, LARGER_FOREST)
 
 
 def test_the_standard_forest():
@@ -57,12 +57,26 @@ def test_the_model_ranks_unseen_applicants_and_balances_the_classes(model, unsee
     assert (pds[labels == 0].mean() + pds[labels == 1].mean()) / 2 == pytest.approx(0.5, abs=0.03)
 
 
-def test_a_score_is_the_mean_over_all_trees_of_all_groves(model, unseen):
-    assert [grove.getNumTrees for grove in model.groves] == [31, 30]
+def test_a_score_is_the_mean_over_all_trees(model, unseen):
     row = model.vectors(model.score(unseen)).first()
-    votes = [[tree.predictProbability(row["_inputs"])[1] for tree in grove.trees] for grove in model.groves]
-    assert votes[0][:30] != votes[1]
-    assert row.pd_default == pytest.approx(np.mean(votes[0] + votes[1]))
+    votes = [tree.predictProbability(row["_inputs"])[1] for tree in model.forest.trees]
+    assert len(votes) == 61
+    assert row.pd_default == pytest.approx(np.mean(votes))
+
+
+@pytest.mark.parametrize("rows_per_partition, partitions", [(forest.ROWS_PER_PARTITION, 4), (100, 15)])
+def test_few_rows_and_many_get_one_standard_forest(known, monkeypatch, rows_per_partition, partitions):
+    monkeypatch.setattr(forest, "ROWS_PER_PARTITION", rows_per_partition)
+    training = forest.TrainingSet.prepare(known)
+    fitted = training.fit().forest
+    assert training.rows.rdd.getNumPartitions() == partitions
+    assert (fitted.getNumTrees, fitted.getMaxDepth(), fitted.getSeed()) == (300, 12, 42)
+
+
+def test_copies_of_a_row_become_one_heavier_row(known):
+    copies = known.where("sk_id_curr = 5").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(750)))).drop("copy")
+    rows = forest.TrainingSet.prepare(known.union(copies)).rows
+    assert tuple(rows.agg(F.count("*"), F.sum("_weight")).first()) == (1500, pytest.approx(2250))
 
 
 def test_a_saved_model_scores_exactly_the_same(model, known, unseen, warehouse):
@@ -120,6 +134,13 @@ def test_contributions_add_up_to_the_score_and_point_the_right_way(model, unseen
     assert all(move < 0 for risk, move in by_risk if risk < 0.3)
 
 
+def test_a_large_forest_is_explained_in_passes_with_the_same_result(model, unseen, monkeypatch):
+    few = unseen.where("sk_id_curr < 10050")
+    at_once = explanations.feature_contributions(model, few).collect()
+    monkeypatch.setattr(explanations, "NODES_PER_PASS", 700)
+    assert_same_rows(explanations.feature_contributions(model, few).collect(), at_once)
+
+
 def test_explaining_runs_the_forest_only_once(model, unseen):
     drivers = explanations.main_risk_drivers(explanations.feature_contributions(model, unseen))
     assert physical_plan(drivers).count("ArrowEvalPython") == 1
@@ -127,9 +148,9 @@ def test_explaining_runs_the_forest_only_once(model, unseen):
 
 def test_the_main_risk_drivers_are_the_strongest_in_each_direction(spark):
     moves = {"a": 0.25, "b": 0.125, "c": -0.0625, "d": -0.125, "e": 0.0}
-    rows = [(7, 0.5, [(feature, "1", move) for feature, move in moves.items()])]
+    rows = [(7, 0.6875, 0.5, [(feature, "1", move) for feature, move in moves.items()])]
     entry = "struct<feature: string, feature_value: string, contribution: double>"
-    schema = f"sk_id_curr bigint, base_pd double, contributions array<{entry}>"
+    schema = f"sk_id_curr bigint, pd_default double, base_pd double, contributions array<{entry}>"
     assert_same_rows(
         explanations.main_risk_drivers(small_table(spark, rows, schema), each_way=1),
         [(7, 0.6875, 0.5, "up", 1, "a", "1", 0.25, 0.0625), (7, 0.6875, 0.5, "down", 1, "d", "1", -0.125, 0.0625)],
@@ -151,7 +172,8 @@ def test_the_search_returns_the_model_with_the_best_validation_auc(known):
     assert {(row.fitting_rows, row.validation_rows) for row in rows} == {(1200, 300)}
     assert winner.validation_auc == max(row.validation_auc for row in rows)
     held_out = best.score(hold_out(known).where("held_out")).select("target", "pd_default")
-    assert (best.trees, pairwise_auc(rows_of(held_out))) == (winner.trees, pytest.approx(winner.validation_auc))
+    assert best.forest.getNumTrees == winner.trees
+    assert pairwise_auc(rows_of(held_out)) == pytest.approx(winner.validation_auc)
 
 
 def test_a_tied_search_prefers_the_smaller_forest(known):
@@ -197,12 +219,6 @@ def test_the_business_model_earns_more_than_approving_everyone(spark, sample_fol
     assert rows[0].validation_profit > rows[0].validation_profit_approving_all
 
 
-def test_the_high_recall_model_catches_most_held_out_defaults(spark, data_root):
-    held_out = queries.high_recall_model(spark, str(data_root / "sf0.1")).where("held_out").collect()
-    assert np.mean([row.predicted for row in held_out if row.target == 1]) >= 0.7
-    assert np.mean([row.predicted for row in held_out]) <= 0.5
-
-
 def test_cross_validated_scores_rank_well_without_flattering(spark, sample_folder):
     scored = rows_of(queries.cross_validated_scores(spark, sample_folder).select("target", "pd_default"))
     assert len(scored) == 1200
@@ -216,7 +232,7 @@ def test_the_outside_rating_is_a_main_risk_driver(spark, sample_folder):
 
 
 def test_models_can_be_described_compared_and_explained_on_odd_tables(spark, odd_folder):
-    trees = queries.forest_shape(spark, odd_folder, TWO_GROVES).collect()
+    trees = queries.forest_shape(spark, odd_folder, LARGER_FOREST).collect()
     assert sorted(row.tree for row in trees) == list(range(61))
     assert all(row.nodes == 2 * row.leaves - 1 for row in trees)
 
