@@ -1,6 +1,5 @@
 """The credit history at the grain of loans, which is all that applicant features need of it."""
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -11,12 +10,9 @@ from lendwright.features.bureau import bureau_month_totals
 from lendwright.features.cards import card_totals
 from lendwright.features.installments import payment_totals
 from lendwright.features.pos import pos_totals
-from lendwright.operators.frames import small_table
 from lendwright.operators.rollup import roll_up
 from lendwright.session import concurrently
-from lendwright.sources.tables import Tables
-
-log = logging.getLogger(__name__)
+from lendwright.sources.tables import Tables, read_or_empty
 
 # By table name: the rows of the two loan lists, and the per-loan totals of the four detail tables.
 LoanHistory = dict[str, DataFrame]
@@ -51,20 +47,17 @@ LENDER_BOOK = LoanBook(
     schemas.PREVIOUS_APPLICATIONS, schemas.LOAN_ID, (schemas.PAYMENTS, schemas.POS_MONTHS, schemas.CARD_MONTHS)
 )
 LOAN_BOOKS = (BUREAU_BOOK, LENDER_BOOK)
+HISTORY_TABLES = (*BUREAU_BOOK.tables, *LENDER_BOOK.tables)
 
 
 def summarise_history(tables: Tables, books: Sequence[LoanBook] = LOAN_BOOKS) -> LoanHistory:
     """Reduce the history tables to loans. A loan with a great many rows shrinks to one before any join.
 
-    A table that has never been staged counts as empty, since a lender may simply not have that kind of history.
+    A table that the source lacks counts as empty, since a lender may simply not have that kind of history.
     """
 
     def summarise(name: str) -> DataFrame:
-        try:
-            rows = tables.read(name)
-        except FileNotFoundError:
-            log.warning("%s has never been staged, so no applicant has that history.", name)
-            rows = small_table(tables.spark, [], schemas.schema_of(name))
+        rows = read_or_empty(tables, name)
         return LOAN_TOTALS[name](rows) if name in LOAN_TOTALS else rows.select(schemas.required_columns(name))
 
     names = [name for book in books for name in book.tables]

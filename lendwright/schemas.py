@@ -90,6 +90,12 @@ TABLE_COLUMNS: dict[str, dict[str, str]] = {
     ARCHIVED_LINES: {"line_id": "bigint", "file_id": "bigint", "line_text": "string"},
 }
 
+# The same without the applicants' attributes, which are model inputs of whatever type a lender delivers.
+CORE_COLUMNS = {
+    table: {name: kind for name, kind in columns.items() if name not in _APPLICANT_ATTRIBUTES}
+    for table, columns in TABLE_COLUMNS.items()
+}
+
 # The files of a complete delivery, and the staging table that each one fills.
 DELIVERY_FILES = {
     "application_train.csv": LABELLED_APPLICATIONS,
@@ -115,4 +121,4 @@ def required_columns(table: str) -> list[str]:
     """
     if table == NEW_APPLICATIONS:
         return [APPLICANT_ID]
-    return [name for name in TABLE_COLUMNS[table] if name not in (*_APPLICANT_ATTRIBUTES, "decision_note")]
+    return [name for name in CORE_COLUMNS[table] if name != "decision_note"]

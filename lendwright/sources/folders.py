@@ -10,6 +10,8 @@ from lendwright.sources.warehouse import Warehouse
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables in a folder, which is either a warehouse that has staged them or a plain Parquet folder."""
+    if not SharedPath(spark, folder).exists():
+        raise FileNotFoundError(f"There is no folder {folder}.")
     is_warehouse = any(name in TABLE_COLUMNS for name in SharedPath(spark, folder).names())
     return Warehouse(spark, folder) if is_warehouse else ParquetFolder(spark, folder)
 

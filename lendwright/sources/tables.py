@@ -1,6 +1,7 @@
 """Reading input tables by name, checked against their declared columns."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -8,10 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.functions.scalar import quoted
-from lendwright.schemas import LABELLED_APPLICATIONS, NEW_APPLICATIONS, TABLE_COLUMNS, required_columns, schema_of
+from lendwright.operators.frames import small_table
+from lendwright.schemas import CORE_COLUMNS, LABELLED_APPLICATIONS, NEW_APPLICATIONS, required_columns, schema_of
 from lendwright.session import concurrently
 from lendwright.sources.files import SharedPath
 
+log = logging.getLogger(__name__)
+
+
+class TableAbsent(FileNotFoundError):
+    """A source has no table of the wanted name."""
+
 
 class Tables(Protocol):
     """Anything that jobs can read their input from: a Parquet folder, a warehouse or a database."""
@@ -19,16 +27,20 @@ class Tables(Protocol):
     @property
     def spark(self) -> SparkSession: ...
 
-    def read(self, name: str) -> DataFrame: ...
+    def read(self, name: str) -> DataFrame:
+        """The table's rows. Every source raises ``TableAbsent`` for a table that it lacks."""
+
+    def revision(self, names: Sequence[str]) -> str | None:
+        """A text that changes whenever one of these tables does, or None if the source cannot tell."""
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Give an input table lower-case names, its declared types and NULL in place of NaN.
 
-    Undeclared columns pass through. A table that lacks a column which the features need is refused here,
-    before any job has run. Tables without a declaration are returned as they are.
+    Columns that no feature is computed from keep their types. A table that lacks a column which the features need
+    is refused here, before any job has run. Tables without a declaration are returned as they are.
     """
-    declared = TABLE_COLUMNS.get(table)
+    declared = CORE_COLUMNS.get(table)
     if declared is None:
         return rows
     absent = set(required_columns(table)) - {name.lower() for name in rows.columns}
@@ -56,17 +68,28 @@ class ParquetFolder:
     bytes_per_batch: int = 256 * 1024**3
 
     def read(self, name: str) -> DataFrame:
-        return conform(self.spark.read.parquet(f"{self.path}/{name}.parquet"), name)
+        if self._location(name).is_empty():
+            raise TableAbsent(f"The folder {self.path} holds no {name}.parquet.")
+        return conform(self.spark.read.parquet(self._location(name).path), name)
+
+    def revision(self, names: Sequence[str]) -> str:
+        """A hash of the names, sizes and times of the tables' files. No file is opened."""
+        present = [location.path for location in map(self._location, names) if location.exists()]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
+        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream with its declared schema: the files it has now, then those that arrive."""
         reader = self.spark.readStream.schema(schema_of(name)).option("maxBytesPerTrigger", self.bytes_per_batch)
-        location = f"{self.path}/{name}.parquet"
-        if SharedPath(self.spark, location).is_file():
+        location = self._location(name).path
+        if self._location(name).is_file():
             # A file stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
             location = f"{self.path}/{{{name}}}.parquet"
         return conform(reader.parquet(location), name)
 
+    def _location(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/{name}.parquet")
+
 
 @dataclass(frozen=True)
 class GivenTables:
@@ -76,8 +99,13 @@ class GivenTables:
     frames: Mapping[str, DataFrame]
 
     def read(self, name: str) -> DataFrame:
+        if name not in self.frames:
+            raise TableAbsent(f"No table {name} was given.")
         return conform(self.frames[name], name)
 
+    def revision(self, names: Sequence[str]) -> None:
+        return None
+
 
 @dataclass(frozen=True)
 class CatalogTables:
@@ -87,7 +115,22 @@ class CatalogTables:
     database: str
 
     def read(self, name: str) -> DataFrame:
-        return conform(self.spark.table(f"{self.database}.{quoted(name)}"), name)
+        table = f"{self.database}.{quoted(name)}"
+        if not self.spark.catalog.tableExists(table):
+            raise TableAbsent(f"The catalog holds no {table}.")
+        return conform(self.spark.table(table), name)
+
+    def revision(self, names: Sequence[str]) -> None:
+        return None
+
+
+def read_or_empty(tables: Tables, name: str) -> DataFrame:
+    """An input table, with no rows if the source lacks it."""
+    try:
+        return tables.read(name)
+    except TableAbsent:
+        log.warning("There is no %s, so it counts as empty.", name)
+        return small_table(tables.spark, [], schema_of(name))
 
 
 def read_all(tables: Tables, *names: str) -> list[DataFrame]:

@@ -14,17 +14,19 @@ import bisect
 import dataclasses
 import json
 import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lendwright.operators.frames import overlay, union_all
+from lendwright.operators.frames import overlay
 from lendwright.scratch import scratch_folder
 from lendwright.sources.files import SharedPath
-from lendwright.sources.tables import conform
+from lendwright.sources.tables import TableAbsent, conform
 
 MAX_PENDING_UPSERTS = 8
 
@@ -69,6 +71,15 @@ class Warehouse:
         """The current rows of a table."""
         return conform(self.rows_of(self.current(name)), name)
 
+    def revision(self, names: Sequence[str]) -> str:
+        """The folders that were written last for these outputs. No two writes share one."""
+        versions = (self.current(name) for name in names if self.exists(name))
+        return " ".join([version.folder, *version.upserts][-1] for version in versions)
+
+    def notes(self, name: str) -> dict[str, Any]:
+        """What was committed with an output, and nothing if there is no such output."""
+        return self.current(name).notes if self.exists(name) else {}
+
     def location(self, name: str) -> str:
         """The full path of an output's current folder."""
         return self.path(self.current(name).folder)
@@ -80,18 +91,22 @@ class Warehouse:
         return self.rows_of(version)
 
     def upsert(self, name: str, changes: DataFrame, key: str) -> DataFrame:
-        """Insert or replace rows by a unique, non-null key, and return the changes as stored.
+        """Put ``changes`` in place of the rows that have their keys, or add them; return the changes as stored."""
+        written = self.write(name, changes)
+        self.commit(name, self.with_upsert(name, written, key))
+        return self.rows_of(written)
+
+    def with_upsert(self, name: str, changes: Version, key: str) -> Version:
+        """The version that written changes make of a table, not yet current. Their notes are added to its own.
 
-        Only the changes are written. The table is rewritten once several upserts have piled up on it.
+        The table itself is rewritten only once several upserts have piled up on it.
         """
-        written = version = self.write(name, changes)
-        if self.exists(name):
-            current = self.current(name)
-            version = dataclasses.replace(current, key=key, upserts=[*current.upserts, written.folder])
-        if len(version.upserts) > MAX_PENDING_UPSERTS:
-            version = self.write(name, self.rows_of(version))
-        self.commit(name, version)
-        return self.rows_of(written)
+        if not self.exists(name):
+            return changes
+        current = self.current(name)
+        upserts, notes = [*current.upserts, changes.folder], current.notes | changes.notes
+        version = dataclasses.replace(current, key=key, upserts=upserts, notes=notes)
+        return self.write(name, self.rows_of(version), **notes) if len(upserts) > MAX_PENDING_UPSERTS else version
 
     def path(self, folder: str) -> str:
         return f"{self.root}/{folder}"
@@ -115,22 +130,23 @@ class Warehouse:
             rows = rows.where(F.col(name) == value).drop(name)
         if not version.upserts:
             return rows
-        changes = union_all(
-            reader.parquet(self.path(folder)).select(version.key, F.struct("*").alias("row"), F.lit(turn).alias("turn"))
-            for turn, folder in enumerate(version.upserts)
-        )
-        latest = changes.groupBy(version.key).agg(F.max_by("row", "turn").alias("row")).select("row.*")
-        return overlay(rows, latest, version.key)
+        changes = (reader.parquet(self.path(folder)) for folder in version.upserts)
+        return overlay(rows, reduce(lambda earlier, later: overlay(earlier, later, version.key), changes), version.key)
 
     def commit(self, name: str, version: Version) -> None:
         """Make a completely written version the current one."""
         self._record(name, self.version_number(name) + 1).create_text(json.dumps(dataclasses.asdict(version)))
 
+    def commit_all(self, versions: Mapping[str, Version]) -> None:
+        """Commit outputs that belong together, in order, once all of them are written."""
+        for name, version in versions.items():
+            self.commit(name, version)
+
     def current(self, name: str) -> Version:
         """The version that was committed last."""
         number = self.version_number(name)
         if number == 0:
-            raise FileNotFoundError(f"The warehouse at {self.root} holds no {name}.")
+            raise TableAbsent(f"The warehouse at {self.root} holds no {name}.")
         return Version(**json.loads(self._record(name, number).read_text()))
 
     def version_number(self, name: str) -> int:

@@ -15,7 +15,7 @@ from lendwright.sources.database import Database, embedded_database
 from lendwright.sources.files import SharedPath
 from lendwright.sources.folders import open_tables
 from lendwright.sources.submission import read_submission, write_submission
-from lendwright.sources.tables import CatalogTables, ParquetFolder, conform
+from lendwright.sources.tables import CatalogTables, GivenTables, ParquetFolder, TableAbsent, conform
 from lendwright.sources.warehouse import MAX_PENDING_UPSERTS, Warehouse
 from tests.odd_tables import SCORES, TEXTS
 from tests.support import assert_same_rows, rows_of
@@ -116,6 +116,30 @@ def test_rows_that_a_retried_task_wrote_twice_do_not_stay(spark, monkeypatch):
         assert_same_rows(database.read("numbers"), spark.range(5))
 
 
+def test_a_failed_database_write_leaves_the_old_table_and_nothing_else(spark, monkeypatch):
+    write = Database._write
+
+    def stop_half_way(self, name, rows):
+        write(self, name, rows.limit(2))
+        raise InterruptedError
+
+    with embedded_database(spark) as database:
+        database.replace("numbers", spark.range(3))
+        monkeypatch.setattr(Database, "_write", stop_half_way)
+        with pytest.raises(InterruptedError):
+            database.replace("numbers", spark.range(10, 20))
+        assert_same_rows(database.read("numbers"), spark.range(3))
+        assert database._ask("SELECT COUNT(*) AS n FROM sys.systables WHERE tabletype = 'T'") == (1,)
+
+
+def test_every_source_reports_a_table_that_it_lacks_alike(spark, warehouse, tmp_path):
+    with embedded_database(spark) as database:
+        folder, catalog = ParquetFolder(spark, str(tmp_path)), CatalogTables(spark, "default")
+        for source in (folder, catalog, warehouse, database, GivenTables(spark, {})):
+            with pytest.raises(TableAbsent, match=schemas.PAYMENTS):
+                source.read(schemas.PAYMENTS)
+
+
 def test_a_login_is_not_shown(spark):
     # The address and the password are made up for this test.
     assert "made-up" not in repr(Database(spark, "jdbc:example://made-up", {"password": "made-up"}))
