@@ -1,7 +1,7 @@
 """Features kept current as history rows stream in, by the same aggregates as in the batch build.
 
-The lists of loans and their owners are taken as fixed. A change to one reaches an applicant's row only with the
-next streamed row on one of their loans.
+The lists of loans and their owners are taken as fixed. A change to one reaches an applicant's row only after a
+restart, with the next streamed row on one of their loans.
 """
 
 from collections.abc import Callable
@@ -13,9 +13,10 @@ from lendwright.features.bureau import bureau_balance_features, bureau_month_tot
 from lendwright.features.installments import installment_features, payment_totals
 from lendwright.features.pos import pos_loan_features, pos_totals
 from lendwright.operators.frames import no_rows_like
-from lendwright.operators.joins import attach, pruned_for
+from lendwright.operators.joins import KeyedTable, pruned_for
 from lendwright.operators.sizing import measured
 from lendwright.schemas import APPLICANT_ID, BUREAU_LOAN_ID, LOAN_ID
+from lendwright.session import concurrently
 from lendwright.sources.warehouse import Warehouse
 from lendwright.streaming.sinks import start_aggregating
 
@@ -63,17 +64,18 @@ def _track_applicants(
 ) -> StreamingQuery:
     """Hold the totals per loan as stream state, and roll up again only the applicants whose loans have changed.
 
-    A small batch picks its rows out of the loan list and the stored totals without shuffling either.
+    The loan list is laid out by loan and by applicant when the stream starts, so no batch samples or shuffles it.
     """
     owners, totals_name = loans.select(key, APPLICANT_ID), f"{name}_loan_totals"
     if not warehouse.exists(name):
         warehouse.replace(name, per_applicant(no_rows_like(totals), owners))
+    by_loan, by_applicant = concurrently(warehouse.spark, lambda by: KeyedTable.of(owners, by), (key, APPLICANT_ID))
 
     def store(changed: DataFrame) -> None:
         changed_loans = warehouse.upsert(totals_name, changed, key).select(key)
         with (
-            measured(attach(owners, [changed_loans], key, "left_semi").select(APPLICANT_ID).distinct()) as affected,
-            measured(attach(owners, [affected], APPLICANT_ID, "left_semi")) as their_loans,
+            measured(by_loan.having(changed_loans).select(APPLICANT_ID).distinct()) as affected,
+            measured(by_applicant.having(affected)) as their_loans,
         ):
             current = pruned_for(warehouse.read(totals_name), their_loans, key)
             warehouse.upsert(name, per_applicant(current, their_loans), APPLICANT_ID)

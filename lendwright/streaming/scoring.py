@@ -1,4 +1,7 @@
-"""Scoring applications as they arrive, and keeping portfolio totals current as scores arrive."""
+"""Scoring applications as they arrive, and keeping portfolio totals current as scores arrive.
+
+The fixed side of each join is laid out by applicant when its stream starts, so a batch shuffles only its own rows.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -7,6 +10,7 @@ from lendwright.features.master import feature_table
 from lendwright.functions.risk import BASE_POLICY, RiskPolicy
 from lendwright.model.forest import DefaultModel
 from lendwright.operators.frames import no_rows_like
+from lendwright.operators.joins import bucketed
 from lendwright.plans.feature_store import stored_history_features
 from lendwright.portfolio.reports import risk_bucket_totals
 from lendwright.schemas import APPLICANT_ID, EXPOSURE, PD
@@ -22,7 +26,8 @@ def score_applications(
     applications: DataFrame, warehouse: Warehouse, policy: RiskPolicy = BASE_POLICY, interval: str | None = None
 ) -> StreamingQuery:
     """Append each streamed application's score, from the model and history features that are current at the start."""
-    features = feature_table(applications, stored_history_features(warehouse))
+    blocks = [bucketed(block, APPLICANT_ID) for block in stored_history_features(warehouse)]
+    features = feature_table(applications, blocks)
     scores = policy.apply(DefaultModel.load(warehouse).score(features).select(APPLICANT_ID, EXPOSURE, PD))
     if not warehouse.exists(STREAMED_SCORES):
         warehouse.commit(STREAMED_SCORES, Version(appended_folder(STREAMED_SCORES), scores.schema.jsonValue()))
@@ -37,7 +42,8 @@ def track_risk_bucket_totals(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep one current row per branch and risk bucket from a stream that scores each applicant once."""
-    totals = risk_bucket_totals(with_scores(applications, scores), policy)
+    credits = bucketed(applications.select(APPLICANT_ID, "branch", EXPOSURE), APPLICANT_ID)
+    totals = risk_bucket_totals(with_scores(credits, scores), policy)
 
     def store(rows: DataFrame) -> None:
         warehouse.replace(RISK_BUCKET_TOTALS, rows)

@@ -4,9 +4,11 @@ Each stream keeps its checkpoint beside its table. Without an ``interval`` it wo
 stops, which suits a scheduler; with one, such as "5 minutes", it keeps running.
 """
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lendwright.sources.files import SharedPath
@@ -14,6 +16,7 @@ from lendwright.sources.warehouse import Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 def appended_folder(name: str) -> str:
@@ -46,14 +49,22 @@ def start_aggregating(
     lives in RocksDB, where it is not limited by the executors' heap.
     """
     writer = aggregate.writeStream.outputMode(mode).foreachBatch(lambda rows, _batch_id: store(rows))
-    settings = aggregate.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
+    with _state_in_rocksdb(aggregate.sparkSession):
         return _configured(writer, warehouse, name, interval).start()
-    settings.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return _configured(writer, warehouse, name, interval).start()
-    finally:
-        settings.unset(_STATE_STORE)
+
+
+@contextmanager
+def _state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts. Starts take turns, so that none undoes another's."""
+    with _STARTING:
+        is_chosen = spark.conf.get(_STATE_STORE, None) is not None
+        if not is_chosen:
+            spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            yield
+        finally:
+            if not is_chosen:
+                spark.conf.unset(_STATE_STORE)
 
 
 def _configured(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None) -> DataStreamWriter:

@@ -1,3 +1,4 @@
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from lendwright.plans.feature_store import build_feature_table
 from lendwright.plans.queries import new_applicant_scores
 from lendwright.plans.training import train_on_split
 from lendwright.portfolio import sql as portfolio_sql
+from lendwright.session import concurrently
 from lendwright.sources.quarantine import quarantine_of
 from lendwright.sources.sql import CSV_REJECTED_LINES
 from lendwright.sources.tables import ParquetFolder
@@ -114,6 +116,49 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, odd_folder, warehouse
     assert_same_rows(warehouse.read(table), run_sql(features_sql.BUREAU_BALANCE_FEATURES, odd_folder))
 
 
+def rows_shuffled(spark) -> int:
+    """How many rows all tasks of this session have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    (tasks,) = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(
+        context.env().metricsSystem().getSourcesByName("executor")
+    )
+    return tasks.metricRegistry().counter("shuffleRecordsWritten").getCount()
+
+
+@pytest.mark.parametrize("table", [features.INSTALLMENT_FEATURES, scoring.RISK_BUCKET_TOTALS, scoring.STREAMED_SCORES])
+def test_a_later_batch_neither_samples_nor_shuffles_a_static_table(spark, warehouse, tmp_path, table, request):
+    arrivals = Arrivals(tmp_path / "input", STREAMS.get(table, [schemas.NEW_APPLICATIONS])[0])
+    for name in (schemas.PREVIOUS_APPLICATIONS, schemas.LABELLED_APPLICATIONS):
+        bystanders = [(number, number) for number in range(1000, 21_000)]
+        pq.write_table(arrow_table(name, odd_tables()[name] + bystanders), f"{arrivals.folder}/{name}.parquet")
+    tables = ParquetFolder(spark, arrivals.folder)
+    if table == scoring.STREAMED_SCORES:
+        train_on_split(build_feature_table(tables, warehouse), SMALL_FOREST)[0].save(warehouse)
+
+    # From here on nothing is broadcast, and a search for hot keys would shuffle every key.
+    request.getfixturevalue("as_if_large")
+    stream = FEEDS[table](tables, warehouse, "100 milliseconds")
+    try:
+        for _ in range(2):
+            before = rows_shuffled(spark)
+            arrivals.deliver_next()
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert 0 < rows_shuffled(spark) - before < 2000
+
+
+def test_streams_that_start_together_all_keep_their_state_in_rocksdb(spark, odd_folder, tmp_path):
+    def run(number: int) -> str:
+        time.sleep(number / 20)
+        warehouse = Warehouse(spark, str(tmp_path / str(number)))
+        stream = FEEDS[features.POS_LOAN_FEATURES](ParquetFolder(spark, odd_folder), warehouse, None)
+        stream.awaitTermination()
+        return stream.lastProgress.json
+
+    assert all("rocksdb" in progress for progress in concurrently(spark, run, range(4)))
+
+
 def test_a_running_stream_keeps_its_table_current(spark, odd_folder, warehouse, tmp_path):
     table, arrivals = features.POS_LOAN_FEATURES, Arrivals(tmp_path / "input", schemas.POS_MONTHS)
     settings_before = spark.conf.getAll
