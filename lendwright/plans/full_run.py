@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from lendwright.functions.risk import BASE_POLICY, RiskPolicy
 from lendwright.model.forest import STANDARD_FOREST, ForestSettings
 from lendwright.plans.feature_store import build_feature_table
-from lendwright.plans.staging import stage_delivery
+from lendwright.plans.staging import INFERRED_TYPES, Typing, stage_delivery
 from lendwright.plans.training import train_and_submit
 from lendwright.sources.warehouse import Version, Warehouse
 
@@ -25,7 +25,7 @@ class FullRun:
     deliveries: Sequence[str]
     settings: ForestSettings = STANDARD_FOREST
     policy: RiskPolicy = BASE_POLICY
-    infer_types: bool = False
+    typing: Typing = INFERRED_TYPES
     single_file: bool = False
 
     def execute(self, warehouse: Warehouse) -> list[str]:
@@ -34,7 +34,7 @@ class FullRun:
         progress = f"runs/{self.run_id}"
         notes = warehouse.current(progress).notes if warehouse.exists(progress) else {"run": repr(self), "finished": []}
         if notes["run"] != repr(self):
-            raise ValueError(f"Run {self.run_id} was started as {notes['run']}; give a changed run a new id.")
+            raise ValueError(f"Run {self.run_id} had other files or settings; give a changed run a new id.")
         pending = [name for name in stages if name not in notes["finished"]]
         for name in pending:
             log.info("Run %s: %s.", self.run_id, name)
@@ -45,7 +45,7 @@ class FullRun:
 
     def _stage_files(self, warehouse: Warehouse) -> None:
         for folder in self.deliveries:
-            stage_delivery(folder, warehouse, self.infer_types)
+            stage_delivery(folder, warehouse, self.typing)
 
     def _build_features(self, warehouse: Warehouse) -> None:
         build_feature_table(warehouse, warehouse)

@@ -1,21 +1,49 @@
 """The first stage: load a delivery's CSV files into the staging tables."""
 
 import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lendwright.schemas import DELIVERY_FILES, TABLE_COLUMNS
 from lendwright.session import concurrently
 from lendwright.sources.csv_files import CsvFile
 from lendwright.sources.files import SharedPath
-from lendwright.sources.quarantine import OUTCOME, commit_outcomes, sort_out
+from lendwright.sources.quarantine import OUTCOME, commit_outcomes
 from lendwright.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Typing:
+    """How the columns of a delivery get their types.
+
+    Attributes:
+        declared: By table, the columns whose types are fixed. A line with a field that does not fit one is rejected.
+        infer_undeclared: Whether any other column gets the narrowest type that takes it, which costs a file with such
+            columns one more scan, or is kept as text. It rejects no line either way.
+        decimal_integers: Whether a BIGINT column also takes ``12.0``, as many tools export whole numbers with gaps.
+    """
+
+    declared: Mapping[str, Mapping[str, str]] = field(default_factory=TABLE_COLUMNS.copy)
+    infer_undeclared: bool = True
+    decimal_integers: bool = False
+
+    def of(self, file: CsvFile, table: str) -> dict[str, str]:
+        """The type that each column of a file is read with."""
+        widened = {"bigint": "double"} if self.decimal_integers else {}
+        declared = {name: widened.get(kind, kind) for name, kind in self.declared.get(table, {}).items()}
+        return file.inferred_types(declared) if self.infer_undeclared else file.declared_types(declared)
+
+
+INFERRED_TYPES = Typing()
+UNDECLARED_AS_TEXT = Typing(infer_undeclared=False)
+
+
 class FileLoad(NamedTuple):
     """What became of one expected file. ``table_rows`` is None if its table has never been loaded."""
 
@@ -32,7 +60,7 @@ FILE_LOAD_SCHEMA = (
 )
 
 
-def stage_delivery(folder: str, warehouse: Warehouse, infer_types: bool = False) -> list[FileLoad]:
+def stage_delivery(folder: str, warehouse: Warehouse, typing: Typing = INFERRED_TYPES) -> list[FileLoad]:
     """Replace the staging table of every expected file in ``folder``.
 
     A missing file is reported as skipped and its table stays as it was. Other files are ignored.
@@ -45,7 +73,7 @@ def stage_delivery(folder: str, warehouse: Warehouse, infer_types: bool = False)
     def load(file_name: str) -> FileLoad:
         table = DELIVERY_FILES[file_name]
         if file_name in delivered:
-            status, counts = "loaded", stage_file(f"{folder}/{file_name}", table, warehouse, infer_types)
+            status, counts = "loaded", stage_file(f"{folder}/{file_name}", table, warehouse, typing)
             log.info("Loaded %s into %s: %d rows, %d lines rejected.", file_name, table, *counts)
         else:
             status, counts = "skipped", (0, 0)
@@ -56,36 +84,18 @@ def stage_delivery(folder: str, warehouse: Warehouse, infer_types: bool = False)
     return concurrently(warehouse.spark, load, DELIVERY_FILES)
 
 
-def stage_file(path: str, table: str, warehouse: Warehouse, infer_types: bool = False) -> tuple[int, int]:
-    """Replace a table and its quarantine from one CSV file, in one scan; return the lines accepted and rejected.
+def stage_file(path: str, table: str, warehouse: Warehouse, typing: Typing = INFERRED_TYPES) -> tuple[int, int]:
+    """Replace a table and its quarantine from one CSV file, with one write; return the lines accepted and rejected.
 
-    The table has its declared columns, NULL where the file lacks one, and then the file's other columns. Those are
-    text, unless ``infer_types`` asks for an extra scan that finds their types.
+    The table has its declared columns, NULL where the file lacks one, and then the file's other columns. The file's
+    own columns are noted with it as ``header``.
     """
-    file, declared = CsvFile.open(warehouse.spark, path), TABLE_COLUMNS.get(table, {})
-    types = file.inferred_types(declared) if infer_types else file.declared_types(declared)
+    file, declared = CsvFile.open(warehouse.spark, path), typing.declared.get(table, {})
+    types = typing.of(file, table)
     if absent := [name for name in declared if name not in types]:
         log.warning("%s lacks the columns %s, which will be NULL.", path, ", ".join(absent))
-    folder = warehouse.new_folder(table)
-
-    def write(lines: DataFrame) -> int:
-        verdicts = Observation()
-        rows = sort_out(file.check(lines, types), file.values(types))
-        counted = rows.observe(verdicts, F.count("rejected_reason").alias("rejected"))
-        counted.write.mode("append").partitionBy(OUTCOME).parquet(warehouse.path(folder))
-        return verdicts.get["rejected"]
-
-    lines, seen = file.lines(), Observation()
-    tallies = (F.count_if(F.col("line_text") != "").alias("lines"), F.count_if(file.is_header()).alias("headers"))
-    rejected = write(lines.observe(seen, *tallies).where(~file.is_header()))
-
-    # Each part has one header. Any further line that reads like it is data, and is judged as such.
-    parts = len(lines.inputFiles())
-    header_copies = seen.get["headers"] - parts
-    if header_copies < 0:
-        raise ValueError(f"The parts of {path} do not all begin with the same header.")
-    if header_copies > 0:
-        rejected += write(warehouse.spark.range(header_copies).select(F.lit(file.header_line).alias("line_text")))
-
-    commit_outcomes(warehouse, table, folder, declared | types)
-    return seen.get["lines"] - parts - rejected, rejected
+    folder, seen = warehouse.new_folder(table), Observation()
+    counted = file.read(types).observe(seen, F.count("*").alias("lines"), F.count("rejected_reason").alias("rejected"))
+    counted.write.partitionBy(OUTCOME).parquet(warehouse.path(folder))
+    commit_outcomes(warehouse, table, folder, {**declared, **types}, header=file.columns)
+    return seen.get["lines"] - seen.get["rejected"], seen.get["rejected"]

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lendwright.functions.csv_fields import check_lines, typed_fields
+from lendwright.functions.csv_fields import check_lines, split_lines, typed_fields
 from lendwright.functions.scalar import constant
 from lendwright.operators.frames import small_table
 from lendwright.operators.sizing import broadcast_if_small
@@ -19,7 +19,7 @@ from lendwright.sources.files import SharedPath
 from lendwright.sources.tables import Tables, read_all
 
 LINES_PER_PART = 2_000_000
-MAX_RESTORED_FILES = 10_000
+FILES_PER_JOB = 1_000
 
 
 @dataclass(frozen=True)
@@ -37,16 +37,11 @@ class Archive:
         """Only the files with exactly these names."""
         return Archive(self.files.where(F.col("file_name").isin(*file_names)), self.lines)
 
-    def latest(self) -> "Archive":
-        """Only the last delivery."""
-        last = self.files.agg(F.max("delivery")).first()[0]
-        return Archive(self.files.where(F.col("delivery") == last), self.lines)
-
     def column_types(self) -> DataFrame:
         """One row per file and header column, with the kinds of field in it and the type that takes them all."""
         headers = self.files.select("file_id", _header().alias("header"))
         lines = self.lines.join(broadcast_if_small(headers), "file_id")
-        counts = count_field_kinds(lines, F.size("header"), by=["file_id"])
+        counts = count_field_kinds(split_lines(lines), F.size("header"), by=["file_id"])
         columns = headers.select("file_id", F.posexplode("header").alias("position", "column_name"))
         counted = columns.join(counts, ["file_id", "position"], "left").fillna(0)
         return counted.select(
@@ -77,28 +72,28 @@ class Archive:
     def restore(self, root: str) -> dict[int, str]:
         """Write the deliveries as folders of CSV files under the new folder ``root``; return them in rising order.
 
-        All files are written by one job. A file of more than ``LINES_PER_PART`` lines becomes a folder of headered
-        parts, so that no task has to write a large file alone.
+        One job writes up to ``FILES_PER_JOB`` files. A file of more than ``LINES_PER_PART`` lines becomes a folder of
+        headered parts, so that no task has to write a large file alone.
         """
-        spark = self.files.sparkSession
-        files = self.files.take(MAX_RESTORED_FILES + 1)
-        if len(files) > MAX_RESTORED_FILES:
-            raise ValueError(f"Restore at most {MAX_RESTORED_FILES} files at a time.")
-        if not files:
-            return {}
+        deliveries, remaining = set(), self.files.orderBy("file_id")
+        while files := remaining.take(FILES_PER_JOB):
+            self._restore_files(files, root)
+            deliveries.update(file.delivery for file in files)
+            remaining = self.files.where(F.col("file_id") > files[-1].file_id).orderBy("file_id")
+        return {delivery: _delivery_folder(root, delivery) for delivery in sorted(deliveries)}
+
+    def _restore_files(self, files: list[Row], root: str) -> None:
         wanted = self.lines.where(F.col("file_id").isin([file.file_id for file in files]))
         sizes = dict(wanted.groupBy("file_id").count().collect())
         parts = {file.file_id: math.ceil(sizes.get(file.file_id, 1) / LINES_PER_PART) for file in files}
-        _write_parts(wanted, files, parts, f"{root}/_parts")
-
-        folders = {delivery: f"{root}/delivery-{delivery}" for delivery in sorted({file.delivery for file in files})}
+        folder = f"{root}/_parts/from-{files[0].file_id}"
+        _write_parts(wanted, files, parts, folder)
         for file in files:
             if "/" in file.file_name:
                 raise ValueError(f"{file.file_name!r} is not a plain file name.")
-            written = SharedPath(spark, f"{root}/_parts/file_id={file.file_id}")
+            written = SharedPath(self.files.sparkSession, f"{folder}/file_id={file.file_id}")
             source = written if parts[file.file_id] > 1 else written.only_part()
-            source.move_to(f"{folders[file.delivery]}/{file.file_name}")
-        return folders
+            source.move_to(f"{_delivery_folder(root, file.delivery)}/{file.file_name}")
 
 
 def values_by_header(table: str) -> list[Column]:
@@ -107,6 +102,10 @@ def values_by_header(table: str) -> list[Column]:
     return typed_fields({name: (F.array_position("columns", name) - 1).cast("int") for name in types}, types)
 
 
+def _delivery_folder(root: str, delivery: int) -> str:
+    return f"{root}/delivery-{delivery}"
+
+
 def _header() -> Column:
     return F.split("header_line", ",")
 

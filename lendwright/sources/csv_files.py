@@ -7,29 +7,39 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwright.functions.csv_fields import check_lines, field_kind, split_lines, typed_fields
+from lendwright.functions.csv_fields import check_lines, field_kind, typed_fields
 from lendwright.functions.scalar import constant
+from lendwright.session import concurrently
+from lendwright.sources.quarantine import sort_out
 
 FIELD_KINDS = ("missing", "integer", "decimal", "text")
+_NARROW_TO_WIDE = ("bigint", "double", "string")
 
 
 @dataclass(frozen=True)
 class CsvFile:
     """A CSV file, or a folder of parts that all begin with the same header line.
 
-    Each record is one line, so Spark splits a large file among many tasks.
+    Each record is one line, so Spark splits a large file among many tasks. Each part has one header. Any further
+    line that reads like it is one of the ``header_copies``, and is data like any other line.
     """
 
     spark: SparkSession
     path: str
     header_line: str
+    header_copies: int
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "CsvFile":
-        first = spark.read.text(path).first()
+        """Read the header, and count the lines that equal it in a scan that parses nothing."""
+        lines = spark.read.text(path)
+        first = lines.first()
         if first is None or not first.value:
             raise ValueError(f"{path} has no header line.")
-        file = cls(spark, path, first.value)
+        headers = lines.where(F.col("value") == first.value).count()
+        file = cls(spark, path, first.value, headers - len(lines.inputFiles()))
+        if file.header_copies < 0:
+            raise ValueError(f"The parts of {path} do not all begin with the same header.")
         if len(set(file.columns)) < len(file.columns):
             raise ValueError(f"The header of {path} names a column twice.")
         return file
@@ -45,62 +55,62 @@ class CsvFile:
         return [name.lower() or f"column_{number}" for number, name in enumerate(self.header, 1)]
 
     def lines(self) -> DataFrame:
-        """Every line as ``line_text``, header lines included."""
-        return self.spark.read.text(self.path).toDF("line_text")
-
-    def is_header(self) -> Column:
-        return F.col("line_text") == self.header_line
+        """Every data line as ``line_text``."""
+        others = self.spark.read.text(self.path).toDF("line_text").where(F.col("line_text") != self.header_line)
+        copies = self.spark.range(self.header_copies).select(F.lit(self.header_line))
+        return others.union(copies) if self.header_copies else others
 
     def declared_types(self, declared: Mapping[str, str]) -> dict[str, str]:
         """The type of each column in the header: the declared one, or else text."""
         return {name: declared.get(name, "string") for name in self.columns}
 
     def inferred_types(self, declared: Mapping[str, str]) -> dict[str, str]:
-        """The type of each column in the header, inferred from all lines in one scan.
+        """The type of each column in the header: the declared one, or else the narrowest that takes all its fields.
 
-        A declared column keeps its type, except that a BIGINT column with decimals in it is read as DOUBLE, which
-        is how many tools export whole numbers with gaps.
+        That takes a scan if any column is undeclared. Lines that the declared columns reject have no say.
         """
-        counts = count_field_kinds(self.lines().where(~self.is_header()), F.lit(len(self.header)))
-        found = {row.position: row for row in counts.withColumn("type", inferred_type()).collect()}
-        types = {}
-        for position, name in enumerate(self.columns):
-            counted = found.get(position)
-            types[name] = declared.get(name, counted.type if counted else "double")
-            if types[name] == "bigint" and counted and counted.decimal_fields:
-                types[name] = "double"
-        return types
-
-    def check(self, lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
-        """Split lines of this file and check them against ``types``; see :func:`check_lines`."""
+        types = self.declared_types(declared)
+        if types.keys() <= declared.keys():
+            return types
+        accepted = self.check(types).where(F.col("reason").isNull())
+        counts = count_field_kinds(accepted, F.lit(len(self.header)))
+        found = dict(counts.select("position", inferred_type()).collect())
+        return {name: declared.get(name, found.get(position, "double")) for position, name in enumerate(self.columns)}
+
+    def check(self, types: Mapping[str, str]) -> DataFrame:
+        """Split the data lines and check them against ``types``; see :func:`check_lines`."""
 
         def positions(kind: str) -> Column:
             return constant([at for at, name in enumerate(self.columns) if types[name] == kind], "array<int>")
 
-        return check_lines(lines, constant(self.header, "array<string>"), positions("bigint"), positions("double"))
-
-    def values(self, types: Mapping[str, str]) -> list[Column]:
-        """The typed columns of a checked line."""
-        return typed_fields({name: position for position, name in enumerate(self.columns)}, types)
+        header = constant(self.header, "array<string>")
+        return check_lines(self.lines(), header, positions("bigint"), positions("double"))
 
     def read(self, types: Mapping[str, str]) -> DataFrame:
-        """The accepted lines as typed rows. A line that repeats the header, as in joined files, is skipped."""
-        checked = self.check(self.lines().where(~self.is_header()), types)
-        return checked.where(F.col("reason").isNull()).select(self.values(types))
+        """One row for every data line: its typed columns, and whether and why it is rejected; see :func:`sort_out`."""
+        values = typed_fields({name: position for position, name in enumerate(self.columns)}, types)
+        return sort_out(self.check(types), values)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Any headered CSV file, with the narrowest column types that take all of its values."""
-    file = CsvFile.open(spark, path)
-    return file.read(file.inferred_types({}))
+def read_csv(spark: SparkSession, *paths: str) -> list[DataFrame]:
+    """Any headered CSV files, each column with the narrowest type that takes its values in all of them.
+
+    No line is lost: one with more fields than its header has the ``load_outcome`` 'rejected', and is there in full.
+    """
+    files = concurrently(spark, lambda path: CsvFile.open(spark, path), paths)
+    common: dict[str, str] = {}
+    for types in concurrently(spark, lambda file: file.inferred_types({}), files):
+        common |= {name: max(kind, common.get(name, kind), key=_NARROW_TO_WIDE.index) for name, kind in types.items()}
+    return [file.read(file.declared_types(common)) for file in files]
 
 
 def count_field_kinds(lines: DataFrame, width: Column, by: Sequence[str] = ()) -> DataFrame:
     """Per group and column ``position``, the number of ``<kind>_fields`` of each of the ``FIELD_KINDS``.
 
-    ``width`` is the number of columns in the header. A line with more fields says nothing reliable and is ignored.
+    ``lines`` are split, and ``width`` is the number of columns in the header. A line with more fields says nothing
+    reliable and is ignored.
     """
-    records = split_lines(lines).where(F.size("fields") <= width)
+    records = lines.where(F.size("fields") <= width)
     padded = F.concat("fields", F.array_repeat(F.lit(None).cast("string"), width - F.size("fields")))
     fields = records.select(*by, F.posexplode(padded).alias("position", "field"))
     kinds = fields.withColumn("kind", field_kind(F.col("field")))

@@ -1,6 +1,7 @@
 """Storing accepted and rejected CSV lines with one write, so that a table and its quarantine always agree."""
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,13 +32,13 @@ def sort_out(checked: DataFrame, values: Sequence[Column | str]) -> DataFrame:
 
 
 def commit_outcomes(
-    warehouse: Warehouse, table: str, folder: str, types: Mapping[str, str], line_keys: Sequence[str] = ()
+    warehouse: Warehouse, table: str, folder: str, types: Mapping[str, str], line_keys: Sequence[str] = (), **notes: Any
 ) -> None:
     """Publish the two partitions of ``folder`` as the table and as its quarantine, which also shows ``line_keys``."""
 
     def version(columns: Mapping[str, str], outcome: str) -> Version:
         schema = StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items()))
-        return Version(folder, schema.jsonValue(), {OUTCOME: outcome})
+        return Version(folder, schema.jsonValue(), {OUTCOME: outcome}, notes=notes)
 
     quarantined = {name: types[name] for name in line_keys} | REJECTION_COLUMNS
     warehouse.commit(quarantine_of(table), version(quarantined, "rejected"))

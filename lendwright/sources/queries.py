@@ -28,11 +28,16 @@ def loan_owners(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivered_payments(spark: SparkSession, folder: str) -> DataFrame:
-    """The last delivered payment file, read with no declared schema: its types are inferred from all its lines."""
+    """Every line of every delivered payment file, with types inferred from all of them instead of declared.
+
+    A line with more fields than its header is marked as rejected, and shown in full.
+    """
     file_name = "installments_payments.csv"
-    archive = Archive.open(open_tables(spark, folder)).named(file_name).latest()
-    (delivery,) = archive.restore(scratch_folder(spark)).values()
-    return read_csv(spark, f"{delivery}/{file_name}")
+    deliveries = Archive.open(open_tables(spark, folder)).named(file_name).restore(scratch_folder(spark))
+    scanned = small_table(spark, [], "delivery bigint")
+    for delivery, rows in zip(deliveries, read_csv(spark, *(f"{path}/{file_name}" for path in deliveries.values()))):
+        scanned = scanned.unionByName(rows.withColumn("delivery", F.lit(delivery)), allowMissingColumns=True)
+    return scanned
 
 
 def delivered_applications(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +52,7 @@ def delivered_applications(spark: SparkSession, folder: str) -> DataFrame:
         file = CsvFile.open(spark, f"{deliveries[delivery]}/{file_name}")
         rows = file.read(file.declared_types(schemas.TABLE_COLUMNS[schemas.DELIVERY_FILES[file_name]]))
         origin = {"delivery": F.lit(delivery), "file_name": F.lit(file_name)}
-        return align(rows.withColumns(origin), dict(no_rows.dtypes))
+        return align(rows.where("rejected_reason IS NULL").withColumns(origin), dict(no_rows.dtypes))
 
     sources = [(delivery, name) for delivery, path in deliveries.items() for name in SharedPath(spark, path).names()]
     return union_all([no_rows, *concurrently(spark, read, sources)])

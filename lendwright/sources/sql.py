@@ -1,25 +1,28 @@
 """The CSV rules and the queries on deliveries stated in DuckDB SQL. Tests compare the Spark jobs with these."""
 
+from collections.abc import Mapping
+
 from lendwright.schemas import DELIVERY_FILES, LABELLED_APPLICATIONS, TABLE_COLUMNS
 
 WHOLE_APPLICATION_TABLE = "SELECT * FROM stg_application_train"
 LOAN_OWNERS = "SELECT sk_id_prev, sk_id_curr FROM stg_previous_application"
 
-_DECLARED_TYPES = ", ".join(
-    f"('{file_name}', '{name}', '{kind}')"
-    for file_name, table in DELIVERY_FILES.items()
-    for name, kind in TABLE_COLUMNS[table].items()
-)
 
-# Common table expressions: ``columns`` per file, ``cells`` per line and column, and ``verdicts`` per line.
-PARSED_LINES = f"""
+def parsed_lines(declared: Mapping[str, Mapping[str, str]]) -> str:
+    """Common table expressions: ``columns`` per file, ``cells`` per line and column, and ``verdicts`` per line."""
+    types = ", ".join(
+        f"('{file_name}', '{name}', '{kind}')"
+        for file_name, table in DELIVERY_FILES.items()
+        for name, kind in declared[table].items()
+    )
+    return f"""
 columns AS (
     SELECT * FROM (
         SELECT file_id, delivery, file_name, len(header) AS width, unnest(header) AS column_name,
                generate_subscripts(header, 1) AS column_number, lower(column_name) AS name
         FROM (SELECT *, string_split(header_line, ',') AS header FROM csv_files)
     )
-    LEFT JOIN (VALUES {_DECLARED_TYPES}) declared(file_name, name, declared_type) USING (file_name, name)
+    LEFT JOIN (VALUES {types}) declared(file_name, name, declared_type) USING (file_name, name)
 ), raw_cells AS (
     SELECT line_id, columns.*, len(fields) > width AS has_extra, fields[column_number] AS raw,
            if(raw LIKE '"%"', replace(raw[2:-2], '""', '"'), raw) AS unquoted
@@ -47,6 +50,9 @@ columns AS (
 """
 
 
+PARSED_LINES = parsed_lines(TABLE_COLUMNS)
+
+
 def accepted_rows(table: str, condition: str) -> str:
     """The accepted lines that meet a condition, with their origin and the declared columns of ``table``."""
     values = ", ".join(

@@ -15,14 +15,14 @@ from lendwright.operators.frames import small_table
 from lendwright.plans import staging
 from lendwright.plans import queries as jobs
 from lendwright.plans import sql as jobs_sql
-from lendwright.plans.staging import stage_delivery, stage_file
+from lendwright.plans.staging import UNDECLARED_AS_TEXT, Typing, stage_delivery, stage_file
 from lendwright.sources import queries, sql
 from lendwright.sources.archive import Archive
 from lendwright.sources.csv_files import read_csv
 from lendwright.sources.quarantine import quarantine_of
 from lendwright.sources.tables import ParquetFolder
 from tests.odd_tables import BAD_NUMBERS, odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, query_name, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, query_name, rows_of, write_folder
 
 HEADER = "SK_ID_BUREAU,MONTHS_BALANCE,STATUS"
 
@@ -43,7 +43,8 @@ def deliver(folder: Path, **files: list[str]) -> str:
         (queries.csv_type_inference, sql.CSV_TYPE_INFERENCE),
         (queries.csv_rejected_lines, sql.CSV_REJECTED_LINES),
         (jobs.stage_csv_files, jobs_sql.LOAD_REPORT),
-        (jobs.stage_latest_delivery, jobs_sql.LATEST_LOAD_REPORT),
+        (jobs.stage_each_delivery_alone, jobs_sql.SEPARATE_LOAD_REPORTS),
+        (jobs.stage_open_schema, jobs_sql.STAGED_COLUMNS),
         (jobs.staged_bureau_loans, jobs_sql.STAGED_BUREAU_LOANS),
     ],
     ids=query_name,
@@ -93,37 +94,65 @@ def test_columns_are_matched_by_name_in_a_compressed_file_from_another_system(wa
     path.write_bytes(gzip.compress('\ufeffStatus,"Sent, by",sk_id_bureau,\r\nC,12,5,x\r\n'.encode()))
     stage_file(str(path), schemas.BUREAU_MONTHS, warehouse)
     staged = warehouse.read(schemas.BUREAU_MONTHS).first().asDict()
-    assert staged == {"sk_id_bureau": 5, "months_balance": None, "status": "C", "sent, by": "12", "column_4": "x"}
+    assert staged == {"sk_id_bureau": 5, "months_balance": None, "status": "C", "sent, by": 12, "column_4": "x"}
 
 
 def test_inferred_types_take_further_numbers_and_whole_numbers_with_a_point(warehouse, tmp_path):
     path = deliver(tmp_path, months=[f"{HEADER},SCORE,FLAG", "1,-2.0,0,0.5,1", "2,-3.0,1,NA,0", "x,-4.0,1,1,0"])
-    assert stage_file(f"{path}/months.csv", schemas.BUREAU_MONTHS, warehouse, infer_types=True) == (2, 1)
+    assert stage_file(f"{path}/months.csv", schemas.BUREAU_MONTHS, warehouse, Typing(decimal_integers=True)) == (2, 1)
     staged = warehouse.read(schemas.BUREAU_MONTHS)
     assert [kind for _, kind in staged.dtypes] == ["bigint", "bigint", "string", "double", "bigint"]
     assert_same_rows(staged, [(1, -2, "0", 0.5, 1), (2, -3, "1", None, 0)])
 
 
-def test_types_are_inferred_from_the_last_line_too(spark, tmp_path):
-    rows = read_csv(spark, deliver(tmp_path, any=["A,B,C,D", *["1,2,3,"] * 5000, "1,2.5,three,NA"]) + "/any.csv")
-    assert rows.dtypes == [("a", "bigint"), ("b", "double"), ("c", "string"), ("d", "double")]
+def test_undeclared_columns_are_typed_by_the_accepted_lines_unless_kept_as_text(warehouse, tmp_path):
+    path = deliver(tmp_path, any=["ID,SCORE,NOTE", "1,7,a", "2,NA,3", "bad id,text,b", "4,0.5,c,extra"]) + "/any.csv"
+    assert stage_file(path, "any", warehouse, Typing({"any": {"id": "bigint"}})) == (2, 2)
+    assert_same_rows(warehouse.read("any"), [(1, 7, "a"), (2, None, "3")])
+    assert stage_file(path, "any", warehouse, UNDECLARED_AS_TEXT) == (3, 1)
+    assert {kind for _, kind in warehouse.read("any").dtypes} == {"string"}
+
+
+def test_types_are_inferred_from_the_last_line_and_from_every_file(spark, tmp_path):
+    folder = deliver(tmp_path, one=["A,B,C,D,E", *["1,2,3,,5"] * 5000, "1,2.5,three,NA,5"], other=["E", "0.5"])
+    rows, _ = read_csv(spark, f"{folder}/one.csv", f"{folder}/other.csv")
+    assert rows.dtypes[:5] == [("a", "bigint"), ("b", "double"), ("c", "string"), ("d", "double"), ("e", "double")]
     assert rows.count() == 5001
 
 
-def test_a_delivered_file_reads_as_in_pythons_csv_module(spark, odd_folder):
-    tables = odd_tables()
-    file_id, _, _, header = max(file for file in tables[schemas.ARCHIVED_FILES] if file[2].startswith("installments"))
-    lines = [text for _, owner, text in tables[schemas.ARCHIVED_LINES] if owner == file_id]
-    records = csv.reader(line for line in lines if line not in ("", header))
-    rows = queries.delivered_payments(spark, odd_folder)
-    readers = [{"bigint": int, "double": float, "string": str}[kind] for _, kind in rows.dtypes]
-    expected = [
-        [None if text in MISSING_MARKERS else read(text) for read, text in zip(readers, record + [""] * len(readers))]
-        for record in records
-        if len(record) <= len(readers)
-    ]
-    assert rows.columns == header.lower().split(",")
-    assert_same_rows(rows, expected)
+def test_every_line_of_every_delivery_is_scanned_or_set_aside(spark, tmp_path):
+    files = [(1, 1, "installments_payments.csv", "NOTE,PAID"), (2, 2, "installments_payments.csv", "NOTE")]
+    lines = [(1, 1, '"a,b",2'), (2, 1, ""), (3, 1, "short"), (4, 1, "c,3,extra"), (5, 2, "NOTE"), (6, 2, "d")]
+    folder = write_folder(tmp_path, {schemas.ARCHIVED_FILES: files, schemas.ARCHIVED_LINES: lines})
+    assert_same_rows(
+        queries.delivered_payments(spark, folder).select("delivery", "note", "paid", "load_outcome", "rejected_line"),
+        [
+            (1, "a,b", 2, "accepted", None),
+            (1, "short", None, "accepted", None),
+            (1, "c", 3, "rejected", "c,3,extra"),
+            (2, "NOTE", None, "accepted", None),
+            (2, "d", None, "accepted", None),
+        ],
+    )
+
+
+def test_a_line_that_equals_the_header_is_data_for_every_reader(spark, tmp_path):
+    files, lines = [(1, 1, "application_test.csv", "SEGMENT,BRANCH")], [(1, 1, "a,b"), (2, 1, "SEGMENT,BRANCH")]
+    folder = write_folder(tmp_path, {schemas.ARCHIVED_FILES: files, schemas.ARCHIVED_LINES: lines})
+    rows = queries.delivered_applications(spark, folder).select("segment", "branch")
+    assert_same_rows(rows, [("a", "b"), ("SEGMENT", "BRANCH")])
+    assert jobs.stage_csv_files(spark, folder).where("status = 'loaded'").first().rows_loaded == 2
+
+
+def test_delivered_files_read_as_in_pythons_csv_module(spark, odd_folder):
+    tables, rows = odd_tables(), queries.delivered_payments(spark, odd_folder).where("load_outcome = 'accepted'")
+    for file_id, delivery, name, header in tables[schemas.ARCHIVED_FILES]:
+        if name.startswith("installments"):
+            columns = header.lower().split(",")
+            records = csv.reader(text for _, owner, text in tables[schemas.ARCHIVED_LINES] if owner == file_id and text)
+            padded = (record + [""] * (len(columns) - len(record)) for record in records if len(record) <= len(columns))
+            expected = [[None if text in MISSING_MARKERS else text for text in record] for record in padded]
+            assert_same_rows(rows.where(F.col("delivery") == delivery).select(columns), expected)
 
 
 def test_a_missing_file_keeps_its_table_and_a_rerun_doubles_nothing(warehouse, tmp_path):
@@ -147,7 +176,7 @@ def test_a_file_with_only_a_header_empties_its_table(warehouse, tmp_path):
 
 
 def test_a_load_that_stops_before_its_commit_leaves_no_trace(warehouse, tmp_path, monkeypatch):
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     folder = deliver(tmp_path, old=[HEADER, "1,-1,C"], new=[HEADER, "2,-1,C"])
@@ -170,7 +199,8 @@ def test_unusable_deliveries_are_refused(warehouse, tmp_path):
     assert not warehouse.exists("mixed")
 
 
-def test_a_restored_file_is_its_header_and_its_lines_in_order(spark, odd_folder, tmp_path):
+def test_a_restored_file_is_its_header_and_its_lines_in_order(spark, odd_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr("lendwright.sources.archive.FILES_PER_JOB", 5)
     tables = odd_tables()
     folders = Archive.open(ParquetFolder(spark, odd_folder)).restore(str(tmp_path))
     assert list(folders) == [3, 10]
