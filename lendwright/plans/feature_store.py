@@ -1,46 +1,102 @@
-"""The second stage: store the feature table.
+"""The second stage: the one store of features that training, scoring, streams and increments share.
 
-The history features are stored on their own as well. They cover every applicant with a history, so labelled, new
-and streamed applications all join them without another pass over the history tables.
+It has three levels. The loan totals are the history reduced to loans, in segments. The history features sum those up
+for every applicant who has a history. The two feature tables join them to the labelled and to the new applications.
 """
 
+import dataclasses
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from lendwright.features.history import summarise_history
-from lendwright.features.master import feature_table, history_blocks
+from lendwright.features.history import HISTORY_TABLES, LoanHistory, summarise_history
+from lendwright.features.master import feature_table, features_of, history_blocks
+from lendwright.operators.frames import align, union_all
 from lendwright.schemas import LABELLED_APPLICATIONS, NEW_APPLICATIONS
 from lendwright.session import concurrently, side_by_side
-from lendwright.sources.tables import Tables
-from lendwright.sources.warehouse import Warehouse
+from lendwright.sources.tables import Tables, read_or_empty, stack_datasets
+from lendwright.sources.warehouse import Version, Warehouse
 
+LOAN_TOTALS = "loan_totals"
 HISTORY_FEATURES = ("history_at_other_lenders", "history_at_this_lender")
 LABELLED_FEATURES = "features_master_train"
 NEW_FEATURES = "features_master_test"
+FEATURE_TABLES = {"train": LABELLED_FEATURES, "test": NEW_FEATURES}
+
+# By history table, the version that holds its part of one segment.
+Segment = dict[str, dict]
 
 
 def build_feature_table(tables: Tables, warehouse: Warehouse) -> DataFrame:
-    """Replace the history features and the labelled applicants' feature table, and return the latter as stored."""
-    applications, blocks = side_by_side(
-        tables.spark, lambda: tables.read(LABELLED_APPLICATIONS), lambda: build_history_features(tables, warehouse)
+    """Build the store anew from the whole history, and return the labelled applicants' feature table as stored.
+
+    Nothing becomes current before all is written. That history includes all earlier increments, so they stay on
+    record as applied.
+    """
+    # Taken first, so that a table which changes during the build makes the store stale and not falsely current.
+    origin = _origin(tables)
+    labelled, new, segment = side_by_side(
+        tables.spark,
+        lambda: tables.read(LABELLED_APPLICATIONS),
+        lambda: read_or_empty(tables, NEW_APPLICATIONS),
+        lambda: write_segment(summarise_history(tables), warehouse),
+    )
+    versions = write_history_features(read_segments([segment], warehouse), warehouse)
+    blocks = [warehouse.rows_of(version) for version in versions.values()]
+    versions[LABELLED_FEATURES], versions[NEW_FEATURES] = side_by_side(
+        tables.spark,
+        lambda: warehouse.write(LABELLED_FEATURES, feature_table(labelled, blocks)),
+        lambda: warehouse.write(NEW_FEATURES, feature_table(new, blocks), **origin),
     )
-    return warehouse.replace(LABELLED_FEATURES, feature_table(applications, blocks))
+    record = {"segments": [segment], "increments": warehouse.notes(LOAN_TOTALS).get("increments", []), **origin}
+    warehouse.commit_all(versions | {LOAN_TOTALS: Version(LOAN_TOTALS, notes=record)})
+    return warehouse.read(LABELLED_FEATURES)
 
 
 def build_new_applicant_features(tables: Tables, warehouse: Warehouse) -> DataFrame:
-    """Replace the new applicants' feature table, from the stored history features if there are any."""
-    is_stored = all(map(warehouse.exists, HISTORY_FEATURES))
-    blocks = stored_history_features(warehouse) if is_stored else build_history_features(tables, warehouse)
-    return warehouse.replace(NEW_FEATURES, feature_table(tables.read(NEW_APPLICATIONS), blocks))
+    """Bring the new applicants' feature table up to date with ``tables``, and return it as stored.
 
-
-def build_history_features(tables: Tables, warehouse: Warehouse) -> list[DataFrame]:
-    """Replace both tables of history features. Neither becomes current before both are written."""
-    blocks = dict(zip(HISTORY_FEATURES, history_blocks(summarise_history(tables))))
-    versions = concurrently(tables.spark, lambda name: warehouse.write(name, blocks[name]), blocks)
-    for name, version in zip(blocks, versions):
-        warehouse.commit(name, version)
-    return [warehouse.rows_of(version) for version in versions]
+    What the store holds, with any increments, serves only if it is known to come from what ``tables`` holds now.
+    Otherwise the applications, or the applications and the history, are read again.
+    """
+    origin = _origin(tables)
+    if origin["history"] is None or origin["history"] != warehouse.notes(LOAN_TOTALS).get("history"):
+        return warehouse.replace(NEW_FEATURES, features_of(tables, NEW_APPLICATIONS))
+    if origin.items() <= warehouse.notes(NEW_FEATURES).items():
+        return warehouse.read(NEW_FEATURES)
+    features = feature_table(tables.read(NEW_APPLICATIONS), stored_history_features(warehouse))
+    return warehouse.replace(NEW_FEATURES, features, **origin)
 
 
 def stored_history_features(warehouse: Warehouse) -> list[DataFrame]:
     return [warehouse.read(name) for name in HISTORY_FEATURES]
+
+
+def stored_features(warehouse: Warehouse) -> DataFrame:
+    """Both feature tables in the columns of the labelled one, told apart by ``dataset``."""
+    labelled = warehouse.read(LABELLED_FEATURES)
+    return stack_datasets(labelled, align(warehouse.read(NEW_FEATURES), dict(labelled.dtypes)))
+
+
+def write_history_features(loans: LoanHistory, warehouse: Warehouse) -> dict[str, Version]:
+    """Write the history features of these loans' owners, without making them current."""
+    blocks = dict(zip(HISTORY_FEATURES, history_blocks(loans)))
+    return dict(zip(blocks, concurrently(warehouse.spark, lambda name: warehouse.write(name, blocks[name]), blocks)))
+
+
+def write_segment(loans: LoanHistory, warehouse: Warehouse) -> Segment:
+    def write(name: str) -> dict:
+        return dataclasses.asdict(warehouse.write(f"{LOAN_TOTALS}/{name}", loans[name]))
+
+    return dict(zip(loans, concurrently(warehouse.spark, write, loans)))
+
+
+def read_segments(segments: Sequence[Segment], warehouse: Warehouse) -> LoanHistory:
+    """The segments one after the other, so a loan has a row of totals for each segment that it appears in."""
+    parts = {name: [Version(**segment[name]) for segment in segments] for name in HISTORY_TABLES}
+    return {name: union_all(map(warehouse.rows_of, versions)) for name, versions in parts.items()}
+
+
+def _origin(tables: Tables) -> dict[str, str | None]:
+    history, applications = concurrently(tables.spark, tables.revision, (HISTORY_TABLES, [NEW_APPLICATIONS]))
+    return {"history": history, "applications": applications}

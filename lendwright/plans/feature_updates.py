@@ -1,111 +1,130 @@
-"""Keeping a feature table current by increments, with the same result as building it anew.
+"""Keeping the feature store current by increments, with the same result as building it anew.
 
-Beside the table lies the history it was built from, reduced to loans, in one segment per increment. An increment
-adds a segment and recomputes the applicants it touches from those totals, so the old payment and monthly rows are
-never read again. The table's commit names its segments and increments. A run that stops earlier has therefore
-changed nothing, and an increment that is applied again is recognised.
+An increment adds a segment of loan totals and recomputes only the applicants it touches, from their own loans'
+totals. The old payment and monthly rows are never read again, and only changed rows are written. Those rows are
+current values and not differences, and the record of applied increments is committed last. So a run that stops
+can simply be repeated, and an increment that is applied again is recognised.
 """
 
 import dataclasses
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwright.features.application import application_features
 from lendwright.features.history import LOAN_BOOKS, LoanBook, LoanHistory, summarise_history
-from lendwright.features.master import feature_table, history_blocks
-from lendwright.operators.frames import align, union_all
-from lendwright.operators.joins import attach, pruned_for
+from lendwright.operators.frames import align, overlay, union_all
+from lendwright.operators.joins import attach, look_up
 from lendwright.operators.rollup import merge_totals
-from lendwright.schemas import APPLICANT_ID
-from lendwright.scratch import stored
+from lendwright.operators.sizing import broadcast_if_small
+from lendwright.plans import feature_store
+from lendwright.plans.feature_store import FEATURE_TABLES, LOAN_TOTALS, read_segments, write_segment
+from lendwright.schemas import APPLICANT_ID, LABELLED_APPLICATIONS, NEW_APPLICATIONS
+from lendwright.scratch import Scratch
 from lendwright.session import concurrently
-from lendwright.sources.tables import Tables
+from lendwright.sources.tables import Tables, read_or_empty
 from lendwright.sources.warehouse import Version, Warehouse
 
 log = logging.getLogger(__name__)
 
-CURRENT_FEATURES = "features_master"
-ROW_KEY = ["dataset", APPLICANT_ID]
+MAX_SEGMENTS = 8
 
+_APPLICATIONS = {"train": LABELLED_APPLICATIONS, "test": NEW_APPLICATIONS}
 
-def rebuild_features(history: Tables, applications: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Build the table from the whole history. ``applications`` has one row per ``dataset`` and applicant.
 
-    That history includes all earlier increments, so they stay on record as applied.
-    """
-    applied = warehouse.current(CURRENT_FEATURES).notes["increments"] if warehouse.exists(CURRENT_FEATURES) else []
-    segment = _write_segment(history, warehouse)
-    features = feature_table(applications, history_blocks(_read_segments([segment], warehouse)))
-    return warehouse.replace(CURRENT_FEATURES, _marked(features, "inserted"), segments=[segment], increments=applied)
-
-
-def apply_increment(increment_id: str, history: Tables, applications: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge new history rows and new applications into the table, unless this increment is already in it.
+def apply_increment(increment_id: str, increment: Tables, warehouse: Warehouse) -> DataFrame:
+    """Merge new history rows and applications into the store, unless this increment is already in it.
 
-    ``merge_action`` tells what the increment did to each row: 'inserted' for its applications, 'updated' where one
-    of its history rows belongs to the applicant, and 'kept' for rows that are carried over unchanged.
+    A table that the increment lacks counts as empty. Returns :func:`features_with_actions`.
     """
-    notes, table = warehouse.current(CURRENT_FEATURES).notes, warehouse.read(CURRENT_FEATURES)
-    if increment_id in notes["increments"]:
+    record = warehouse.current(LOAN_TOTALS).notes
+    if increment_id in record["increments"]:
         log.info("Increment %s has been applied before.", increment_id)
-        return table
-    segments = [*notes["segments"], _write_segment(history, warehouse)]
-    whole = _read_segments(segments, warehouse)
-    touched = stored(_owners_of(_read_segments(segments[-1:], warehouse), whole))
-    blocks = history_blocks(_history_of(touched.union(applications.select(APPLICANT_ID)), whole))
-
-    earlier = table.join(applications.select(ROW_KEY), ROW_KEY, "left_anti")
-    history_columns = [name for block in blocks for name in block.columns if name != APPLICANT_ID]
-    updated = _marked(earlier.join(touched, APPLICANT_ID, "left_semi"), "updated").drop(*history_columns)
-    inserted = align(_marked(application_features(applications), "inserted"), dict(updated.dtypes))
-    kept = _marked(earlier.join(touched, APPLICANT_ID, "left_anti"), "kept")
-    recomputed = updated.unionByName(inserted)
-    for block in blocks:
-        recomputed = recomputed.join(block, APPLICANT_ID, "left")
-    merged = align(kept.unionByName(recomputed), dict(table.dtypes))
-    applied = [*notes["increments"], increment_id]
-    return warehouse.replace(CURRENT_FEATURES, merged, segments=segments, increments=applied)
+        return features_with_actions(warehouse)
+    applications = {dataset: read_or_empty(increment, name) for dataset, name in _APPLICATIONS.items()}
+    segments = [*record["segments"], write_segment(summarise_history(increment), warehouse)]
+    whole = read_segments(segments, warehouse)
+
+    with Scratch(warehouse.spark) as scratch:
+        owners = _owners_of(read_segments(segments[-1:], warehouse), whole, scratch)
+        touched = warehouse.write(f"{LOAN_TOTALS}/touched", _touched(owners, applications))
+        applicants = warehouse.rows_of(touched).select(APPLICANT_ID)
+        changes = feature_store.write_history_features(_history_of(applicants, whole, scratch), warehouse)
+    blocks = [warehouse.rows_of(version) for version in changes.values()]
+
+    def write_changed_rows(dataset: str) -> tuple[str, Version]:
+        name = FEATURE_TABLES[dataset]
+        rows = _changed_rows(warehouse.read(name), applicants, applications[dataset], blocks)
+        return name, warehouse.write(name, rows, increment=increment_id)
+
+    # A table that a stopped run has already committed is left alone, or its rows without an id would be doubled.
+    due = [kind for kind, name in FEATURE_TABLES.items() if warehouse.notes(name).get("increment") != increment_id]
+    changes.update(concurrently(warehouse.spark, write_changed_rows, due))
+    if len(segments) > MAX_SEGMENTS:
+        segments = [write_segment(_merged(whole), warehouse)]
+    applied = [*record["increments"], increment_id]
+    record |= {"segments": segments, "increments": applied, "touched": dataclasses.asdict(touched)}
+    versions = {name: warehouse.with_upsert(name, written, APPLICANT_ID) for name, written in changes.items()}
+    warehouse.commit_all(versions | {LOAN_TOTALS: Version(LOAN_TOTALS, notes=record)})
+    return features_with_actions(warehouse)
+
+
+def features_with_actions(warehouse: Warehouse) -> DataFrame:
+    """Both stored feature tables, with what the last increment did to each row as ``merge_action``.
+
+    It is 'inserted' for the increment's applications, 'updated' where one of its history rows belongs to the
+    applicant, and 'kept' for all other rows and those without an id. After a full build all count as inserted.
+    """
+    features, touched = feature_store.stored_features(warehouse), warehouse.notes(LOAN_TOTALS).get("touched")
+    if touched is None:
+        return features.withColumn("merge_action", F.lit("inserted"))
+    has_applied = F.array_contains("_applied_to", F.col("dataset"))
+    action = F.when(has_applied, "inserted").when(F.col("_has_new_history"), "updated").otherwise("kept")
+    marked = look_up(features, warehouse.rows_of(Version(**touched)), APPLICANT_ID)
+    return marked.withColumn("merge_action", action).drop("_applied_to", "_has_new_history")
 
 
-def _marked(rows: DataFrame, action: str) -> DataFrame:
-    return rows.withColumn("merge_action", F.lit(action))
+def _owners_of(recent: LoanHistory, whole: LoanHistory, scratch: Scratch) -> DataFrame:
+    """The applicants who have a new loan, or new rows on any loan of theirs."""
 
+    def of_book(book: LoanBook) -> DataFrame:
+        changed = scratch.store(union_all(recent[name].select(book.key) for name in book.details).distinct())
+        listed = look_up(whole[book.loans].select(book.key, APPLICANT_ID), changed, book.key, "left_semi")
+        return listed.select(APPLICANT_ID).union(recent[book.loans].select(APPLICANT_ID))
 
-def _write_segment(history: Tables, warehouse: Warehouse) -> dict[str, dict]:
-    loans = summarise_history(history)
+    return union_all(concurrently(scratch.spark, of_book, LOAN_BOOKS))
 
-    def write(name: str) -> dict:
-        return dataclasses.asdict(warehouse.write(f"{CURRENT_FEATURES}/history/{name}", loans[name]))
 
-    return dict(zip(loans, concurrently(warehouse.spark, write, loans)))
+def _touched(owners: DataFrame, applications: dict[str, DataFrame]) -> DataFrame:
+    """One row per applicant whom the increment concerns, with why it does."""
+    applied = union_all(rows.select(APPLICANT_ID, F.lit(kind).alias("why")) for kind, rows in applications.items())
+    reasons = applied.unionByName(owners, allowMissingColumns=True)
+    summary = F.collect_set("why").alias("_applied_to"), F.bool_or(F.col("why").isNull()).alias("_has_new_history")
+    return reasons.groupBy(APPLICANT_ID).agg(*summary)
 
 
-def _read_segments(segments: Sequence[dict[str, dict]], warehouse: Warehouse) -> LoanHistory:
-    """The segments one after the other, so a loan has a row of totals for each segment that it appears in."""
-    parts = {name: [Version(**segment[name]) for segment in segments] for name in segments[0]}
-    return {name: union_all(map(warehouse.rows_of, versions)) for name, versions in parts.items()}
+def _history_of(applicants: DataFrame, whole: LoanHistory, scratch: Scratch) -> LoanHistory:
+    """The given applicants' loans, and the totals of only those loans, merged over the segments."""
 
+    def of_book(book: LoanBook) -> LoanHistory:
+        loans = scratch.store(look_up(whole[book.loans], applicants, APPLICANT_ID, "left_semi"))
+        keys = broadcast_if_small(loans.select(book.key).distinct())
+        return {book.loans: loans, **{name: whole[name].join(keys, book.key, "left_semi") for name in book.details}}
 
-def _owners_of(recent: LoanHistory, whole: LoanHistory) -> DataFrame:
-    """The applicants who have a new loan, or new rows on any loan of theirs."""
-    owners = []
-    for book in LOAN_BOOKS:
-        changed_loans = union_all(recent[name].select(book.key) for name in book.details).distinct()
-        listed = whole[book.loans].select(book.key, APPLICANT_ID)
-        owners += [recent[book.loans], attach(listed, [changed_loans], book.key, "left_semi")]
-    return union_all(rows.select(APPLICANT_ID) for rows in owners).distinct()
+    books = concurrently(scratch.spark, of_book, LOAN_BOOKS)
+    return _merged({name: rows for book in books for name, rows in book.items()})
 
 
-def _history_of(applicants: DataFrame, whole: LoanHistory) -> LoanHistory:
-    """The given applicants' loans, stored because they are read twice, and their totals merged over the segments."""
+def _merged(loans: LoanHistory) -> LoanHistory:
+    return loans | {name: merge_totals(loans[name], book.key) for book in LOAN_BOOKS for name in book.details}
 
-    def of_book(book: LoanBook) -> LoanHistory:
-        loans = stored(attach(whole[book.loans], [applicants], APPLICANT_ID, "left_semi"))
-        totals = {name: merge_totals(pruned_for(whole[name], loans, book.key), book.key) for name in book.details}
-        return {book.loans: loans, **totals}
 
-    books = concurrently(applicants.sparkSession, of_book, LOAN_BOOKS)
-    return {name: rows for book in books for name, rows in book.items()}
+def _changed_rows(
+    table: DataFrame, applicants: DataFrame, applications: DataFrame, blocks: list[DataFrame]
+) -> DataFrame:
+    """The table's rows for these applicants with fresh history features, and the new applications in their place."""
+    history_columns = [name for block in blocks for name in block.columns if name != APPLICANT_ID]
+    earlier = look_up(table.drop(*history_columns), applicants, APPLICANT_ID, "left_semi")
+    rows = overlay(earlier, align(application_features(applications), dict(earlier.dtypes)), APPLICANT_ID)
+    return align(attach(rows, blocks, APPLICANT_ID, unique=True), dict(table.dtypes))

@@ -1,18 +1,20 @@
 """Scoring in bulk with a model that has been trained before."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lendwright.features.master import features_of
 from lendwright.functions.risk import BASE_POLICY, RiskPolicy
 from lendwright.model.forest import DEFAULT_MODEL, DefaultModel
-from lendwright.plans.feature_store import NEW_FEATURES
-from lendwright.schemas import APPLICANT_ID, NEW_APPLICATIONS, PD
-from lendwright.session import side_by_side
-from lendwright.sources.tables import Tables
-from lendwright.sources.warehouse import Warehouse
+from lendwright.plans.feature_store import build_new_applicant_features
+from lendwright.schemas import APPLICANT_ID, PD
+from lendwright.session import concurrently, side_by_side
+from lendwright.sources.tables import Tables, stack_datasets
+from lendwright.sources.warehouse import Version, Warehouse
 
 LABELLED_SCORES = "scores_train"
 NEW_SCORES = "scores_test"
+SCORE_TABLES = {"train": LABELLED_SCORES, "test": NEW_SCORES}
+SCORED_APPLICANTS = "scored_applicants"
 RISK_COLUMNS = [PD, "risk_bucket", "expected_loss"]
 SCORE_COLUMNS = [APPLICANT_ID, *RISK_COLUMNS]
 
@@ -22,6 +24,20 @@ def score_table(model: DefaultModel, features: DataFrame, policy: RiskPolicy = B
     return policy.apply(model.score(features)).select(SCORE_COLUMNS)
 
 
+def replace_score_tables(scored: DataFrame, warehouse: Warehouse) -> None:
+    """Cut both score tables from the scores of all applicants. Neither becomes current before both are written."""
+
+    def write(dataset: str) -> Version:
+        return warehouse.write(SCORE_TABLES[dataset], scored.where(F.col("dataset") == dataset).select(SCORE_COLUMNS))
+
+    warehouse.commit_all(dict(zip(SCORE_TABLES.values(), concurrently(warehouse.spark, write, SCORE_TABLES))))
+
+
+def stored_scores(warehouse: Warehouse) -> DataFrame:
+    """Both score tables, told apart by ``dataset``."""
+    return stack_datasets(warehouse.read(LABELLED_SCORES), warehouse.read(NEW_SCORES))
+
+
 def score_new_applicants(
     tables: Tables, warehouse: Warehouse, policy: RiskPolicy = BASE_POLICY, model_name: str = DEFAULT_MODEL
 ) -> DataFrame:
@@ -32,7 +48,7 @@ def score_new_applicants(
     model, features = side_by_side(
         warehouse.spark,
         lambda: DefaultModel.load(warehouse, model_name),
-        lambda: warehouse.replace(NEW_FEATURES, features_of(tables, NEW_APPLICATIONS)),
+        lambda: build_new_applicant_features(tables, warehouse),
     )
     scores = score_table(model, features, policy)
     if model_name == DEFAULT_MODEL:

@@ -1,6 +1,7 @@
 """The third stage: train and validate the default model, save it, and score all applicants with it."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from lendwright.evaluation.classification import classification_report, confusion_matrix, default_recall
 from lendwright.evaluation.ranking import roc_auc
 from lendwright.functions.risk import BASE_POLICY, RiskPolicy
-from lendwright.model.forest import STANDARD_FOREST, DefaultModel, ForestSettings, train_model
+from lendwright.model.forest import DEFAULT_MODEL, STANDARD_FOREST, DefaultModel, ForestSettings, train_model
 from lendwright.operators.frames import align, small_table
 from lendwright.operators.splits import fitting_rows, hold_out, validation_rows
 from lendwright.plans.feature_store import LABELLED_FEATURES, build_new_applicant_features
-from lendwright.plans.scoring import LABELLED_SCORES, NEW_SCORES, SCORE_COLUMNS
+from lendwright.plans.scoring import SCORED_APPLICANTS, replace_score_tables
 from lendwright.session import side_by_side
 from lendwright.sources.submission import write_submission
 from lendwright.sources.tables import Tables, stack_datasets
@@ -20,7 +21,6 @@ from lendwright.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-SCORED_APPLICANTS = "scored_applicants"
 VALIDATION_SUMMARY = "validation_summary"
 VALIDATION_REPORT = "validation_report"
 VALIDATION_CONFUSION = "validation_confusion"
@@ -73,19 +73,20 @@ def train_and_submit(
     )
     everyone = stack_datasets(split, align(new, dict(features.dtypes)).withColumn("held_out", F.lit(False)))
     scores = policy.apply(model.score(everyone))
-    _, scored = side_by_side(spark, lambda: model.save(warehouse), lambda: warehouse.replace(SCORED_APPLICANTS, scores))
+    _, written = side_by_side(spark, lambda: model.save(warehouse), lambda: warehouse.write(SCORED_APPLICANTS, scores))
+    warehouse.commit(SCORED_APPLICANTS, replace(written, notes={"model": warehouse.revision([DEFAULT_MODEL])}))
 
-    labelled_scores, new_scores = (scored.where(F.col("dataset") == dataset) for dataset in ("train", "test"))
+    scored = warehouse.rows_of(written)
+    new_scores = scored.where(F.col("dataset") == "test")
     side_by_side(
         spark,
         lambda: report_validation(scored, warehouse),
-        lambda: warehouse.replace(LABELLED_SCORES, labelled_scores.select(SCORE_COLUMNS)),
-        lambda: warehouse.replace(NEW_SCORES, new_scores.select(SCORE_COLUMNS)),
+        lambda: replace_score_tables(scored, warehouse),
         lambda: log.info("Wrote the submission to %s.", write_submission(new_scores, warehouse, single_file)),
     )
     return scored
 
 
 def scored_portfolio(warehouse: Warehouse) -> DataFrame:
-    """The labelled applicants with their features and the scores of the last :func:`train_and_submit`."""
+    """The labelled applicants with their features and scores, as of the last training or rescoring."""
     return warehouse.read(SCORED_APPLICANTS).where(F.col("dataset") == "train").drop("dataset")

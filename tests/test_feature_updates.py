@@ -2,11 +2,17 @@ import pytest
 
 from lendwright import schemas
 from lendwright.features.sql import LABELLED_FEATURE_TABLE, NEW_FEATURE_TABLE
-from lendwright.plans.feature_updates import CURRENT_FEATURES, apply_increment, rebuild_features
-from lendwright.sources.tables import ParquetFolder, all_applications
+from lendwright.model.forest import DefaultModel, ForestSettings
+from lendwright.plans import feature_updates, rescoring, scoring, training
+from lendwright.plans.feature_store import LABELLED_FEATURES, LOAN_TOTALS, build_feature_table
+from lendwright.plans.feature_updates import apply_increment
+from lendwright.plans.rescoring import rescore_increment
+from lendwright.sources.tables import GivenTables, ParquetFolder
 from lendwright.sources.warehouse import Warehouse
+from lendwright.streaming.queries import catch_up
+from lendwright.streaming.scoring import STREAMED_SCORES
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, run_sql, write_folder
+from tests.support import arrow_table, assert_same_rows, run_sql, write_folder
 
 ALL_FEATURES = f"""
 SELECT 'train' AS dataset, * FROM ({LABELLED_FEATURE_TABLE})
@@ -14,32 +20,42 @@ UNION ALL BY NAME
 SELECT 'test' AS dataset, * FROM ({NEW_FEATURE_TABLE})
 """
 
+SMALL_FOREST = ForestSettings(trees=8, max_depth=4)
+
 
 @pytest.fixture
-def batch(spark, tmp_path_factory):
-    """Turns rows by table into the history and the applications that both jobs take."""
+def batch(spark):
+    """Turns rows by table into a source that has only those tables."""
 
-    def inputs(rows_by_table):
-        tables = ParquetFolder(spark, write_folder(tmp_path_factory.mktemp("batch"), rows_by_table))
-        return tables, all_applications(tables)
+    def source(rows_by_table):
+        frames = {name: spark.createDataFrame(arrow_table(name, rows)) for name, rows in rows_by_table.items()}
+        return GivenTables(spark, frames)
 
-    return inputs
+    return source
 
 
-def test_increments_in_any_order_of_time_end_as_a_full_build(batch, odd_folder, warehouse):
-    thirds = [{name: rows[start::3] for name, rows in odd_tables().items()} for start in range(3)]
-    rebuild_features(*batch(thirds[0]), warehouse)
-    apply_increment("second", *batch(thirds[1]), warehouse)
-    merged = apply_increment("third", *batch(thirds[2]), warehouse)
-    assert_same_rows(merged.drop("merge_action"), run_sql(ALL_FEATURES, odd_folder))
+def parts_of_the_odd_tables(count: int) -> list[dict]:
+    return [{name: rows[start::count] for name, rows in odd_tables().items()} for start in range(count)]
+
 
+def stop(*_):
+    raise InterruptedError
+
+
+def test_increments_in_any_order_of_time_end_as_a_full_build(batch, odd_folder, warehouse, monkeypatch, request):
+    monkeypatch.setattr(feature_updates, "MAX_SEGMENTS", 1)
+    first, second, third = map(batch, parts_of_the_odd_tables(3))
+    build_feature_table(first, warehouse)
+    apply_increment("second", second, warehouse)
+    request.getfixturevalue("as_if_large")
+    merged = apply_increment("third", third, warehouse)
+    assert_same_rows(merged.drop("merge_action"), run_sql(ALL_FEATURES, odd_folder))
+    assert len(warehouse.notes(LOAN_TOTALS)["segments"]) == 1
 
-def test_an_increment_touches_only_its_applicants_and_counts_once(batch, warehouse, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
 
+def test_an_increment_writes_only_its_applicants_and_counts_once(spark, batch, warehouse, monkeypatch):
     base = {
-        schemas.LABELLED_APPLICATIONS: [(1, 0), (2, 0), (3, 1)],
+        schemas.LABELLED_APPLICATIONS: [(1, 0), (1, 1), (2, 0), (3, 1)],
         schemas.PREVIOUS_APPLICATIONS: [(10, 1), (20, 2), (40, 4)],
         schemas.PAYMENTS: [(10, 1), (20, 1), (30, 1), (30, 2), (40, 1)],
     }
@@ -47,27 +63,52 @@ def test_an_increment_touches_only_its_applicants_and_counts_once(batch, warehou
     month = {
         schemas.PAYMENTS: [(10, 2), (None, 1)],
         schemas.PREVIOUS_APPLICATIONS: [(30, 3)],
-        schemas.NEW_APPLICATIONS: [(4,)],
+        schemas.NEW_APPLICATIONS: [(4,), (None,)],
     }
-    before, increment = rebuild_features(*batch(base), warehouse), batch(month)
-
+    build_feature_table(batch(base), warehouse)
+    commit = Warehouse.commit
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Warehouse, "commit", stop)
-        apply_increment("month", *increment, warehouse)
-    assert_same_rows(warehouse.read(CURRENT_FEATURES), before)
+        patched.setattr(Warehouse, "commit", lambda *call: stop() if call[1] == LOAN_TOTALS else commit(*call))
+        apply_increment("month", batch(month), warehouse)
 
     for _ in range(2):
-        merged = apply_increment("month", *increment, warehouse)
         assert_same_rows(
-            merged.select("sk_id_curr", "merge_action", "inst_total_installments"),
-            [(1, "updated", 2), (2, "kept", 1), (3, "updated", 2), (4, "inserted", 1)],
+            apply_increment("month", batch(month), warehouse)["sk_id_curr", "merge_action", "inst_total_installments"],
+            [*[(1, "updated", 2)] * 2, (2, "kept", 1), (3, "updated", 2), (4, "inserted", 1), (None, "kept", None)],
         )
+    (changes,) = warehouse.current(LABELLED_FEATURES).upserts
+    assert_same_rows(spark.read.parquet(warehouse.path(changes)).select("sk_id_curr"), [(1,), (1,), (3,)])
 
 
 def test_an_increment_is_still_recognised_after_a_rebuild(batch, warehouse):
-    base = {schemas.LABELLED_APPLICATIONS: [(1, 0)]}
-    month = {schemas.BUREAU_LOANS: [(10, 1)]}
-    rebuild_features(*batch(base), warehouse)
-    apply_increment("month", *batch(month), warehouse)
-    rebuild_features(*batch(base | month), warehouse)
-    assert apply_increment("month", *batch(month), warehouse).first().bureau_num_loans == 1
+    base = {schemas.LABELLED_APPLICATIONS: [(1, 0)], schemas.PREVIOUS_APPLICATIONS: [(10, 1)]}
+    month = {schemas.PAYMENTS: [(10, 1)]}
+    build_feature_table(batch(base), warehouse)
+    assert apply_increment("month", batch(month), warehouse).first().inst_total_installments == 1
+    build_feature_table(batch(base | month), warehouse)
+    assert apply_increment("month", batch(month), warehouse).first().inst_total_installments == 1
+
+
+def test_rescoring_streams_and_training_see_an_increment(spark, batch, odd_folder, warehouse, tmp_path, monkeypatch):
+    earlier, month = parts_of_the_odd_tables(2)
+    tables = ParquetFolder(spark, write_folder(tmp_path / "earlier", earlier))
+    build_feature_table(tables, warehouse)
+    before = training.train_and_submit(tables, warehouse, SMALL_FOREST)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(rescoring, "replace_score_tables", stop)
+        rescore_increment("month", batch(month), warehouse)
+
+    scored = rescore_increment("month", batch(month), warehouse)
+    whole = spark.createDataFrame(run_sql(ALL_FEATURES, odd_folder))
+    expected = scoring.score_table(DefaultModel.load(warehouse), whole).collect()
+    assert_same_rows(scored.select(scoring.SCORE_COLUMNS), expected)
+    assert_same_rows(scoring.stored_scores(warehouse).drop("dataset"), expected)
+    assert_same_rows(
+        scored.where("pd_before IS NOT NULL").select("sk_id_curr", "held_out", "pd_before", "bucket_before"),
+        before.select("sk_id_curr", "held_out", "pd_default", "risk_bucket"),
+    )
+    assert_same_rows(scored.where("pd_default != pd_before").select("merge_action").distinct(), [("updated",)])
+
+    streamed = catch_up(STREAMED_SCORES, odd_folder, warehouse)
+    assert_same_rows(streamed.drop("amt_credit"), warehouse.read(scoring.NEW_SCORES))
+    assert_same_rows(training.train_and_submit(tables, warehouse, SMALL_FOREST).select(whole.columns), whole)
