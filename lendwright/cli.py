@@ -15,13 +15,24 @@ from lendwright.functions.risk import BASE_POLICY, RiskPolicy
 from lendwright.model.decisions import RECALL_PERCENT, STANDARD_TERMS, LendingTerms
 from lendwright.model.forest import DEFAULT_MODEL, STANDARD_FOREST, ForestSettings
 from lendwright.operators.frames import small_table
-from lendwright.plans import feature_store, feature_updates, reporting, scoring, staging, training, variants
+from lendwright.plans import (
+    feature_store,
+    feature_updates,
+    reporting,
+    risk_drivers,
+    scoring,
+    staging,
+    training,
+    variants,
+)
+from lendwright.plans.export import export_outputs
 from lendwright.plans.full_run import FullRun
+from lendwright.plans.rescoring import rescore_increment
 from lendwright.session import build_session
 from lendwright.sources.database import Database
 from lendwright.sources.folders import open_tables
 from lendwright.sources.scorecard import scorecard_scores, with_scores
-from lendwright.sources.tables import CatalogTables, ParquetFolder, Tables, all_applications
+from lendwright.sources.tables import CatalogTables, ParquetFolder, Tables
 from lendwright.sources.warehouse import Warehouse
 from lendwright.streaming.feeds import FEEDS
 
@@ -41,12 +52,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 def stage(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
     """Load deliveries of CSV files into the staging tables."""
     for folder in arguments.deliveries:
-        loads = staging.stage_delivery(folder, warehouse, arguments.infer_types)
+        loads = staging.stage_delivery(folder, warehouse, _typing(arguments))
         small_table(warehouse.spark, loads, staging.FILE_LOAD_SCHEMA).show(truncate=False)
 
 
 def features(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
-    """Build the feature table of the labelled applicants."""
+    """Build the feature store from the whole history."""
     stored = feature_store.build_feature_table(_tables(arguments, warehouse), warehouse)
     print(f"{feature_store.LABELLED_FEATURES} has {stored.count()} rows and {len(stored.columns)} columns.")
 
@@ -60,7 +71,7 @@ def train(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
 
 def run(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
     """Stage, build features and train. Given the id of a stopped run, go on from its first unfinished stage."""
-    settings = (_forest(arguments), _policy(arguments), arguments.infer_types, arguments.single_file)
+    settings = (_forest(arguments), _policy(arguments), _typing(arguments), arguments.single_file)
     stages = FullRun(arguments.run_id, arguments.deliveries, *settings).execute(warehouse)
     print(f"Stages run: {', '.join(stages) or 'none, as the run had finished'}.")
     _show_validation(warehouse)
@@ -95,16 +106,29 @@ def report(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
     reporting.refresh_reports(portfolio, warehouse, _policy(arguments)).show(truncate=False)
 
 
+def explain(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Refresh the risk-driver tables from the saved model that made the stored scores."""
+    risk_drivers.refresh_risk_drivers(warehouse)
+    warehouse.read(risk_drivers.IMPORTANCES).orderBy("importance_rank").show(arguments.rows, truncate=False)
+
+
 def update(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
-    """Merge an increment into the running feature table of all applicants, or build that table anew."""
-    tables = _tables(arguments, warehouse)
-    if arguments.rebuild:
-        stored = feature_updates.rebuild_features(tables, all_applications(tables), warehouse)
-    else:
-        stored = feature_updates.apply_increment(arguments.increment, tables, all_applications(tables), warehouse)
+    """Merge an increment of history and applications into the feature store."""
+    stored = feature_updates.apply_increment(arguments.increment, _tables(arguments, warehouse), warehouse)
     stored.groupBy("merge_action").count().show()
 
 
+def rescore(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Merge an increment, bring the scores up to date with the saved model, and show who changes bucket."""
+    scored = rescore_increment(arguments.increment, _tables(arguments, warehouse), warehouse, _policy(arguments))
+    scored.groupBy("bucket_before", "risk_bucket").count().show()
+
+
+def export(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Publish the feature table, both score tables and the submission under fixed names in a folder."""
+    export_outputs(warehouse, arguments.folder, arguments.catalog)
+
+
 def stream(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
     """Keep a table current as Parquet files arrive, resuming where the last run stopped."""
     folder = ParquetFolder(warehouse.spark, arguments.tables)
@@ -169,9 +193,13 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--margin", type=float, default=STANDARD_TERMS.margin, help="what a repaid credit earns")
     command.add_argument("--loss-given-default", type=float, default=STANDARD_TERMS.loss_given_default, metavar="SHARE")
 
-    change = add(update, _input_options).add_mutually_exclusive_group(required=True)
-    change.add_argument("--increment", metavar="ID", help="the input holds only new rows; apply them once")
-    change.add_argument("--rebuild", action="store_true", help="the input holds all rows")
+    add(explain, _display_options)
+    add(update, _increment_options)
+    add(rescore, _increment_options, _policy_options)
+
+    command = add(export)
+    command.add_argument("folder", metavar="FOLDER")
+    command.add_argument("--catalog", metavar="DATABASE", help="the database in Spark's catalog that gets the views")
 
     command = add(stream)
     command.add_argument("table", choices=FEEDS, help="the table to keep current")
@@ -193,11 +221,19 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _delivery_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("deliveries", nargs="+", metavar="DELIVERY", help="folders of CSV files, oldest first")
-    command.add_argument("--infer-types", action="store_true", help="find the types of undeclared columns")
+    command.add_argument("--undeclared-as-text", action="store_true", help="do not infer undeclared columns' types")
+    command.add_argument("--decimal-integers", action="store_true", help="let integer columns take fields like 12.0")
+
 
+def _increment_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--increment", required=True, metavar="ID", help="names the new rows, which are applied once")
+    _input_options(command, "the increment", required=True)
 
-def _input_options(command: argparse.ArgumentParser) -> None:
-    source = command.add_argument_group("input, if not the staged tables").add_mutually_exclusive_group()
+
+def _input_options(
+    command: argparse.ArgumentParser, title: str = "input, if not the staged tables", required: bool = False
+) -> None:
+    source = command.add_argument_group(title).add_mutually_exclusive_group(required=required)
     source.add_argument("--tables", metavar="FOLDER", help="a folder of <table>.parquet")
     source.add_argument("--catalog", metavar="DATABASE", help="a database in Spark's catalog")
     source.add_argument("--database", metavar="FILE", help="JSON with the JDBC url and other options")
@@ -234,6 +270,11 @@ def _database(spark: SparkSession, settings_file: str) -> Database:
     return Database(spark, options.pop("url"), options)
 
 
+def _typing(arguments: argparse.Namespace) -> staging.Typing:
+    inferring = not arguments.undeclared_as_text
+    return staging.Typing(infer_undeclared=inferring, decimal_integers=arguments.decimal_integers)
+
+
 def _forest(arguments: argparse.Namespace) -> ForestSettings:
     return ForestSettings(trees=arguments.trees, max_depth=arguments.max_depth, seed=arguments.seed)
 

@@ -1,17 +1,27 @@
 """The stored jobs, each run from a folder of tables into a fresh warehouse under ``spark.checkpoint.dir``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwright.features.master import features_of
+from lendwright.functions.aggregates import named, total
 from lendwright.model.forest import STANDARD_FOREST, DefaultModel, ForestSettings
-from lendwright.operators.frames import small_table
+from lendwright.operators.frames import small_table, union_all
 from lendwright.plans import reporting, scoring, training
+from lendwright.plans.export import SUBMISSION_FILE, export_outputs
 from lendwright.plans.feature_store import LABELLED_FEATURES, build_feature_table, build_new_applicant_features
 from lendwright.plans.full_run import FullRun
-from lendwright.plans.staging import FILE_LOAD_SCHEMA, stage_delivery, stage_file
+from lendwright.plans.risk_drivers import refresh_risk_drivers
+from lendwright.plans.scoring import SCORE_TABLES
+from lendwright.plans.staging import FILE_LOAD_SCHEMA, UNDECLARED_AS_TEXT, Typing, stage_delivery, stage_file
+from lendwright.portfolio.queries import risk_bucket_and_expected_loss
+from lendwright.quality.staged import staged_columns
 from lendwright.schemas import (
     APPLICANT_ID,
     BUREAU_LOANS,
+    CORE_COLUMNS,
     DELIVERY_FILES,
     EXPOSURE,
     LABEL,
@@ -27,7 +37,8 @@ from lendwright.sources.archive import Archive
 from lendwright.sources.database import Database, given_or_embedded
 from lendwright.sources.folders import open_tables, read_tables
 from lendwright.sources.scorecard import scorecard_portfolio, scorecard_scores, with_scores
-from lendwright.sources.submission import read_submission, write_submission
+from lendwright.sources.submission import read_submission, read_submission_at, write_submission
+from lendwright.sources.tables import GivenTables
 from lendwright.sources.warehouse import Warehouse
 
 # Shown beside the scores of a whole run: the strongest outside rating, and how much of each history was found.
@@ -44,12 +55,20 @@ RUN_REVIEW_COLUMNS = (
 
 def stage_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load every archived delivery in turn, and report on each expected file and on its table afterwards."""
-    return _stage_archive(Archive.open(open_tables(spark, folder)), Warehouse.scratch(spark))
+    warehouse = Warehouse.scratch(spark)
+    return _stage_archive(spark, folder, lambda: warehouse)
 
 
-def stage_latest_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """Load only the last delivery into an empty warehouse, which shows the tables that it cannot fill alone."""
-    return _stage_archive(Archive.open(open_tables(spark, folder)).latest(), Warehouse.scratch(spark))
+def stage_each_delivery_alone(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every delivery into an empty warehouse of its own, which shows the tables that it cannot fill alone."""
+    return _stage_archive(spark, folder, lambda: Warehouse.scratch(spark))
+
+
+def stage_open_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every delivery with only the core columns declared, and describe each delivered column as it is stored."""
+    warehouse = Warehouse.scratch(spark)
+    _stage_archive(spark, folder, lambda: warehouse, Typing(CORE_COLUMNS))
+    return staged_columns(warehouse)
 
 
 def staged_bureau_loans(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +76,7 @@ def staged_bureau_loans(spark: SparkSession, folder: str) -> DataFrame:
     file_name, warehouse = "bureau.csv", Warehouse.scratch(spark)
     archive = Archive.open(open_tables(spark, folder)).named(file_name)
     for delivery in archive.restore(scratch_folder(spark)).values():
-        stage_file(f"{delivery}/{file_name}", DELIVERY_FILES[file_name], warehouse)
+        stage_file(f"{delivery}/{file_name}", DELIVERY_FILES[file_name], warehouse, UNDECLARED_AS_TEXT)
     return warehouse.read(BUREAU_LOANS).select(*TABLE_COLUMNS[BUREAU_LOANS])
 
 
@@ -117,7 +136,7 @@ def files_to_scores_run(spark: SparkSession, folder: str, settings: ForestSettin
     """Run all three stages over the archived deliveries; return the new applicants' scores and history counts."""
     deliveries = Archive.open(open_tables(spark, folder)).restore(scratch_folder(spark))
     warehouse = Warehouse.scratch(spark)
-    FullRun("archive", list(deliveries.values()), settings).execute(warehouse)
+    FullRun("archive", list(deliveries.values()), settings, typing=UNDECLARED_AS_TEXT).execute(warehouse)
     new = warehouse.read(training.SCORED_APPLICANTS).where(F.col("dataset") == "test")
     return new.select(APPLICANT_ID, EXPOSURE, *RUN_REVIEW_COLUMNS, *scoring.RISK_COLUMNS)
 
@@ -151,7 +170,45 @@ def published_feature_table(spark: SparkSession, folder: str, database: Database
         return checkpoint(target.read(LABELLED_FEATURES))
 
 
-def _stage_archive(archive: Archive, warehouse: Warehouse) -> DataFrame:
-    deliveries = archive.restore(scratch_folder(warehouse.spark))
-    loads = [(delivery, *load) for delivery, path in deliveries.items() for load in stage_delivery(path, warehouse)]
-    return small_table(warehouse.spark, loads, f"delivery bigint, {FILE_LOAD_SCHEMA}")
+def risk_driver_refresh(spark: SparkSession, folder: str, settings: ForestSettings = STANDARD_FOREST) -> DataFrame:
+    """Train and score, then explain the stored scores with the saved model; return the drivers per risk bucket."""
+    tables, warehouse = open_tables(spark, folder), Warehouse.scratch(spark)
+    build_feature_table(tables, warehouse)
+    training.train_and_submit(tables, warehouse, settings)
+    return refresh_risk_drivers(warehouse)
+
+
+def publish_named_outputs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish the features and the scorecard's scores under fixed names; return control totals of each."""
+    target, risks = target or scratch_folder(spark), risk_bucket_and_expected_loss(spark, folder)
+    outputs = {name: risks.where(F.col("dataset") == kind).drop("dataset") for kind, name in SCORE_TABLES.items()}
+    outputs[LABELLED_FEATURES] = features_of(open_tables(spark, folder), LABELLED_APPLICATIONS)
+    export_outputs(GivenTables(spark, outputs), target)
+    totals = [
+        _control_totals(LABELLED_FEATURES, spark.table(LABELLED_FEATURES), EXPOSURE),
+        *(_control_totals(name, spark.table(name), "expected_loss") for name in SCORE_TABLES.values()),
+        _control_totals(SUBMISSION_FILE, read_submission_at(spark, f"{target}/{SUBMISSION_FILE}"), LABEL),
+    ]
+    return union_all(totals)
+
+
+def _control_totals(name: str, rows: DataFrame, control: str) -> DataFrame:
+    totals = named(
+        output_name=F.lit(name),
+        output_rows=F.count("*"),
+        output_columns=F.lit(len(rows.columns)).cast("bigint"),
+        control_values=F.count(control),
+        control_total=total(control),
+    )
+    return rows.agg(*totals)
+
+
+def _stage_archive(
+    spark: SparkSession, folder: str, warehouse_for_next: Callable[[], Warehouse], typing: Typing = UNDECLARED_AS_TEXT
+) -> DataFrame:
+    loads = [
+        (delivery, *load)
+        for delivery, path in Archive.open(open_tables(spark, folder)).restore(scratch_folder(spark)).items()
+        for load in stage_delivery(path, warehouse_for_next(), typing)
+    ]
+    return small_table(spark, loads, f"delivery bigint, {FILE_LOAD_SCHEMA}")

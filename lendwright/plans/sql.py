@@ -1,29 +1,49 @@
 """What the stored jobs return, stated plainly in DuckDB SQL. Tests compare the Spark jobs with these."""
 
 from lendwright.portfolio import sql as portfolio
-from lendwright.schemas import BUREAU_LOANS, DELIVERY_FILES
-from lendwright.sources.sql import PARSED_LINES, accepted_rows
+from lendwright.schemas import BUREAU_LOANS, CORE_COLUMNS, DELIVERY_FILES
+from lendwright.sources.sql import PARSED_LINES, accepted_rows, parsed_lines
 
 
-def _load_report(deliveries: str) -> str:
+def _load_report(same_table: str) -> str:
     return f"""
 WITH {PARSED_LINES}, loads AS (
     SELECT delivery, file_name, 'stg_' || lower(file_name[:-5]) AS table_name,
            if(file_id IS NULL, 'skipped', 'loaded') AS status,
            count(line_id) - count(reason) AS rows_loaded, count(reason) AS rows_rejected
-    FROM (SELECT delivery, unnest({list(DELIVERY_FILES)}) AS file_name FROM ({deliveries}))
+    FROM (SELECT DISTINCT delivery, unnest({list(DELIVERY_FILES)}) AS file_name FROM csv_files)
     LEFT JOIN csv_files USING (delivery, file_name)
     LEFT JOIN verdicts USING (delivery, file_name)
     GROUP BY delivery, file_name, file_id
 )
 SELECT *, last_value(if(status = 'loaded', rows_loaded, NULL) IGNORE NULLS)
-          OVER (PARTITION BY file_name ORDER BY delivery) AS table_rows
+          OVER (PARTITION BY {same_table} ORDER BY delivery) AS table_rows
 FROM loads
 """
 
 
-LOAD_REPORT = _load_report("SELECT DISTINCT delivery FROM csv_files")
-LATEST_LOAD_REPORT = _load_report("SELECT max(delivery) AS delivery FROM csv_files")
+LOAD_REPORT = _load_report("file_name")
+SEPARATE_LOAD_REPORTS = _load_report("delivery, file_name")
+
+STAGED_COLUMNS = f"""
+WITH {parsed_lines(CORE_COLUMNS)}, accepted AS (
+    SELECT file_id, name, field, kind FROM cells WHERE line_id IN (SELECT line_id FROM verdicts WHERE reason IS NULL)
+)
+SELECT 'stg_' || lower(file_name[:-5]) AS table_name, name AS column_name,
+       CASE WHEN declared_type IS NOT NULL THEN declared_type
+            WHEN bool_or(kind = 'text') THEN 'string'
+            WHEN bool_or(kind = 'integer') AND NOT bool_or(kind = 'decimal') THEN 'bigint'
+            ELSE 'double' END AS stored_type,
+       count(field) AS filled_rows,
+       if(stored_type = 'string', NULL, avg(try_cast(field AS DOUBLE))) AS mean_value,
+       CASE WHEN file_name <> 'application_train.csv' OR name IN ('sk_id_curr', 'target') THEN NULL
+            WHEN stored_type = 'string' THEN count(DISTINCT field)
+            ELSE least(filled_rows, 1) END AS model_inputs
+FROM columns LEFT JOIN accepted USING (file_id, name)
+WHERE file_name IN {tuple(DELIVERY_FILES)}
+  AND file_id IN (SELECT max_by(file_id, delivery) FROM csv_files GROUP BY file_name)
+GROUP BY file_name, name, declared_type
+"""
 
 _LAST_BUREAU_FILE = "file_id = (SELECT max_by(file_id, delivery) FROM csv_files WHERE file_name = 'bureau.csv')"
 STAGED_BUREAU_LOANS = f"""
@@ -34,6 +54,22 @@ SCORECARD_SUBMISSION = """
 SELECT sk_id_curr, legacy_pd AS target FROM stg_application_test LEFT JOIN legacy_scorecard USING (sk_id_curr)
 """
 
+PUBLISHED_TOTALS = f"""
+WITH controls AS (
+    SELECT 'features_master_train' AS output_name, amt_credit AS control FROM stg_application_train
+    UNION ALL
+    SELECT 'scores_' || dataset, expected_loss FROM ({portfolio.RISK_BUCKET_AND_EXPECTED_LOSS})
+    UNION ALL
+    SELECT 'submission_auc.csv', target FROM ({SCORECARD_SUBMISSION})
+), outputs(output_name, width) AS (
+    VALUES ('features_master_train', 71), ('scores_train', 4), ('scores_test', 4), ('submission_auc.csv', 2)
+)
+SELECT output_name, count(controls.output_name) AS output_rows, width::BIGINT AS output_columns,
+       count(control) AS control_values, coalesce(sum(control), 0) AS control_total
+FROM outputs LEFT JOIN controls USING (output_name)
+GROUP BY output_name, width
+"""
+
 SCORECARD_RISK = f"""
 SELECT sk_id_curr, occupation, amt_credit, pd_default, risk_bucket, expected_loss FROM ({portfolio.PORTFOLIO})
 """

@@ -1,6 +1,6 @@
 """The submission: each new applicant's probability of default as a two-column CSV export."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.schemas import APPLICANT_ID, LABEL, PD
@@ -18,15 +18,24 @@ def write_submission(scores: DataFrame, warehouse: Warehouse, single_file: bool
     """
     version = Version(warehouse.new_folder(SUBMISSION))
     path = warehouse.path(version.folder)
-    rows = scores.select(F.col(APPLICANT_ID).alias("SK_ID_CURR"), F.col(PD).alias("TARGET"))
-    (rows.repartition(1) if single_file else rows).write.csv(path, header=True)
+    write_submission_parts(scores, path, single_file)
     if single_file:
         SharedPath(warehouse.spark, path).only_part().move_to(f"{path}/submission.csv")
     warehouse.commit(SUBMISSION, version)
     return f"{path}/submission.csv" if single_file else path
 
 
+def write_submission_parts(scores: DataFrame, path: str, single_part: bool) -> None:
+    rows = scores.select(F.col(APPLICANT_ID).alias("SK_ID_CURR"), F.col(PD).alias("TARGET"))
+    (rows.repartition(1) if single_part else rows).write.csv(path, header=True)
+
+
 def read_submission(warehouse: Warehouse) -> DataFrame:
-    """The current export, read strictly: a wrong header or an unreadable value is an error."""
-    reader = warehouse.spark.read.schema(f"{APPLICANT_ID} bigint, {LABEL} double")
-    return reader.csv(warehouse.location(SUBMISSION), header=True, enforceSchema=False, mode="FAILFAST")
+    """The warehouse's current export."""
+    return read_submission_at(warehouse.spark, warehouse.location(SUBMISSION))
+
+
+def read_submission_at(spark: SparkSession, path: str) -> DataFrame:
+    """An export, read strictly: a wrong header or an unreadable value is an error."""
+    reader = spark.read.schema(f"{APPLICANT_ID} bigint, {LABEL} double")
+    return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")

@@ -35,6 +35,11 @@ def test_the_stages_one_by_one_from_files_to_a_database(spark, lendwright, deliv
     export = Path(lendwright("show", "submission").strip(), "submission.csv")
     assert len(export.read_text().splitlines()) == 1 + warehouse.read("stg_application_test").count()
 
+    assert "importance_rank" in lendwright("explain")
+    lendwright("export", str(tmp_path / "published"))
+    assert (tmp_path / "published" / "submission_auc.csv").is_file()
+    assert "bucket_before" in lendwright("rescore", "--increment", "quiet month", "--tables", str(tmp_path))
+
     lendwright("score", "--thresholds", "1.5", "--labels", "Fine", "Never")
     assert {row.risk_bucket for row in warehouse.read("scores_test").collect()} == {"Fine"}
     assert "risk_segmentation" in lendwright("report")
@@ -47,14 +52,14 @@ def test_the_stages_one_by_one_from_files_to_a_database(spark, lendwright, deliv
 
 
 def test_a_finished_run_is_not_repeated(lendwright, deliveries):
-    command = ("run", *deliveries, "--run-id", "first", "--infer-types", *SMALL_FOREST)
+    command = ("run", *deliveries, "--run-id", "first", "--decimal-integers", *SMALL_FOREST)
     assert "staging, features, training" in lendwright(*command)
     assert "had finished" in lendwright(*command)
 
 
 def test_jobs_can_read_a_parquet_folder(lendwright, odd_folder, empty_folder, warehouse):
     assert "pd_distribution" in lendwright("report", "--scorecard", "--tables", odd_folder)
-    assert "inserted" in lendwright("update", "--rebuild", "--tables", odd_folder)
+    assert "71 columns" in lendwright("features", "--tables", odd_folder)
     assert "inserted" not in lendwright("update", "--increment", "quiet month", "--tables", empty_folder)
     lendwright("stream", "pos_loan_features", "--tables", odd_folder)
     assert_same_rows(warehouse.read("pos_loan_features"), run_sql(POS_LOAN_FEATURES, odd_folder))

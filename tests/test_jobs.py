@@ -1,21 +1,27 @@
 import dataclasses
+import shutil
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lendwright import schemas
 from lendwright.features.sql import NEW_FEATURE_TABLE
 from lendwright.model.forest import DEFAULT_MODEL, DefaultModel, ForestSettings
-from lendwright.plans import full_run, queries, scoring, training
+from lendwright.plans import full_run, queries, risk_drivers, scoring, training
+from lendwright.plans.export import EXPORTED_TABLES, export_outputs
 from lendwright.plans.feature_store import LABELLED_FEATURES, build_feature_table
 from lendwright.plans.full_run import FullRun
+from lendwright.plans.reporting import ReconciliationError
 from lendwright.sources.archive import Archive
 from lendwright.sources.sql import accepted_rows
 from lendwright.sources.submission import read_submission
 from lendwright.sources.tables import GivenTables, ParquetFolder
 from lendwright.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, pairwise_auc, rows_of, run_sql, write_folder
+from tests.odd_tables import odd_tables
+from tests.support import arrow_table, assert_same_rows, pairwise_auc, rows_of, run_sql, write_folder
 
 SMALL_FOREST = ForestSettings(trees=8, max_depth=4)
 
@@ -77,6 +83,58 @@ def test_new_applications_may_lack_columns_and_bring_others(spark, tables, train
     assert [(0 <= row.pd_default <= 1, row.expected_loss) for row in scores.collect()] == [(True, None)] * 21
 
 
+@pytest.mark.parametrize("source", ["warehouse", "folder"])
+def test_training_never_scores_a_new_applicant_on_stale_history(spark, warehouse, tmp_path, source):
+    def deliver(rows_by_table):
+        if source == "folder":
+            return ParquetFolder(spark, write_folder(tmp_path / "tables", rows_by_table))
+        for name, rows in rows_by_table.items():
+            warehouse.replace(name, spark.createDataFrame(arrow_table(name, rows)))
+        return warehouse
+
+    known = {name: odd_tables()[name] for name in (schemas.LABELLED_APPLICATIONS, schemas.BUREAU_LOANS)}
+    build_feature_table(deliver(known | {schemas.NEW_APPLICATIONS: [(500,)]}), warehouse)
+    tables = deliver(known | {schemas.NEW_APPLICATIONS: [(777,)], schemas.BUREAU_LOANS: [(1, 777), (2, 777)]})
+    scored = training.train_and_submit(tables, warehouse, SMALL_FOREST)
+    assert_same_rows(scored.where("dataset = 'test'").select("sk_id_curr", "bureau_num_loans"), [(777, 2)])
+    assert_same_rows(warehouse.read(scoring.NEW_SCORES), scoring.score_new_applicants(tables, warehouse))
+
+
+def test_the_stored_scores_are_explained_by_their_own_model_only(spark, trained, tmp_path):
+    for _ in range(2):
+        drivers = risk_drivers.refresh_risk_drivers(trained)
+    explained = drivers.groupBy("dataset", "risk_bucket", "applicants").agg(
+        F.max("base_pd") + F.sum("mean_contribution"), F.count("*"), F.sum("importance")
+    )
+    groups = scoring.stored_scores(trained).groupBy("dataset", "risk_bucket")
+    assert_same_rows(explained, groups.agg(F.count("*"), F.avg("pd_default"), F.lit(69), F.lit(1.0)))
+    assert trained.read(risk_drivers.MAIN_DRIVERS).select("dataset", "sk_id_curr").distinct().count() == 83
+
+    changed = Warehouse(spark, str(shutil.copytree(trained.root, tmp_path / "changed")))
+    changed.replace(scoring.NEW_SCORES, changed.read(scoring.NEW_SCORES).withColumn("pd_default", F.lit(0.123)))
+    with pytest.raises(ReconciliationError, match="62 of 83"):
+        risk_drivers.refresh_risk_drivers(changed)
+    assert changed.version_number(risk_drivers.CONTRIBUTIONS) == 2
+
+
+def test_exported_outputs_keep_their_names_and_survive_a_failed_export(spark, trained, tmp_path):
+    folder, outputs = tmp_path / "published", {name: trained.read(name) for name in EXPORTED_TABLES}
+    older = {name: rows.limit(2).drop("segment") for name, rows in outputs.items()}
+    export_outputs(GivenTables(spark, older), str(folder))
+    assert spark.table(LABELLED_FEATURES).count() == 2
+    export_outputs(trained, str(folder))
+    failing = outputs[scoring.LABELLED_SCORES].withColumn("pd_default", F.raise_error("stopped").cast("double"))
+    with pytest.raises(PySparkException, match="stopped"):
+        export_outputs(GivenTables(spark, older | {scoring.LABELLED_SCORES: failing}), str(folder))
+
+    assert {path.name for path in folder.glob("[!._]*")} == {*EXPORTED_TABLES, "submission_auc.csv"}
+    for name, rows in outputs.items():
+        assert_same_rows(pq.read_table(folder / name), rows)
+        assert_same_rows(spark.sql(f"SELECT * FROM {name}"), rows)
+    header, *lines = (folder / "submission_auc.csv").read_text().splitlines()
+    assert (header, len(lines)) == ("SK_ID_CURR,TARGET", 21)
+
+
 def test_the_standard_model_validates_well(spark, sample_folder):
     rows = queries.train_default_model(spark, sample_folder).collect()
     held_out = [row for row in rows if row.held_out]

@@ -1,4 +1,5 @@
 import math
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from tests.support import assert_matches_sql, assert_same_rows, physical_plan, q
         (jobs.portfolio_report_refresh, jobs_sql.REPORT_TOTALS),
         (jobs.scorecard_submission, jobs_sql.SCORECARD_SUBMISSION),
         (jobs.database_score_exchange, jobs_sql.SCORECARD_RISK),
+        (jobs.publish_named_outputs, jobs_sql.PUBLISHED_TOTALS),
         (jobs.published_feature_table, LABELLED_FEATURE_TABLE),
     ],
     ids=query_name,
@@ -47,6 +49,13 @@ def test_an_empty_portfolio_still_has_its_bins_and_features(spark, empty_folder)
     assert [row[1:] for row in correlations] == [(0, None, None, None, None)] * 53
 
 
+def test_risk_by_repayment_needs_no_point_of_sale_or_card_table(spark, odd_folder, tmp_path):
+    shutil.copytree(odd_folder, tmp_path / "fewer", ignore=shutil.ignore_patterns("stg_pos_*", "stg_credit_card_*"))
+    report = queries.risk_by_repayment_history(spark, str(tmp_path / "fewer"))
+    assert_same_rows(report, run_sql(sql.RISK_BY_REPAYMENT_HISTORY, odd_folder))
+    assert len(queries.risk_by_repayment_history(spark, odd_folder).inputFiles()) == 6
+
+
 def test_losses_can_be_grouped_by_any_columns(spark, odd_folder):
     grouped = reports.expected_loss_by_group(scorecard_portfolio(spark, odd_folder), by=["gender"])
     expected = run_sql(f"SELECT gender, count(*), sum(expected_loss) FROM ({sql.PORTFOLIO}) GROUP BY 1", odd_folder)
