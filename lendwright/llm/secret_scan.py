@@ -29,7 +29,7 @@ class Rule:
     """One kind of candidate: the leftmost, non-overlapping matches of ``lead`` followed by ``value``.
 
     Attributes:
-        value: The pattern of the secret itself, which is what a span covers. Neither pattern may capture.
+        value: The pattern of the secret itself. Neither pattern may capture.
         min_length: A match with a shorter value is dropped, though the text that it took is not searched again.
         needs_owner: Whether the pattern is so loose that a candidate counts only if it is found to be live.
     """
@@ -72,9 +72,10 @@ def find_secrets(
     belongs to its owner, and rows that repeat are one row. Other columns are ignored.
 
     Returns:
-        ``doc_id``, ``kind``, ``start`` and ``end`` (code points, end exclusive), ``secret_sha256``, ``n_repositories``,
-        ``n_owners`` and ``verdict``: 'example' from ``example_owners`` owners on, otherwise 'placeholder' if the value
-        does not look random, 'live' for one owner and 'shared' for a few. ``key`` and ``rule`` serve ``with_secrets``.
+        ``doc_id`` and ``kind``; the match's ``start`` and ``end`` and the secret's ``value_start``, in code points with
+        the end exclusive; ``secret_sha256``, ``n_repositories`` and ``n_owners``; and ``verdict``: 'example' from
+        ``example_owners`` owners on, otherwise 'placeholder' if the value does not look random, 'live' for one owner
+        and 'shared' for a few. ``key`` and ``rule`` serve ``with_secrets``.
     """
     holders = [F.struct(column(name).cast("string").alias("name")) for name in (owner, repository)]
     rows = docs.select(row_key().alias("key"), holders[0].alias("owner"), holders[1].alias("repository"), text())
@@ -92,9 +93,9 @@ def find_secrets(
         )
         judged = attach(candidates, [scratch.store(spread)], "secret_sha256").withColumn("verdict", verdict)
         findings = judged.where(~_of_rule([rule.needs_owner for rule in rules]) | (F.col("verdict") == LIVE))
-        described = ("start", "end", "secret_sha256", "n_repositories", "n_owners", "verdict", "key", "rule")
+        described = ("start", "end", "value_start", "secret_sha256", "n_repositories", "n_owners", "verdict")
         kind = _of_rule([rule.kind for rule in rules]).alias("kind")
-        return stored(findings.select("key.doc_id", kind, *described).distinct())
+        return stored(findings.select("key.doc_id", kind, *described, "key", "rule").distinct())
 
 
 def with_secrets(docs: DataFrame, findings: DataFrame, name: str = "secrets") -> DataFrame:
@@ -107,7 +108,8 @@ def with_secrets(docs: DataFrame, findings: DataFrame, name: str = "secrets") ->
 def redact_secrets(docs: DataFrame, findings: DataFrame, marker: str = "[SECRET]") -> DataFrame:
     """The documents with a marker in place of each live or shared secret. Overlapping findings share one marker."""
     name = unused_name(docs, "secrets")
-    marked = with_secrets(docs, findings.where(F.col("verdict").isin(LIVE, SHARED)), name)
+    values = findings.where(F.col("verdict").isin(LIVE, SHARED)).withColumn("start", F.col("value_start"))
+    marked = with_secrets(docs, values, name)
 
     def extend(spans: Column, found: Column) -> Column:
         last = F.try_element_at(spans, F.lit(-1))
@@ -131,15 +133,14 @@ def _candidates(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         *source,
         "rule",
         "turn",
-        (F.length("match.gap") + F.length("match.whole")).alias("advance"),
-        F.length(value).alias("length"),
+        *(F.length(f"match.{part}").alias(part) for part in ("gap", "whole", "value")),
         F.sha2(value, 256).alias("secret_sha256"),
         _looks_random(value).alias("looks_random"),
     ).distinct()
-    end = F.sum("advance").over(Window.partitionBy(*source, "rule").orderBy("turn")).cast("int")
-    placed = measured.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
-    is_long_enough = F.col("length") >= _of_rule([rule.min_length for rule in rules])
-    return placed.where(is_long_enough).drop("turn", "advance", "length")
+    end = F.sum(F.col("gap") + F.col("whole")).over(Window.partitionBy(*source, "rule").orderBy("turn")).cast("int")
+    placed = measured.withColumns({"start": end - F.col("whole"), "value_start": end - F.col("value"), "end": end})
+    is_long_enough = F.col("value") >= _of_rule([rule.min_length for rule in rules])
+    return placed.where(is_long_enough).drop("turn", "gap", "whole", "value")
 
 
 def _matches(rule: Rule) -> Column:

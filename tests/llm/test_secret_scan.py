@@ -28,7 +28,7 @@ def assert_has_the_base_spans(report, folder):
     assert len(found) == len(report)
     for doc in read_rows(folder, "documents"):
         spans = [
-            (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, (pattern, least)) in enumerate(BASE.items())
             for match in re.finditer(pattern, doc["text"] or "")
             if len(match[1]) >= least
