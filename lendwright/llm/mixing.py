@@ -10,21 +10,21 @@ Cells, targets and multipliers all stay in tables, so there may be any number of
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwright.functions.scalar import column
+from lendwright.functions.scalar import column, indicator
 from lendwright.llm.bloom import Store
 from lendwright.llm.columns import doc_id, unused_name
-from lendwright.operators.joins import attach
+from lendwright.operators.joins import look_up
 from lendwright.operators.ranking import running_totals
-from lendwright.operators.sizing import is_small
 from lendwright.scratch import Scratch, stored
 
 MAX_EPOCHS = 3
 SOURCE_WEIGHTS = (5, 2, 1)
 
 _TOLERANCE = 1e-6
+_FILLER_CANDIDATES = 64
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS) -> DataFrame:
@@ -38,7 +38,7 @@ def with_targets(rows: DataFrame, targets: DataFrame, by: str) -> DataFrame:
     """Add or replace the ``target`` of each row's value of ``by``, and as ``<by>_size`` that value's size."""
     key, size = unused_name(rows, "mix_value"), f"{by}_size"
     lookup = targets.select(_value(column(by)).alias(key), F.col("size").alias(size), "target")
-    return _joined(rows.drop(size, "target").withColumn(key, _value(column(by))), lookup, key).drop(key)
+    return look_up(rows.drop(size, "target").withColumn(key, _value(column(by))), lookup, key).drop(key)
 
 
 def repeating_weights(sizes: DataFrame, by: str, weights: Sequence[float]) -> DataFrame:
@@ -73,8 +73,8 @@ class Mix:
 
     Attributes:
         by: The columns that targets were set on.
-        cells: For each combination of their values its ``rate``, and the ``cutoff`` up to which a document's draw
-            earns it one copy more than the whole part of the rate.
+        cells: For each combination of their values its ``rate``. A document whose draw is below the ``cutoff``, or
+            one of the few ``fillers``, gets one copy more than the whole part of the rate.
         seed: Decides the draws.
         largest_miss: The largest relative distance between a target and what the rates take. It is above about a
             millionth only if the targets contradict each other or the cap.
@@ -106,17 +106,18 @@ class Mix:
             cells = drawn.groupBy("cell").agg(F.sum("size").alias("size")).withColumn("tilt", F.lit(0.0))
             for margin, name in enumerate(by):
                 wanted = targets[name].select(_value(column(name)), "target").toDF("value", f"target_{margin}")
-                cells = scratch.store(_joined(_by_margin(cells, margin), wanted, "value").drop("value"))
+                cells = scratch.store(look_up(_by_margin(cells, margin), wanted, "value").drop("value"))
             cells, miss = _solve_dual(cells, len(by), max_epochs, max_iterations, scratch.store)
             rates = scratch.store(cells.select("cell", _rate(max_epochs).alias("rate")))
-            return cls(by, stored(_with_cutoffs(drawn, rates)), seed, miss)
+            return cls(by, stored(_rounded(drawn, rates)), seed, miss)
 
     def with_copies(self, docs: DataFrame, size: Column, name: str = "copies") -> DataFrame:
         """Add or replace the column ``name``: how often the mix takes each document, and 0 if it has no tokens."""
         tokens, cell, rounding = (unused_name(docs, wanted) for wanted in ("mix_size", "mix_cell", "mix_rounding"))
-        cells = self.cells.select(F.col("cell").alias(cell), F.struct("rate", "cutoff").alias(rounding))
-        rows = _joined(docs.withColumns({tokens: size, cell: _cell(self.by)}), cells, cell)
-        one_more = F.when(_draw(F.col(tokens), self.seed) <= F.col(rounding)["cutoff"], 1).otherwise(0)
+        cells = self.cells.select(F.col("cell").alias(cell), F.struct("rate", "cutoff", "fillers").alias(rounding))
+        rows = look_up(docs.withColumns({tokens: size, cell: _cell(self.by)}), cells, cell)
+        draw = _draw(F.col(tokens), self.seed)
+        one_more = indicator((draw < F.col(rounding)["cutoff"]) | F.array_contains(F.col(rounding)["fillers"], draw))
         copies = F.when(F.col(tokens) > 0, F.floor(F.col(rounding)["rate"]) + one_more)
         return rows.withColumn(name, F.coalesce(copies, F.lit(0))).drop(tokens, cell, rounding)
 
@@ -142,7 +143,7 @@ def _solve_dual(
         settled = settled + 1 if longest < _TOLERANCE else 0
         if settled == margins:
             break
-        moved = _joined(_by_margin(cells, margin), steps, "value").withColumn("tilt", F.col("tilt") + F.col("step"))
+        moved = look_up(_by_margin(cells, margin), steps, "value").withColumn("tilt", F.col("tilt") + F.col("step"))
         cells = store(moved.select(cells.columns))
     return cells, max(misses)
 
@@ -170,21 +171,36 @@ def _newton_steps(cells: DataFrame, target: Column, max_epochs: int) -> DataFram
     return totals.select("value", F.coalesce(step, F.lit(0.0)).alias("step"), miss.alias("miss"))
 
 
-def _with_cutoffs(drawn: DataFrame, rates: DataFrame) -> DataFrame:
-    """Give the extra copy to a cell's documents in the order of their draws, while that brings it nearer its rate."""
+def _rounded(drawn: DataFrame, rates: DataFrame) -> DataFrame:
+    """Give the extra copy to a cell's documents in the order of their draws, for as long as they fit whole.
+
+    What is then left to its rate is filled from the next few documents.
+    """
     draws = drawn.where("size > 0").groupBy("cell", "draw").agg(F.sum("size").alias("size"))
-    ordered = _joined(running_totals(draws, ["draw"], ["size"], by=["cell"]), rates, "cell")
+    ordered = look_up(running_totals(draws, ["draw"], ["size"], by=["cell"]), rates, "cell")
     extra_tokens = (F.col("rate") - F.floor("rate")) * F.col("size_overall")
-    earns_copy = F.col("size_so_far") - F.col("size") / 2 <= extra_tokens
-    return ordered.groupBy("cell", "rate").agg(F.max(F.when(earns_copy, F.col("draw"))).alias("cutoff"))
+    beyond = ordered.withColumn("gap", extra_tokens - F.col("size_so_far") + F.col("size")).where("size > gap")
+    # Spark applies a limit on a rank within each partition first, so a large cell is never gathered.
+    nearest = beyond.withColumn("rank", F.row_number().over(Window.partitionBy("cell").orderBy("draw")))
+    summary = nearest.where(F.col("rank") <= _FILLER_CANDIDATES).groupBy("cell", "rate").agg(
+        F.min("draw").alias("cutoff"),
+        F.max("gap").alias("gap"),
+        F.sort_array(F.collect_list(F.struct("draw", "size"))).alias("candidates"),
+    )
+    nothing_yet = F.struct("gap", F.array().cast("array<long>").alias("draws"))
+    filled = _fill_gap(_fill_gap(nothing_yet, slack=1), slack=2)
+    return summary.select("cell", "rate", "cutoff", filled["draws"].alias("fillers"))
+
+
+def _fill_gap(so_far: Column, slack: int) -> Column:
+    """Take each candidate of up to ``slack`` times the remaining gap. Up to twice the gap, it brings the sum nearer."""
 
+    def consider(state: Column, candidate: Column) -> Column:
+        helps = (candidate["size"] <= slack * state["gap"]) & ~F.array_contains(state["draws"], candidate["draw"])
+        gap, draws = state["gap"] - candidate["size"], F.array_append(state["draws"], candidate["draw"])
+        return F.when(helps, F.struct(gap.alias("gap"), draws.alias("draws"))).otherwise(state)
 
-def _joined(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """A lookup that is known to be small is broadcast. Any other is joined with the hot keys salted."""
-    if not is_small(lookup):
-        return attach(rows, [lookup], key)
-    added = [name for name in lookup.columns if name != key]
-    return rows.join(F.broadcast(lookup), key, "left").select(*map(column, [*rows.columns, *added]))
+    return F.aggregate("candidates", so_far, consider)
 
 
 def _rate(max_epochs: int) -> Column:

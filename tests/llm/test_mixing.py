@@ -38,8 +38,11 @@ def assert_is_the_mix(report, folder):
     assert all(abs(taken[source] - targets[source]) <= max(own) / 2 + 1 for source, own in by_source.items())
 
 
-def test_each_source_comes_within_half_a_document_of_its_target(spark, sample_folder):
-    assert_is_the_mix(queries.source_mix(spark, sample_folder).collect(), sample_folder)
+def test_even_sources_of_fifty_documents_come_within_two_percent_of_their_targets(spark, sample_folder):
+    report = queries.source_mix(spark, sample_folder)
+    assert_is_the_mix(report.collect(), sample_folder)
+    for _, target, taken in report.groupBy("source", "target").sum("taken").collect():
+        assert taken == pytest.approx(target, rel=0.02)
 
 
 def test_full_sources_pass_their_excess_on_and_a_rerun_agrees(spark, tmp_path, request):
