@@ -49,7 +49,7 @@ class Training:
     sample_characters: int = 16_000_000
     max_ngrams: int = 2_000_000
     false_rejection_rate: float = 0.01
-    min_margin_bits: float = 1.5
+    min_margin_bits: float = 1.0
 
 
 @dataclass(frozen=True)
