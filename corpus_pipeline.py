@@ -5,6 +5,8 @@ Parquet and read again, so a lost executor costs part of one stage at most. Colu
 their names, and an empty table stays empty. The operators say how they treat NULLs, ties and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from lendwright.llm.language_id import LanguageIdentifier
 from lendwright.llm.mixing import Mix, source_targets
 from lendwright.llm.near_dedup import drop_near_duplicates
 from lendwright.scratch import Scratch, stored
+from lendwright.session import build_session
 from lendwright.sources.tables import ParquetFolder
 
 
@@ -66,8 +69,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix that the stages make of a folder's ``documents``."""
     docs = ParquetFolder(spark, sf_dir).read("documents")
-    *earlier, (_, last) = STAGES
+    *earlier, last_filter, mix = (stage for _, stage in STAGES)
     with Scratch(spark) as scratch:
-        for _, stage in earlier:
+        for stage in earlier:
             docs = scratch.store(stage(spark, docs, sf_dir))
-        return stored(last(spark, docs, sf_dir))
+        cleaned = stored(last_filter(spark, docs, sf_dir))
+    return mix(spark, cleaned, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("tables", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
