@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendwright.features.master import features_of, features_of_everyone
 from lendwright.quality import divergence, keys, profiles
 from lendwright.schemas import LABELLED_APPLICATIONS, NEW_APPLICATIONS
-from lendwright.scratch import stored
+from lendwright.scratch import Scratch, stored
 from lendwright.sources.folders import open_tables, read_tables
 
 
@@ -36,9 +36,12 @@ def scoring_input_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each model input of the new applicants has moved away from that of the labelled ones."""
-    return divergence.feature_drift(stored(features_of_everyone(open_tables(spark, folder))))
+    with Scratch(spark) as scratch:
+        return stored(divergence.feature_drift(scratch.store(features_of_everyone(open_tables(spark, folder)))))
 
 
 def feature_information_value(spark: SparkSession, folder: str) -> DataFrame:
     """How well each model input tells defaults from the rest on its own, before any model is trained."""
-    return divergence.information_value(stored(features_of(open_tables(spark, folder), LABELLED_APPLICATIONS)))
+    with Scratch(spark) as scratch:
+        features = scratch.store(features_of(open_tables(spark, folder), LABELLED_APPLICATIONS))
+        return stored(divergence.information_value(features))
