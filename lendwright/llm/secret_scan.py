@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from lendwright.functions.scalar import column
 from lendwright.llm.columns import replace_spans, row_key, text, unused_name
-from lendwright.llm.joins import join_sparse
-from lendwright.operators.joins import attach
+from lendwright.llm.joins import join_sparse, with_group_totals
 from lendwright.scratch import Scratch, stored
 
 LIVE, SHARED, EXAMPLE, PLACEHOLDER = "live", "shared", "example", "placeholder"
@@ -79,23 +78,19 @@ def find_secrets(
     """
     holders = [F.struct(column(name).cast("string").alias("name")) for name in (owner, repository)]
     rows = docs.select(row_key().alias("key"), holders[0].alias("owner"), holders[1].alias("repository"), text())
+    spread = {"n_repositories": F.count_distinct("owner", "repository"), "n_owners": F.count_distinct("owner")}
+    verdict = (
+        F.when(F.col("n_owners") >= example_owners, EXAMPLE)
+        .when(~F.col("looks_random"), PLACEHOLDER)
+        .when(F.col("n_owners") == 1, LIVE)
+        .otherwise(SHARED)
+    )
+    kind, needs_owner = _of_rule([rule.kind for rule in rules]), _of_rule([rule.needs_owner for rule in rules])
+    described = ("start", "end", "value_start", "secret_sha256", *spread, verdict.alias("verdict"), "key", "rule")
     with Scratch(docs.sparkSession) as scratch:
-        candidates = scratch.store(_candidates(rows, rules))
-        repositories = candidates.select("secret_sha256", "owner", "repository").distinct()
-        by_owner = repositories.groupBy("secret_sha256", "owner").count()
-        holder_counts = F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners")
-        spread = by_owner.groupBy("secret_sha256").agg(*holder_counts)
-        verdict = (
-            F.when(F.col("n_owners") >= example_owners, EXAMPLE)
-            .when(~F.col("looks_random"), PLACEHOLDER)
-            .when(F.col("n_owners") == 1, LIVE)
-            .otherwise(SHARED)
-        )
-        judged = attach(candidates, [scratch.store(spread)], "secret_sha256").withColumn("verdict", verdict)
-        findings = judged.where(~_of_rule([rule.needs_owner for rule in rules]) | (F.col("verdict") == LIVE))
-        described = ("start", "end", "value_start", "secret_sha256", "n_repositories", "n_owners", "verdict")
-        kind = _of_rule([rule.kind for rule in rules]).alias("kind")
-        return stored(findings.select("key.doc_id", kind, *described, "key", "rule").distinct())
+        counted = with_group_totals(scratch.store(_candidates(rows, rules)), ["secret_sha256"], "key", **spread)
+        findings = counted.where(~needs_owner | (verdict == LIVE))
+        return stored(findings.select("key.doc_id", kind.alias("kind"), *described).distinct())
 
 
 def with_secrets(docs: DataFrame, findings: DataFrame, name: str = "secrets") -> DataFrame:
