@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendwright.functions.aggregates import total
 from lendwright.functions.scalar import column, indicator
 from lendwright.llm.bloom import Store
 from lendwright.llm.columns import doc_id, unused_name
@@ -54,17 +55,18 @@ def capped_targets(sizes: DataFrame, by: str, share: float = 1.0, max_epochs: in
     The targets divide ``share`` of all sizes by weight. None exceeds ``max_epochs`` times its size: the excess is
     divided among the others. A weight that is NULL or not positive gets nothing.
 
-    In the order in which values fill up, suppose that all before some value are full and the rest are not. Each such
-    guess gives tokens per unit of weight, a wrong guess gives too few, and so the largest is the true one.
+    The total is concave and piecewise linear in the tokens per unit of weight, so Newton steps from below reach that
+    level exactly, after a few sums over the table.
     """
-    weighted = sizes.where("weight > 0").withColumn("cap", F.col("size") * max_epochs)
-    budget = share * (sizes.agg(F.sum("size")).first()[0] or 0)
-    ordered = running_totals(weighted, [F.col("cap") / F.col("weight"), column(by)], ["cap", "weight"])
-    left_over = budget - (F.col("cap_so_far") - F.col("cap"))
-    weight_left = F.col("weight_overall") - F.col("weight_so_far") + F.col("weight")
-    level = ordered.agg(F.max(left_over / weight_left)).first()[0] or 0.0
-    wanted = F.greatest(F.col("weight") * level, F.lit(0.0))
-    return sizes.withColumn("target", F.least(F.col("size") * float(max_epochs), wanted))
+    cap, weight = F.col("size") * float(max_epochs), F.greatest("weight", F.lit(0.0))
+    level = 0.0
+    while True:
+        is_full = weight * level > cap
+        left_over = share * F.sum("size") - total(F.when(is_full, cap))
+        (higher,) = sizes.agg(F.try_divide(left_over, F.sum(F.when(~is_full, weight)))).first()
+        if higher is None or higher <= level:
+            return sizes.withColumn("target", F.least(cap, weight * level))
+        level = higher
 
 
 @dataclass(frozen=True)
@@ -151,7 +153,8 @@ def _solve_dual(
 def _newton_steps(cells: DataFrame, target: Column, max_epochs: int) -> DataFrame:
     """The gradient is what is taken less the target, and the curvature what is taken below the cap.
 
-    A step up is damped to its logarithm and a step down to one, which keeps the exponential from overshooting.
+    The step is scaled to log(1 + step), where the dual is least along it unless a rate meets or leaves the cap. If the
+    capped rates alone exceed the target, it is damped to -1.
     """
     taken = F.col("size") * _rate(max_epochs)
     totals = cells.groupBy("value").agg(
@@ -165,8 +168,8 @@ def _newton_steps(cells: DataFrame, target: Column, max_epochs: int) -> DataFram
     step = (
         F.when(miss < _TOLERANCE, 0.0)
         .when(F.col("target") <= 0, float("-inf"))
-        .when(gradient > 0, F.greatest(newton, F.lit(-1.0)))
-        .otherwise(F.log1p(newton))
+        .when(newton > -1, F.log1p(newton))
+        .when(gradient > 0, -1.0)
     )
     return totals.select("value", F.coalesce(step, F.lit(0.0)).alias("step"), miss.alias("miss"))
 
