@@ -72,9 +72,9 @@ def ship_library(spark: SparkSession) -> None:
                 pending.extend((f"{name}/{child.name}", child) for child in entry.iterdir())
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    path = f"{scratch_folder(spark)}.zip"
-    SharedPath(spark, path).create_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    file = SharedPath(spark, f"{scratch_folder(spark)}.zip")
+    file.create_bytes(content.getvalue())
+    spark.sparkContext.addPyFile(file.uri())
 
 
 @cache

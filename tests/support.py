@@ -32,8 +32,8 @@ def write_folder(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a DuckDB query over the tables of a Parquet folder."""
     with duckdb.connect() as connection:
-        for table in TABLE_COLUMNS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(sql).to_arrow_table()
 
 
