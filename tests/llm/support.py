@@ -5,8 +5,6 @@ import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,12 +69,6 @@ def read_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
-def run_sql(sql: str, folder: str, table: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        return connection.sql(sql).to_arrow_table()
-
-
 def components_of(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     """The smallest node that each node reaches."""
     parent = {node: node for node in nodes}

@@ -1,26 +1,19 @@
 from lendwright.llm import queries, sql
 from lendwright.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
-from tests.llm.support import (
-    ODD_TEXTS,
-    assert_clashing_columns_kept,
-    corpus,
-    run_sql,
-    with_clashing_columns,
-    write_tables,
-)
-from tests.support import assert_same_rows, physical_plan
+from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, corpus, with_clashing_columns, write_tables
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 
 def test_the_report_matches_sql(spark, sample_folder):
     report = queries.exact_duplicates(spark, sample_folder)
-    assert_same_rows(report, run_sql(sql.EXACT_DUPLICATES, sample_folder, "documents"))
+    assert_same_rows(report, run_sql(sql.EXACT_DUPLICATES, sample_folder))
     assert not any(word in physical_plan(report) for word in ("Python", "Arrow", "Pandas"))
 
 
 def test_odd_texts_and_a_hot_group_match_sql(spark, tmp_path, as_if_large):
     texts = [*ODD_TEXTS, " ", "one  ", "one \n", *["same"] * 300, *ODD_TEXTS]
     folder = write_tables(tmp_path, documents=with_clashing_columns(corpus(spark, enumerate(texts, -5))))
-    assert_same_rows(queries.exact_duplicates(spark, folder), run_sql(sql.EXACT_DUPLICATES, folder, "documents"))
+    assert_same_rows(queries.exact_duplicates(spark, folder), run_sql(sql.EXACT_DUPLICATES, folder))
 
 
 def test_dropping_keeps_one_whole_row_of_each_text(spark):

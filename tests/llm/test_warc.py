@@ -8,8 +8,8 @@ import zstandard
 from lendwright.llm import queries, sql, warc
 from lendwright.llm.warc import read_warc, write_warc
 from lendwright.llm.warc_format import read_archive, serialise, start_archive
-from tests.llm.support import ODD_TEXTS, corpus, prose, run_sql, with_clashing_columns, write_tables
-from tests.support import assert_same_rows
+from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing_columns, write_tables
+from tests.support import assert_same_rows, run_sql
 
 # The pages and the damage to the archives are made up for the tests.
 PAGES = "page_id long, url string, html string"
@@ -22,14 +22,14 @@ def read_all(*frames, **limits):
 
 
 def test_the_report_matches_sql(spark, sample_folder):
-    assert_same_rows(queries.archived_pages(spark, sample_folder), run_sql(sql.ARCHIVED_PAGES, sample_folder, "pages"))
+    assert_same_rows(queries.archived_pages(spark, sample_folder), run_sql(sql.ARCHIVED_PAGES, sample_folder))
 
 
 def test_odd_and_hot_payloads_match_sql(spark, tmp_path, as_if_large):
     payloads = [*ODD_TEXTS, "é" * 50, "a" * 99, "WARC/1.1\r\n\r\n" * 20] * 2 + ["hot" * 40] * 200
     rows = [(-page_id, None if page_id % 2 else "a\r\nWARC-Type: x", html) for page_id, html in enumerate(payloads)]
     folder = write_tables(tmp_path, pages=with_clashing_columns(corpus(spark, rows, PAGES)))
-    assert_same_rows(queries.archived_pages(spark, folder), run_sql(sql.ARCHIVED_PAGES, folder, "pages"))
+    assert_same_rows(queries.archived_pages(spark, folder), run_sql(sql.ARCHIVED_PAGES, folder))
 
 
 def test_pages_come_back_from_loaded_and_from_streamed_archives(spark, tmp_path, monkeypatch):
