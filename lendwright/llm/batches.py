@@ -50,6 +50,17 @@ def lists(values: Any, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
+def take_up_to(items: Iterator, limit: int, size_of: Callable[[Any], int]) -> list:
+    """The next items of an iterator, until their sizes add up to the limit."""
+    taken = []
+    for item in items:
+        taken.append(item)
+        limit -= size_of(item)
+        if limit <= 0:
+            break
+    return taken
+
+
 def row_slices(batches: Batches, size: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``size``, for work that makes Python objects of them."""
     return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))

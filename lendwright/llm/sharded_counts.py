@@ -15,11 +15,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lendwright.llm.arrays import run_offsets, tally
-from lendwright.llm.batches import Batches, Columns, arrow_schema, map_batches, text_slices, to_batch
+from lendwright.llm.batches import Batches, Columns, arrow_schema, map_batches, take_up_to, text_slices, to_batch
 from lendwright.llm.columns import ids_and_texts, text
 from lendwright.operators.frames import union_all
 from lendwright.scratch import stored
@@ -28,6 +28,8 @@ CHUNK_BYTES = 16 << 20
 _TEXT_BYTES_PER_SHARD = 64 << 20
 _FEWEST_SHARDS, _MOST_SHARDS = 32, 8192
 _TALLY_KEYS = 1 << 21
+_QUESTION_BYTES = 1 << 18
+_CELL = "model int, shard int, chunk long, keys binary, values binary"
 
 
 class Events(Protocol):
@@ -60,8 +62,8 @@ class ShardedCounts:
         shards = min(max(_total_bytes(texts) // _TEXT_BYTES_PER_SHARD, _FEWEST_SHARDS), _MOST_SHARDS)
 
         def count(batches: Batches) -> Iterator[Columns]:
-            portions = (keys for rows in text_slices(batches) for keys, _ in events.of(rows["text"]))
-            for keys, counts in _merged((np.unique(keys, return_counts=True) for keys in portions), _TALLY_KEYS):
+            tallies = (np.unique(keys, return_counts=True) for keys in _keys(batches, events))
+            for keys, counts in _merged(tallies, _TALLY_KEYS):
                 cells = _by_shard(events.family(keys), shards)
                 yield {
                     "shard": list(cells),
@@ -104,51 +106,70 @@ def score_documents(docs: DataFrame, models: Sequence[LanguageModel]) -> DataFra
     texts = ids_and_texts(docs)
     chunks = max(math.ceil(_total_bytes(texts) / CHUNK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
     chunked = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks))).groupBy("chunk")
-    layouts, scorers = [(model.counts.events, model.counts.shards) for model in models], [m.scorer for m in models]
-    cell_schema = "model int, shard int, chunk long, keys binary, values binary"
-    result_schema = ", ".join(["doc_id long", *(scorer.schema for scorer in scorers)])
-    cell_fields, result_fields = arrow_schema(cell_schema), arrow_schema(result_schema)
+    return _added_up(chunked, _answers(_questions(chunked, models), models), models)
+
+
+def _questions(chunked: GroupedData, models: Sequence[LanguageModel]) -> DataFrame:
+    """One cell per chunk, model and shard, with the chunk's distinct events that fall to that shard."""
+    layouts, fields = [(model.counts.events, model.counts.shards) for model in models], arrow_schema(_CELL)
 
     def ask(rows: pa.Table) -> pa.Table:
         cells, chunk = [], rows["chunk"][0].as_py()
         for model, (events, shards) in enumerate(layouts):
-            portions = (keys for piece in text_slices(rows.to_batches()) for keys, _ in events.of(piece["text"]))
-            keys = np.sort(pd.unique(np.concatenate([pd.unique(keys) for keys in portions])))
+            keys = np.sort(pd.unique(np.concatenate([pd.unique(keys) for keys in _keys(rows.to_batches(), events)])))
             for shard, cell in _by_shard(events.family(keys), shards).items():
                 cells.append({"model": model, "shard": shard, "chunk": chunk, "keys": _pack(keys[cell])})
-        return pa.Table.from_pylist(cells, cell_fields)
+        return pa.Table.from_pylist(cells, fields)
+
+    return chunked.applyInArrow(ask, _CELL)
+
+
+def _answers(questions: DataFrame, models: Sequence[LanguageModel]) -> DataFrame:
+    """The same cells with their ``values``. A task holds one shard at a time, and the questions stream past it."""
+    scorers, fields = [model.scorer for model in models], arrow_schema(_CELL)
 
     def answer(batches: Batches) -> Iterator[Columns]:
         for (model, _), cells in groupby(_records(batches), itemgetter("model", "shard")):
             evaluate = scorers[model].evaluator(np.empty(0, np.uint64), np.empty(0, np.int64))
-            for cell in cells:
-                if cell["chunk"] is None:
-                    evaluate = scorers[model].evaluator(*_keys_and_counts(cell))
-                else:
-                    values = evaluate(_unpack(cell["keys"], np.uint64))
-                    yield {name: [value] for name, value in (cell | {"values": _pack(values)}).items()}
-
-    def add_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        cells = answers.to_pylist()
-        lookups = [_lookup([cell for cell in cells if cell["model"] == model]) for model in range(len(scorers))]
-        results = []
-        for piece in text_slices(rows.to_batches()):
-            columns = {"doc_id": piece["doc_id"]}
-            for (events, _), scorer, value_of in zip(layouts, scorers, lookups):
-                for keys, offsets in events.of(piece["text"]):
-                    for name, total in scorer.totals(value_of(keys), offsets).items():
-                        columns[name] = columns.get(name, 0) + total
-            results.append(to_batch(columns, result_fields))
-        return pa.Table.from_batches(results, result_fields)
+            while asked := take_up_to(cells, _QUESTION_BYTES, lambda cell: len(cell["keys"])):
+                if asked[0]["chunk"] is None:
+                    evaluate = scorers[model].evaluator(*_keys_and_counts(asked.pop(0)))
+                if keys := [_unpack(cell["keys"], np.uint64) for cell in asked]:
+                    values = np.split(evaluate(np.concatenate(keys)), np.cumsum([len(own) for own in keys]))
+                    answered = [cell | {"values": _pack(own)} for cell, own in zip(asked, values)]
+                    yield pa.RecordBatch.from_pylist(answered, fields)
 
     # A shard's counts have no chunk, so they sort ahead of the questions that are put to them.
     shards = [
         model.counts.table.selectExpr(f"{number} AS model", "shard", "CAST(NULL AS long) AS chunk", "keys", "values")
         for number, model in enumerate(models)
     ]
-    cells = union_all([chunked.applyInArrow(ask, cell_schema), *shards]).repartition("model", "shard")
-    answers = map_batches(cells.sortWithinPartitions("model", "shard", "chunk"), answer, cell_schema)
-    return chunked.cogroup(answers.groupBy("chunk")).applyInArrow(add_up, result_schema)
+    cells = union_all([questions, *shards]).repartition("model", "shard")
+    return map_batches(cells.sortWithinPartitions("model", "shard", "chunk"), answer, _CELL)
+
+
+def _added_up(chunked: GroupedData, answers: DataFrame, models: Sequence[LanguageModel]) -> DataFrame:
+    readers = [(model.counts.events, model.scorer) for model in models]
+    schema = ", ".join(["doc_id long", *(model.scorer.schema for model in models)])
+    fields = arrow_schema(schema)
+
+    def add_up(rows: pa.Table, answered: pa.Table) -> pa.Table:
+        cells, results = answered.to_pylist(), []
+        lookups = [_lookup([cell for cell in cells if cell["model"] == model]) for model in range(len(readers))]
+        for piece in text_slices(rows.to_batches()):
+            columns = {"doc_id": piece["doc_id"]}
+            for (events, scorer), value_of in zip(readers, lookups):
+                for keys, offsets in events.of(piece["text"]):
+                    for name, total in scorer.totals(value_of(keys), offsets).items():
+                        columns[name] = columns.get(name, 0) + total
+            results.append(to_batch(columns, fields))
+        return pa.Table.from_batches(results, fields)
+
+    return chunked.cogroup(answers.groupBy("chunk")).applyInArrow(add_up, schema)
+
+
+def _keys(batches: Batches, events: Events) -> Iterator[np.ndarray]:
+    return (keys for rows in text_slices(batches) for keys, _ in events.of(rows["text"]))
 
 
 def _total_bytes(texts: DataFrame) -> int:

@@ -2,7 +2,7 @@
 
 import io
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from datetime import datetime, timezone
 from itertools import chain
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwright.llm import warc_format
-from lendwright.llm.batches import Batches, Columns, arrow_schema, map_batches, row_slices
+from lendwright.llm.batches import Batches, Columns, arrow_schema, map_batches, row_slices, take_up_to
 from lendwright.llm.joins import in_chosen_groups, join_sparse
 from lendwright.scratch import Scratch
 from lendwright.session import concurrently
@@ -99,7 +99,7 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = warc_forma
 
     def work(batches: Batches) -> Iterator[Columns]:
         rows = (row for batch in batches for file in zip(batch["path"], batch["content"]) for row in rows_of(*file))
-        while piece := _take(rows, _BATCH_BYTES, lambda row: 1024 + len(row["payload"] or b"")):
+        while piece := take_up_to(rows, _BATCH_BYTES, lambda row: 1024 + len(row["payload"] or b"")):
             yield pa.RecordBatch.from_pylist(piece, fields)
 
     return map_batches(loaded.unionByName(streamed, allowMissingColumns=True), work, _RECORDS)
@@ -130,24 +130,13 @@ def _page_record(page: dict, captured: datetime) -> bytes:
 
 def _archives(records: Iterator[bytes], archive_bytes: int, level: int) -> Iterator[bytes]:
     """Whole archives. Each ends by opening a skippable frame for the line end that the text writer will add."""
-    samples = _take(records, _SAMPLE_BYTES, len)
+    samples = take_up_to(records, _SAMPLE_BYTES, len)
     dictionary_frame, compressor = warc_format.start_archive(samples, level)
     frames = map(compressor.compress, chain(samples, records))
-    while filled := _take(frames, archive_bytes, len):
+    while filled := take_up_to(frames, archive_bytes, len):
         yield b"".join([dictionary_frame, *filled, warc_format.skippable_frame_head(1)])
 
 
-def _take(items: Iterator, limit: int, size_of: Callable[..., int]) -> list:
-    """The next items of an iterator, until their sizes add up to the limit."""
-    taken = []
-    for item in items:
-        taken.append(item)
-        limit -= size_of(item)
-        if limit <= 0:
-            break
-    return taken
-
-
 def _open(uri: str) -> io.BufferedReader:
     system, path = FileSystem.from_uri(uri)
     return io.BufferedReader(system.open_input_file(path), _BATCH_BYTES)
