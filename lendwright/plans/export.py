@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lendwright.functions.scalar import quoted
 from lendwright.plans.feature_store import LABELLED_FEATURES
@@ -18,20 +18,23 @@ SUBMISSION_FILE = "submission_auc.csv"
 REPLACED = "_replaced"
 
 
-def export_outputs(outputs: Tables, folder: str, database: str | None = None) -> None:
+def export_outputs(
+    outputs: Tables, folder: str, database: str | None = None, submitted: DataFrame | None = None
+) -> None:
     """Publish the feature table, both score tables and the submission of any run.
 
     Each table becomes the Parquet folder ``<folder>/<name>``, and a view of that name in ``database``, by default the
-    session's current one. The submission becomes the one file ``<folder>/submission_auc.csv``. All four are written
-    before any takes its place, so a failed write changes nothing. What they replace is kept under ``_replaced``.
+    session's current one. The ``submitted`` scores, by default ``scores_test``, become the one file
+    ``<folder>/submission_auc.csv``. All four are written before any takes its place, so a failed write changes
+    nothing. What they replace is kept under ``_replaced``.
     """
-    spark = outputs.spark
+    spark, submitted = outputs.spark, outputs.read(NEW_SCORES) if submitted is None else submitted
     draft = OwnFolder(spark, folder, "_draft")
 
     def write(name: str) -> SharedPath:
         path = SharedPath(spark, f"{draft.path}/{name}")
         if name == SUBMISSION_FILE:
-            write_submission_parts(outputs.read(NEW_SCORES), path.path, single_part=True)
+            write_submission_parts(submitted, path.path, single_part=True)
             return path.only_part()
         outputs.read(name).write.parquet(path.path)
         return path

@@ -143,9 +143,8 @@ def files_to_scores_run(spark: SparkSession, folder: str, settings: ForestSettin
 
 def scorecard_submission(spark: SparkSession, folder: str, single_file: bool = False) -> DataFrame:
     """Export the scorecard's PD of every new applicant as a submission, and read the export back."""
-    applications, scorecard = read_tables(spark, folder, NEW_APPLICATIONS, SCORECARD)
     warehouse = Warehouse.scratch(spark)
-    write_submission(with_scores(applications, scorecard_scores(scorecard), "left"), warehouse, single_file)
+    write_submission(_every_new_applicant_rated(spark, folder), warehouse, single_file)
     return read_submission(warehouse)
 
 
@@ -183,7 +182,7 @@ def publish_named_outputs(spark: SparkSession, folder: str, target: str | None =
     target, risks = target or scratch_folder(spark), risk_bucket_and_expected_loss(spark, folder)
     outputs = {name: risks.where(F.col("dataset") == kind).drop("dataset") for kind, name in SCORE_TABLES.items()}
     outputs[LABELLED_FEATURES] = features_of(open_tables(spark, folder), LABELLED_APPLICATIONS)
-    export_outputs(GivenTables(spark, outputs), target)
+    export_outputs(GivenTables(spark, outputs), target, submitted=_every_new_applicant_rated(spark, folder))
     totals = [
         _control_totals(LABELLED_FEATURES, spark.table(LABELLED_FEATURES), EXPOSURE),
         *(_control_totals(name, spark.table(name), "expected_loss") for name in SCORE_TABLES.values()),
@@ -192,6 +191,12 @@ def publish_named_outputs(spark: SparkSession, folder: str, target: str | None =
     return union_all(totals)
 
 
+def _every_new_applicant_rated(spark: SparkSession, folder: str) -> DataFrame:
+    """A submission must list every new applicant, so those whom the scorecard lacks have a NULL PD."""
+    applications, scorecard = read_tables(spark, folder, NEW_APPLICATIONS, SCORECARD)
+    return with_scores(applications, scorecard_scores(scorecard), "left")
+
+
 def _control_totals(name: str, rows: DataFrame, control: str) -> DataFrame:
     totals = named(
         output_name=F.lit(name),
