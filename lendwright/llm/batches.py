@@ -19,12 +19,20 @@ Columns = Mapping[str, Any]
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 256
-WINDOW_SYMBOLS = 1 << 22
+WINDOW_SYMBOLS = 1 << 21
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
-    """``mapInArrow`` for a function that yields its results as arrays by column name."""
-    ship_library(rows.sparkSession)
+    """``mapInArrow`` for a function that yields its results as arrays by column name.
+
+    Spark's usual batches of long texts take hundreds of megabytes outside the heap, on both sides of the pipe. So a
+    session that has set no size for them gets a small one.
+    """
+    spark = rows.sparkSession
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4m"))
+    ship_library(spark)
     names, fields = rows.columns, arrow_schema(schema)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,6 @@ UNDETERMINED = "und"
 
 _PREDICTION = "lang_pred string, score double, cross_entropy double, rejected boolean"
 _LETTER = r"\p{L}"
-_SLICE_BYTES = 4 << 20
 _CHARACTERS_PER_ROW = 64
 _SHORT_TEXT_CHARACTERS = 100
 _TEMPERATURES = np.geomspace(0.05, 50, 61)
@@ -112,7 +111,7 @@ class LanguageIdentifier:
         rows, shared = docs.drop(*prediction.names), docs.sparkSession.sparkContext.broadcast(self)
 
         def work(batches: Batches) -> Iterator[Columns]:
-            for batch in text_slices(batches, _SLICE_BYTES):
+            for batch in text_slices(batches):
                 predicted = shared.value.predict(batch["text"].fill_null("").to_pylist(), numbers(batch, has_letter))
                 yield dict(zip(batch.column_names, batch.columns)) | predicted
 
@@ -169,7 +168,7 @@ def _sample(labelled: DataFrame, characters: int, store: Store) -> DataFrame:
 
 def _fit_models(sample: DataFrame, training: Training, store: Store) -> dict[str, KneserNey]:
     def count(batches: Batches) -> Iterator[Columns]:
-        for rows in text_slices(batches, _SLICE_BYTES):
+        for rows in text_slices(batches):
             for language in rows["lang"].unique():
                 texts = rows["text"].filter(pc.equal(rows["lang"], language)).to_pylist()
                 for distinct, codes, _ in character_ngrams(texts, training.order):
@@ -204,7 +203,7 @@ def _held_back_scores(sample: DataFrame, models: dict[str, KneserNey]) -> tuple[
     number_of = {language: number for number, language in enumerate(models)}
 
     def work(batches: Batches) -> Iterator[Columns]:
-        for rows in text_slices(batches, _SLICE_BYTES):
+        for rows in text_slices(batches):
             bits, lengths = cross_entropies(shared.value, rows["text"].to_pylist())
             labels = [number_of.get(language, -1) for language in rows["lang"].to_pylist()]
             yield {"bits": bits.tolist(), "length": lengths, "label": labels}
