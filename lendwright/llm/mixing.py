@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwright.functions.aggregates import total
+from lendwright.functions.aggregates import named, total
 from lendwright.functions.scalar import column, indicator
 from lendwright.llm.bloom import Store
 from lendwright.llm.columns import doc_id, unused_name
@@ -105,12 +105,13 @@ class Mix:
         by = list(targets)
         drawn = sized.select(_cell(by).alias("cell"), _draw(F.col("size"), seed).alias("draw"), "size")
         with Scratch(sized.sparkSession) as scratch:
-            cells = drawn.groupBy("cell").agg(F.sum("size").alias("size")).withColumn("tilt", F.lit(0.0))
+            reach = F.max("size") + _FILLER_CANDIDATES * F.avg("size")
+            cells = drawn.groupBy("cell").agg(*named(size=F.sum("size"), reach=reach, tilt=F.lit(0.0)))
             for margin, name in enumerate(by):
                 wanted = targets[name].select(_value(column(name)), "target").toDF("value", f"target_{margin}")
                 cells = scratch.store(look_up(_by_margin(cells, margin), wanted, "value").drop("value"))
             cells, miss = _solve_dual(cells, len(by), max_epochs, max_iterations, scratch.store)
-            rates = scratch.store(cells.select("cell", _rate(max_epochs).alias("rate")))
+            rates = scratch.store(cells.select("cell", "reach", _rate(max_epochs).alias("rate")))
             return cls(by, stored(_rounded(drawn, rates)), seed, miss)
 
     def with_copies(self, docs: DataFrame, size: Column, name: str = "copies") -> DataFrame:
@@ -177,13 +178,13 @@ def _newton_steps(cells: DataFrame, target: Column, max_epochs: int) -> DataFram
 def _rounded(drawn: DataFrame, rates: DataFrame) -> DataFrame:
     """Give the extra copy to a cell's documents in the order of their draws, for as long as they fit whole.
 
-    What is then left to its rate is filled from the next few documents.
+    What is then left to its rate is filled from the next few documents, which start within ``reach`` tokens.
     """
     draws = drawn.where("size > 0").groupBy("cell", "draw").agg(F.sum("size").alias("size"))
     ordered = look_up(running_totals(draws, ["draw"], ["size"], by=["cell"]), rates, "cell")
     extra_tokens = (F.col("rate") - F.floor("rate")) * F.col("size_overall")
-    beyond = ordered.withColumn("gap", extra_tokens - F.col("size_so_far") + F.col("size")).where("size > gap")
-    # Spark applies a limit on a rank within each partition first, so a large cell is never gathered.
+    gap = extra_tokens - F.col("size_so_far") + F.col("size")
+    beyond = ordered.withColumn("gap", gap).where("size > gap AND gap >= -reach")
     nearest = beyond.withColumn("rank", F.row_number().over(Window.partitionBy("cell").orderBy("draw")))
     summary = nearest.where(F.col("rank") <= _FILLER_CANDIDATES).groupBy("cell", "rate").agg(
         F.min("draw").alias("cutoff"),
