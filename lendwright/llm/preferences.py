@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from lendwright.llm.arrays import offsets_of
 from lendwright.llm.batches import Batches, Columns, lists, map_batches, row_slices
+from lendwright.llm.bloom import BloomFilter
 from lendwright.llm.joins import with_group_totals
+from lendwright.scratch import stored
 
 PART_TURNS = 1024
 
@@ -79,16 +81,14 @@ def split_common_prefix(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
         ``conv_id``, ``part``, and the turns of ``prompt``, ``chosen`` and ``rejected`` in that part.
     """
     turns = chosen.select(*_turn(True)).union(rejected.select(*_turn(False))).where("conv_id IS NOT NULL")
-    part = F.greatest(F.floor(F.col("turn.number") / PART_TURNS), F.lit(0)).alias("part")
-
-    def side(is_chosen: bool) -> Column:
-        ordered = F.sort_array(F.collect_set(F.when(F.col("is_chosen") == is_chosen, F.col("turn"))))
-        return F.transform(ordered, lambda turn: turn.dropFields("number"))
-
-    parts = turns.groupBy("conv_id", part).agg(side(True).alias("chosen"), side(False).alias("rejected"))
-    differs_at = F.array_position(F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other)), False)
-    forks_in = F.min(F.when(F.col("differs_at") > 0, F.col("part")))
-    forked = with_group_totals(parts.withColumn("differs_at", differs_at), ["conv_id"], "part", forks_in=forks_in)
+    turns = turns.withColumn("part", F.greatest(F.floor(F.col("turn.number") / PART_TURNS), F.lit(0)))
+
+    # Only a conversation with several parts needs a second shuffle, to tell them in which one the sides fork.
+    key_hash, own_fork = F.xxhash64("conv_id"), F.when(F.col("differs_at") > 0, F.col("part"))
+    several_parts = BloomFilter.of(stored(turns.where("part > 0").select("conv_id").distinct()), key_hash)
+    long, short = map(_compared_parts, several_parts.split(turns, key_hash))
+    forked = with_group_totals(long, ["conv_id"], "part", forks_in=F.min(own_fork))
+    forked = forked.unionByName(short.withColumn("forks_in", own_fork))
     shared = (
         F.when(F.col("part") > F.col("forks_in"), 0)
         .when(F.col("part") == F.col("forks_in"), F.col("differs_at") - 1)
@@ -127,6 +127,18 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, template: ChatTem
     return map_batches(split_common_prefix(chosen, rejected), work, schema)
 
 
+def _compared_parts(turns: DataFrame) -> DataFrame:
+    """Both sides of each part, and the place from 1 at which they first differ, or 0."""
+
+    def side(is_chosen: bool) -> Column:
+        ordered = F.sort_array(F.collect_set(F.when(F.col("is_chosen") == is_chosen, F.col("turn"))))
+        return F.transform(ordered, lambda turn: turn.dropFields("number"))
+
+    parts = turns.groupBy("conv_id", "part").agg(side(True).alias("chosen"), side(False).alias("rejected"))
+    are_same = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
+    return parts.withColumn("differs_at", F.array_position(are_same, False))
+
+
 def _turn(is_chosen: bool) -> list[Column]:
     turn = F.struct(
         F.col("turn").cast("long").alias("number"),
