@@ -75,6 +75,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def window_hashes(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """One hash for every run of as many consecutive hashes as there are weights."""
+    windows = max(len(hashes) - len(weights) + 1, 0)
+    return scramble(sum(hashes[place : place + windows] * weight for place, weight in enumerate(weights)))
+
+
 def odd_multipliers(count: int, seed: int) -> np.ndarray:
     """Random-looking odd 64-bit numbers that are the same on every machine and in every NumPy version."""
     return scramble(np.arange(1, count + 1, dtype=np.uint64) + np.uint64(seed << 32)) | np.uint64(1)

@@ -8,7 +8,15 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 
-from lendwright.llm.arrays import odd_multipliers, offsets_of, run_offsets, scramble, segment_sums, starts_run
+from lendwright.llm.arrays import (
+    odd_multipliers,
+    offsets_of,
+    run_offsets,
+    scramble,
+    segment_sums,
+    starts_run,
+    window_hashes,
+)
 from lendwright.llm.batches import text_bytes, text_slices
 from lendwright.llm.linking import PairTest
 from lendwright.llm.words import Words
@@ -67,8 +75,7 @@ class MinHash:
         """Each text's distinct shingles as sorted 64-bit hashes."""
         words, weights = Words.of(texts), odd_multipliers(self.shingle_words, seed=2)
         hashes = words.hashes()
-        windows = max(len(hashes) - self.shingle_words + 1, 0)
-        shingles = scramble(sum(hashes[place : place + windows] * weight for place, weight in enumerate(weights)))
+        shingles = window_hashes(hashes, weights)
 
         def set_of(start: int, end: int) -> np.ndarray:
             if end - start < self.shingle_words:

@@ -3,6 +3,8 @@
 One scan hashes every span. The hashes are grouped over the whole corpus to find each span's first document, and a
 second scan removes the sentences that a later occurrence covers. Only hashes are shuffled for all documents; a text
 is shuffled only if it has a span to lose to another document.
+
+Where sentences are so long that a repeated passage could hide between their ends, parts of them are spans as well.
 """
 
 from collections.abc import Iterator
@@ -15,7 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from lendwright.llm.arrays import odd_multipliers, offsets_of, ranges, scramble, segment_of, segment_sums, starts_run
+from lendwright.llm.arrays import (
+    odd_multipliers,
+    offsets_of,
+    ranges,
+    scramble,
+    segment_of,
+    segment_sums,
+    starts_run,
+    window_hashes,
+)
 from lendwright.llm.batches import Batches, Columns, map_batches, text_bytes, text_slices
 from lendwright.llm.columns import doc_id, ids_and_texts, unused_name
 from lendwright.llm.joins import in_chosen_groups, join_sparse
@@ -23,6 +34,7 @@ from lendwright.llm.words import Words
 from lendwright.scratch import Scratch, stored
 
 COUNTS = ("n_sentences", "n_removed_sentences", "n_words", "n_removed_words")
+STRETCH_SEED = 6
 
 _TERMINATORS, _CLOSERS = list(b".!?"), list(b"\"')]")
 (_BY_PLACE,) = odd_multipliers(1, seed=5)
@@ -35,24 +47,35 @@ class SpanRule:
     A sentence ends with a line, or with a word that ends in ``.``, ``!`` or ``?``, perhaps before a closing quote or
     bracket. Spans are equal if their words are, with A to Z lower-cased. They are compared by 64-bit hashes.
 
+    If ``passage_words`` consecutive words have no such run between the first and the last of them, then their stretch
+    of ``enough_words`` with the smallest hash is a span. Neither choice depends on the text around, so all verbatim
+    occurrences of such a passage share a span, wherever in a sentence they begin.
+
     Attributes:
         sentences: The sentences in a span.
         min_words: A run of short sentences is extended to this many words, since less repeats by chance.
         enough_words: A run with this many words is a span even if it has fewer sentences.
+        passage_words: A repeated passage of this many words is certain to be found.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 25
+    passage_words: int = 50
+
+    def __post_init__(self) -> None:
+        if not 0 < self.enough_words <= self.passage_words:
+            raise ValueError("enough_words must lie between 1 and passage_words.")
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Every document, with the sentences removed from ``text`` that any non-first occurrence of a span covers.
+    """Every document, with all removed from ``text`` that any non-first occurrence of a span covers.
 
     Occurrences are ordered by ``doc_id`` and then by position, so a span that repeats within a text goes too. The
     columns ``COUNTS`` are added, replacing any of those names; all others pass through. A NULL text stays NULL, and
     a text that loses every sentence becomes empty. A row without an id is compared only with itself. Rows that
-    repeat an id tie, and take nothing from each other. An empty table stays empty.
+    repeat an id tie, and take nothing from each other. An empty table stays empty. A sentence that loses only a
+    stretch keeps its other words, and does not count as removed.
     """
 
     def list_spans(batches: Batches) -> Iterator[Columns]:
@@ -81,16 +104,21 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 class _Spans:
-    """The spans of a batch of texts, in order: each has a ``row``, a range of sentences and one of ``hashes``."""
+    """The spans of some texts, each with a ``row``, a range of words and one of ``hashes``; equal ones in order."""
 
     def __init__(self, texts: pa.Array, rule: SpanRule) -> None:
         self._texts, self._words = texts, Words.of(texts)
         self._sentence_words = np.append(np.flatnonzero(_opens_sentence(self._words)), len(self._words.starts))
         self._text_sentences = np.searchsorted(self._sentence_words, self._words.offsets)
-        self._starts, self._ends = self._runs(rule)
-        self.row = segment_of(self._text_sentences, self._starts)
-        sentences = _hash_runs(self._words.hashes(), self._sentence_words[:-1], self._sentence_words[1:])
-        self.hashes = _hash_runs(sentences, self._starts, self._ends).view(np.int64)
+        word_hashes, runs = self._words.hashes(), self._runs(rule)
+        sentences = _hash_runs(word_hashes, self._sentence_words[:-1], self._sentence_words[1:])
+        starts, ends = (self._sentence_words[cuts] for cuts in runs)
+        bare = _passages_without_run(self._words, starts, ends, rule.passage_words)
+        stretches, stretch_hashes = _smallest_stretches(word_hashes, bare, rule)
+
+        self._starts, self._ends = np.append(starts, stretches), np.append(ends, stretches + rule.enough_words)
+        self.row = segment_of(self._words.offsets, self._starts)
+        self.hashes = np.append(_hash_runs(sentences, *runs), stretch_hashes).view(np.int64)
 
     def seen_before(self, rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """Whether each span came earlier in its own text, or is among the given hashes for its row."""
@@ -100,19 +128,21 @@ class _Spans:
         return seen[len(rows) :]
 
     def without(self, chosen: np.ndarray) -> Columns:
-        """The texts without the sentences of the chosen spans, each of which takes the space after it along."""
-        words, sentences = self._words, len(self._sentence_words) - 1
-        opened, closed = (np.bincount(ends[chosen], minlength=sentences + 1) for ends in (self._starts, self._ends))
+        """The texts without the words of the chosen spans, each of which takes the space after it along."""
+        words, count = self._words, len(self._words.starts)
+        opened, closed = (np.bincount(ends[chosen], minlength=count + 1) for ends in (self._starts, self._ends))
         removed = np.cumsum(opened - closed)[:-1] > 0
-        removed_sentences = segment_sums(removed, self._text_sentences, np.int64)
+        removed_words = segment_sums(removed, words.offsets, np.int64)
 
         texts, (content, _) = self._texts.to_pylist(), text_bytes(self._texts)
-        for row in np.flatnonzero(removed_sentences):
-            own = slice(*self._text_sentences[row : row + 2])
-            cuts = [words.text_offsets[row], *words.starts[self._sentence_words[own][1:]], words.text_offsets[row + 1]]
-            kept = (content[start:end] for (start, end), gone in zip(pairwise(cuts), removed[own]) if not gone)
+        for row in np.flatnonzero(removed_words):
+            own = slice(*words.offsets[row : row + 2])
+            changes = starts_run(removed[own])
+            cuts = [words.text_offsets[row], *words.starts[own][changes][1:], words.text_offsets[row + 1]]
+            kept = (content[start:end] for (start, end), gone in zip(pairwise(cuts), removed[own][changes]) if not gone)
             texts[row] = b"".join(kept).rstrip().decode()
-        removed_words = segment_sums(np.diff(self._sentence_words) * removed, self._text_sentences, np.int64)
+        is_gone = segment_sums(removed, self._sentence_words, np.int64) == np.diff(self._sentence_words)
+        removed_sentences = segment_sums(is_gone, self._text_sentences, np.int64)
         counts = (np.diff(self._text_sentences), removed_sentences, np.diff(words.offsets), removed_words)
         return {"text": texts, **dict(zip(COUNTS, counts))}
 
@@ -142,6 +172,26 @@ def _opens_sentence(words: Words) -> np.ndarray:
     return opens[:-1]
 
 
+def _passages_without_run(words: Words, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """The first word of each ``size`` consecutive words of a text that have none of the runs strictly inside."""
+    firsts = np.arange(len(words.starts))
+    earliest_end = np.full(len(firsts) + 1, len(firsts))
+    np.minimum.at(earliest_end, starts, ends)
+    earliest_end = np.minimum.accumulate(earliest_end[::-1])[::-1]
+    text_end = np.repeat(words.offsets[1:], np.diff(words.offsets))
+    return firsts[firsts + size <= np.minimum(earliest_end[1:], text_end)]
+
+
+def _smallest_stretches(word_hashes: np.ndarray, passages: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
+    """The first words and hashes of the stretches that the passages pick, by winnowing (Schleimer et al., 2003)."""
+    hashes = window_hashes(word_hashes, odd_multipliers(rule.enough_words, seed=STRETCH_SEED))
+    picked = passages
+    for shift in range(1, rule.passage_words - rule.enough_words + 1):
+        picked = np.where(hashes[passages + shift] < hashes[picked], passages + shift, picked)
+    picked = picked[starts_run(picked)]
+    return picked, hashes[picked]
+
+
 def _hash_runs(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One hash for each run of hashes, which depends on their order."""
     counts = ends - starts

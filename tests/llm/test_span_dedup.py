@@ -1,8 +1,13 @@
 import random
 import re
+from itertools import accumulate, pairwise
+
+import pyarrow as pa
 
 from lendwright.llm import queries
-from lendwright.llm.span_dedup import COUNTS, SpanRule, remove_repeated_spans
+from lendwright.llm.arrays import odd_multipliers, window_hashes
+from lendwright.llm.span_dedup import COUNTS, STRETCH_SEED, SpanRule, remove_repeated_spans
+from lendwright.llm.words import Words
 from tests.llm.support import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
@@ -35,17 +40,32 @@ def spans_of(sizes, rule):
     return sorted({*forwards, *backwards} - {None})
 
 
+def stretches_of(text, runs, rule):
+    """The first word of the stretch that each passage without a run picks."""
+    word_hashes = Words.of(pa.array([text], pa.string())).hashes()
+    hashes = window_hashes(word_hashes, odd_multipliers(rule.enough_words, STRETCH_SEED)).tolist()
+    with_run = {first for start, end in runs for first in range(end + 1 - rule.passage_words, start)}
+    bare = set(range(len(word_hashes) - rule.passage_words + 1)) - with_run
+    choices = rule.passage_words - rule.enough_words + 1
+    return sorted({min(range(first, first + choices), key=hashes.__getitem__) for first in bare})
+
+
 def in_one_pass(rows, rule):
     seen = set()
     for doc_id, text in sorted(rows):
-        sentences = sentences_of(text)
-        words, gone = [tuple(words_of(sentence)) for sentence in sentences], set()
-        for start, end in spans_of([len(own) for own in words], rule):
-            if tuple(words[start:end]) in seen:
+        sentences, words = [tuple(words_of(sentence)) for sentence in sentences_of(text)], tuple(words_of(text))
+        sizes, gone = [len(sentence) for sentence in sentences], set()
+        cuts = [0, *accumulate(sizes)]
+        spans = [(cuts[start], cuts[end], tuple(sentences[start:end])) for start, end in spans_of(sizes, rule)]
+        for start in stretches_of(text, [span[:2] for span in spans], rule):
+            spans.append((start, start + rule.enough_words, words[start : start + rule.enough_words]))
+        for start, end, content in spans:
+            if content in seen:
                 gone.update(range(start, end))
-            seen.add(tuple(words[start:end]))
-        rest = "".join(sentence for number, sentence in enumerate(sentences) if number not in gone)
-        counts = len(sentences), len(gone), sum(map(len, words)), sum(len(words[number]) for number in gone)
+            seen.add(content)
+        pieces = re.findall(r"\s*\S+\s*", text or "", re.ASCII)
+        rest = "".join(piece for number, piece in enumerate(pieces) if number not in gone)
+        counts = len(sentences), sum(gone.issuperset(range(*own)) for own in pairwise(cuts)), len(words), len(gone)
         yield doc_id, *counts, rest.rstrip(" \t\n\v\f\r") if gone else text
 
 
@@ -65,6 +85,24 @@ def test_a_hot_passage_and_odd_texts_match_one_sequential_pass(spark, as_if_larg
     assert [row.doc_id for row in cleaned if passage in (row.text or "")] == [0]
 
 
+def test_a_passage_is_found_wherever_sentences_end_and_takes_no_other_word_along(spark):
+    chance, rule, rows = random.Random(7), SpanRule(), []
+
+    def words(prefix, count, sentence_words):
+        endings = chance.choices(("", "."), (sentence_words - 1, 1), k=count)
+        return [f"{prefix}{chance.getrandbits(48)}{ending}" for ending in endings]
+
+    for sentence_words in (2, 10, 30, 100, 10_000) * 40:
+        passage = words("shared", rule.passage_words, sentence_words)
+        for _ in ("first", "later"):
+            before, after = (words("own", chance.randrange(80), sentence_words) for _ in range(2))
+            rows.append((len(rows), " ".join(before + passage + after)))
+    cleaned = sorted(remove_repeated_spans(corpus(spark, rows)).collect())
+    assert [(row.doc_id, row.text) for row in cleaned[::2]] == rows[::2]
+    assert all(row.n_removed_words >= rule.min_words for row in cleaned[1::2])
+    assert [row.text.count("own") for row in cleaned] == [text.count("own") for _, text in rows]
+
+
 def test_tied_rows_and_rows_without_an_id_keep_their_text(spark):
     text = prose(random.Random(6), 60)
     cleaned = remove_repeated_spans(corpus(spark, [(None, text), (1, text), (1, text), (2, text)]))
