@@ -8,7 +8,7 @@ from one with a field too many. Deliveries need all three, so their lines are re
 * A line is rejected if it has more fields than the header, or a field that its column's type does not take.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 MISSING_MARKERS = ("", "NA", "N/A", "NULL", "null", "NaN")
 
 # Eighteen digits always fit a BIGINT.
-INTEGER = r"\A-?[0-9]{1,18}\z"
-NUMBER = r"\A-?[0-9]{1,18}(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+_NUMERALS = {"bigint": r"-?[0-9]{1,18}", "double": r"-?[0-9]{1,18}(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"}
+INTEGER = rf"\A{_NUMERALS['bigint']}\z"
+NUMBER = rf"\A{_NUMERALS['double']}\z"
 
 # Possessive quantifiers keep the regex engine from recursing on very long fields.
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
@@ -42,11 +43,25 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return _computed_once(lines.where(line != ""), "fields", split_fields(line))
 
 
-def check_lines(lines: DataFrame, header: Column, integers: Column, doubles: Column) -> DataFrame:
+def plain_line_pattern(kinds: Iterable[str]) -> str:
+    """Matches the usual lines of a file with these column types, and no line that would be rejected."""
+
+    def field(kind: str) -> str:
+        return "|".join([_NUMERALS[kind], *MISSING_MARKERS]) if kind in _NUMERALS else r'"[^"]*+"|[^,"]*+'
+
+    # Atomic groups keep the regex engine's stack shallow on wide files.
+    *leading, last = map(field, kinds)
+    return r"\A" + "".join(f"(?>(?:{pattern}),)" for pattern in leading) + rf"(?:{last})\z"
+
+
+def check_lines(
+    lines: DataFrame, header: Column, integers: Column, doubles: Column, plain_line: str | None = None
+) -> DataFrame:
     """Split lines and add ``reason`` and ``bad_column``, both NULL on a line that is accepted.
 
     The three arrays hold the column names of the line's file and the positions of its BIGINT and DOUBLE columns.
     The reason is 'extra_fields' or else 'bad_number', for which the leftmost unreadable column is named.
+    Where all lines have one header, those that match its ``plain_line`` pattern are spared the check of each field.
     """
 
     def first_unreadable(positions: Column, pattern: str) -> Column:
@@ -54,7 +69,8 @@ def check_lines(lines: DataFrame, header: Column, integers: Column, doubles: Col
 
     has_extra = F.size("fields") > F.size(header)
     leftmost = F.least(first_unreadable(integers, INTEGER), first_unreadable(doubles, NUMBER))
-    bad_column = F.when(~has_extra, F.get(header, leftmost))
+    is_doubtful = ~has_extra if plain_line is None else ~has_extra & ~F.col("line_text").rlike(plain_line)
+    bad_column = F.when(is_doubtful, F.get(header, leftmost))
     reason = F.when(has_extra, "extra_fields").when(F.col("bad_column").isNotNull(), "bad_number")
     return _computed_once(split_lines(lines), "bad_column", bad_column).withColumn("reason", reason)
 

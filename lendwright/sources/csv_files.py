@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwright.functions.csv_fields import check_lines, field_kind, typed_fields
+from lendwright.functions.csv_fields import check_lines, field_kind, plain_line_pattern, typed_fields
 from lendwright.functions.scalar import constant
 from lendwright.session import concurrently
 from lendwright.sources.quarantine import sort_out
@@ -84,7 +84,8 @@ class CsvFile:
             return constant([at for at, name in enumerate(self.columns) if types[name] == kind], "array<int>")
 
         header = constant(self.header, "array<string>")
-        return check_lines(self.lines(), header, positions("bigint"), positions("double"))
+        plain_line = plain_line_pattern(types[name] for name in self.columns)
+        return check_lines(self.lines(), header, positions("bigint"), positions("double"), plain_line)
 
     def read(self, types: Mapping[str, str]) -> DataFrame:
         """One row for every data line: its typed columns, and whether and why it is rejected; see :func:`sort_out`."""

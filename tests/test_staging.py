@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+from itertools import permutations, product
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lendwright import schemas
-from lendwright.functions.csv_fields import MISSING_MARKERS, split_fields
+from lendwright.functions.csv_fields import MISSING_MARKERS, check_lines, plain_line_pattern, split_fields
 from lendwright.operators.frames import small_table
 from lendwright.plans import staging
 from lendwright.plans import queries as jobs
@@ -71,6 +72,15 @@ def test_splitting_undoes_quoting(spark, records):
     assert rows_of(lines.select(split_fields(F.col("line")))) == expected
 
 
+def test_no_line_that_passes_as_plain_would_be_rejected(spark):
+    fields = ["", "7", "-1.5e3", "1.", "9" * 19, "NA", "NaN", "NAN", "a", '"7"', '"a,1"', '"', 'a"', '"a""', "1,2"]
+    lines = small_table(spark, [(",".join(record),) for record in product(fields, repeat=3)], "line_text string")
+    for kinds in permutations(("bigint", "double", "string")):
+        positions = (F.lit([kinds.index(kind)]) for kind in ("bigint", "double"))
+        plain = lines.where(F.col("line_text").rlike(plain_line_pattern(kinds)))
+        assert {row.reason for row in check_lines(plain, F.lit(list(kinds)), *positions).collect()} == {None}
+
+
 def test_lines_are_typed_or_quarantined_with_their_reason(warehouse, tmp_path):
     good = ['1,-2," C,x"', '"007",NA', "1,-2,0", "1,-2,0"]
     bad_numbers = [f"1,{number},C" for number in [*BAD_NUMBERS, "1.0"]]
