@@ -1,16 +1,20 @@
 """Preference pairs for training: what a chosen and a rejected conversation share is rendered once, as their prompt.
 
-The rest of each becomes a completion, with a mask that is 1 on the tokens that the assistant has to produce.
+The rest of each becomes a completion, with a mask that is 1 on the tokens that the assistant has to produce. A table
+with both conversations in one row is formatted without a shuffle; ``pair_turns`` makes one from two tables of turns.
 """
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
+from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +32,14 @@ _SIDES = ("chosen", "rejected")
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+class RenderedTurn(NamedTuple):
+    """A turn's text, its token ids as packed 32-bit integers, and one byte of mask for each token."""
+
+    text: str
+    ids: bytes
+    mask: bytes
+
+
 @dataclass(frozen=True)
 class ChatTemplate:
     """A turn is ``turn_start``, its role, a line break, its text, ``turn_end`` and a line break.
@@ -54,95 +66,145 @@ class ChatTemplate:
         markers = {self.turn_start: first_free, self.turn_end: first_free + 1}
         return tiktoken.Encoding("chat", pat_str=self.split_pattern, mergeable_ranks=self.ranks, special_tokens=markers)
 
-    def render(self, turns: list[dict]) -> tuple[str, list[int], list[int]]:
-        """The text of some turns, its token ids, and the mask: 1 for the trained role's text and its end marker."""
-        encode, marker = self.encoding.encode_ordinary, self.encoding.encode_single_token
-        ids, mask, line_break = [], [], encode("\n")
-        for turn in turns:
-            head = [marker(self.turn_start), *encode(f"{turn['role']}\n")]
-            body = [*encode(turn["text"]), marker(self.turn_end)]
-            ids += head + body + line_break
-            mask += [0] * len(head) + [int(turn["role"] == self.trained_role)] * len(body) + [0] * len(line_break)
-        return "".join(f"{self.turn_start}{turn['role']}\n{turn['text']}{self.turn_end}\n" for turn in turns), ids, mask
+    def renderer(self) -> Callable[[str, str], RenderedTurn]:
+        """A function that renders a role and a text, with the mask 1 on the trained role's text and its end marker.
+
+        It remembers its results, so a turn that both completions have is tokenised once.
+        """
+        start, end = (np.uint32(self.encoding.encode_single_token(name)) for name in (self.turn_start, self.turn_end))
+
+        def encode(text: str) -> np.ndarray:
+            return self.encoding.encode_to_numpy(text, disallowed_special=())
+
+        @cache
+        def frame(role: str) -> tuple[np.ndarray, np.ndarray]:
+            return np.append(start, encode(f"{role}\n")), encode("\n")
 
+        @cache
+        def render(role: str, text: str) -> RenderedTurn:
+            (head, tail), body = frame(role), encode(text)
+            ids = b"".join(piece.tobytes() for piece in (head, body, end, tail))
+            mask = bytes(len(head)) + bytes([role == self.trained_role]) * (len(body) + 1) + bytes(len(tail))
+            return RenderedTurn(f"{self.turn_start}{role}\n{text}{self.turn_end}\n", ids, mask)
 
-def split_common_prefix(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Pair two tables of turns (``conv_id``, ``turn``, ``role``, ``text``), and split off the turns they start with.
+        return render
 
-    Turns are ordered by number, NULL first, and ties by role and text. Two turns are the same if their role and text
-    are. A NULL role is 'unknown', a NULL text is empty, and a repeated row counts once. Turns without a conversation
-    are left out. A conversation that one side lacks has no prompt and one empty completion. Other columns are ignored,
-    and empty tables give no rows.
 
-    So that no row grows without bound, a conversation gives one row for each ``part`` of ``PART_TURNS`` turn numbers;
-    nearly all have one. Both sides must number their common turns alike for those to be found in later parts.
+def conversation_parts(turns: DataFrame) -> DataFrame:
+    """Gather a table of turns (``conv_id``, ``turn``, ``role``, ``text``) into ordered lists.
+
+    Turns are ordered by number, NULL first, and ties by role and text. A NULL role is 'unknown', a NULL text is empty,
+    and a repeated row counts once. Turns without a conversation are left out. Other columns are ignored, and an empty
+    table gives no rows.
+
+    Returns:
+        ``conv_id``, ``part`` and ``turns``. So that no row grows without bound, a conversation gives one row for each
+        part of ``PART_TURNS`` turn numbers; nearly all have one.
+    """
+    number = F.col("turn").cast("long").alias("turn")
+    part = F.greatest(F.floor(number / PART_TURNS), F.lit(0)).alias("part")
+    turn = F.struct(number, *_role_and_text(F.col("role"), F.col("text"))).alias("turn")
+    numbered = turns.select(_conv_id(), part, turn).where("conv_id IS NOT NULL")
+    # Lists are no smaller than their turns, so they are built after the shuffle and not on both sides of it.
+    grouped = numbered.repartition("conv_id", "part").groupBy("conv_id", "part")
+    return grouped.agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+
+
+def pair_turns(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The ``conversation_parts`` of two tables side by side, as ``chosen`` and ``rejected``; NULL where one has none.
+
+    Both sides must number their common turns alike for those to be found in later parts.
+    """
+    one, other = (conversation_parts(turns) for turns in (chosen, rejected))
+    return one.join(other, ["conv_id", "part"], "full").toDF("conv_id", "part", *_SIDES)
+
+
+def split_common_prefix(pairs: DataFrame) -> DataFrame:
+    """Split off the turns that ``chosen`` and ``rejected``, two lists of ``role`` and ``text``, both start with.
+
+    Two turns are the same if their role and text are. A NULL role is 'unknown', and a NULL text or list is empty.
+    Every row gives one row, repeated or not. Where a column ``part`` numbers the pieces of a ``conv_id`` from 0, the
+    prefix ends in the first piece that differs. Other columns are ignored.
 
     Returns:
         ``conv_id``, ``part``, and the turns of ``prompt``, ``chosen`` and ``rejected`` in that part.
     """
-    turns = chosen.select(*_turn(True)).union(rejected.select(*_turn(False))).where("conv_id IS NOT NULL")
-    turns = turns.withColumn("part", F.greatest(F.floor(F.col("turn.number") / PART_TURNS), F.lit(0)))
-
-    # Only a conversation with several parts needs a second shuffle, to tell them in which one the sides fork.
-    key_hash, own_fork = F.xxhash64("conv_id"), F.when(F.col("differs_at") > 0, F.col("part"))
-    several_parts = BloomFilter.of(stored(turns.where("part > 0").select("conv_id").distinct()), key_hash)
-    long, short = map(_compared_parts, several_parts.split(turns, key_hash))
-    forked = with_group_totals(long, ["conv_id"], "part", forks_in=F.min(own_fork))
-    forked = forked.unionByName(short.withColumn("forks_in", own_fork))
     shared = (
         F.when(F.col("part") > F.col("forks_in"), 0)
         .when(F.col("part") == F.col("forks_in"), F.col("differs_at") - 1)
         .otherwise(F.size("chosen"))
     ).cast("int")
     completions = (F.slice(side, shared + 1, F.size(side)).alias(side) for side in _SIDES)
+    forked = _with_forks(_compared(pairs))
     return forked.select("conv_id", "part", F.slice("chosen", 1, shared).alias("prompt"), *completions)
 
 
-def format_preferences(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Render and tokenise what ``split_common_prefix`` gives. Nothing is truncated.
+def format_preferences(pairs: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Render and tokenise what ``split_common_prefix`` gives. Nothing is truncated, and an empty table stays empty.
 
     Returns:
         ``conv_id`` and ``part``; for each of ``prompt``, ``chosen`` and ``rejected`` its text, ``<name>_turns`` and
         ``<name>_ids``; and for the last two ``<name>_mask``. A prompt followed by a completion is that whole
         conversation, in text and in tokens. Equal conversations are all prompt.
     """
-    shared = chosen.sparkSession.sparkContext.broadcast(template)
+    shared = pairs.sparkSession.sparkContext.broadcast(template)
 
     def work(batches: Batches) -> Iterator[Columns]:
         for rows in row_slices(batches):
-            columns = {"conv_id": rows["conv_id"], "part": rows["part"]}
+            columns, render = {"conv_id": rows["conv_id"], "part": rows["part"]}, shared.value.renderer()
             for name in ("prompt", *_SIDES):
-                texts, ids, masks = zip(*map(shared.value.render, rows[name].to_pylist()))
-                offsets = offsets_of([len(row) for row in ids])
-                columns |= {
-                    name: texts,
-                    f"{name}_turns": rows[name].value_lengths(),
-                    f"{name}_ids": lists(np.concatenate([np.array(row, np.int32) for row in ids]), offsets),
-                    f"{name}_mask": lists(np.frombuffer(b"".join(map(bytes, masks)), np.int8), offsets),
-                }
+                columns |= _rendered(name, rows[name], render)
             yield columns
 
     rendered = [f"{name} string, {name}_turns int, {name}_ids array<int>" for name in ("prompt", *_SIDES)]
     schema = ", ".join(["conv_id long, part long", *rendered, *(f"{side}_mask array<tinyint>" for side in _SIDES)])
-    return map_batches(split_common_prefix(chosen, rejected), work, schema)
+    return map_batches(split_common_prefix(pairs), work, schema)
+
 
+def _rendered(name: str, conversations: pa.ListArray, render: Callable[[str, str], RenderedTurn]) -> dict:
+    """The text, number of turns, token ids and mask of each list of turns, in columns that start with ``name``."""
+    roles, texts = (field.to_pylist() for field in conversations.flatten().flatten())
+    turns, counts = list(map(render, roles, texts)), conversations.value_lengths()
+    turn_offsets = offsets_of(counts.to_numpy())
+    token_offsets = offsets_of([len(turn.mask) for turn in turns])[turn_offsets]
+    return {
+        name: ["".join(turn.text for turn in turns[start:end]) for start, end in pairwise(turn_offsets)],
+        f"{name}_turns": counts,
+        f"{name}_ids": lists(np.frombuffer(b"".join(turn.ids for turn in turns), np.int32), token_offsets),
+        f"{name}_mask": lists(np.frombuffer(b"".join(turn.mask for turn in turns), np.int8), token_offsets),
+    }
 
-def _compared_parts(turns: DataFrame) -> DataFrame:
+
+def _compared(pairs: DataFrame) -> DataFrame:
     """Both sides of each part, and the place from 1 at which they first differ, or 0."""
 
-    def side(is_chosen: bool) -> Column:
-        ordered = F.sort_array(F.collect_set(F.when(F.col("is_chosen") == is_chosen, F.col("turn"))))
-        return F.transform(ordered, lambda turn: turn.dropFields("number"))
+    def side(name: str) -> Column:
+        turns = F.transform(name, lambda turn: F.struct(*_role_and_text(turn["role"], turn["text"])))
+        return F.coalesce(turns, F.array()).alias(name)
 
-    parts = turns.groupBy("conv_id", "part").agg(side(True).alias("chosen"), side(False).alias("rejected"))
+    part = F.col("part") if "part" in pairs.columns else F.lit(0)
+    parts = pairs.select(_conv_id(), F.greatest(part.try_cast("long"), F.lit(0)).alias("part"), *map(side, _SIDES))
     are_same = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
     return parts.withColumn("differs_at", F.array_position(are_same, False))
 
 
-def _turn(is_chosen: bool) -> list[Column]:
-    turn = F.struct(
-        F.col("turn").cast("long").alias("number"),
-        F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    )
-    return [F.col("conv_id").cast("long").alias("conv_id"), F.lit(is_chosen).alias("is_chosen"), turn.alias("turn")]
+def _with_forks(parts: DataFrame) -> DataFrame:
+    """Add ``forks_in``, a conversation's first part that differs. Only those with several parts are shuffled for it."""
+    own_fork, key_hash = F.when(F.col("differs_at") > 0, F.col("part")), F.xxhash64("conv_id")
+    continued = stored(parts.where("part > 0").select("conv_id").distinct())
+    if continued.isEmpty():
+        return parts.withColumn("forks_in", own_fork)
+    long, short = BloomFilter.of(continued, key_hash).split(parts.withColumn("key", F.struct("conv_id")), key_hash)
+    forked = with_group_totals(long, ["key"], "part", forks_in=F.min(own_fork))
+    return forked.unionByName(short.withColumn("forks_in", own_fork))
+
+
+def _conv_id() -> Column:
+    return F.col("conv_id").cast("long").alias("conv_id")
+
+
+def _role_and_text(role: Column, text: Column) -> list[Column]:
+    return [
+        F.coalesce(role.cast("string"), F.lit("unknown")).alias("role"),
+        F.coalesce(text.cast("string"), F.lit("")).alias("text"),
+    ]

@@ -1,9 +1,10 @@
+from collections import Counter
 from itertools import compress
 
 import pytest
 
 from lendwright.llm import preferences
-from lendwright.llm.preferences import ChatTemplate, format_preferences, split_common_prefix
+from lendwright.llm.preferences import ChatTemplate, format_preferences, pair_turns, split_common_prefix
 from tests.llm.support import corpus, with_clashing_columns
 
 # All chat turns in this file are made up for the tests.
@@ -35,7 +36,7 @@ def rendered(turns):
 
 
 def test_the_prefix_is_rendered_once_and_only_answers_are_unmasked(spark, template):
-    rows, encoding = format_preferences(*sides(spark), template).collect(), template.encoding
+    rows, encoding = format_preferences(pair_turns(*sides(spark)), template).collect(), template.encoding
     assert sorted(row.conv_id for row in rows) == sorted(PAIRS)
     for row in rows:
         for name, turns in zip(("prompt", "chosen", "rejected"), PAIRS[row.conv_id]):
@@ -50,7 +51,7 @@ def test_the_prefix_is_rendered_once_and_only_answers_are_unmasked(spark, templa
 
 def test_the_parts_of_long_conversations_add_up_to_the_same_split(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(preferences, "PART_TURNS", 1)
-    parts = sorted(split_common_prefix(*sides(spark)).collect())
+    parts = sorted(split_common_prefix(pair_turns(*sides(spark))).collect())
     for pair, expected in PAIRS.items():
         own = [row[2:] for row in parts if row.conv_id == pair]
         assert tuple([tuple(turn) for part in pieces for turn in part] for pieces in zip(*own)) == expected
@@ -60,8 +61,20 @@ def test_nulls_ties_and_repeated_rows(spark):
     turns = [(1, None, None, "first"), (1, 0, "user", "b"), (1, 0, "user", "a"), (None, 0, "user", "of no pair")]
     chosen, rejected = corpus(spark, [*turns, *turns, (1, 1, "assistant", None)], TURNS), corpus(spark, turns, TURNS)
     prompt = [("unknown", "first"), ("user", "a"), ("user", "b")]
-    assert split_common_prefix(chosen, rejected).collect() == [(1, 0, prompt, [("assistant", "")], [])]
+    assert split_common_prefix(pair_turns(chosen, rejected)).collect() == [(1, 0, prompt, [("assistant", "")], [])]
+
+
+def test_pairs_in_one_row_are_formatted_row_by_row_without_a_shuffle(spark, template):
+    messages = "array<struct<text: string, role: string, rating: int>>"
+    question, answer = ("Two and two?", "user", 1), ("Four.", "assistant", 2)
+    rows = [(1, [question, answer], [(*question[:2], 3), None])] * 2 + [(None, None, [answer]), (2, [], [])]
+    pairs = with_clashing_columns(corpus(spark, rows, f"conv_id long, chosen {messages}, other {messages}"))
+    formatted = format_preferences(pairs.drop("rejected").withColumnRenamed("other", "rejected"), template)
+    assert "Exchange" not in formatted._jdf.queryExecution().executedPlan().toString()
+    asked, answered = rendered([("user", "Two and two?")]), rendered([("assistant", "Four.")])
+    expected = {(1, asked, answered, rendered([("unknown", "")])): 2, (None, "", "", answered): 1, (2, "", "", ""): 1}
+    assert Counter(formatted.select("conv_id", "prompt", "chosen", "rejected").collect()) == expected
 
 
 def test_empty_tables_give_no_rows(spark, template):
-    assert format_preferences(corpus(spark, [], TURNS), corpus(spark, [], TURNS), template).count() == 0
+    assert format_preferences(pair_turns(corpus(spark, [], TURNS), corpus(spark, [], TURNS)), template).count() == 0
