@@ -27,6 +27,9 @@ from lendwright.scratch import Scratch, stored
 
 BLOCK_DOCUMENTS = 1000
 BLOCK_SHINGLES = 1_000_000
+FILE_DOCUMENTS = 100_000
+
+_WORTHWHILE_COMPACTION = 4
 
 
 def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -39,18 +42,19 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     texts = ids_and_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
         sketches = scratch.store(_sketches(texts, minhash))
+        store = _compacting(scratch, sketches.count())
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-        copies = scratch.store(_equal_sets(linkable, scratch.store))
-        candidates = _candidates(join_sparse(linkable, doc_id(), copies, "left_anti"), scratch.store)
+        copies = store(_equal_sets(linkable, store))
+        candidates = _candidates(join_sparse(linkable, doc_id(), copies, "left_anti"), store)
         in_buckets = candidates.select("doc_id", "signature", F.inline("buckets"))
         in_buckets = in_buckets.withColumn("weight", F.lit(1 / BLOCK_DOCUMENTS))
-        survivors = spanning_links(in_buckets, minhash.posterior_test, scratch.store)
+        survivors = spanning_links(in_buckets, minhash.posterior_test, store)
 
-        neighbours = _neighbourhoods(candidates, connected_components(survivors, scratch.store))
-        with_texts = join_sparse(texts, doc_id(), scratch.store(neighbours), "inner")
-        confirmed = spanning_links(with_texts, minhash.exact_test, scratch.store)
+        neighbours = _neighbourhoods(candidates, connected_components(survivors, store))
+        with_texts = join_sparse(texts, doc_id(), store(neighbours), "inner")
+        confirmed = spanning_links(with_texts, minhash.exact_test, store)
 
-        components = connected_components(confirmed.union(copies), scratch.store)
+        components = connected_components(confirmed.union(copies), store)
         labelled = join_sparse(sketches.select("doc_id", "n_shingles"), doc_id(), components)
         verdict = {"component_id": F.coalesce("component_id", "doc_id"), "kept": F.col("component_id").isNull()}
         return stored(labelled.withColumns(verdict))
@@ -62,6 +66,19 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return join_sparse(docs, doc_id(), dropped, "left_anti")
 
 
+def _compacting(scratch: Scratch, documents: int) -> Store:
+    """Stores a narrow working table in as many files as the corpus calls for, and at least one for each core.
+
+    The search writes some twenty such tables. In a session that shuffles into many more partitions than that, making
+    and opening a tiny file for each partition costs more than dealing the rows out once more.
+    """
+    spark = scratch.spark
+    files = max(documents // FILE_DOCUMENTS, spark.sparkContext.defaultParallelism)
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) < _WORTHWHILE_COMPACTION * files:
+        return scratch.store
+    return lambda rows: scratch.store(rows.repartition(files))
+
+
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     def work(batches: Batches) -> Iterator[Columns]:
         for rows in text_slices(batches):

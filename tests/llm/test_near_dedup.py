@@ -7,6 +7,7 @@ import pyarrow as pa
 from lendwright.llm import near_dedup, queries
 from lendwright.llm.minhash import MinHash
 from lendwright.llm.near_dedup import find_near_duplicates
+from lendwright.scratch import Scratch
 from tests.llm.support import ODD_TEXTS, components_of, corpus, prose, read_rows, with_clashing_columns, words_of
 from tests.support import assert_same_rows
 
@@ -64,6 +65,15 @@ def test_rows_without_an_id_stay_and_repeated_rows_share_a_component(spark):
     assert_same_rows(found, [(None, 46, None, True), (2, 47, 1, False), (2, 47, 1, False), (1, 46, 1, True)])
 
 
+def test_working_tables_of_a_small_corpus_are_written_in_few_files(spark, monkeypatch, many_partitions):
+    monkeypatch.setattr(near_dedup, "_WORTHWHILE_COMPACTION", 0)
+    cores = spark.sparkContext.defaultParallelism
+    with Scratch(spark) as scratch:
+        table = near_dedup._compacting(scratch, documents=1000)(spark.range(1000, numPartitions=5 * cores))
+        assert len(table.inputFiles()) <= cores
+        assert sorted(row.id for row in table.collect()) == list(range(1000))
+
+
 def test_pairs_at_the_threshold_survive_and_distant_ones_are_pruned():
     minhash = MinHash()
 
