@@ -70,11 +70,13 @@ def _compacting(scratch: Scratch, documents: int) -> Store:
     """Stores a narrow working table in as many files as the corpus calls for, and at least one for each core.
 
     The search writes some twenty such tables. In a session that shuffles into many more partitions than that, making
-    and opening a tiny file for each partition costs more than dealing the rows out once more.
+    and opening a tiny file for each partition costs more than dealing the rows out once more. Where adaptive execution
+    merges small partitions, the files are few already.
     """
-    spark = scratch.spark
+    spark, merging = scratch.spark, ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
     files = max(documents // FILE_DOCUMENTS, spark.sparkContext.defaultParallelism)
-    if int(spark.conf.get("spark.sql.shuffle.partitions")) < _WORTHWHILE_COMPACTION * files:
+    are_merged = all(spark.conf.get(setting).lower() == "true" for setting in merging)
+    if are_merged or int(spark.conf.get("spark.sql.shuffle.partitions")) < _WORTHWHILE_COMPACTION * files:
         return scratch.store
     return lambda rows: scratch.store(rows.repartition(files))
 
