@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lendwright.model import decisions, experiments, explanations, forest, queries
+from lendwright.model import decisions, experiments, explanations, forest, queries, trees
 from lendwright.model.forest import STANDARD_FOREST, DefaultModel, ForestSettings, train_model
 from lendwright.operators.frames import small_table
 from lendwright.operators.splits import hold_out
@@ -87,6 +87,20 @@ def test_a_saved_model_scores_exactly_the_same(model, known, unseen, warehouse):
     assert scores(loaded, unseen) == scores(model, unseen)
 
 
+def test_a_large_forest_is_saved_in_bounded_parts_and_loads_whole(spark, model, unseen, warehouse, monkeypatch):
+    monkeypatch.setattr(trees, "NODES_PER_PART", 300)
+    DefaultModel(model.encoding, trees.Trees(spark, model.forest)).save(warehouse)
+    saved = spark.read.parquet(f"{warehouse.path(warehouse.current(forest.DEFAULT_MODEL).folder)}/forest/*/data")
+    sizes = [size for _, size in saved.groupBy("_metadata.file_path").count().collect()]
+    assert max(sizes) < 450 < sum(sizes) == model.forest.totalNumNodes
+
+    loaded = DefaultModel.load(warehouse)
+    assert scores(loaded, unseen) == scores(model, unseen)
+    assert loaded.forest.toDebugString == model.forest.toDebugString
+    assert loaded.forest.featureImportances == model.forest.featureImportances
+    assert (loaded.forest.getNumTrees, loaded.forest.getMaxDepth(), loaded.forest.getSeed()) == (61, 4, 42)
+
+
 def test_a_score_depends_on_neither_id_nor_label_nor_other_rows(model, unseen):
     alone = unseen.where("sk_id_curr = 10007").withColumn("sk_id_curr", F.lit(1)).drop("target")
     assert scores(model, alone) == {1: scores(model, unseen)[10_007]}
