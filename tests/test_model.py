@@ -137,6 +137,13 @@ def test_importances_find_the_signal(spark, model):
     assert sum(row.importance for row in ranked) == pytest.approx(1)
 
 
+def test_a_saved_forest_is_described_without_being_written_again(spark, model, warehouse, monkeypatch):
+    model.save(warehouse)
+    monkeypatch.setattr(type(model.forest), "save", lambda *_: pytest.fail("The forest was written again."))
+    summary = explanations.tree_summary(spark, model).orderBy("tree").collect()
+    assert [row.nodes for row in summary] == [tree.numNodes for tree in model.forest.trees]
+
+
 def test_contributions_add_up_to_the_score_and_point_the_right_way(model, unseen):
     explained = explanations.feature_contributions(model, unseen).collect()
     sums = {row.sk_id_curr: row.base_pd + sum(part.contribution for part in row.contributions) for row in explained}
