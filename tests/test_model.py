@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from lendwright.model import decisions, experiments, explanations, forest, queries, trees
@@ -64,6 +65,15 @@ def test_a_score_is_the_mean_over_all_trees(model, unseen):
     assert row.pd_default == pytest.approx(np.mean(votes))
 
 
+def test_scoring_in_batches_gives_the_bits_of_spark_ml_on_sparse_and_dense_vectors(model, unseen):
+    zeroed = {name: F.expr(f"if(sk_id_curr % 3 = 0, 0, {name})") for name in ("amt_credit", "noise", "same")}
+    rows = unseen.withColumns(zeroed)
+    expected = model.forest.transform(model.vectors(rows))
+    assert expected.select(F.unwrap_udt("_inputs")["type"]).distinct().count() == 2
+    assert scores(model, rows) == dict(expected.select("sk_id_curr", vector_to_array("_probabilities")[1]).collect())
+    assert physical_plan(model.score(rows)).count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("rows_per_partition, partitions", [(forest.ROWS_PER_PARTITION, 4), (100, 15)])
 def test_few_rows_and_many_get_one_standard_forest(known, monkeypatch, rows_per_partition, partitions):
     monkeypatch.setattr(forest, "ROWS_PER_PARTITION", rows_per_partition)
