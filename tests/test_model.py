@@ -177,6 +177,14 @@ def test_explaining_runs_the_forest_only_once(model, unseen):
     assert physical_plan(drivers).count("ArrowEvalPython") == 1
 
 
+def test_one_walk_gives_both_the_exact_score_and_its_explanation(model, unseen, monkeypatch):
+    expected = scores(model, unseen)
+    monkeypatch.setattr(explanations, "NODES_PER_PASS", 1000)
+    monkeypatch.setattr(type(model.forest), "transform", lambda *_: pytest.fail("The trees were walked twice."))
+    explained = explanations.feature_contributions(model, unseen)
+    assert dict(explained.select("sk_id_curr", "pd_default").collect()) == expected
+
+
 def test_the_main_risk_drivers_are_the_strongest_in_each_direction(spark):
     moves = {"a": 0.25, "b": 0.125, "c": -0.0625, "d": -0.125, "e": 0.0}
     rows = [(7, 0.6875, 0.5, [(feature, "1", move) for feature, move in moves.items()])]
