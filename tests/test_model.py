@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendwright.model import decisions, experiments, explanations, forest, queries, trees
 from lendwright.model.forest import STANDARD_FOREST, DefaultModel, ForestSettings, train_model
 from lendwright.operators.frames import small_table
-from lendwright.operators.splits import hold_out
+from lendwright.operators.splits import fitting_rows, hold_out, validation_rows
 from lendwright.plans.training import train_on_split
 from tests.support import assert_same_rows, pairwise_auc, physical_plan, rows_of
 
@@ -215,6 +215,21 @@ def test_the_search_returns_the_model_with_the_best_validation_auc(known):
     assert pairwise_auc(rows_of(held_out)) == pytest.approx(winner.validation_auc)
 
 
+def test_the_search_reads_shallow_forests_from_the_deepest_with_the_same_auc(known, monkeypatch):
+    split, fit, grown = hold_out(known), forest.TrainingSet.fit, []
+    training, expected = forest.TrainingSet.prepare(fitting_rows(split)), {}
+    for depth in (1, 2, 4, 7):
+        scored = training.fit(ForestSettings(trees=12, max_depth=depth)).score(validation_rows(split))
+        expected[depth] = pairwise_auc(rows_of(scored.select("target", "pd_default")))
+
+    monkeypatch.setattr(forest.TrainingSet, "fit", lambda rows, size: grown.append(size.max_depth) or fit(rows, size))
+    comparison, best = experiments.search_forests(known, depths=list(expected), sizes=(12,))
+    assert dict(comparison.select("max_depth", "validation_auc").collect()) == pytest.approx(expected, abs=1e-12)
+    assert best.forest.getMaxDepth() == max(expected, key=expected.get)
+    assert sorted(grown) == sorted({7, best.forest.getMaxDepth()})
+    assert not training.is_top_of_deeper_forests(ForestSettings(trees=300, max_depth=12))
+
+
 def test_a_tied_search_prefers_the_smaller_forest(known):
     comparison, _ = experiments.search_forests(known.where("target = 0"), depths=(2, 1), sizes=(3, 2))
     assert rows_of(comparison.where("is_best").select("max_depth", "trees", "validation_auc")) == [(1, 2, None)]
