@@ -147,6 +147,18 @@ def test_importances_find_the_signal(spark, model):
     assert sum(row.importance for row in ranked) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("fitting", ["target >= 0", "target = 0"])
+def test_a_saved_forest_gives_its_importances_without_being_rebuilt(spark, known, warehouse, monkeypatch, fitting):
+    fitted = train_model(known.where(fitting), SMALL_FOREST)
+    fitted.save(warehouse)
+    monkeypatch.setattr(type(fitted.forest), "load", lambda *_: pytest.fail("The forest was rebuilt."))
+    expected, found = (
+        explanations.feature_importance(spark, either).collect() for either in (fitted, DefaultModel.load(warehouse))
+    )
+    assert [row.feature for row in found] == [row.feature for row in expected]
+    assert [row.importance for row in found] == pytest.approx([row.importance for row in expected], abs=1e-14)
+
+
 def test_a_saved_forest_is_described_without_being_written_again(spark, model, warehouse, monkeypatch):
     model.save(warehouse)
     monkeypatch.setattr(type(model.forest), "save", lambda *_: pytest.fail("The forest was written again."))
