@@ -14,7 +14,7 @@ from lendwright.operators.joins import KeyedTable, attach, hot_keys, pair
 from lendwright.operators.ranking import running_totals
 from lendwright.operators.sizing import is_small, measured
 from lendwright.operators.splits import assign_folds, balanced_weight, class_quotas, class_sizes, hold_out
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -124,6 +124,14 @@ def test_validation_places_go_by_largest_remainder(spark, sizes, quotas):
     assert Counter(row.target for row in split if row.held_out) == Counter(quotas)
 
 
+def test_a_fold_of_a_split_reads_only_the_columns_that_are_asked_for(spark, tmp_path):
+    applicants(spark, [0, 0, 0, 1] * 25).withColumn("unread", F.rand(1)).write.parquet(str(tmp_path / "rows"))
+    folds = assign_folds(hold_out(spark.read.parquet(str(tmp_path / "rows"))).where("NOT held_out"), 4)
+    fitting = folds.where("fold != 2").select("target")
+    assert fitting.count() == 60
+    assert "unread" not in physical_plan(fitting)
+
+
 def test_the_split_depends_on_the_seed_but_not_on_layout_or_id_order(spark):
     rows = applicants(spark, [0, 0, 0, 1] * 250)
 
