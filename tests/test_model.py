@@ -89,6 +89,16 @@ def test_copies_of_a_row_become_one_heavier_row(known):
     assert tuple(rows.agg(F.count("*"), F.sum("_weight")).first()) == (1500, pytest.approx(2250))
 
 
+def test_rows_with_distinct_ids_get_the_same_places_without_a_search_for_copies(model, known, monkeypatch):
+    def placed(rows):
+        prepared = forest.TrainingSet.prepare(rows, model.encoding).rows
+        return prepared.select(F.spark_partition_id(), "_place", "_inputs", "target").collect()
+
+    expected = placed(known.union(known.where("sk_id_curr = 5")))
+    monkeypatch.setattr(forest, "_with_copies_merged", lambda *_: pytest.fail("The rows were searched for copies."))
+    assert placed(known) == expected
+
+
 def test_a_saved_model_scores_exactly_the_same(model, known, unseen, warehouse):
     train_model(known, SMALL_FOREST).save(warehouse)
     model.save(warehouse)
