@@ -42,7 +42,7 @@ def test_many_blocks_are_counted_exactly_into_a_single_histogram():
     for size in (300, 0, 1, 200):
         bins, labels = chance.integers(32, size=(size, 10), dtype=np.uint8), chance.random(size) < 0.2
         tallies, copies = np.where(labels, 2.5, 0.625) + 1j, chance.poisson(size=size).astype(np.uint8)
-        blocks.append((Block(bins, labels, tallies), copies))
+        blocks.append((Block(bins.T.copy(), labels, tallies), copies))
         for row, label, tally in zip(bins, labels, tallies * copies):
             expected[np.arange(10), (row > 15) @ 2 ** np.arange(10)[::-1], row, int(label)] += tally
 
