@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from lendwright.model.draws import candidate_thresholds
+from lendwright.model.draws import bootstrap_samples, candidate_thresholds
 from lendwright.model.forest import ForestSettings
 from lendwright.model.growing import grow_forest
 from lendwright.model.histograms import Block, Frontier
@@ -33,6 +33,13 @@ def test_more_thresholds_than_asked_for_still_give_the_forest_of_spark_ml(spark,
     assert trees_of(grow_forest(classifier, rows).forest) == trees_of(classifier.fit(rows))
 
 
+@pytest.mark.parametrize("count, trees", [(3, 2), (700, 7), (90, 300)])
+def test_a_partition_hands_over_its_draws_in_one_row_and_they_give_the_forest_of_spark_ml(spark, count, trees):
+    rows, classifier = weighted_rows(spark, count, "1"), ForestSettings(trees, 2).classifier()
+    assert bootstrap_samples(rows, trees, classifier.getSeed()).count() == rows.rdd.getNumPartitions()
+    assert trees_of(grow_forest(classifier, rows).forest) == trees_of(classifier.fit(rows))
+
+
 def test_many_blocks_are_counted_exactly_into_a_single_histogram():
     chance, nodes, tried = np.random.default_rng(0), np.arange(2047), np.tile(np.arange(10), (1024, 1))
     is_leaf, level = nodes >= 1023, np.log2(nodes + 1).astype(int)
