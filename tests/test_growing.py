@@ -59,3 +59,9 @@ def test_many_blocks_are_counted_exactly_into_a_single_histogram():
     tracemalloc.stop()
     assert np.array_equal(counted, expected.ravel())
     assert peak < 1.5 * expected.nbytes
+
+
+@pytest.mark.parametrize("highest", [31, 127, 128, 255])
+def test_a_block_knows_the_cells_of_its_rows_up_to_the_highest_bin(highest):
+    block = Block(np.array([[0, 0, highest, highest]], dtype=np.uint8), np.array([False, True] * 2), np.full(4, 1 + 1j))
+    assert block.cells.tolist() == [[0, 1, 2 * highest, 2 * highest + 1]]
