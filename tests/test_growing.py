@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from lendwright.model import growing
 from lendwright.model.draws import bootstrap_samples, candidate_thresholds
 from lendwright.model.forest import ForestSettings
 from lendwright.model.growing import grow_forest
@@ -40,6 +41,20 @@ def test_a_partition_hands_over_its_draws_in_one_row_and_they_give_the_forest_of
     assert trees_of(grow_forest(classifier, rows).forest) == trees_of(classifier.fit(rows))
 
 
+@pytest.mark.parametrize("values", [[2] * 40, [2] * 20 + [100, 1, 3] + [2] * 20])
+def test_inputs_of_two_values_are_stored_as_bits_and_give_the_forest_of_spark_ml(spark, monkeypatch, values):
+    inputs = [F.pmod(F.xxhash64("id", F.lit(slot)), count).cast("double") for slot, count in enumerate(values)]
+    label = (inputs[0] + inputs[22] + F.col("id") % 2 > 1).cast("double").alias("target")
+    columns = array_to_vector(F.array(inputs)).alias("_inputs"), label, F.lit(1.0).alias("_weight")
+    rows, kept = checkpoint(spark.range(1001, numPartitions=4).select(*columns)), []
+    monkeypatch.setattr(growing, "checkpoint", lambda tiles: kept.append(checkpoint(tiles)) or kept[-1])
+    classifier = ForestSettings(8, 3).classifier()
+    assert trees_of(grow_forest(classifier, rows).forest) == trees_of(classifier.fit(rows))
+
+    tile = kept[0].drop("copies", "weights").first()
+    assert sum(len(value) for value in tile if isinstance(value, bytes)) < 10 * len(tile.labels)
+
+
 def test_many_blocks_are_counted_exactly_into_a_single_histogram():
     chance, nodes, tried = np.random.default_rng(0), np.arange(2047), np.tile(np.arange(10), (1024, 1))
     is_leaf, level = nodes >= 1023, np.log2(nodes + 1).astype(int)
