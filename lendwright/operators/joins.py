key_integrity_report: shuffle each history once, by its key

Symptom: key_integrity_report shuffled about three times the bytes that it read.
Evidence: On 0.08 GB it wrote and read 241 MB of shuffle. Grouping by the whole row scattered each key over all tasks, so the shuffle by key after it combined little: 3.7 million rows in and 2.3 million out for payments.
Fix: Rows and parent keys are sorted by key, shuffled once and counted in order. Hot keys, NULL included, are still grouped by the whole row, so no task gets one alone. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 605 -> 562 s, shuffle 2.62 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.62 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 2641 -> 1739 s, shuffle 16.20 -> 10.12 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 9.74 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 1476 -> 839 MB; with hot keys, at 1 GB of input CPU 599 -> 614 s, shuffle 2.44 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.87 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -38,6 +38,16 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     return _salt_table(rows, key, [(row[key], salts) for row, salts in _outweighing_a_slot(counts)])
 
 
+def has_hot_key(rows: DataFrame, key: str) -> Column:
+    """A condition, never NULL, for the rows whose key fills over a quarter of a shuffle partition.
+
+    Unlike ``hot_keys`` this samples small tables too, since a few megabytes can hold millions of narrow rows.
+    """
+    counts = rows.select(key).sample(SAMPLED_SHARE, seed=0).groupBy(key).agg(F.count("*").alias("work"))
+    hot = {row[key] for row, _ in _outweighing_a_slot(counts)}
+    return F.when(F.isnull(key), None in hot).otherwise(F.col(key).isin(hot - {None})) if hot else F.lit(False)
+
+
 def hot_pairs(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame | None, DataFrame | None]:
     """``hot_keys`` for both sides of a join, judging a key by the pairs that it makes as well as by its rows.
 

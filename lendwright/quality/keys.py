@@ -1,13 +1,15 @@
 """Checks on the keys of the history tables, which no constraint enforces."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwright import schemas
 from lendwright.features.history import LOAN_BOOKS
 from lendwright.functions.aggregates import named, total
-from lendwright.functions.scalar import quoted
+from lendwright.functions.scalar import indicator, quoted
 from lendwright.operators.frames import union_all
+from lendwright.operators.joins import has_hot_key
+from lendwright.session import concurrently
 from lendwright.sources.tables import Tables, read_all
 
 _APPLICATIONS = (schemas.LABELLED_APPLICATIONS, schemas.NEW_APPLICATIONS)
@@ -35,11 +37,13 @@ def key_integrity(tables: Tables) -> DataFrame:
     )
     names = [*_APPLICATIONS, *KEY_LINKS]
     frames = dict(zip(names, read_all(tables, *names)))
-    reports = []
-    for name, (key, parents) in KEY_LINKS.items():
+
+    def report(name: str) -> DataFrame:
+        key, parents = KEY_LINKS[name]
         keys = _key_counts(frames[name], [frames[parent] for parent in parents], key)
-        reports.append(keys.agg(*named(table_name=F.lit(name), key_column=F.lit(key)), *findings))
-    return union_all(reports)
+        return keys.agg(*named(table_name=F.lit(name), key_column=F.lit(key)), *findings)
+
+    return union_all(concurrently(tables.spark, report, KEY_LINKS))
 
 
 def repeated_loan_months(tables: Tables) -> DataFrame:
@@ -59,10 +63,39 @@ def _key_counts(child: DataFrame, parents: list[DataFrame], key: str) -> DataFra
 
     Child and parents meet in one aggregation, so there is no join for a hot key to skew.
     """
-    listed = union_all(parent.select(key) for parent in parents)
-    both = _copies(child).select(key, "_copies").unionByName(listed, allowMissingColumns=True)
-    counts = named(rows=total("_copies"), versions=F.count("_copies"), parents=F.count_if(F.isnull("_copies")))
-    return both.groupBy(F.col(key).alias("key")).agg(*counts)
+    listed = union_all(parent.select(F.lit(True).alias("_listed"), key) for parent in parents)
+    both = listed.unionByName(child, allowMissingColumns=True)
+    counts = _group_counts(both, [key], rows=F.isnull("_listed"), parents=F.isnotnull("_listed"))
+    # The parents of a key are cut down to that key, so together they have been counted as one version.
+    versions = F.col("versions") - indicator(F.col("parents") > 0)
+    return counts.select(*named(key=F.col(key), versions=versions), "rows", "parents")
+
+
+def _group_counts(table: DataFrame, keys: list[str], **conditions: Column) -> DataFrame:
+    """Per group of ``keys``, its distinct whole rows as ``versions``, and how many of its rows meet each condition.
+
+    Rows are shuffled once, by ``keys``, and counted in sorted order. Only those whose first key is hot are grouped by
+    the whole row first. That takes a second shuffle, but spreads them over all tasks and combines copies map side.
+    """
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        counts = {name: total(F.when(condition, F.col("_copies"))) for name, condition in conditions.items()}
+        return _copies(rows).groupBy(*keys).agg(*named(**counts, versions=F.count("*")))
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys).orderBy(*(quoted(name) for name in rows.columns if name not in keys))
+        so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        counts = {name: F.count_if(condition).over(so_far) for name, condition in conditions.items()}
+        versions, is_last = F.dense_rank().over(group).cast("bigint"), F.lead(F.lit(1)).over(group).isNull()
+        # A key's rows resemble each other, so side by side they compress better in the shuffle.
+        shuffled = rows.sortWithinPartitions(keys[0]).repartition(*keys)
+        return shuffled.select(*keys, *named(**counts, versions=versions, _last=is_last)).where("_last").drop("_last")
+
+    # Spark can group by a map, but not sort by one.
+    if any("map<" in kind for _, kind in table.dtypes):
+        return grouped(table)
+    is_hot = has_hot_key(table, keys[0])
+    return ranked(table.where(~is_hot)).unionByName(grouped(table.where(is_hot)))
 
 
 def _copies(rows: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ import pytest
 
 from lendwright import schemas
 from lendwright.features.master import features_of_everyone
-from lendwright.quality import queries, sql
-from lendwright.sources.tables import ParquetFolder
-from tests.support import assert_matches_sql, query_name, rows_of, write_folder
+from lendwright.operators.joins import has_hot_key
+from lendwright.quality import keys, queries, sql
+from lendwright.sources.tables import GivenTables, ParquetFolder
+from tests.support import assert_matches_sql, physical_plan, query_name, rows_of, write_folder
 
 
 @pytest.mark.parametrize(
@@ -36,6 +37,59 @@ def test_key_problems_of_a_worked_example(spark, tmp_path):
     assert rows_of(queries.repeated_loan_months(spark, folder)) == [(schemas.BUREAU_MONTHS, 1, -1, 3, 2)]
 
 
+@pytest.fixture(scope="module")
+def skewed_folder(tmp_path_factory) -> str:
+    """Made-up histories in which loan 1 and the NULL key are hot, with copies, conflicts, NULLs and signed zeros."""
+    loans = [1] * 400 + [None] * 300 + [*range(2, 12)] * 7 + [12]
+    months, texts, amounts = (-1, -2, None), ("C", "c", "C ", "", None), (0.0, -0.0, None, 2.5)
+    rows = [(loan, months[at % 3], texts[at % 5], amounts[at // 3 % 4]) for at, loan in enumerate(loans)]
+    owners = [(1, 7), (2, 7), (2, 7), (3, 7), (3, 8), (4, None), (None, 7), (None, None), *[(99, 7)] * 200]
+    tables = {
+        schemas.LABELLED_APPLICATIONS: [(7, 0)],
+        schemas.BUREAU_LOANS: owners,
+        schemas.PREVIOUS_APPLICATIONS: owners[1:],
+        schemas.BUREAU_MONTHS: [(loan, month, text) for loan, month, text, _ in rows],
+        schemas.POS_MONTHS: [(loan, month) for loan, month, _, _ in rows if loan != 1],
+        schemas.CARD_MONTHS: [(loan, month, amount) for loan, month, _, amount in rows],
+        schemas.PAYMENTS: [(loan, 1, month, month, amount) for loan, month, _, amount in rows],
+    }
+    return write_folder(tmp_path_factory.mktemp("skewed"), tables)
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+@pytest.mark.parametrize(
+    "query, statement",
+    [(queries.key_integrity_report, sql.KEY_INTEGRITY_REPORT)],
+    ids=query_name,
+)
+def test_hot_and_null_keys_match_sql(spark, skewed_folder, request, query, statement, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    assert_matches_sql(query, statement, spark, skewed_folder)
+
+
+def test_key_integrity_shuffles_each_history_once(spark, tmp_path):
+    folder = write_folder(tmp_path, dict.fromkeys(keys.KEY_LINKS, [(1, 1)]))
+    plan = physical_plan(queries.key_integrity_report(spark, folder))
+    assert plan.count("Exchange hashpartitioning") == len(keys.KEY_LINKS)
+
+
+def test_hot_and_null_keys_are_told_from_the_rest(spark, skewed_folder, as_if_large):
+    months = ParquetFolder(spark, skewed_folder).read(schemas.BUREAU_MONTHS)
+    is_hot = has_hot_key(months, schemas.BUREAU_LOAN_ID)
+    assert {row[0] for row in months.where(is_hot).collect()} == {1, None}
+    assert {row[0] for row in months.where(~is_hot).collect()} == set(range(2, 13))
+
+
+@pytest.mark.parametrize("name, value", [("versions", "id % 2"), ("a.b", "array(id % 2)"), ("tags", "map(1, id % 2)")])
+def test_undeclared_columns_tell_versions_apart(spark, empty_folder, name, value):
+    frames = {table: ParquetFolder(spark, empty_folder).read(table) for table in schemas.DELIVERY_FILES.values()}
+    columns = ("1 AS sk_id_bureau", "-1 AS months_balance", "'C' AS status", f"{value} AS `{name}`")
+    tables = GivenTables(spark, frames | {schemas.BUREAU_MONTHS: spark.range(3).selectExpr(*columns)})
+    report = {row[0]: row[2:] for row in rows_of(keys.key_integrity(tables))}
+    assert report[schemas.BUREAU_MONTHS] == (3, 1, 0, 3, 1, 0, 3)
+
+
 def test_every_column_is_listed_even_without_rows(spark, empty_folder):
     profile = queries.feature_table_profile(spark, empty_folder).collect()
     assert [(row.filled_rows, row.null_rows) for row in profile] == [(0, 0)] * 71
