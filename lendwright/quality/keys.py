repeated_loan_months: shuffle each monthly history once

Symptom: repeated_loan_months shuffled about four times the bytes that it read.
Evidence: On 0.02 GB it wrote and read 94 MB of shuffle. It grouped by the whole row and then by loan and month, and 5.2 of the 5.3 million rows crossed both shuffles.
Fix: Reports are shuffled once, by loan and month, with alike ones side by side so that they compress, and are counted in order. A hot loan is still grouped by the whole row. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 351 -> 312 s, shuffle 1.10 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.36 GB, longest task 5 -> 12 s, peak JVM execution memory of a task 436 -> 638 MB; at 6 GB of input CPU 1347 -> 1058 s, shuffle 6.69 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 2.14 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 1611 -> 772 MB; with hot keys, at 1 GB of input CPU 321 -> 370 s, shuffle 0.95 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.58 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 369 -> 436 MB.

@@ -48,14 +48,18 @@ def key_integrity(tables: Tables) -> DataFrame:
 
 def repeated_loan_months(tables: Tables) -> DataFrame:
     """Loan months that are reported more than once. ``versions`` is 1 for pure copies and more for conflicts."""
-    findings = []
-    for name, months in zip(MONTHLY_TABLES, read_all(tables, *MONTHLY_TABLES)):
+    frames = dict(zip(MONTHLY_TABLES, read_all(tables, *MONTHLY_TABLES)))
+
+    def findings(name: str) -> DataFrame:
         key, _ = KEY_LINKS[name]
-        versions = _copies(months.where(F.col(key).isNotNull() & F.col("months_balance").isNotNull()))
-        counts = named(reports=F.sum("_copies"), versions=F.count("*"))
-        counted = versions.groupBy(F.col(key).alias("loan_id"), "months_balance").agg(*counts)
-        findings.append(counted.where(F.col("reports") > 1).select(F.lit(name).alias("table_name"), "*"))
-    return union_all(findings)
+        months = frames[name].where(F.col(key).isNotNull() & F.col("months_balance").isNotNull())
+        # Reports of one month and state differ in little but their loan.
+        loan_last = [*(column for column in months.columns if column != key), key]
+        counted = _group_counts(months, [key, "months_balance"], order=loan_last, reports=F.lit(True))
+        loan = named(table_name=F.lit(name), loan_id=F.col(key))
+        return counted.where(F.col("reports") > 1).select(*loan, "months_balance", "reports", "versions")
+
+    return union_all(concurrently(tables.spark, findings, MONTHLY_TABLES))
 
 
 def _key_counts(child: DataFrame, parents: list[DataFrame], key: str) -> DataFrame:
@@ -65,17 +69,18 @@ def _key_counts(child: DataFrame, parents: list[DataFrame], key: str) -> DataFra
     """
     listed = union_all(parent.select(F.lit(True).alias("_listed"), key) for parent in parents)
     both = listed.unionByName(child, allowMissingColumns=True)
-    counts = _group_counts(both, [key], rows=F.isnull("_listed"), parents=F.isnotnull("_listed"))
+    counts = _group_counts(both, [key], order=[key], rows=F.isnull("_listed"), parents=F.isnotnull("_listed"))
     # The parents of a key are cut down to that key, so together they have been counted as one version.
     versions = F.col("versions") - indicator(F.col("parents") > 0)
     return counts.select(*named(key=F.col(key), versions=versions), "rows", "parents")
 
 
-def _group_counts(table: DataFrame, keys: list[str], **conditions: Column) -> DataFrame:
+def _group_counts(table: DataFrame, keys: list[str], order: list[str], **conditions: Column) -> DataFrame:
     """Per group of ``keys``, its distinct whole rows as ``versions``, and how many of its rows meet each condition.
 
     Rows are shuffled once, by ``keys``, and counted in sorted order. Only those whose first key is hot are grouped by
     the whole row first. That takes a second shuffle, but spreads them over all tasks and combines copies map side.
+    Rows enter the shuffle in ``order``, which should put alike ones side by side so that they compress well.
     """
 
     def grouped(rows: DataFrame) -> DataFrame:
@@ -87,8 +92,7 @@ def _group_counts(table: DataFrame, keys: list[str], **conditions: Column) -> Da
         so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         counts = {name: F.count_if(condition).over(so_far) for name, condition in conditions.items()}
         versions, is_last = F.dense_rank().over(group).cast("bigint"), F.lead(F.lit(1)).over(group).isNull()
-        # A key's rows resemble each other, so side by side they compress better in the shuffle.
-        shuffled = rows.sortWithinPartitions(keys[0]).repartition(*keys)
+        shuffled = rows.sortWithinPartitions(*map(quoted, order)).repartition(*keys)
         return shuffled.select(*keys, *named(**counts, versions=versions, _last=is_last)).where("_last").drop("_last")
 
     # Spark can group by a map, but not sort by one.

@@ -59,7 +59,10 @@ def skewed_folder(tmp_path_factory) -> str:
 @pytest.mark.parametrize("is_large", [False, True])
 @pytest.mark.parametrize(
     "query, statement",
-    [(queries.key_integrity_report, sql.KEY_INTEGRITY_REPORT)],
+    [
+        (queries.key_integrity_report, sql.KEY_INTEGRITY_REPORT),
+        (queries.repeated_loan_months, sql.REPEATED_LOAN_MONTHS),
+    ],
     ids=query_name,
 )
 def test_hot_and_null_keys_match_sql(spark, skewed_folder, request, query, statement, is_large):
@@ -74,6 +77,12 @@ def test_key_integrity_shuffles_each_history_once(spark, tmp_path):
     assert plan.count("Exchange hashpartitioning") == len(keys.KEY_LINKS)
 
 
+def test_repeated_months_shuffle_each_history_once(spark, tmp_path):
+    folder = write_folder(tmp_path, dict.fromkeys(keys.MONTHLY_TABLES, [(1, -1)]))
+    plan = physical_plan(queries.repeated_loan_months(spark, folder))
+    assert plan.count("Exchange") == len(keys.MONTHLY_TABLES)
+
+
 def test_hot_and_null_keys_are_told_from_the_rest(spark, skewed_folder, as_if_large):
     months = ParquetFolder(spark, skewed_folder).read(schemas.BUREAU_MONTHS)
     is_hot = has_hot_key(months, schemas.BUREAU_LOAN_ID)
@@ -88,6 +97,7 @@ def test_undeclared_columns_tell_versions_apart(spark, empty_folder, name, value
     tables = GivenTables(spark, frames | {schemas.BUREAU_MONTHS: spark.range(3).selectExpr(*columns)})
     report = {row[0]: row[2:] for row in rows_of(keys.key_integrity(tables))}
     assert report[schemas.BUREAU_MONTHS] == (3, 1, 0, 3, 1, 0, 3)
+    assert rows_of(keys.repeated_loan_months(tables)) == [(schemas.BUREAU_MONTHS, 1, -1, 3, 2)]
 
 
 def test_every_column_is_listed_even_without_rows(spark, empty_folder):
