@@ -31,6 +31,7 @@ class BloomFilter:
 
     words: DataFrame
     size: int
+    is_empty: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key_hash: Column) -> "BloomFilter":
@@ -59,12 +60,16 @@ class BloomFilter:
 
     @classmethod
     def _folded(cls, entries: DataFrame, largest_size: int) -> "BloomFilter":
-        size = min(_power_of_two(entries.count() // _KEYS_PER_WORD), largest_size)
+        count = entries.count()
+        size = min(_power_of_two(count // _KEYS_PER_WORD), largest_size)
         word = F.col("word").bitwiseAND(size - 1).alias("word")
-        return cls(entries.groupBy(word).agg(F.bit_or("bits").alias("bits")), size)
+        return cls(entries.groupBy(word).agg(F.bit_or("bits").alias("bits")), size, is_empty=count == 0)
 
     def split(self, rows: DataFrame, key_hash: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose hash the filter may hold, and those whose hash it certainly does not. Neither shuffles."""
+        if self.is_empty:
+            # Spark cannot tell that no row will pass, and would scan them all to find that out.
+            return rows.limit(0), rows
         hashed, word, bits = (unused_name(rows, name) for name in ("bloom_hash", "bloom_word", "bloom_bits"))
         same_word = F.col(hashed).bitwiseAND(self.size - 1) == F.col(word)
         probed = rows.withColumn(hashed, key_hash).join(F.broadcast(self.words.toDF(word, bits)), same_word, "left")

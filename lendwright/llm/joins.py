@@ -31,14 +31,17 @@ def in_chosen_groups(
     return _joined(BloomFilter.of(groups, key_hash).passing(salted, key_hash), groups, keys)
 
 
-def join_sparse(rows: DataFrame, key: Column, findings: DataFrame, how: str = "left") -> DataFrame:
+def join_sparse(rows: DataFrame, key: Column, findings: DataFrame, how: str = "left", by: str = "") -> DataFrame:
     """An inner, left or left anti join that shuffles only the rows that may have a partner.
 
     ``findings`` is a stored table. Its first column is unique, matches ``key`` in type, and is not returned.
+    If the key is a struct, the rows to shuffle can be picked ``by`` one of its fields. The scan that picks them then
+    need not work out a costly field, such as a digest, for the rows that it passes over.
     """
     partner = unused_name(rows, "partner_key")
     findings = findings.toDF(partner, *findings.columns[1:])
-    candidates, others = BloomFilter.of(findings, F.xxhash64(partner)).split(rows, F.xxhash64(key))
+    partner_hash, key_hash = (F.xxhash64(value[by] if by else value) for value in (F.col(partner), key))
+    candidates, others = BloomFilter.of(findings, partner_hash).split(rows, key_hash)
     joined = candidates.join(findings, key == F.col(partner), how).drop(partner)
     return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
 

@@ -64,7 +64,8 @@ def write_warc(
         is_repeated = F.col("first") < F.col("last")
         repeated = in_chosen_groups(digests, ["digest"], "page_id", is_repeated, scratch.store, **ends)
         revisits = repeated.where("page_id > first").select(key.alias("key"), F.col("first").alias("refers_to"))
-        archives = map_batches(join_sparse(rows, key, scratch.store(revisits.distinct())), work, "archive binary")
+        marked = join_sparse(rows, key, scratch.store(revisits.distinct()), by="page_id")
+        archives = map_batches(marked, work, "archive binary")
         # The text writer copies bytes as they are, and its commit protocol discards the files of failed attempts.
         writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
         writer.text(folder, compression="none", lineSep="\n")

@@ -1,5 +1,6 @@
 import io
 import random
+import re
 import struct
 
 import pytest
@@ -9,7 +10,7 @@ from lendwright.llm import queries, sql, warc
 from lendwright.llm.warc import read_warc, write_warc
 from lendwright.llm.warc_format import read_archive, serialise, start_archive
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing_columns, write_tables
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 # The pages and the damage to the archives are made up for the tests.
 PAGES = "page_id long, url string, html string"
@@ -47,6 +48,30 @@ def test_pages_come_back_from_loaded_and_from_streamed_archives(spark, tmp_path,
     assert_same_rows(read_warc(spark, str(folder)).select("url", "payload", "error"), expected)
 
 
+def test_repeated_and_missing_ids_are_told_apart_by_their_payloads(spark, tmp_path, as_if_large):
+    a, b, c = "a" * 100, "b" * 101, "c" * 102
+    pages = [(1, a), (1, a), (2, b), (3, a), (3, a), (3, b), (3, c), (3, None), (None, a), (None, a), (4, "")]
+    folder = write_tables(tmp_path, pages=corpus(spark, [(page_id, None, html) for page_id, html in pages], PAGES))
+    originals = {(3, a): 1, (3, b): 2}
+    expected = [(page_id, len(html or ""), originals.get((page_id, html))) for page_id, html in pages]
+    assert_same_rows(queries.archived_pages(spark, folder).select("page_id", "payload_bytes", "refers_to"), expected)
+
+
+@pytest.mark.parametrize("second, scans", [("b" * 100, 1), ("a" * 100, 2)], ids=["distinct", "copies"])
+def test_revisits_are_sought_by_id_and_only_if_there_are_any(spark, tmp_path, monkeypatch, second, scans):
+    plans, map_batches = [], warc.map_batches
+
+    def watched(rows, *arguments):
+        plans.append(physical_plan(rows))
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr(warc, "map_batches", watched)
+    folder = write_tables(tmp_path, pages=corpus(spark, [(1, None, "a" * 100), (2, None, second)], PAGES))
+    write_warc(spark.read.parquet(f"{folder}/pages.parquet"), f"{folder}/archives")
+    assert len(re.findall(r"FileScan.*html#", plans[0])) == scans
+    assert not re.search(r"xxhash64\([^)]*digest", plans[0])
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert queries.archived_pages(spark, write_tables(tmp_path, pages=corpus(spark, [], PAGES))).count() == 0
 
