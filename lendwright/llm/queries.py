@@ -69,7 +69,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives, headers = scratch_folder(spark), F.col("headers")
     write_warc(ParquetFolder(spark, folder).read("pages"), archives)
     checked_type = F.when(F.col("error").isNull(), F.col("record_type")).otherwise(F.raise_error(F.col("error")))
-    return read_warc(spark, archives).select(
+    return read_warc(spark, archives, columns=["record_type", "headers", "payload_bytes", "error"]).select(
         headers["page-id"].cast("long").alias("page_id"),
         "payload_bytes",
         F.substring_index(headers["warc-payload-digest"], ":", -1).alias("payload_digest"),

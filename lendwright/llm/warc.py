@@ -2,7 +2,7 @@
 
 import io
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 from itertools import chain
 
@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendwright.llm import warc_format
 from lendwright.llm.batches import Batches, Columns, arrow_schema, map_batches, row_slices, take_up_to
@@ -76,13 +77,21 @@ def write_warc(
     concurrently(spark, give_suffix, (name for name in SharedPath(spark, folder).names() if name.startswith("part-")))
 
 
-def read_warc(spark: SparkSession, path: str, max_record_bytes: int = warc_format.MAX_RECORD_BYTES) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    max_record_bytes: int = warc_format.MAX_RECORD_BYTES,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """One row per record of every ``.warc.zst`` file under a path. Each archive is read by one task.
 
     Spark loads archives of up to ``LOADED_ARCHIVE_BYTES``. A larger one is streamed through Arrow's file systems, so
     that a task never holds it. Nothing is skipped silently: a damaged frame, a missing header, or a length or digest
     that does not match gives a row whose ``error`` says so.
 
+    Spark cannot prune what a Python task returns, so name the ``columns`` that you need. Every record is decoded and
+    validated in full all the same.
+
     Returns:
         The frame's ``path``, ``offset`` and ``length``; ``record_type``, ``url``, ``headers`` and ``http_headers``, by
         lower-case name; the ``payload`` as stored, without HTTP headers; ``payload_bytes``, which for a revisit is the
@@ -91,7 +100,11 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = warc_forma
     files = spark.read.format("binaryFile").options(pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup=True).load(path)
     loaded = files.where(F.col("length") <= LOADED_ARCHIVE_BYTES).select("path", "content")
     streamed = files.where(F.col("length") > LOADED_ARCHIVE_BYTES).select("path")
-    fields = arrow_schema(_RECORDS)
+    # Each of the two scans has tasks for all files, and even a task without rows costs a call to a Python worker.
+    archives = loaded if streamed.isEmpty() else loaded.unionByName(streamed, allowMissingColumns=True)
+    available = StructType.fromDDL(_RECORDS)
+    schema = StructType([available[name] for name in columns or available.names])
+    fields = arrow_schema(schema)
 
     def rows_of(path: pa.Scalar, content: pa.Scalar) -> Iterator[dict]:
         with io.BytesIO(content.as_py()) if content.is_valid else _open(path.as_py()) as stream:
@@ -103,7 +116,7 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = warc_forma
         while piece := take_up_to(rows, _BATCH_BYTES, lambda row: 1024 + len(row["payload"] or b"")):
             yield pa.RecordBatch.from_pylist(piece, fields)
 
-    return map_batches(loaded.unionByName(streamed, allowMissingColumns=True), work, _RECORDS)
+    return map_batches(archives, work, schema)
 
 
 def _page_record(page: dict, captured: datetime) -> bytes:

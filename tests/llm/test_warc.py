@@ -72,6 +72,20 @@ def test_revisits_are_sought_by_id_and_only_if_there_are_any(spark, tmp_path, mo
     assert not re.search(r"xxhash64\([^)]*digest", plans[0])
 
 
+def test_the_report_scans_small_archives_once_and_takes_no_payloads(spark, tmp_path):
+    folder = write_tables(tmp_path, pages=corpus(spark, [(1, None, "a")], PAGES))
+    plan = physical_plan(queries.archived_pages(spark, folder))
+    assert plan.count("FileScan") == 1
+    assert "payload#" not in plan
+
+
+def test_a_payload_is_validated_even_if_it_is_not_returned(spark, tmp_path):
+    damaged = serialise(HEADERS | {"WARC-Payload-Digest": "sha256:00"}, b"block")
+    (tmp_path / "a.warc.zst").write_bytes(zstandard.compress(RECORD) + zstandard.compress(damaged))
+    records = read_warc(spark, str(tmp_path), columns=["error", "payload_bytes"])
+    assert_same_rows(records, [(None, 9), ("wrong payload digest", 5)])
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert queries.archived_pages(spark, write_tables(tmp_path, pages=corpus(spark, [], PAGES))).count() == 0
 
