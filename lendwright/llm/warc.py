@@ -56,7 +56,8 @@ def write_warc(
     rows = rows.withColumn("digest", F.sha2("payload", 256))
 
     def work(batches: Batches) -> Iterator[Columns]:
-        records = (_page_record(page, captured) for piece in row_slices(batches) for page in piece.to_pylist())
+        date, instant = f"{captured:%Y-%m-%dT%H:%M:%SZ}", captured.isoformat()
+        records = (_page_record(page, date, instant) for piece in row_slices(batches) for page in _pages(piece))
         return ({"archive": [archive]} for archive in _archives(records, archive_bytes, level))
 
     with Scratch(spark) as scratch:
@@ -119,26 +120,36 @@ def read_warc(
     return map_batches(archives, work, schema)
 
 
-def _page_record(page: dict, captured: datetime) -> bytes:
-    def record_id(page_id: int | None) -> str:
-        return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, str((page_id, page['digest'], captured.isoformat())))}>"
+def _pages(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Each row's id, the id that it is a revisit of, its url, payload and digest."""
+    # NumPy converts texts much faster than ``to_pylist`` does, but would turn ids beside a NULL into floats.
+    ids = (batch[name].to_pylist() for name in ("page_id", "refers_to"))
+    texts = (batch[name].to_numpy(zero_copy_only=False) for name in ("url", "payload", "digest"))
+    return zip(*ids, *texts)
+
+
+def _page_record(page: tuple, date: str, instant: str) -> bytes:
+    """The time of capture comes as the ``date`` of the header, and as the exact ``instant`` that record ids hash."""
+    page_id, original, url, payload, digest = page
+
+    def record_id(of_page: int | None) -> str:
+        return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, str((of_page, digest, instant)))}>"
 
-    original = page["refers_to"]
     headers = {
         "WARC-Type": "response" if original is None else "revisit",
-        "WARC-Record-ID": record_id(page["page_id"]),
-        "WARC-Date": f"{captured:%Y-%m-%dT%H:%M:%SZ}",
-        "WARC-Target-URI": page["url"] or "about:blank",
-        "WARC-Payload-Digest": f"sha256:{page['digest']}",
+        "WARC-Record-ID": record_id(page_id),
+        "WARC-Date": date,
+        "WARC-Target-URI": url or "about:blank",
+        "WARC-Payload-Digest": f"sha256:{digest}",
         "Content-Type": "application/http; msgtype=response",
     }
-    if page["page_id"] is not None:
-        headers["Page-ID"] = page["page_id"]
+    if page_id is not None:
+        headers["Page-ID"] = page_id
     if original is not None:
         headers |= {"WARC-Profile": _IDENTICAL_PAYLOAD, "WARC-Refers-To": record_id(original)}
         headers["Refers-To-Page-ID"] = original
-    http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(page["payload"])}
-    block = warc_format.header_lines("HTTP/1.1 200 OK", http) + (page["payload"] if original is None else b"")
+    http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+    block = warc_format.header_lines("HTTP/1.1 200 OK", http) + (payload if original is None else b"")
     return warc_format.serialise(headers, block)
 
 

@@ -34,13 +34,15 @@ class Record(NamedTuple):
 
 def header_lines(first_line: str, headers: Mapping[str, object]) -> bytes:
     """A WARC or HTTP head. Line breaks in a value are percent-encoded, so that no value can forge a header."""
-    fields = (f"{name}: {value}".replace("\r", "%0D").replace("\n", "%0A") for name, value in headers.items())
+    fields = [f"{name}: {value}" for name, value in headers.items()]
+    if "\r" in (text := "".join(fields)) or "\n" in text:
+        fields = [field.replace("\r", "%0D").replace("\n", "%0A") for field in fields]
     return "\r\n".join([first_line, *fields]).encode() + BLANK_LINE
 
 
 def serialise(headers: Mapping[str, object], block: bytes) -> bytes:
     measured = {"WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
-    return header_lines("WARC/1.1", {**headers, **measured}) + block + BLANK_LINE
+    return b"".join([header_lines("WARC/1.1", {**headers, **measured}), block, BLANK_LINE])
 
 
 def start_archive(samples: Sequence[bytes], level: int) -> tuple[bytes, zstandard.ZstdCompressor]:

@@ -2,6 +2,9 @@ import io
 import random
 import re
 import struct
+import uuid
+from datetime import datetime
+from hashlib import sha256
 
 import pytest
 import zstandard
@@ -86,6 +89,20 @@ def test_a_payload_is_validated_even_if_it_is_not_returned(spark, tmp_path):
     assert_same_rows(records, [(None, 9), ("wrong payload digest", 5)])
 
 
+def test_headers_keep_large_ids_odd_urls_and_the_time_of_capture(spark, tmp_path):
+    first, html, folder = 2**62 + 1, "a" * 99 + "\0", str(tmp_path / "archives")
+    pages = corpus(spark, [(first, "a\rb", html), (first + 2, "a\nb", html), (None, None, html)], PAGES).coalesce(1)
+    write_warc(pages, folder, captured=datetime.fromisoformat("2020-01-01T03:04:05.678+01:00"))
+    found = {row.url: row.headers for row in read_warc(spark, folder).where("error IS NULL").collect()}
+
+    assert {headers["warc-date"] for headers in found.values()} == {"2020-01-01T02:04:05Z"}
+    for url, page_id in {"a%0Db": first, "a%0Ab": first + 2, "about:blank": None}.items():
+        name = str((page_id, sha256(html.encode()).hexdigest(), "2020-01-01T02:04:05.678000+00:00"))
+        assert found[url]["warc-record-id"] == f"<{uuid.uuid5(uuid.NAMESPACE_OID, name).urn}>"
+        assert found[url].get("page-id") == (page_id and str(page_id))
+    assert found["a%0Ab"]["warc-refers-to"] == found["a%0Db"]["warc-record-id"]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert queries.archived_pages(spark, write_tables(tmp_path, pages=corpus(spark, [], PAGES))).count() == 0
 
